@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import distance_m, is_valid_point
 from doorgrid.functions.hexgrid import cell_of
-from doorgrid.functions.street import clean_line, street_of
+from doorgrid.functions.street import clean_line, split_line, street_of
 from doorgrid.operators.gazetteer import CEP_OR_FINER, LEVELS, STREET_OR_FINER
 from doorgrid.operators.joins import all_of, lookup
 from doorgrid.registers import ADDRESS
@@ -110,7 +110,8 @@ def backfill_bairro(treated: DataFrame) -> DataFrame:
     Ties go to the earlier year, then to the first name. ``source_ano`` is the year it came from.
     """
     key = ["id_estab", "estado", "municipio", "rua"]
-    rows = materialize(treated.drop("cep").withColumn("rua", street_of(clean_line("logradouro"))))
+    street = street_of(split_line(clean_line("logradouro")))
+    rows = materialize(treated.drop("cep").withColumn("rua", street))
     donors = (
         rows.where(all_of(F.col(name).isNotNull() for name in (*key, "bairro")))
         .groupBy(*key, "ano")

@@ -5,11 +5,13 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from doorgrid.functions.reuse import built_once
 from doorgrid.functions.text import ColumnOrName, column
 
 EARTH_RADIUS_M = 6371007.2
 
 
+@built_once
 def is_valid_point(lon: ColumnOrName = "lon", lat: ColumnOrName = "lat") -> Column:
     """True for a point in range, other than the (0, 0) that stands for 'unknown'; never null."""
     lon, lat = column(lon), column(lat)
@@ -17,6 +19,7 @@ def is_valid_point(lon: ColumnOrName = "lon", lat: ColumnOrName = "lat") -> Colu
     return lon.isNotNull() & lat.isNotNull() & valid
 
 
+@built_once
 def distance_m(
     lon1: ColumnOrName, lat1: ColumnOrName, lon2: ColumnOrName, lat2: ColumnOrName
 ) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import EARTH_RADIUS_M, is_valid_point
+from doorgrid.functions.reuse import built_once
 from doorgrid.functions.text import ColumnOrName, column
 
 # Cell area in square metres by resolution, finest first.
@@ -58,30 +59,32 @@ def centre(q: Column, r: Column, resolution: int) -> tuple[Column, Column]:
     return (q + r / 2) * (_SQRT3 * side), r * (1.5 * side)
 
 
-def nearest_centre(q: Column, r: Column) -> tuple[Column, Column]:
-    """The whole axial coordinates nearest to fractional ones.
+def nearest_centre(across: Column, up: Column) -> tuple[Column, Column]:
+    """The axial coordinates of the hexagon at a position, in cell widths and in side lengths.
 
-    Three families of parallel lines cut every hexagon into six triangles. The strips that a
+    Three families of parallel lines cut every hexagon into six triangles. The strips that the
     position lies in name its triangle, and with it the hexagon.
     """
-    first, second, third = F.floor(q + q + r), F.floor(q + r + r), F.floor(q - r)
+    first, second, third = F.floor(2 * across), F.floor(across + up), F.floor(across - up)
     return F.floor((first + third + 2) / 3), F.floor((second - third + 1) / 3)
 
 
 def axial(resolution: int, lon: ColumnOrName = "lon", lat: ColumnOrName = "lat") -> list[Column]:
     """The columns ``q`` and ``r`` of the cell that holds a valid point."""
-    r = row_at(y_of(lat), resolution)
-    q, r = nearest_centre(column_at(x_of(lon), r, resolution), r)
+    side = side_m(resolution)
+    q, r = nearest_centre(x_of(lon) / (_SQRT3 * side), y_of(lat) / side)
     return [q.alias("q"), r.alias("r")]
 
 
 def cell_id(resolution: int, q: ColumnOrName = "q", r: ColumnOrName = "r") -> Column:
-    return F.concat_ws(":", F.lit(str(resolution)), q, r)
+    return F.concat(F.lit(f"{resolution}:"), q, F.lit(":"), r)
 
 
+@built_once
 def cell_of(resolution: int, lon: ColumnOrName = "lon", lat: ColumnOrName = "lat") -> Column:
     """The id of the cell that holds a point; null for an invalid point."""
-    return F.when(is_valid_point(lon, lat), cell_id(resolution, *axial(resolution, lon, lat)))
+    valid_lon = F.when(is_valid_point(lon, lat), column(lon))
+    return cell_id(resolution, *axial(resolution, valid_lon, lat))
 
 
 def cell_columns(lon: ColumnOrName = "lon", lat: ColumnOrName = "lat") -> dict[str, Column]:

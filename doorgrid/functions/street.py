@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from doorgrid.functions.reuse import built_once
 from doorgrid.functions.text import (
     NO_NUMBER,
     ColumnOrName,
@@ -68,26 +69,39 @@ def census_line(kind: Column, title: Column, name: Column, number: Column) -> Co
     return join_words(*map(empty_to_null, (kind, title, name)), spelled)
 
 
+@built_once
 def clean_line(line: ColumnOrName) -> Column:
-    """A street line as standardized words, ready for the three functions below."""
+    """A street line as standardized words without commas."""
     return standardize_text(F.replace(column(line), F.lit(","), F.lit(" ")))
 
 
-def street_of(cleaned: ColumnOrName) -> Column:
+def split_line(cleaned: ColumnOrName) -> Column:
+    """A cleaned line cut at its house number, ready for the three functions below."""
+    return F.regexp_replace(cleaned, _NUMBERED_LINE, "$1,$2,$3")
+
+
+def street_of(parts: ColumnOrName) -> Column:
     """The words before the house number, or the whole line if it has none."""
-    return F.regexp_replace(cleaned, _NUMBERED_LINE, "$1")
+    return F.substring_index(parts, ",", 1)
 
 
-def number_of(cleaned: ColumnOrName) -> Column:
+@built_once
+def number_of(parts: ColumnOrName) -> Column:
     """The house number without leading zeros; null if it is absent, zero or 'S/N'."""
-    return empty_to_null(F.regexp_extract(cleaned, _NUMBERED_LINE, 2))
+    return _part(parts, 2)
 
 
-def complement_of(cleaned: ColumnOrName) -> Column:
+def complement_of(parts: ColumnOrName) -> Column:
     """The words after the house number; null if there are none."""
-    return empty_to_null(F.regexp_extract(cleaned, _NUMBERED_LINE, 3))
+    return _part(parts, 3)
+
+
+def _part(parts: ColumnOrName, number: int) -> Column:
+    up_to_it = F.substring_index(F.concat(parts, F.lit(",,")), ",", number)
+    return empty_to_null(F.substring_index(up_to_it, ",", -1))
 
 
+@built_once
 def expand_abbreviations(line: ColumnOrName) -> Column:
     """Spell out a street type in the first word, and a title in the first or second."""
     words = F.split(line, " ", 3)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from doorgrid.functions.reuse import built_once
+
 ColumnOrName = Column | str
 
 # Accented capitals and, below each, the plain letter that replaces it.
@@ -22,14 +24,22 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+@built_once
 def null_text() -> Column:
     return F.lit(None).cast("string")
 
 
+@built_once
+def as_text(name: str | None) -> Column:
+    """The named column as text, or null text if there is no such column."""
+    return F.col(name).cast("string") if name else null_text()
+
+
 def empty_to_null(text: ColumnOrName) -> Column:
     return F.nullif(column(text), F.lit(""))
 
 
+@built_once
 def without_fillers(text: ColumnOrName, *fillers: str) -> Column:
     """Null where the value is exactly one of the ``fillers`` that clerks type for 'unknown'."""
     text = column(text)
@@ -45,6 +55,7 @@ def digits_of(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
+@built_once
 def standardize_text(text: ColumnOrName) -> Column:
     """Capitals without accents, in words separated by single spaces; null if blank.
 
@@ -64,12 +75,14 @@ def standardize_text(text: ColumnOrName) -> Column:
     return empty_to_null(F.trim(cleaned))
 
 
+@built_once
 def standardize_cep(cep: ColumnOrName) -> Column:
     """Eight digits, with lost leading zeros restored; null for none, too many or all zeros."""
     digits = F.regexp_replace(column(cep).cast("string"), f"{_ALL_OF_A_LONG_CEP}|[^0-9]+", "")
     return F.nullif(F.lpad(digits, CEP_DIGITS, "0"), F.lit("0" * CEP_DIGITS))
 
 
+@built_once
 def standardize_number(number: ColumnOrName) -> Column:
     """A house number without leading zeros, and with one spelling for 'no number'."""
     unpadded = F.regexp_replace(standardize_text(number), r"\A(?=[0-9]++\z)0+(?=[0-9])", "")

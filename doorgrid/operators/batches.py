@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorgrid.functions.text import zero_padded
-from doorgrid.operators.ordering import number_rows
+from doorgrid.operators.ordering import number_slices
 from doorgrid.registers import PERSON_BATCHES
 
 LABEL_DIGITS = 2
 
+_SPAN_BITS = 25
+
 
 def batch_labels(n_batches: int = PERSON_BATCHES) -> list[str]:
     return [str(number).zfill(LABEL_DIGITS) for number in range(1, n_batches + 1)]
@@ -27,10 +29,15 @@ def plan_batches(
 ) -> DataFrame:
     """Size, rows to skip and range of each batch that has rows, ordered by a unique ``position``.
 
-    Only the position column is read and sorted.
+    Only the position column is read. It is ranked within spans of the file, which can't hold more
+    rows than positions, and the spans' sizes give the rest.
     """
+    span = F.shiftright(F.col(position).cast("long"), _SPAN_BITS).alias("_span")
+    ranked = rows.select(position, span).withColumn(
+        "_position", F.row_number().over(Window.partitionBy("_span").orderBy(position))
+    )
     return (
-        number_rows(rows.select(position), [], [position])
+        number_slices(ranked, [], ["_span"])
         .groupBy(batch_of_row(n_batches).alias("lote"))
         .agg(
             F.count("*").alias("n_rows"),

@@ -23,6 +23,11 @@ def current_entries(history: DataFrame) -> DataFrame:
     return top_per_group(history, CACHE_KEY, newest_first, 1).drop("place")
 
 
+def initial_entries(history: DataFrame) -> DataFrame:
+    """The first contents of a ``GeocodeCache`` table that takes over from such a log."""
+    return current_entries(history).withColumn("action", F.lit("kept")).select(*_STORED)
+
+
 def requests_to(name: str, rows: DataFrame, address: AddressColumns = ADDRESS) -> DataFrame:
     """The cache key of each row."""
     return rows.select(F.lit(name).alias("cache_name"), *address.renamed())
@@ -44,11 +49,6 @@ class GeocodeCache:
         self._table = table
         self._geocoder = geocoder
 
-    def start_from(self, history: DataFrame) -> None:
-        """Fill the table with the current entries of an appended log, which is left as it is."""
-        kept = current_entries(history).withColumn("action", F.lit("kept"))
-        self._table.replace(kept.select(*_STORED))
-
     def entries(self) -> DataFrame:
         return self._table.read()
 

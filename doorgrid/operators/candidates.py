@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorgrid.functions.street import clean_line, expand_abbreviations, number_of, street_of
+from doorgrid.functions.street import (
+    clean_line,
+    expand_abbreviations,
+    number_of,
+    split_line,
+    street_of,
+)
 from doorgrid.functions.text import empty_to_null, null_text, standardize_cep
 from doorgrid.operators.gazetteer import (
     ANY_DOOR,
@@ -67,7 +73,7 @@ def scored_candidates(
         + NAMED_TOWN_POINTS * F.col("in_named_town").cast("int")
     )
     scored = geocoder.match(
-        on_streets.unionByName(coarse).withColumn("numero", F.coalesce(number_of("line"), stray_number))
+        on_streets.unionByName(coarse).withColumn("numero", F.coalesce(number_of(split_line("line")), stray_number))
     ).select(
         "address",
         F.coalesce(F.round(score, 1), F.lit(0.0)).alias("score"),
@@ -121,7 +127,7 @@ def _likely_streets(readings: DataFrame, streets: DataFrame) -> DataFrame:
     line_words = lines.withColumn("word", F.explode(F.array_distinct(F.split("line", " "))))
     by_word = line_words.join(filed.hint("merge"), ["code_muni", "word"])
 
-    typed = lines.withColumn("rua", street_of("line"))
+    typed = lines.withColumn("rua", street_of(split_line("line")))
     unknown = typed.select(*STREET).distinct().join(streets, list(STREET), "left_anti")
     respelled = within_edits(unknown, streets, ["code_muni"], "rua", 2)
     by_spelling = typed.join(respelled.select("left.*", "right"), list(STREET))
@@ -140,7 +146,7 @@ def _likeness(line: Column, street: Column) -> Column:
         shared = F.array_intersect(words, F.split(other, " "))
         return F.try_divide(F.length(F.array_join(shared, "")), F.length(F.array_join(words, "")))
 
-    typed = street_of(line)
+    typed = street_of(split_line(line))
     edits = F.levenshtein(typed, street, 2)
     by_spelling = F.when(edits >= 0, 1 - edits / F.length(street))
     by_words = 0.7 * share_of_letters(street, line) + 0.25 * share_of_letters(typed, street)

@@ -6,8 +6,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.functions.street import clean_line, number_of, street_of
-from doorgrid.functions.text import standardize_cep, standardize_text
+from doorgrid.functions.street import clean_line, number_of, split_line, street_of
+from doorgrid.functions.text import column, null_text, standardize_cep, standardize_text
 from doorgrid.operators.gazetteer import TIERS, nivel_of, tier_rows
 from doorgrid.operators.joins import fits_broadcast, lookup
 from doorgrid.operators.places import Places
@@ -21,22 +21,26 @@ def match_fields(
     places: Places,
     address: AddressColumns = ADDRESS,
     keep: Sequence[Column | str] = (),
+    is_standard: bool = False,
 ) -> DataFrame:
     """The columns ``keep`` and each row's ``code_muni``, ``rua``, ``numero``, ``bairro``, ``cep``.
 
-    The address need not be standardized: case, accents and spacing make no difference.
+    Case, accents and spacing make no difference. ``is_standard`` saves work where all fields but
+    the street line are known to be standardized.
     """
-    given = address.values()
+    line, bairro, cep, muni, state = (source or null_text() for source in address)
+    if not is_standard:
+        bairro, cep = standardize_text(bairro), standardize_cep(cep)
     return (
-        places.with_place(rows, given["estado"], given["municipio"])
-        .withColumn("_line", clean_line(given["logr_completo"]))
+        places.with_place(rows, state, muni, is_standard)
+        .withColumn("_parts", split_line(clean_line(line)))
         .select(
             *keep,
             F.col("muni.code").alias("code_muni"),
-            street_of("_line").alias("rua"),
-            number_of("_line").alias("numero"),
-            standardize_text(given["bairro"]).alias("bairro"),
-            standardize_cep(given["cep"]).alias("cep"),
+            street_of("_parts").alias("rua"),
+            number_of("_parts").alias("numero"),
+            column(bairro).alias("bairro"),
+            column(cep).alias("cep"),
         )
     )
 
@@ -58,22 +62,27 @@ class Geocoder:
         self.gazetteer = gazetteer
         self.places = places
 
-    def geocode(self, rows: DataFrame, address: AddressColumns = ADDRESS) -> DataFrame:
+    def geocode(
+        self, rows: DataFrame, address: AddressColumns = ADDRESS, is_standard: bool = False
+    ) -> DataFrame:
         """Add ``nivel``, ``lon``, ``lat`` and the census id ``matched_address``, or nulls.
 
         A small gazetteer is broadcast, and the rows stay where they are. With a large one only
         the distinct addresses pass through the tiers' shuffles, and the rows are shuffled once.
         """
         if self._is_small or rows.isStreaming:
-            return self.geocode_each(rows, address)
+            return self.geocode_each(rows, address, is_standard)
         key = address.values(prefix="_")
         keyed = rows.withColumns(key)
-        answers = self.geocode_each(keyed.select(*key).distinct(), AddressColumns(*key))
+        answers = self.geocode_each(keyed.select(*key).distinct(), AddressColumns(*key), is_standard)
         return lookup(keyed, answers, list(key)).drop(*key)
 
-    def geocode_each(self, rows: DataFrame, address: AddressColumns = ADDRESS) -> DataFrame:
+    def geocode_each(
+        self, rows: DataFrame, address: AddressColumns = ADDRESS, is_standard: bool = False
+    ) -> DataFrame:
         """Like ``geocode``, for rows whose addresses are already distinct."""
-        fields = match_fields(rows, self.places, address, [F.struct(*rows.columns).alias("_row")])
+        whole_row = F.struct(*rows.columns).alias("_row")
+        fields = match_fields(rows, self.places, address, [whole_row], is_standard)
         return self.match(fields).select("_row.*", *LOCATION, "matched_address")
 
     def match(self, fields: DataFrame) -> DataFrame:

@@ -96,8 +96,8 @@ def _with_index(located: DataFrame, resolution: int) -> DataFrame:
     """Find the cell's lattice point, climb to its base cell, and write down the way back."""
     scale = 7 ** (resolution // 2) * (2 - _W if resolution % 2 else 1)
     x = F.col("_u") * scale.real - F.col("_v") * scale.imag
-    r = (F.col("_u") * scale.imag + F.col("_v") * scale.real) / _W.imag
-    q, r = nearest_centre(x - r / 2, r)
+    y = F.col("_u") * scale.imag + F.col("_v") * scale.real
+    q, r = nearest_centre(x, y * math.sqrt(3))
     climbed = located.withColumns({"_a": q + r, "_b": r})
     for level in range(resolution, 0, -1):
         climbed = climbed.withColumns(_step_to_parent(level))

@@ -61,5 +61,6 @@ class PersonLocations:
         return present.drop("changed_at", "is_removal")
 
     def _geolocated(self, updates: DataFrame) -> DataFrame:
-        located = self._geocoder.geocode(treat_updates(updates, self._geocoder.places))
+        treated = treat_updates(updates, self._geocoder.places)
+        located = self._geocoder.geocode(treated, is_standard=True)
         return located.select(*_UPDATE, *LOCATION).withColumns(cell_columns())

@@ -5,13 +5,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.functions.text import ColumnOrName, standardize_text
-from doorgrid.operators.joins import broadcast_if_small
+from doorgrid.functions.reuse import built_once
+from doorgrid.functions.text import ColumnOrName, as_text, column, standardize_text
+from doorgrid.operators.joins import broadcast_if_small, fits_broadcast
 
 
 def short_muni_code() -> Column:
     """``code_muni`` without its check digit, as some registers write it."""
-    return F.substring(F.col("code_muni").cast("string"), 1, 6)
+    return F.substring(as_text("code_muni"), 1, 6)
 
 
 def state_label() -> Column:
@@ -23,35 +24,29 @@ class Places:
     """The tables of states and municipalities, indexed by every way of writing a place.
 
     Where one spelling fits several places, the smallest code wins. Lookups keep every row once.
+    With ``is_standard`` they trust that a value is already standardized text.
     """
 
     def __init__(self, states: DataFrame, municipalities: DataFrame):
         self.states = states
         self.municipalities = municipalities
 
-    def with_state(self, rows: DataFrame, state: ColumnOrName) -> DataFrame:
+    def with_state(
+        self, rows: DataFrame, state: ColumnOrName, is_standard: bool = False
+    ) -> DataFrame:
         """Add ``state``, a struct of code and standard name; null if there is no such state."""
-        return (
-            rows.withColumn("_spelling", standardize_text(state))
-            .join(self._state_spellings, "_spelling", "left")
-            .drop("_spelling")
-        )
+        return _look_up(rows, state, is_standard, self._state_spellings)
 
-    def with_place(self, rows: DataFrame, state: ColumnOrName, muni: ColumnOrName) -> DataFrame:
+    def with_place(
+        self, rows: DataFrame, state: ColumnOrName, muni: ColumnOrName, is_standard: bool = False
+    ) -> DataFrame:
         """Add ``state`` and ``muni``, a struct of code, standard name and ``code_state``.
 
         A municipality's code identifies it anywhere; its name does so only within its state.
         """
-        best = F.get("_meanings", 0)
-        place_in_state = F.array_position(F.col("_meanings.code_state"), F.col("state.code"))
-        namesake = F.get("_meanings", place_in_state.cast("int") - 1)
-        return (
-            self.with_state(rows, state)
-            .withColumn("_spelling", standardize_text(muni))
-            .join(self._muni_spellings, "_spelling", "left")
-            .withColumn("muni", F.when(best["by_name"], namesake).otherwise(best))
-            .drop("_spelling", "_meanings")
-        )
+        rows = self.with_state(rows, state, is_standard)
+        rows = _look_up(rows, muni, is_standard, self._muni_spellings)
+        return rows.withColumn("muni", _fitting_meaning())
 
     def with_state_label(self, rows: DataFrame) -> DataFrame:
         """Add ``uf``, the label of the rows' ``code_state``, or 'unknown'."""
@@ -60,28 +55,35 @@ class Places:
 
     @cached_property
     def _state_spellings(self) -> DataFrame:
-        code, name = F.col("code_state"), standardize_text("name_state")
-        spellings = F.array(code.cast("string"), standardize_text("abbrev_state"), name)
-        return broadcast_if_small(
-            self.states.withColumn("_spelling", F.explode(spellings))
-            .groupBy("_spelling")
-            .agg(F.min(F.struct(code.alias("code"), name.alias("name"))).alias("state"))
-        )
+        spellings = F.array(as_text("code_state"), standardize_text("abbrev_state"), "name")
+        named = self.states.withColumn("name", standardize_text("name_state"))
+        return _by_spelling(named, spellings, "min(struct(code_state as code, name)) as state")
 
     @cached_property
     def _muni_spellings(self) -> DataFrame:
         """For each spelling the few municipalities it may mean, the likeliest first."""
-        code, name = F.col("code_muni"), standardize_text("name_muni")
-        spellings = F.array(code.cast("string"), short_muni_code(), name)
-        meaning = F.struct(
-            "form",
-            code.alias("code"),
-            name.alias("name"),
-            "code_state",
-            (F.col("form") == 2).alias("by_name"),
-        )
-        return broadcast_if_small(
-            self.municipalities.select("*", F.posexplode(spellings).alias("form", "_spelling"))
-            .groupBy("_spelling")
-            .agg(F.sort_array(F.collect_list(meaning)).alias("_meanings"))
-        )
+        spellings = F.array(as_text("code_muni"), short_muni_code(), "name")
+        named = self.municipalities.withColumn("name", standardize_text("name_muni"))
+        meaning = "struct(form, code_muni as code, name, code_state, form = 2 as by_name)"
+        return _by_spelling(named, spellings, f"sort_array(collect_list({meaning})) as muni")
+
+
+def _by_spelling(places: DataFrame, spellings: Column, aggregate: str) -> DataFrame:
+    """Aggregate places by spelling. A small table is indexed without a shuffle, and broadcast."""
+    is_small = fits_broadcast(places)
+    spelled = places.select("*", F.posexplode(spellings).alias("form", "_spelling"))
+    index = (spelled.coalesce(1) if is_small else spelled).groupBy("_spelling").agg(F.expr(aggregate))
+    return F.broadcast(index) if is_small else index
+
+
+def _look_up(rows: DataFrame, value: ColumnOrName, is_standard: bool, index: DataFrame) -> DataFrame:
+    spelling = column(value) if is_standard else standardize_text(value)
+    return rows.withColumn("_spelling", spelling).join(index, "_spelling", "left").drop("_spelling")
+
+
+@built_once
+def _fitting_meaning() -> Column:
+    """From the array ``muni``: the first meaning by code, or else the namesake in the ``state``."""
+    first = F.get("muni", 0)
+    in_state = F.array_position(F.col("muni.code_state"), F.col("state.code"))
+    return F.when(first["by_name"], F.get("muni", in_state.cast("int") - 1)).otherwise(first)

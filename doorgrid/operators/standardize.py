@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.functions.text import null_text, standardize_cep, standardize_number, standardize_text
+from doorgrid.functions.text import as_text, standardize_cep, standardize_number, standardize_text
 from doorgrid.operators.places import Places
 from doorgrid.sources.columns import require_columns
 
@@ -26,10 +26,7 @@ class AddressFields:
 
     def values(self) -> dict[str, Column]:
         """Each field's source value as text, null if it has no source."""
-        return {
-            field: F.col(source).cast("string") if source else null_text()
-            for field, source in asdict(self).items()
-        }
+        return {field: as_text(source) for field, source in asdict(self).items()}
 
 
 FIELDS = tuple(asdict(AddressFields()))
@@ -38,7 +35,7 @@ FIELDS = tuple(asdict(AddressFields()))
 def standardize_address(rows: DataFrame, fields: AddressFields, places: Places) -> DataFrame:
     """Set the six standardized fields and keep all other columns. No row is lost or doubled."""
     require_columns(rows.columns, fields.sources(), "the address table")
-    raw = fields.values()
+    raw = {field: source or as_text(None) for field, source in asdict(fields).items()}
     standardized = {
         "logradouro": standardize_text(raw["logradouro"]),
         "numero": standardize_number(raw["numero"]),

@@ -43,7 +43,8 @@ def establishments_at_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     current = work.stacked(ESTABLISHMENT, FAMILY, PERSON).where(
         ESTABLISHMENT.in_latest_year() | (F.col("register") == PERSON.name)
     )
-    return linkage.shared_doors(match_fields(current, work.places, keep=["register", "id"]))
+    fields = match_fields(current, work.places, keep=["register", "id"], is_standard=True)
+    return linkage.shared_doors(fields)
 
 
 def approx_similar_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,13 +56,14 @@ def standardize_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_street_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct employer street line as street, house number and complement."""
-    lines = _establishment_lines(spark, data_dir).withColumn("_line", street.clean_line("logradouro"))
+    parts = street.split_line(street.clean_line("logradouro"))
+    lines = _establishment_lines(spark, data_dir).withColumn("parts", parts)
     return lines.select(
         "logradouro",
         "n_rows",
-        street.street_of("_line").alias("rua"),
-        street.number_of("_line").alias("numero"),
-        street.complement_of("_line").alias("complemento"),
+        street.street_of("parts").alias("rua"),
+        street.number_of("parts").alias("numero"),
+        street.complement_of("parts").alias("complemento"),
     )
 
 

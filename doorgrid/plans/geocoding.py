@@ -40,7 +40,7 @@ def geocode_tiered(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Geocode each distinct address of the person register, naming the census address matched."""
     work = Workspace(spark, data_dir, out_dir)
     addresses = work.addresses(PERSON).groupBy(*ADDRESS).agg(F.count("*").alias("n_rows"))
-    return work.geocoder.geocode_each(addresses).select(
+    return work.geocoder.geocode_each(addresses, is_standard=True).select(
         *ADDRESS, "n_rows", "nivel", F.col("matched_address").alias("code_address"), "lon", "lat"
     )
 
@@ -59,8 +59,8 @@ def address_book(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         .agg(*uses, F.min("ano").alias("first_ano"), F.max("ano").alias("last_ano"))
     )
     address_id = F.sha2(row_text(*ADDRESS), 256).alias("address_id")
-    located = work.geocoder.geocode_each(book).select(address_id, *book.columns, *LOCATION)
-    return work.versioned("address_book").replace(located)
+    located = work.geocoder.geocode_each(book, is_standard=True)
+    return work.versioned("address_book").replace(located.select(address_id, *book.columns, *LOCATION))
 
 
 def geocode_facility(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

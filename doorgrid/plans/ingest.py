@@ -81,7 +81,7 @@ def preprocess_facility(
 ) -> DataFrame:
     """The facilities' addresses. Sheets that give none go to ``facility/unreadable_sheets``."""
     work = Workspace(spark, data_dir, out_dir)
-    sheet_rows = work.inputs.table("facility_rows")
+    sheet_rows = work.inputs.facility_rows()
     work.versioned("facility/unreadable_sheets").replace(unreadable_sheets(sheet_rows))
     return facility_addresses(sheet_rows)
 

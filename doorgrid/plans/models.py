@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.analysis.accuracy import position_errors
-from doorgrid.functions.street import clean_line, street_of
+from doorgrid.functions.street import clean_line, split_line, street_of
 from doorgrid.functions.text import standardize_text
 from doorgrid.learning import error_radius, match_scorer, municipality, spelling, street_parser
 from doorgrid.operators import treat
@@ -94,7 +94,7 @@ def names_as_typed(work: Workspace) -> DataFrame:
     family_parts = ("no_tip_logradouro_fam", "no_tit_logradouro_fam", "no_logradouro_fam")
     streets = {
         FAMILY: (treat.FAMILY_FIELDS, F.concat_ws(" ", *family_parts)),
-        ESTABLISHMENT: (treat.ESTABLISHMENT_FIELDS, street_of(clean_line("logradouro"))),
+        ESTABLISHMENT: (treat.ESTABLISHMENT_FIELDS, street_of(split_line(clean_line("logradouro")))),
         PERSON: (treat.PERSON_FIELDS, F.concat_ws(" ", "tipologradouro", "logradouro")),
     }
     raw = {register: work.inputs.register(register) for register in streets}

@@ -15,7 +15,7 @@ _UNCACHED = (FAMILY, ESTABLISHMENT, PERSON)
 def match_rate_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The share of each match level per register, year and state."""
     work, groups = Workspace(spark, data_dir, out_dir), ["register", "ano", "estado"]
-    others = work.geocoder.geocode(work.stacked(*_UNCACHED))
+    others = work.geocoder.geocode(work.stacked(*_UNCACHED), is_standard=True)
     schools = work.located(SCHOOL).withColumn("register", F.lit(SCHOOL.name))
     located = others.select(*groups, "nivel").union(schools.select(*groups, "nivel"))
     return quality.match_rates(located, groups)

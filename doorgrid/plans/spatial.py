@@ -46,7 +46,7 @@ def opportunity_grid(spark: SparkSession, data_dir: str, out_dir: str | None = N
         {"register": F.lit(_FACILITY), "id": F.concat_ws(":", "sheet_id", "row_no")}
     )
     schools = work.cache.geocode(materialize(latest.pop()), SCHOOL.cache)
-    others = work.geocoder.geocode(union_all([work.stacked(PERSON), *latest]))
+    others = work.geocoder.geocode(union_all([work.stacked(PERSON), *latest]), is_standard=True)
     located = union_all(x.select("register", "id", *LOCATION) for x in (others, schools, facilities))
     return grid.opportunities(located, _OPPORTUNITIES)
 

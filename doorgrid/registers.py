@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from doorgrid.functions.text import null_text
+from doorgrid.functions.text import as_text
 
 PERSON_BATCHES = 50
 
@@ -38,10 +38,7 @@ class AddressColumns(NamedTuple):
 
     def values(self, prefix: str = "") -> dict[str, Column]:
         """The five fields as text, keyed by ``prefix`` and their usual names."""
-        return {
-            prefix + field: F.col(source).cast("string") if source else null_text()
-            for field, source in self._asdict().items()
-        }
+        return {prefix + field: as_text(source) for field, source in self._asdict().items()}
 
     def renamed(self) -> list[Column]:
         """The five fields under their usual names."""
@@ -53,7 +50,10 @@ ADDRESS = AddressColumns()
 
 @dataclass(frozen=True)
 class Register:
-    """A register. A branch is one partition of its outputs, such as a year or a batch."""
+    """A register. A branch is one partition of its outputs, such as a year or a batch.
+
+    ``is_standard`` tells that treating standardizes all address fields but the street line.
+    """
 
     name: str
     table: str
@@ -61,6 +61,7 @@ class Register:
     years: range = range(0)
     partition_by: tuple[str, ...] = ("ano",)
     address: AddressColumns = ADDRESS
+    is_standard: bool = True
     cache: str | None = None
 
     def year(self) -> Column:
@@ -91,6 +92,7 @@ CENSUS_ADDRESS = Register(
     range(2022, 2023),
     partition_by=("ano", "uf"),
     address=AddressColumns("logradouro_completo", "desc_localidade"),
+    is_standard=False,
 )
 
 REGISTERS = {

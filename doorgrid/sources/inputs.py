@@ -11,7 +11,9 @@ from doorgrid.sources.catalog import Source, catalog
 from doorgrid.sources.columns import read_parquet_columns
 from doorgrid.sources.delivery import READERS
 from doorgrid.sources.schemas import column_names
+from doorgrid.sources.workbooks import read_workbooks
 from doorgrid.storage.files import FileInfo, Folder
+from doorgrid.storage.scratch import materialize
 
 _MIN_BYTES_PER_TASK = 128 * 1024
 _MAX_SPREAD_BYTES = 256 * 1024 * 1024
@@ -54,6 +56,12 @@ class Inputs:
             self._tables[key] = READERS[register](self.spark, self.folder.root, key)
         return self._tables[key]
 
+    def facility_rows(self) -> DataFrame:
+        """The rows of the facility sheets, from their table or the workbooks in ``facility``."""
+        if self.has_table("facility_rows"):
+            return self.table("facility_rows")
+        return materialize(read_workbooks(self.spark, self.folder.path("facility")))
+
     def whole_rows(self, register: Register) -> DataFrame:
         """Like ``register``, but a table keeps the columns that no job needs."""
         needed = self.register(register)
@@ -102,4 +110,4 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
     if size > _MAX_SPREAD_BYTES or tasks <= len(rows.inputFiles()):
         return rows
-    return rows.repartition(tasks)
+    return rows.repartition(tasks, "_metadata.row_index")

@@ -57,6 +57,7 @@ class BranchTable:
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
         self._steps = [json.loads(self._folder.read_text(name)) for name in self._log_files()]
+        self._stored: DataFrame | None = None
 
     @property
     def path(self) -> str:
@@ -67,10 +68,6 @@ class BranchTable:
         """The number that the next ``build`` gets if it has anything to write."""
         return self._steps[-1]["run"] + 1 if self._steps else 1
 
-    def label(self) -> Column:
-        """The label of the branch that a row belongs to."""
-        return F.concat_ws("/", *self._partition_by)
-
     def finished(self) -> dict[str, LogEntry]:
         entries = (LogEntry(**entry) for step in self._steps for entry in step["entries"])
         latest = {entry.branch: entry for entry in entries}
@@ -78,13 +75,13 @@ class BranchTable:
 
     def read(self, branches: Collection[str] | None = None) -> DataFrame:
         """The rows of all finished branches, or of those among them that are named."""
-        schemas = [step["schema"] for step in self._steps if step["schema"]]
-        if not schemas:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        if self._stored is None:
+            schemas = [step["schema"] for step in self._steps if step["schema"]]
+            if not schemas:
+                raise FileNotFoundError(f"nothing has been written to {self.path}")
+            self._stored = read_partitions(self._spark, self.path, StructType.fromJson(schemas[-1]))
         filled = [branch for branch, entry in self.finished().items() if entry.n_rows]
-        chosen = [branch for branch in filled if branches is None or branch in branches]
-        stored = read_partitions(self._spark, self.path, StructType.fromJson(schemas[-1]))
-        return stored.where(self.label().isin(chosen))
+        return self._only(self._stored, [b for b in filled if branches is None or b in branches])
 
     def log(self) -> DataFrame:
         """Every log entry, with its ``run`` and the ``step`` that orders the entries."""
@@ -132,12 +129,12 @@ class BranchTable:
         self._record(run, inputs, STARTED)
         try:
             earlier_files = self._file_names(inputs)
-            rows = rows_of(list(inputs)).where(self.label().isin(list(inputs)))
-            stored = write_partitions(rows, self.path, self._partition_by)
+            rows = self._only(rows_of(list(inputs)), inputs)
+            self._stored = write_partitions(rows, self.path, self._partition_by)
             # A branch that now has no rows keeps its old files, which must not be counted.
             files = self._file_names(earlier_files)
             written = [b for b in inputs if b not in files or files[b] != earlier_files[b]]
-            measures = self._measure(stored.where(self.label().isin(written)))
+            measures = self._measure(self._only(self._stored, written))
         except Exception as error:
             self._record(run, inputs, FAILED, seconds=time.monotonic() - began, error=repr(error))
             raise
@@ -146,16 +143,14 @@ class BranchTable:
     def _measure(self, stored: DataFrame) -> list[Row]:
         """One row per branch, with the rows, located rows and bytes found in its files."""
         n_located = F.count("lon") if "lon" in stored.columns else F.lit(None).cast("long")
-        per_file = stored.select(
-            "*", self.label().alias("branch"), "_metadata.file_name", "_metadata.file_size"
-        ).groupBy("branch", "file_name", "file_size")
+        size_once = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size"))
         return (
-            per_file.agg(F.count("*").alias("n_rows"), n_located.alias("n_located"))
-            .groupBy("branch")
+            stored.select("*", size_once.alias("_size"))
+            .groupBy(self._label().alias("branch"))
             .agg(
-                F.sum("n_rows").alias("n_rows"),
-                F.sum("n_located").alias("n_located"),
-                F.sum("file_size").alias("size_bytes"),
+                F.count("*").alias("n_rows"),
+                n_located.alias("n_located"),
+                F.sum("_size").alias("size_bytes"),
             )
             .collect()
         )
@@ -176,6 +171,12 @@ class BranchTable:
         self._folder.write_text(f"{LOG_FOLDER}/{step['step']:08d}.json", json.dumps(step))
         self._steps.append(step)
 
+    def _label(self) -> Column:
+        return F.concat_ws("/", *self._partition_by)
+
+    def _only(self, rows: DataFrame, branches: Collection[str]) -> DataFrame:
+        return rows.where(self._label().isin(list(branches)))
+
     def _file_names(self, branches: Collection[str]) -> dict[str, list[str]]:
         """The files of those branches whose folder may exist."""
         present = self._folder.names() if branches else []

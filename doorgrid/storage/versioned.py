@@ -62,13 +62,16 @@ class VersionedTable:
                 live = [write] if write.replaces else [*live, write]
         return live
 
+    def live_paths(self, before: int | None = None) -> list[str]:
+        """The Parquet folders of those writes, for readers that don't use this class."""
+        return [self._folder.path(write.folder) for write in self.live_writes(before)]
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or just before a version."""
         live = self.live_writes(before)
         if not live:
             raise FileNotFoundError(f"no complete table at {self._folder.root}")
-        schema = StructType.fromJson(live[-1].schema)
-        paths = [self._folder.path(write.folder) for write in live]
+        schema, paths = StructType.fromJson(live[-1].schema), self.live_paths(before)
         if len(paths) == 1:
             return read_partitions(self._spark, paths[0], schema)
         return self._spark.read.schema(schema).parquet(*paths)

@@ -21,7 +21,7 @@ def geolocate_arriving_families(
     """
     work = Workspace(spark, data_dir, out_dir)
     families = arriving(spark, landing_dir or data_dir, FAMILY.table)
-    located = work.geocoder.geocode(treat_families(families, work.places))
+    located = work.locate(FAMILY, treat_families(families, work.places))
     geolocated = located.select(FAMILY.id, "ano", *LOCATION).withColumns(cell_columns())
     path = work.path("family_stream/geolocated")
     writer = geolocated.writeStream.format("parquet").partitionBy("ano").option("path", path)

@@ -42,7 +42,7 @@ def stream_geolocate_updates(
 
     def geolocate(changes: DataFrame, version: int) -> None:
         treated = treat_persons(changes.withColumn("is_late", is_late()), work.places, kept)
-        located = work.geocoder.geocode(treated).select(*kept, *LOCATION)
+        located = work.locate(PERSON, treated).select(*kept, *LOCATION)
         table.append(located.withColumns(cell_columns()), version)
 
     changes = _address_changes(spark, data_dir)
@@ -84,7 +84,7 @@ def stream_daily_match_rate(
     def count(changes: DataFrame, version: int) -> None:
         late.append(changes.where(is_late()), version)
         on_time = treat_persons(changes.where(~is_late()), work.places, ["changed_at"])
-        days = work.geocoder.geocode(on_time).groupBy(F.date_from_unix_date(day).alias("change_day"))
+        days = work.locate(PERSON, on_time).groupBy(F.date_from_unix_date(day).alias("change_day"))
         counts.append(days.agg(*(value.alias(name) for name, value in measures.items())), version)
 
     changes = _address_changes(spark, data_dir)

@@ -7,9 +7,10 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorgrid.concurrency import side_by_side
 from doorgrid.operators import treat
 from doorgrid.operators.batches import batch_at, plan_batches
-from doorgrid.operators.cache import GeocodeCache
+from doorgrid.operators.cache import GeocodeCache, initial_entries
 from doorgrid.operators.gazetteer import build_gazetteer, usable_addresses
 from doorgrid.operators.geocode import LOCATION, Geocoder, match_fields
 from doorgrid.operators.joins import union_all
@@ -34,6 +35,8 @@ from doorgrid.storage.scratch import materialize, scratch_folder
 from doorgrid.storage.upserts import UpsertTable
 from doorgrid.storage.versioned import VersionedTable
 
+CACHE_TABLE = "geocode_cache"
+
 
 class Workspace:
     """Binds the operators to one input folder and one output folder.
@@ -47,6 +50,7 @@ class Workspace:
         self.inputs = Inputs(spark, data_dir)
         self._out_dir = out_dir
         self._out_dir_lock = Lock()
+        self._stages: dict[str, BranchTable] = {}
 
     def path(self, name: str = "") -> str:
         """A path in the output folder."""
@@ -58,7 +62,10 @@ class Workspace:
         return VersionedTable(self.spark, self.path(name))
 
     def stage(self, register: Register, stage: str) -> BranchTable:
-        return BranchTable(self.spark, self.path(f"{register.name}/{stage}"), register.partition_by)
+        name = f"{register.name}/{stage}"
+        if name not in self._stages:
+            self._stages[name] = BranchTable(self.spark, self.path(name), register.partition_by)
+        return self._stages[name]
 
     @cached_property
     def places(self) -> Places:
@@ -93,14 +100,7 @@ class Workspace:
     @cached_property
     def cache(self) -> GeocodeCache:
         """The stored cache. It starts as a copy of the input's cache, or empty without one."""
-        table = self.versioned("geocode_cache")
-        cache = GeocodeCache(table, self.geocoder)
-        if not table.exists:
-            if self.inputs.has_table("geocode_cache"):
-                cache.start_from(self.inputs.table("geocode_cache"))
-            else:
-                cache.start_from(self.spark.createDataFrame([], SCHEMAS["geocode_cache"]))
-        return cache
+        return GeocodeCache(*side_by_side(self.spark, self._cache_table, lambda: self.geocoder))
 
     def person_locations(self, name: str) -> PersonLocations:
         """The stored person table of that name, started from the register if it is new."""
@@ -150,27 +150,44 @@ class Workspace:
 
     def match_fields(self, register: Register, *keep: str) -> DataFrame:
         """The columns ``keep`` of a register's ``addresses``, and their match fields."""
-        return match_fields(self.addresses(register), self.places, register.address, keep)
+        addresses = self.addresses(register)
+        return match_fields(addresses, self.places, register.address, keep, register.is_standard)
 
     def locate(self, register: Register, treated: DataFrame) -> DataFrame:
         """Add ``nivel``, ``lon`` and ``lat``, through the register's cache if it has one."""
         if register.cache:
             found = self.cache.geocode(treated, register.cache, register.address)
         else:
-            found = self.geocoder.geocode(treated, register.address)
+            found = self.geocoder.geocode(treated, register.address, register.is_standard)
         return found.select(*treated.columns, *LOCATION)
 
     def located(self, register: Register) -> DataFrame:
         """The register's ``addresses`` with their location."""
-        addresses = self.addresses(register)
-        return self.locate(register, materialize(addresses) if register.cache else addresses)
+
+        def prepare_rows() -> DataFrame:
+            addresses = self.addresses(register)
+            return materialize(addresses) if register.cache else addresses
+
+        rows, _ = side_by_side(self.spark, prepare_rows, lambda: self.prepare_geocoding(register))
+        return self.locate(register, rows)
 
     def facilities(self) -> DataFrame:
-        return facility_addresses(self.inputs.table("facility_rows"))
+        return facility_addresses(self.inputs.facility_rows())
 
     def located_facilities(self) -> DataFrame:
         return self.cache.geocode(self.facilities(), FACILITY_CACHE, FACILITY_ADDRESS)
 
+    def _cache_table(self) -> VersionedTable:
+        table = self.versioned(CACHE_TABLE)
+        if table.exists:
+            return table
+        if self.inputs.has_table(CACHE_TABLE):
+            history = self.inputs.table(CACHE_TABLE)
+        else:
+            history = self.spark.createDataFrame([], SCHEMAS[CACHE_TABLE])
+        table.replace(initial_entries(history))
+        return table
+
     @cached_property
     def _person_batch(self) -> Column:
         return batch_at(plan_batches(self.inputs.register(PERSON, spread=False)))

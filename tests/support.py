@@ -7,7 +7,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from doorgrid.sources.schemas import SCHEMAS
 
@@ -27,6 +29,30 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def evaluate(spark: SparkSession, expression: Column, schema: str, rows: Iterable) -> list:
+    """The expression's value for each row, in order. A row with one column may be a bare value."""
+    rows = [row if isinstance(row, tuple) else (row,) for row in rows]
+    return [value for (value,) in frame(spark, schema, rows).select(expression).collect()]
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of a few rows, built through Arrow so that no Python worker has to start."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)))
+
+
+def data_files(folder: Path | str) -> dict[str, int]:
+    """The Parquet files below a folder, with their modification times."""
+    return {str(p.relative_to(folder)): p.stat().st_mtime_ns for p in Path(folder).rglob("part-*")}
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan after the query has run, with its adaptive changes."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """A result as sorted tuples. Floats sort last, so that their last digits can't reorder it."""
     if isinstance(result, DataFrame):
