@@ -40,22 +40,20 @@ def with_features(pairs: DataFrame, census: DataFrame) -> DataFrame:
             }
         )
     )
-    same_street, same_number = F.col("_street") >= 0.8, F.col("_number")
+    same_street = F.col("_street") >= 0.8
+    no_numbers = F.col("_numero").isNull() & F.col("_census.numero").isNull()
+    # Agreement is evidence, and so is a blank on the right street. With neither, all are zero.
     features = [
         F.col("_street"),
-        same_street,
-        F.col("_census.rua").endswith(F.col("_rua")),
-        same_number,
-        ~same_number,
-        same_street & same_number,
-        F.col("_numero").isNull(),
-        F.col("_numero").isNull() & F.col("_census.numero").isNull(),
-        _likeness("_bairro", "_census.bairro"),
-        F.col("_bairro").isNull(),
+        F.col("_number"),
         F.col("_cep"),
-        ~F.col("_cep"),
+        F.col("_census.rua").endswith(F.col("_rua")),
         F.col("code_muni") == F.col("_census.code_muni"),
-        F.col("_rua").isNull() | F.col("_census.rua").isNull(),
+        _likeness("_bairro", "_census.bairro"),
+        same_street,
+        same_street & F.col("_number"),
+        same_street & no_numbers,
+        *(same_street & F.col(name).isNull() for name in ("_numero", "_bairro", "_cep")),
     ]
     values = F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
     return compared.select(*pairs.columns, values.alias("features"))

@@ -12,8 +12,17 @@ from doorgrid.functions.text import empty_to_null
 from doorgrid.operators.joins import lookup
 from doorgrid.storage.scratch import materialize
 
-_NAME = ("field", "code_muni", "name")
-_RULE = ("register", "field", "word")
+# A meaning needs this many municipalities behind it, and this share of the word's evidence.
+MIN_MUNIS = 3
+MIN_CONFIDENCE = 0.75
+# A filler has no such meaning, yet is in these shares of a register's rows and municipalities.
+MIN_FILLER_ROW_SHARE = 0.002
+MIN_FILLER_MUNI_SHARE = 0.2
+# The census has typing errors too. A word is foreign to it if it is this much rarer there.
+MIN_RATIO_TO_CENSUS = 10
+
+_NAME = ["field", "code_muni", "name"]
+_RULE = ["register", "field", "word"]
 
 
 def as_names(rows: DataFrame, *keep: str) -> DataFrame:
@@ -23,99 +32,95 @@ def as_names(rows: DataFrame, *keep: str) -> DataFrame:
     return materialize(counted).dropna(subset=_NAME)
 
 
-def learn_rules(
-    typed: DataFrame,
-    known: DataFrame,
-    min_munis: int = 3,
-    min_confidence: float = 0.8,
-    min_filler_share: float = 0.002,
-) -> DataFrame:
+def learn_rules(typed: DataFrame, known: DataFrame) -> DataFrame:
     """Rules for each register and field: a ``word``, its ``meaning`` and the ``kind`` of rule.
 
-    ``typed`` and ``known`` come from ``as_names``, the first with ``register``. Only words that
-    the census hardly uses can get a rule. One that has no steady meaning, yet is in at least
-    ``min_filler_share`` of the rows, is a 'filler', whose meaning is null. ``confidence`` is the
-    share of the evidence that agrees with a meaning.
+    ``typed`` and ``known`` come from ``as_names``, the first with ``register``. The kinds are
+    'abbreviation', 'misspelling', 'stray_code' and 'filler'; a filler's meaning is null.
+    ``confidence`` is the share of the evidence that agrees with the meaning.
     """
+    usage = F.sum("n_rows").alias("n_rows"), F.count_distinct("code_muni").alias("n_munis")
     known_words = _each_word(known)
-    unknown_words = materialize(_each_word(typed.join(known, list(_NAME), "left_anti")))
-    usage = unknown_words.groupBy(*_RULE).agg(
-        F.sum("n_rows").alias("n_rows"), F.count_distinct("code_muni").alias("n_munis")
-    )
-    census_usage = known_words.groupBy("field", "word").agg(F.count_distinct("code_muni").alias("in_census"))
-    totals = typed.groupBy("register", "field").agg(F.sum("n_rows").alias("total"))
-    suspects = (
-        lookup(lookup(usage, census_usage, ["field", "word"]), totals, ["register", "field"])
-        .where(F.col("n_munis") >= F.greatest(F.lit(min_munis), 10 * F.col("in_census")))
-        .join(_best_meanings(unknown_words, known_words, known), list(_RULE), "left")
-    )
-    meaning, word = F.col("meaning"), F.col("word")
-    is_steady = (F.col("support") >= min_munis) & (F.col("confidence") >= min_confidence)
-    is_replaced = (is_steady & (meaning != "")).eqNullSafe(True)
+    typed_words = materialize(_each_word(typed.join(known, _NAME, "left_anti")))
+    in_census = known_words.groupBy("field", "word").agg(F.struct(*usage).alias("census"))
+    in_register = typed.groupBy("register", "field").agg(F.struct(*usage).alias("total"))
+    words = lookup(typed_words.groupBy(*_RULE).agg(*usage), in_census, ["field", "word"])
+    needed_munis = F.greatest(F.lit(MIN_MUNIS), MIN_RATIO_TO_CENSUS * F.col("census.n_munis"))
+    foreign = words.where(F.col("n_munis") >= needed_munis)
+
+    word, meaning = F.col("word"), F.col("meaning")
+    is_common = F.col("n_rows") >= MIN_FILLER_ROW_SHARE * F.col("total.n_rows")
+    is_widespread = F.col("n_munis") >= MIN_FILLER_MUNI_SHARE * F.col("total.n_munis")
     kind = (
-        F.when(is_replaced & _shortens(word, meaning), "abbreviation")
-        .when(is_replaced & (F.levenshtein(word, meaning) <= 2) & ~word.rlike("[0-9]"), "misspelling")
-        .when(is_replaced, "stray_code")
-        .when(is_steady | (F.col("n_rows") >= min_filler_share * F.col("total")), "filler")
+        F.when(_shortens(word, meaning), "abbreviation")
+        .when((F.levenshtein(word, meaning) <= 2) & ~word.rlike("[0-9]"), "misspelling")
+        .when(meaning.isNotNull(), "stray_code")
+        .when(is_common & is_widespread, "filler")
+    )
+    return (
+        lookup(foreign, in_register, ["register", "field"])
+        .join(_steady_meanings(typed_words, known_words, known), _RULE, "left")
+        .select(*_RULE, "meaning", kind.alias("kind"), "n_rows", "n_munis", "confidence")
+        .where(F.col("kind").isNotNull())
     )
-    return suspects.select(
-        *_RULE,
-        F.when(is_replaced, meaning).alias("meaning"),
-        kind.alias("kind"),
-        "n_rows",
-        "n_munis",
-        F.when(is_replaced, F.col("confidence")).alias("confidence"),
-    ).where(F.col("kind").isNotNull())
 
 
 def apply_rules(rows: DataFrame, field: str, rules: DataFrame) -> DataFrame:
     """Respell the standardized column ``field`` by the rules of each row's ``register``."""
     key = ["register", field]
-    words = rows.select(*key).distinct().select(*key, F.posexplode(F.split(field, " ")).alias("at", "word"))
+    names = rows.select(*key).distinct()
+    words = names.select(*key, F.posexplode(F.split(field, " ")).alias("at", "word"))
     meanings = rules.where(F.col("field") == field).select("register", "word", "meaning", "kind")
-    respelled = F.when(F.col("kind").isNull(), F.col("word")).otherwise(F.col("meaning"))
-    in_order = F.sort_array(F.collect_list(F.struct("at", respelled.alias("word"))))["word"]
-    names = (
+    new_word = F.when(F.col("kind").isNull(), F.col("word")).otherwise(F.col("meaning"))
+    in_order = F.sort_array(F.collect_list(F.struct("at", new_word.alias("word"))))["word"]
+    respelled = (
         lookup(words, meanings, ["register", "word"])
         .groupBy(*key)
-        .agg(F.array_join(in_order, " ").alias("_respelled"))
+        .agg(F.array_join(in_order, " ").alias("_new"))
     )
-    return lookup(rows, names, key).withColumn(field, empty_to_null("_respelled")).drop("_respelled")
+    return lookup(rows, respelled, key).withColumn(field, empty_to_null("_new")).drop("_new")
 
 
 def _each_word(names: DataFrame) -> DataFrame:
-    """One row per ``word`` of a name, with its place ``at`` and a hash of the ``rest``."""
-    words, at = F.split("name", " "), F.col("at")
+    """One row per ``word`` of a name: its place, the next word and a hash of all other words."""
+    words, at = F.col("words"), F.col("at")
     rest = F.concat_ws(" ", F.slice(words, 1, at), F.slice(words, at + 2, F.size(words)))
     return (
-        names.select("*", F.posexplode(words).alias("at", "word"))
-        .withColumn("rest", F.when(F.col("name").contains(" "), F.xxhash64(rest)))
-        .drop("name")
+        names.withColumn("words", F.split("name", " "))
+        .select("*", F.posexplode(words).alias("at", "word"))
+        .withColumn("next_word", F.get(words, at + 1))
+        .withColumn("rest", F.when(F.size(words) > 1, F.xxhash64(rest)))
+        .drop("name", "words")
     )
 
 
-def _best_meanings(unknown_words: DataFrame, known_words: DataFrame, known: DataFrame) -> DataFrame:
-    """Each word's commonest meaning, '' if that is to be left out, counted by municipality."""
+def _steady_meanings(typed_words: DataFrame, known_words: DataFrame, known: DataFrame) -> DataFrame:
+    """The words whose evidence, counted by municipality, agrees on one meaning.
+
+    Where a name is complete without the word, as in 'R. RUA NOVA', the word may be saying the
+    next one twice. A filler's next word keeps changing, so it gains no meaning that way.
+    """
     place = ["field", "code_muni", "rest"]
     fills = (
-        known_words.groupBy(*place, "at")
-        .agg(F.min("word").alias("meaning"), F.count("*").alias("n"))
+        known_words.where(F.col("rest").isNotNull())
+        .groupBy(*place, "at")
+        .agg(F.min("word").alias("fill"), F.count("*").alias("n"))
         .where(F.col("n") == 1)
     )
-    wholes = known.select("field", "code_muni", F.xxhash64("name").alias("rest"), F.lit("").alias("nothing"))
+    wholes = known.select("field", "code_muni", F.xxhash64("name").alias("rest"), "name")
+    meaning = F.coalesce("fill", F.when(F.col("name").isNotNull(), F.col("next_word")))
     return (
-        unknown_words.where(F.col("rest").isNotNull())
-        .join(wholes, place, "left")
-        .join(fills, [*place, "at"], "left")
-        .groupBy(*_RULE, F.coalesce("nothing", "meaning").alias("meaning"))
+        lookup(lookup(typed_words, wholes, place), fills, [*place, "at"])
+        .where(meaning.isNotNull())
+        .groupBy(*_RULE, meaning.alias("meaning"))
         .agg(F.count_distinct("code_muni").alias("n"))
-        .where(F.col("meaning").isNotNull())
         .groupBy(*_RULE)
         .agg(
-            F.min_by("meaning", F.struct(-F.col("n"), "meaning")).alias("meaning"),
+            F.max_by("meaning", "n").alias("meaning"),
             F.max("n").alias("support"),
             (F.max("n") / F.sum("n")).alias("confidence"),
         )
+        .where((F.col("support") >= MIN_MUNIS) & (F.col("confidence") >= MIN_CONFIDENCE))
     )
 
 

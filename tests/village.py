@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow import csv
 
+from doorgrid.registers import REGISTERS
 from doorgrid.sources.schemas import column_types
 
 ALTA, BAIXA, OTHER_ALTA = 1100015, 1100023, 2200014
@@ -97,18 +99,49 @@ TABLES = {
 }
 
 
-def write_table(path: Path, table: str, rows: list[tuple]) -> None:
+def as_arrow(table: str, rows: list[tuple]) -> pa.Table:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in column_types(table).items()})
     data = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
     if table == "municipalities":
-        data = data.append_column("boundary", pa.array(_BOUNDARIES[row[0]] for row in rows))
+        return data.append_column("boundary", pa.array(_BOUNDARIES[row[0]] for row in rows))
+    return data
+
+
+def write_file(path: Path, data: pa.Table | bytes) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(data, path)
+    if isinstance(data, bytes):
+        path.write_bytes(data)
+    elif path.suffix == ".csv":
+        csv.write_csv(data, path)
+    else:
+        pq.write_table(data, path)
 
 
 def write(folder: Path, **replaced: list[tuple] | None) -> str:
-    """Write the tables, with other rows for some and none at all for those given as None."""
+    """Write the tables, with other rows for some and no file for those given as None."""
     for table, rows in (TABLES | replaced).items():
         if rows is not None:
-            write_table(folder / f"{table}.parquet", table, rows)
+            write_file(folder / f"{table}.parquet", as_arrow(table, rows))
     return str(folder)
+
+
+def deliver(folder: Path) -> str:
+    """Write the same rows, but the five registers as the files they are delivered in."""
+
+    def of_year(table: str, ano: int) -> pa.Table:
+        return as_arrow(table, [row for row in TABLES[table] if row[1] == ano]).drop_columns("ano")
+
+    files = {
+        "family/cad_familia_122011.parquet": of_year("families", 2011),
+        "family/cad_familia_122012.parquet": of_year("families", 2012),
+        "establishment/estab2002/0.parquet": of_year("establishments", 2002).drop_columns("bairro"),
+        "establishment/estab2008.csv": of_year("establishments", 2008).drop_columns("endereco"),
+        "establishment/estab2011/0.parquet": of_year("establishments", 2011),
+        "establishment/estab2019.csv": of_year("establishments", 2019),
+        "person/cpf.csv": as_arrow("persons", sorted(TABLES["persons"])).drop_columns("file_offset"),
+        "school/microdados_ed_basica_2007.csv": b"\n".join(row[3] for row in TABLES["school_lines"]),
+        "census_address/2022/11_NO.parquet": of_year("census_addresses", 2022),
+    }
+    for name, data in files.items():
+        write_file(folder / name, data)
+    return write(folder, **{register.table: None for register in REGISTERS.values()})
