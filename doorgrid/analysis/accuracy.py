@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import distance_m, is_valid_point
 from doorgrid.operators.gazetteer import MATCH_FIELDS, TIERS, nivel_of, tier_rows, under_each_tier
-from doorgrid.operators.geocode import Geocoder, join_tiers
+from doorgrid.operators.geocode import Geocoder, first_match
 from doorgrid.operators.joins import lookup
 from doorgrid.operators.nearby import POINT
 from doorgrid.operators.ordering import exact_median, top_per_group
@@ -27,20 +27,19 @@ def position_errors(addresses: DataFrame) -> DataFrame:
     leaders = materialize(
         top_per_group(under_each_tier(addresses), key, ["code_address"], 2)
         .groupBy(*key)
-        .agg(F.array(F.min(entry), F.max(entry)).alias("leaders")),
+        .agg(F.array(F.min(entry), F.max(entry)).alias("offer")),
         partition_by=["tier"],
     )
-    tables = [tier_rows(leaders, n, F.col("leaders").alias(f"_tier{n}")) for n in range(len(TIERS))]
-    joined, tiers = join_tiers(addresses, tables)
-    offered = (F.get(tier, place) for tier in tiers for place in (0, 1))
+    tiers = [tier_rows(leaders, tier, "offer") for tier in range(len(TIERS))]
+    offered = (F.get("offer", place) for place in (0, 1))
     others = (F.when(other["code_address"] != F.col("code_address"), other) for other in offered)
-    return joined.withColumn("_match", F.coalesce(*others)).select(
+    return first_match(addresses, tiers, F.coalesce(*others)).select(
         *addresses.columns,
-        "_match.tier",
-        nivel_of(F.col("_match.tier")).alias("nivel"),
-        F.col("_match.code_address").alias("matched_address"),
-        F.struct("_match.lon", "_match.lat").alias("matched_point"),
-        distance_m("lon", "lat", "_match.lon", "_match.lat").alias("error_m"),
+        "match.tier",
+        nivel_of("match.tier").alias("nivel"),
+        F.col("match.code_address").alias("matched_address"),
+        F.struct("match.lon", "match.lat").alias("matched_point"),
+        distance_m("lon", "lat", "match.lon", "match.lat").alias("error_m"),
     )
 
 

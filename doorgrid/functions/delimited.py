@@ -7,6 +7,8 @@ expressions let a job tell bad lines from good ones and read each file by its ow
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from doorgrid.functions.text import empty_to_null
+
 # A quoted or bare field with its closing semicolon, starting where the previous one ended.
 _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^";]*+);'
 
@@ -21,9 +23,5 @@ def raw_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text that a raw field stands for; null if it is empty."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+    inner = F.regexp_replace(field, r'\A"|"\z|"(")', "$1")
+    return empty_to_null(F.when(field.startswith('"'), inner).otherwise(field))

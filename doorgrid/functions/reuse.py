@@ -1,4 +1,4 @@
-"""Building a large expression once per application, rather than once per use."""
+"""Paying for a large expression only once: per application to build it, per row to compute it."""
 
 from collections.abc import Callable
 from functools import wraps
@@ -6,6 +6,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.utils import get_active_spark_context
 
 
@@ -27,3 +28,13 @@ def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
         return built[args]
 
     return remembering
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a generator of exactly one row, for ``withColumn``.
+
+    Spark copies an ordinary column's expression into every filter on it. It also compiles a chain
+    of projections and joins into one method, which the JVM merely interprets once it passes 8,000
+    bytes. It does neither across a generator.
+    """
+    return F.explode(F.array(value))

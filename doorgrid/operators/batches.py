@@ -1,17 +1,19 @@
-"""Cutting a register into consecutive batches of equal size."""
+"""Cutting a register into consecutive batches of equal size, without sorting or shuffling it."""
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorgrid.functions.text import zero_padded
-from doorgrid.operators.ordering import number_slices
 from doorgrid.registers import PERSON_BATCHES
 
 LABEL_DIGITS = 2
 
-_SPAN_BITS = 25
+# A histogram cuts each range of positions into 2^10 buckets.
+_BUCKET_BITS = 10
 
 
 def batch_labels(n_batches: int = PERSON_BATCHES) -> list[str]:
@@ -24,38 +26,65 @@ def batch_of_row(n_batches: int = PERSON_BATCHES) -> Column:
     return zero_padded(F.expr(f"(row_no - 1) div {size} + 1"), LABEL_DIGITS)
 
 
-def plan_batches(
+def batch_by_position(
     rows: DataFrame, position: str = "file_offset", n_batches: int = PERSON_BATCHES
-) -> DataFrame:
-    """Size, rows to skip and range of each batch that has rows, ordered by a unique ``position``.
+) -> Column:
+    """The batch label of each row, in the order of a unique integer ``position``.
 
-    Only the position column is read. It is ranked within spans of the file, which can't hold more
-    rows than positions, and the spans' sizes give the rest.
+    The batches' first positions, one number per batch, become part of the expression.
     """
-    span = F.shiftright(F.col(position).cast("long"), _SPAN_BITS).alias("_span")
-    ranked = rows.select(position, span).withColumn(
-        "_position", F.row_number().over(Window.partitionBy("_span").orderBy(position))
-    )
-    return (
-        number_slices(ranked, [], ["_span"])
-        .groupBy(batch_of_row(n_batches).alias("lote"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            (F.min("row_no") - 1).alias("n_skip"),
-            F.min(position).alias("first_offset"),
-            F.max(position).alias("last_offset"),
-        )
+    starts = _first_positions(rows.select(F.col(position).cast("long").alias("at")), n_batches)
+    return F.expr(_bisection(position, list(zip(starts or [0], batch_labels(n_batches)))))
+
+
+def plan_batches(
+    rows: DataFrame, position: str = "file_offset", n_batches: int = PERSON_BATCHES
+) -> DataFrame:
+    """Size, rows to skip and range of positions of each batch that has rows."""
+    sizes = rows.groupBy(batch_by_position(rows, position, n_batches).alias("lote")).agg(
+        F.count("*").alias("n_rows"),
+        F.min(position).alias("first_offset"),
+        F.max(position).alias("last_offset"),
     )
+    # The window sees one row per batch.
+    n_skip = F.sum("n_rows").over(Window.orderBy("first_offset")) - F.col("n_rows")
+    return sizes.select("lote", "n_rows", n_skip.alias("n_skip"), "first_offset", "last_offset")
 
 
-def batch_at(plan: DataFrame, position: str = "file_offset") -> Column:
-    """The label of the planned batch that a row's integer ``position`` falls in.
+def _first_positions(positions: DataFrame, n_batches: int) -> list[int]:
+    """The exact position ``at`` which each batch starts, found by ever finer histograms.
 
-    The batches' first positions, one number per batch, become part of the expression, so the
-    rows themselves are neither sorted nor shuffled.
+    A pass counts the rows by the leading bits of their position, within those buckets of the
+    pass before that hold a batch's first row. It returns about a thousand counts per batch at
+    most, however many rows there are and however their positions are spread.
     """
-    starts = sorted(plan.select("first_offset", "lote").collect()) or [(0, batch_labels(1)[0])]
-    return F.expr(_bisection(position, starts))
+    low, high, n_rows = positions.agg(F.min("at"), F.max("at"), F.count("at")).first()
+    if not n_rows:
+        return []
+    batch_size = (n_rows + n_batches - 1) // n_batches
+    ranks, shift = list(range(0, n_rows, batch_size)), (high - low).bit_length()
+    while True:
+        few_left = n_rows <= n_batches << _BUCKET_BITS
+        shift = 0 if few_left else max(shift - _BUCKET_BITS, 0)
+        bucket = f"shiftright(at, {shift})"
+        histogram = sorted(positions.groupBy(F.expr(bucket)).count().collect())
+        buckets, ranks, n_rows = _narrowed(histogram, ranks)
+        if shift == 0:
+            return buckets
+        positions = positions.where(f"{bucket} in ({', '.join(map(str, buckets))})")
+
+
+def _narrowed(
+    histogram: Sequence[tuple[int, int]], ranks: Sequence[int]
+) -> tuple[list[int], list[int], int]:
+    """The buckets that hold the ascending ``ranks``, the ranks among their rows, and their size."""
+    ends = list(accumulate(size for _, size in histogram))
+    kept, new_ranks = {}, []
+    for rank in ranks:
+        index = bisect_right(ends, rank)
+        kept.update([histogram[index]])
+        new_ranks.append(sum(kept.values()) - (ends[index] - rank))
+    return list(kept), new_ranks, sum(kept.values())
 
 
 def _bisection(position: str, starts: Sequence[tuple[int, str]]) -> str:

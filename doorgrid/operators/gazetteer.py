@@ -1,14 +1,14 @@
 """The gazetteer: one census point for every door, street, postal code, neighbourhood and town."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import is_valid_point
+from doorgrid.functions.reuse import built_once
 from doorgrid.functions.text import standardize_cep, standardize_text
-from doorgrid.operators.joins import all_of, broadcast_if_small
+from doorgrid.operators.joins import broadcast_if_small
 
 MATCH_FIELDS = ("code_muni", "rua", "numero", "bairro", "cep")
 STREET = ("code_muni", "rua")
@@ -66,9 +66,7 @@ def usable_addresses(census: DataFrame, municipalities: DataFrame) -> DataFrame:
 
 def tier_key() -> dict[str, Column]:
     """The match fields of a row, with those outside the key of its ``tier`` null."""
-    return {
-        field: F.when(_tier_has(lambda keys: field in keys), F.col(field)) for field in MATCH_FIELDS
-    }
+    return {field: F.expr(f"if({_in_key(field)}, {field}, null)") for field in MATCH_FIELDS}
 
 
 def under_each_tier(addresses: DataFrame) -> DataFrame:
@@ -76,14 +74,9 @@ def under_each_tier(addresses: DataFrame) -> DataFrame:
 
     Doors and streets without a neighbourhood are kept under a null one.
     """
-
-    def present_if_needed(field: str) -> Column:
-        needed = _tier_has(lambda keys: field in keys and not (field == "bairro" and "rua" in keys))
-        return F.col(field).isNotNull() | ~needed
-
     return (
-        addresses.withColumn("tier", F.explode(F.sequence(F.lit(0), F.lit(len(TIERS) - 1))))
-        .where(all_of(map(present_if_needed, MATCH_FIELDS)))
+        addresses.withColumn("tier", F.expr(f"explode(sequence(0, {len(TIERS) - 1}))"))
+        .where(" and ".join(map(_is_present_if_needed, MATCH_FIELDS)))
         .withColumns(tier_key())
     )
 
@@ -110,15 +103,24 @@ def tier_rows(gazetteer: DataFrame, tier: int, *columns: Column | str) -> DataFr
     return gazetteer.where(f"tier = {tier}").select(*TIERS[tier].keys, *columns)
 
 
-def nivel_of(tier: Column) -> Column:
-    return F.get(F.array(*(F.lit(entry.nivel) for entry in TIERS)), tier)
+@built_once
+def nivel_of(tier: str) -> Column:
+    """The match level of the tier whose number is in the named column."""
+    return F.get(F.lit([entry.nivel for entry in TIERS]), tier)
 
 
 def by_level(gazetteer: DataFrame) -> DataFrame:
     """The gazetteer by match level, without the two tiers that only sum up over neighbourhoods."""
     listed = gazetteer.where(~F.col("tier").isin(ANY_DOOR, ANY_STREET))
-    return listed.select(nivel_of(F.col("tier")).alias("nivel"), "*").drop("tier")
+    return listed.select(nivel_of("tier").alias("nivel"), "*").drop("tier")
+
+
+def _in_key(field: str) -> str:
+    """SQL that tells whether a field is part of the key of a row's ``tier``."""
+    numbers = [str(number) for number, tier in enumerate(TIERS) if field in tier.keys]
+    return f"tier in ({', '.join(numbers)})"
 
 
-def _tier_has(condition: Callable[[tuple[str, ...]], bool]) -> Column:
-    return F.col("tier").isin([n for n, tier in enumerate(TIERS) if condition(tier.keys)])
+def _is_present_if_needed(field: str) -> str:
+    is_optional = _in_key("rua") if field == "bairro" else "false"
+    return f"({field} is not null or not {_in_key(field)} or {is_optional})"

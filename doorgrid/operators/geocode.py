@@ -6,15 +6,25 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorgrid.functions.reuse import computed_once
 from doorgrid.functions.street import clean_line, number_of, split_line, street_of
-from doorgrid.functions.text import column, null_text, standardize_cep, standardize_text
+from doorgrid.functions.text import (
+    ColumnOrName,
+    column,
+    null_text,
+    standardize_cep,
+    standardize_text,
+)
 from doorgrid.operators.gazetteer import TIERS, nivel_of, tier_rows
-from doorgrid.operators.joins import fits_broadcast, lookup
+from doorgrid.operators.joins import fits_broadcast, lookup, stored_bytes
 from doorgrid.operators.places import Places
 from doorgrid.registers import ADDRESS, AddressColumns
 
 LOCATION = ("nivel", "lon", "lat")
 
+# Finding the distinct addresses and joining their answers back costs about this many shuffles.
+_SHUFFLES_TO_DEDUPLICATE = 2
+
 
 def match_fields(
     rows: DataFrame,
@@ -33,7 +43,7 @@ def match_fields(
         bairro, cep = standardize_text(bairro), standardize_cep(cep)
     return (
         places.with_place(rows, state, muni, is_standard)
-        .withColumn("_parts", split_line(clean_line(line)))
+        .withColumn("_parts", computed_once(split_line(clean_line(line))))
         .select(
             *keep,
             F.col("muni.code").alias("code_muni"),
@@ -45,62 +55,76 @@ def match_fields(
     )
 
 
-def join_tiers(fields: DataFrame, tables: Sequence[DataFrame]) -> tuple[DataFrame, list[str]]:
-    """Left-join one table per tier; return the rows and the name of each table's last column."""
-    for tier, table in zip(TIERS, tables, strict=True):
-        fields = fields.join(table, list(tier.keys), "left")
-    return fields, [table.columns[-1] for table in tables]
+def first_match(
+    fields: DataFrame, tiers: Sequence[DataFrame], choice: ColumnOrName = "offer"
+) -> DataFrame:
+    """Add ``match``: the first non-null ``choice`` that one of the tiers gives a row.
+
+    Each table has one row per key of its tier and the column ``offer``. Only the match so far is
+    carried from one join to the next.
+    """
+    match, unless_matched = column(choice), F.coalesce("match", choice)
+    for tier, offers in zip(TIERS, tiers, strict=True):
+        offered = fields.join(offers, list(tier.keys), "left")
+        fields, match = offered.withColumn("match", match).drop("offer"), unless_matched
+    return fields.withColumn("match", computed_once(F.col("match")))
 
 
 class Geocoder:
     """Matches addresses against a stored gazetteer that is partitioned by ``tier``.
 
-    Every tier has one row per key, so no join multiplies rows.
+    Every tier has one row per key, so no join multiplies rows. A tier is broadcast if its stored
+    size, from ``tier_bytes`` or else that of the whole gazetteer, is small enough.
     """
 
-    def __init__(self, gazetteer: DataFrame, places: Places):
+    def __init__(self, gazetteer: DataFrame, places: Places, tier_bytes: Sequence[int] = ()):
         self.gazetteer = gazetteer
         self.places = places
+        sizes = tier_bytes or [stored_bytes(gazetteer)] * len(TIERS)
+        self._shuffled = {tier for tier, size in enumerate(sizes) if not fits_broadcast(size)}
+
+    @property
+    def shuffles(self) -> bool:
+        """False if all tiers are broadcast, so that rows stay in their partitions."""
+        return bool(self._shuffled)
 
     def geocode(
         self, rows: DataFrame, address: AddressColumns = ADDRESS, is_standard: bool = False
     ) -> DataFrame:
         """Add ``nivel``, ``lon``, ``lat`` and the census id ``matched_address``, or nulls.
 
-        A small gazetteer is broadcast, and the rows stay where they are. With a large one only
-        the distinct addresses pass through the tiers' shuffles, and the rows are shuffled once.
+        With a large gazetteer only the distinct addresses pass through the tiers' shuffles, and
+        the rows themselves are shuffled once.
         """
-        if self._is_small or rows.isStreaming:
+        if len(self._shuffled) <= _SHUFFLES_TO_DEDUPLICATE or rows.isStreaming:
             return self.geocode_each(rows, address, is_standard)
         key = address.values(prefix="_")
         keyed = rows.withColumns(key)
-        answers = self.geocode_each(keyed.select(*key).distinct(), AddressColumns(*key), is_standard)
+        distinct = keyed.select(*key).distinct()
+        answers = self.geocode_each(distinct, AddressColumns(*key), is_standard)
         return lookup(keyed, answers, list(key)).drop(*key)
 
     def geocode_each(
         self, rows: DataFrame, address: AddressColumns = ADDRESS, is_standard: bool = False
     ) -> DataFrame:
         """Like ``geocode``, for rows whose addresses are already distinct."""
-        whole_row = F.struct(*rows.columns).alias("_row")
-        fields = match_fields(rows, self.places, address, [whole_row], is_standard)
-        return self.match(fields).select("_row.*", *LOCATION, "matched_address")
+        # The rows may have columns named like the match fields.
+        aliases = {f"_row{number}": name for number, name in enumerate(rows.columns)}
+        kept = [F.col(name).alias(alias) for alias, name in aliases.items()]
+        matched = self.match(match_fields(rows, self.places, address, kept, is_standard))
+        added = (*LOCATION, "matched_address")
+        return matched.select(*aliases, *added).toDF(*rows.columns, *added)
 
     def match(self, fields: DataFrame) -> DataFrame:
         """Add the first ``tier`` that knows a row's match fields, its ``nivel`` and its point."""
-        joined, entries = join_tiers(fields, self._tiers)
-        return joined.select(*fields.columns, F.coalesce(*entries).alias("_entry")).select(
-            *fields.columns, nivel_of(F.col("_entry.tier")).alias("nivel"), "_entry.*"
-        )
-
-    @cached_property
-    def _is_small(self) -> bool:
-        return fits_broadcast(self.gazetteer)
+        nivel = nivel_of("match.tier").alias("nivel")
+        return first_match(fields, self._tiers).select(*fields.columns, nivel, "match.*")
 
     @cached_property
     def _tiers(self) -> list[DataFrame]:
-        entry = F.struct("tier", F.col("code_address").alias("matched_address"), "lon", "lat")
-        tables = [
-            tier_rows(self.gazetteer, tier, entry.alias(f"_entry{tier}"))
-            for tier in range(len(TIERS))
+        offer = F.expr("struct(tier, code_address as matched_address, lon, lat) as offer")
+        tables = {tier: tier_rows(self.gazetteer, tier, offer) for tier in range(len(TIERS))}
+        return [
+            table if tier in self._shuffled else F.broadcast(table)
+            for tier, table in tables.items()
         ]
-        return [F.broadcast(table) for table in tables] if self._is_small else tables

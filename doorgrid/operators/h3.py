@@ -8,8 +8,9 @@ for each resolution, which of seven children to descend into.
 
 import cmath
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import cartesian, is_valid_point
 from doorgrid.functions.hexgrid import RESOLUTIONS, nearest_centre
+from doorgrid.functions.reuse import computed_once
 
 # The faces of the H3 icosahedron, by face number: latitude and longitude of the centre and the
 # azimuth of the first axis, in radians.
@@ -76,65 +78,91 @@ def with_h3_cells(
 def _on_nearest_face(rows: DataFrame, lon: str, lat: str) -> DataFrame:
     """Add the ``_face`` and the position ``_u``, ``_v`` on it, in base cell spacings."""
     frames = _frames()
-    closeness = ", ".join(f"{x:.17e} * _x + {y:.17e} * _y + {z:.17e} * _z" for x, y, z in frames[:, 0])
 
-    def along(axis: int) -> Column:
-        weights = (F.get(_constants(frames[:, axis, n], "double"), "_face") for n in range(3))
-        return sum(weight * F.col(name) for weight, name in zip(weights, ("_x", "_y", "_z")))
+    def dot(weights: Iterable[str]) -> str:
+        return " + ".join(f"{weight} * _{axis}" for weight, axis in zip(weights, "xyz"))
 
-    nearest = F.array_position("_closeness", F.array_max("_closeness")).cast("int") - 1
+    closeness = F.array(*(F.expr(dot(f"{x:.17e}" for x in centre)) for centre in frames[:, 0]))
+    nearest = F.expr("int(array_position(_closeness, array_max(_closeness))) - 1")
+    depth, u, v = (dot(_entry(x, "_face", "double") for x in frames[:, n].T) for n in range(3))
     return (
         rows.withColumns(dict(zip(("_x", "_y", "_z"), cartesian(lon, lat))))
-        .withColumn("_closeness", F.expr(f"array({closeness})"))
-        .withColumn("_face", F.when(is_valid_point(lon, lat), nearest))
-        .withColumn("_depth", along(0) * _BASE_SPACING)
-        .withColumns({"_u": along(1) / F.col("_depth"), "_v": along(2) / F.col("_depth")})
+        .withColumn("_closeness", closeness)
+        .withColumn("_face", computed_once(F.when(is_valid_point(lon, lat), nearest)))
+        .withColumn("_depth", F.expr(depth) * _BASE_SPACING)
+        .selectExpr("*", f"({u}) / _depth as _u", f"({v}) / _depth as _v")
     )
 
 
 def _with_index(located: DataFrame, resolution: int) -> DataFrame:
-    """Find the cell's lattice point, climb to its base cell, and write down the way back."""
+    """Find the cell's lattice point, climb to its base cell, and write down the way back.
+
+    Two resolutions make the lattice exactly seven times finer along each axis. So a step climbs
+    two at once, by looking up the point's remainders modulo 7.
+    """
     scale = 7 ** (resolution // 2) * (2 - _W if resolution % 2 else 1)
     x = F.col("_u") * scale.real - F.col("_v") * scale.imag
     y = F.col("_u") * scale.imag + F.col("_v") * scale.real
     q, r = nearest_centre(x, y * math.sqrt(3))
-    climbed = located.withColumns({"_a": q + r, "_b": r})
-    for level in range(resolution, 0, -1):
-        climbed = climbed.withColumns(_step_to_parent(level))
-
-    levels = range(1, resolution + 1)
-    leading = f"coalesce({', '.join(f'_direction{level}' for level in levels)}, 0)"
-    slot = F.expr(f"cast(((_face * 5 + _a + 2) * 5 + _b + 2) * 6 + {leading} as int)")
-    digits = " + ".join(
-        f"coalesce(get(array{DIGITS}, (_direction{level} + _base) % 6), 0) * {8 ** (15 - level)}L"
-        for level in levels
-    )
-    fixed_bits = 1 << 59 | resolution << 52 | 8 ** (15 - resolution) - 1
-    index = F.expr(f"lower(hex({fixed_bits}L + shiftleft(_base div 6, 45) + {digits}))")
-    return climbed.withColumn("_base", F.get(_constants(_base_table(), "int"), slot)).select(
-        *located.columns, index.alias(f"h3_res{resolution}")
+    # An odd resolution starts from the cell's central child, whose digit is 0.
+    a, b = (3 * q + 2 * r, q + 3 * r) if resolution % 2 else (q + r, r)
+    steps = [f"_step{number}" for number in range((resolution + 1) // 2)]
+    carry_a, carry_b, leads, digit_pairs = _step_tables()
+    remainders = computed_once(F.expr("int(7 * pmod(_a, 7) + pmod(_b, 7))"))
+    climbed = located.withColumns({"_a": a, "_b": b})
+    for step in reversed(steps):
+        grandparent = {
+            "_a": F.expr(f"floor(_a / 7) + {_entry(carry_a, step)}"),
+            "_b": F.expr(f"floor(_b / 7) + {_entry(carry_b, step)}"),
+        }
+        climbed = climbed.withColumn(step, remainders).withColumns(grandparent)
+
+    leading = f"coalesce({', '.join(_entry(leads, step) for step in steps)}, 0)"
+    base = _entry(_base_table(), f"int(((_face * 5 + _a + 2) * 5 + _b + 2) * 6 + {leading})")
+    bits = "_base div 6"
+    for step in steps:
+        bits = f"shiftleft({bits}, 6) | {_entry(digit_pairs, f'6 * {step} + _base % 6')}"
+    unused = 3 * (15 - resolution)
+    fixed_bits = 1 << 59 | resolution << 52 | (1 << unused) - 1
+    index = f"{fixed_bits}L | shiftleft(shiftright({bits}, {3 * (resolution % 2)}), {unused})"
+    return climbed.withColumn("_base", computed_once(F.expr(base))).select(
+        *located.columns, F.expr(f"lower(hex({index}))").alias(f"h3_res{resolution}")
     )
 
 
-def _step_to_parent(level: int) -> dict[str, Column]:
-    """The parent's lattice point and the child's direction from it, null for the central child.
+def _entry(values: Iterable[float | None], index: str, kind: str = "int") -> str:
+    """SQL that looks up a constant table, which is sent as one text to keep the plan small."""
+    return f"get(try_cast(split('{','.join(map(str, values))}', ',') as array<{kind}>), {index})"
+
 
-    The parent is the quotient by 2 - w on odd levels and by 3 + w on even ones. The remainder is
-    known modulo 7, where w is worth 2 or 4.
+def _parent(a: int, b: int, is_odd: bool) -> tuple[int, int, int | None]:
+    """The parent's lattice point and the child's direction from it, None for the central child.
+
+    The parent is the quotient by 2 - w at odd resolutions and by 3 + w at even ones. The
+    remainder is known modulo 7, where w is worth 2 or 4.
     """
-    w, a, b = (2, "3 * _a - _b", "_a + 2 * _b") if level % 2 else (4, "2 * _a + _b", "3 * _b - _a")
-    directions = {(da + w * db) % 7: str(direction) for direction, (da, db) in enumerate(_UNITS)}
-    by_remainder = ", ".join(directions.get(remainder, "null") for remainder in range(7))
-    return {
-        f"_direction{level}": F.expr(f"get(array({by_remainder}), int(pmod(_a + {w} * _b, 7)))"),
-        "_a": F.expr(f"floor(({a} + 3) / 7)"),
-        "_b": F.expr(f"floor(({b} + 3) / 7)"),
-    }
-
-
-def _constants(values: Sequence[float], kind: str) -> Column:
-    """An array literal, sent to the JVM as one text rather than element by element."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+    w, scaled_a, scaled_b = (2, 3 * a - b, a + 2 * b) if is_odd else (4, 2 * a + b, 3 * b - a)
+    directions = {(da + w * db) % 7: direction for direction, (da, db) in enumerate(_UNITS)}
+    return round(scaled_a / 7), round(scaled_b / 7), directions.get((a + w * b) % 7)
+
+
+@cache
+def _step_tables() -> tuple[list, list, list, list]:
+    """For each pair of remainders: what it adds to the grandparent's a and b, its first direction
+    other than the centre, and its two digits under each of the six turns."""
+    carry_a, carry_b, leads, digit_pairs = [], [], [], []
+    for remainders in product(range(7), repeat=2):
+        *parent, fine = _parent(*remainders, is_odd=False)
+        a, b, coarse = _parent(*parent, is_odd=True)
+        carry_a.append(a)
+        carry_b.append(b)
+        leads.append(fine if coarse is None else coarse)
+        digit_pairs += [8 * _digit(coarse, turn) + _digit(fine, turn) for turn in range(6)]
+    return carry_a, carry_b, leads, digit_pairs
+
+
+def _digit(direction: int | None, turn: int) -> int:
+    return 0 if direction is None else DIGITS[(direction + turn) % 6]
 
 
 @cache

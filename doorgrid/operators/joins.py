@@ -15,13 +15,13 @@ def stored_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    return stored_bytes(table) <= MAX_BROADCAST_BYTES
+def fits_broadcast(size_bytes: int) -> bool:
+    return size_bytes <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Broadcast a stored table whose files are small; a larger one is joined by shuffle."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return F.broadcast(table) if fits_broadcast(stored_bytes(table)) else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -36,6 +36,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over all shuffle partitions, ahead of a step that makes much work of each.
+
+    Adaptive execution sizes tasks by their bytes, and would leave such a step to very few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

@@ -5,9 +5,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.functions.reuse import built_once
+from doorgrid.functions.reuse import built_once, computed_once
 from doorgrid.functions.text import ColumnOrName, as_text, column, standardize_text
-from doorgrid.operators.joins import broadcast_if_small, fits_broadcast
+from doorgrid.operators.joins import broadcast_if_small, fits_broadcast, stored_bytes
 
 
 def short_muni_code() -> Column:
@@ -46,7 +46,7 @@ class Places:
         """
         rows = self.with_state(rows, state, is_standard)
         rows = _look_up(rows, muni, is_standard, self._muni_spellings)
-        return rows.withColumn("muni", _fitting_meaning())
+        return rows.withColumn("muni", computed_once(_fitting_meaning()))
 
     def with_state_label(self, rows: DataFrame) -> DataFrame:
         """Add ``uf``, the label of the rows' ``code_state``, or 'unknown'."""
@@ -70,13 +70,15 @@ class Places:
 
 def _by_spelling(places: DataFrame, spellings: Column, aggregate: str) -> DataFrame:
     """Aggregate places by spelling. A small table is indexed without a shuffle, and broadcast."""
-    is_small = fits_broadcast(places)
     spelled = places.select("*", F.posexplode(spellings).alias("form", "_spelling"))
-    index = (spelled.coalesce(1) if is_small else spelled).groupBy("_spelling").agg(F.expr(aggregate))
-    return F.broadcast(index) if is_small else index
+    if fits_broadcast(stored_bytes(places)):
+        return F.broadcast(spelled.coalesce(1).groupBy("_spelling").agg(F.expr(aggregate)))
+    return spelled.groupBy("_spelling").agg(F.expr(aggregate))
 
 
-def _look_up(rows: DataFrame, value: ColumnOrName, is_standard: bool, index: DataFrame) -> DataFrame:
+def _look_up(
+    rows: DataFrame, value: ColumnOrName, is_standard: bool, index: DataFrame
+) -> DataFrame:
     spelling = column(value) if is_standard else standardize_text(value)
     return rows.withColumn("_spelling", spelling).join(index, "_spelling", "left").drop("_spelling")
 

@@ -7,8 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorgrid.functions.reuse import computed_once
 from doorgrid.functions.text import digits_of
 from doorgrid.operators import kernels
+from doorgrid.operators.joins import dealt_out
 
 _SEGMENTS = 6
 
@@ -24,22 +26,25 @@ def within_edits(
     """All pairs with equal ``keys`` whose ``text`` has the same digits and is 1 or 2 edits apart.
 
     The result has the structs ``left`` and ``right`` and the Levenshtein distance ``edits``,
-    which is at most ``max_edits``. A right text is cut into segments, of which the edits can
-    spoil only that many. It is filed under every choice of intact segments, and a left text looks
-    up what those segments would be for each possible length, so no pair is missed.
+    which is at most ``max_edits``. A left text is cut into segments, of which the edits can
+    spoil only that many. It is filed under every choice of intact segments, and a right text
+    looks up what those segments would be for each possible length, so no pair is missed. That
+    takes more keys, so ``right`` should be the smaller table.
     """
     if max_edits not in (1, 2):
         raise ValueError(f"max_edits must be 1 or 2, not {max_edits}")
     layouts = _layouts(max_edits)
-    probes = _segment_keys(left, "left", keys, text, layouts)
-    filed = _segment_keys(right, "right", keys, text, [x for x in layouts if x[2:] == (0, 0)])
+    filed = _segment_keys(left, "left", keys, text, [x for x in layouts if x[2:] == (0, 0)])
+    probes = _segment_keys(right, "right", keys, text, layouts)
     first, second = F.col(f"left.{text}"), F.col(f"right.{text}")
+    edits = F.levenshtein(first, second, max_edits)
     # The optimizer doesn't count exploded rows, and would broadcast a side that isn't small.
-    pairs = probes.join(filed.hint("merge"), ["_intact", *keys]).where(first != second)
+    pairs = probes.join(filed.hint("merge"), ["_intact", *keys])
     return (
-        pairs.select("left", "right", F.levenshtein(first, second, max_edits).alias("edits"))
-        .where((F.col("edits") > 0) & (digits_of(first) == digits_of(second)))
+        pairs.where((first != second) & (edits > 0) & (digits_of(first) == digits_of(second)))
+        .select("left", "right")
         .distinct()
+        .withColumn("edits", edits)
     )
 
 
@@ -49,9 +54,10 @@ def _layouts(max_edits: int) -> list[tuple[int, int, int, int]]:
     if max_edits == 1:
         return [(spoiled, spoiled, grown, 0) for spoiled in range(_SEGMENTS) for grown in growths]
     layouts = {}
-    for (first, last), grown in product(combinations(range(_SEGMENTS), 2), product(growths, growths)):
-        # With nothing intact between the two, only their total growth matters.
-        layouts.setdefault((first, last, grown if last > first + 1 else sum(grown)), grown)
+    for first, last in combinations(range(_SEGMENTS), 2):
+        for grown in product(growths, repeat=2):
+            # With nothing intact between the two, only their total growth matters.
+            layouts.setdefault((first, last, grown if last > first + 1 else sum(grown)), grown)
     return [(first, last, *grown) for (first, last, _), grown in layouts.items()]
 
 
@@ -59,18 +65,17 @@ def _segment_keys(
     rows: DataFrame, side: str, keys: Sequence[str], text: str, layouts: Sequence[tuple]
 ) -> DataFrame:
     """One row per row and layout, with a hash of the text that the layout leaves intact."""
-
-    def start(segment: str) -> str:
-        return f"int(({segment}) * _size div {_SEGMENTS})"
-
-    values = ", ".join(str(value) for layout in layouts for value in layout)
-    layout = F.expr(f"stack({len(layouts)}, {values})").alias("_first", "_last", "_grew", "_grew2")
+    first, after_first, last, after_last = (
+        f"int(({segment}) * _size div {_SEGMENTS})"
+        for segment in ("_first", "_first + 1", "_last", "_last + 1")
+    )
     intact = f"""xxhash64(
         _digits, _size, _first, _last,
-        left(_text, {start("_first")}),
-        substring(_text, {start("_first + 1")} + _grew + 1, {start("_last")} - {start("_first + 1")}),
-        right(_text, _size - {start("_last + 1")}))"""
-    described = rows.select(
+        left(_text, {first}),
+        substring(_text, {after_first} + _grew + 1, {last} - {after_first}),
+        right(_text, _size - {after_last}))"""
+    layout = F.expr(f"inline(array({', '.join(map(str, layouts))}))")
+    described = dealt_out(rows, *keys, text).select(
         *keys,
         F.struct(*rows.columns).alias(side),
         F.col(text).alias("_text"),
@@ -78,7 +83,7 @@ def _segment_keys(
         digits_of(text).alias("_digits"),
     )
     return (
-        described.select("*", layout)
+        described.select("*", layout.alias("_first", "_last", "_grew", "_grew2"))
         .withColumn("_size", F.expr("_length - _grew - _grew2"))
         .select(*keys, side, F.expr(intact).alias("_intact"))
     )
@@ -100,13 +105,13 @@ def similar_lines(
 
     def banded(rows: DataFrame, side: str) -> DataFrame:
         lines = rows.where(F.length(text) >= 3).select(*keys, F.col(text).alias(side))
-        return lines.withColumn("_band", F.explode_outer(bands(side)))
+        return dealt_out(lines, *keys, side).withColumn("_band", F.explode_outer(bands(side)))
 
     candidates = banded(left, "left").join(banded(right, "right").hint("merge"), ["_band", *keys])
     return (
         candidates.select(*keys, "left", "right")
         .distinct()
-        .withColumn("similarity", F.explode(F.array(jaccard(trigrams("left"), trigrams("right")))))
+        .withColumn("similarity", computed_once(jaccard(trigrams("left"), trigrams("right"))))
         .where(F.col("similarity") >= min_similarity)
     )
 
@@ -118,4 +123,5 @@ def trigrams(text: Column | str) -> Column:
 
 def jaccard(first: Column, second: Column) -> Column:
     """The share of two arrays' distinct elements that both have; null if both are empty."""
-    return F.try_divide(F.size(F.array_intersect(first, second)), F.size(F.array_union(first, second)))
+    shared, either = F.array_intersect(first, second), F.array_union(first, second)
+    return F.try_divide(F.size(shared), F.size(either))

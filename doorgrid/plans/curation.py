@@ -29,7 +29,7 @@ def repair_person_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_establishment_bairro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supply an establishment's missing neighbourhood from its other years on the same street."""
-    return history.backfill_bairro(Workspace(spark, data_dir).treated(ESTABLISHMENT))
+    return history.backfill_bairro(Workspace(spark, data_dir).addresses(ESTABLISHMENT))
 
 
 def street_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,5 +94,12 @@ def typed_and_standardized(work: Workspace) -> DataFrame:
 
 
 def _establishment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    treated = Workspace(spark, data_dir).treated(ESTABLISHMENT)
-    return treated.groupBy("logradouro").agg(F.count("logradouro").alias("n_rows")).where("n_rows > 0")
+    """The distinct treated street lines of the employer register, with their numbers of rows."""
+    rows = Inputs(spark, data_dir).register(ESTABLISHMENT).where(ESTABLISHMENT.in_years())
+    return (
+        treat.unify_establishments(rows)
+        .withColumn("logradouro", text.standardize_text("logradouro"))
+        .groupBy("logradouro")
+        .agg(F.count("logradouro").alias("n_rows"))
+        .where("n_rows > 0")
+    )

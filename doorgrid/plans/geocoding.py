@@ -133,7 +133,7 @@ def _trial(work: Workspace) -> DataFrame:
 def _cache_requests(work: Workspace) -> DataFrame:
     return union_all(
         [
-            requests_to(SCHOOL_CACHE, work.treated(SCHOOL)),
+            requests_to(SCHOOL_CACHE, work.addresses(SCHOOL)),
             requests_to(FACILITY_CACHE, work.facilities(), FACILITY_ADDRESS),
             requests_to(ESTABLISHMENT_CACHE, _trial(work), TRIAL_ADDRESS),
         ]

@@ -12,7 +12,7 @@ from doorgrid.workspace import Workspace
 
 def family_address_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's address history, with the first and last year of every stay."""
-    return history.address_spells(Workspace(spark, data_dir).treated(FAMILY))
+    return history.address_spells(Workspace(spark, data_dir).addresses(FAMILY))
 
 
 def family_moves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

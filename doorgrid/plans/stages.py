@@ -20,11 +20,11 @@ from doorgrid.operators.batches import batch_labels
 from doorgrid.operators.geocode import LOCATION
 from doorgrid.operators.h3 import with_h3_cells
 from doorgrid.operators.joins import union_all
-from doorgrid.operators.ordering import top_per_group
 from doorgrid.registers import CENSUS_ADDRESS, PERSON, REGISTERS, Register
 from doorgrid.sources.catalog import Source, files_by_source
-from doorgrid.storage.branches import FINISHED, BranchTable
+from doorgrid.storage.branches import BranchTable
 from doorgrid.storage.files import FileInfo, Folder
+from doorgrid.storage.partitioned import gathered_by
 from doorgrid.workspace import Workspace
 
 TREATED, GEOLOCATED = STAGES = ("treated", "geolocated")
@@ -90,7 +90,10 @@ def geolocated_rows(
 ) -> DataFrame:
     """Branches of the stored treated table, with a point and cell ids in place of the address."""
     located = work.locate(register, work.stage(register, TREATED).read(branches))
-    return GRIDS[grid](located.select(register.id, *register.partition_by, *LOCATION))
+    points = located.select(register.id, *register.partition_by, *LOCATION)
+    if register.cache or work.geocoder.shuffles:
+        points = gathered_by(points, register.partition_by)
+    return GRIDS[grid](points)
 
 
 def store_geolocated(
@@ -155,10 +158,14 @@ def run_all_registers(
         side_by_side(spark, *preparations)
     finally:
         if GEOLOCATED in stages:
-            ready = [r for r in chosen if work.stage(r, TREATED).finished() or TREATED not in stages]
+            ready = [
+                register
+                for register in chosen
+                if TREATED not in stages or work.stage(register, TREATED).finished()
+            ]
             work.prepare_geocoding(*ready)
             side_by_side(spark, *(partial(store_geolocated, work, r, options) for r in ready))
-    return manifest(run_log(work, chosen, stages))
+    return manifest(work, chosen, stages)
 
 
 def resume(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -173,9 +180,11 @@ def resume(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_log(
-    work: Workspace, registers: Collection[Register] = REGISTERS.values(), stages=STAGES
+    work: Workspace,
+    registers: Collection[Register] = REGISTERS.values(),
+    stages: Sequence[str] = STAGES,
 ) -> DataFrame:
-    """Every attempt at a branch, with its status, path, rows, size, duration and error."""
+    """Every attempt at a branch, with its status, path, size, duration and error."""
     return union_all(
         work.stage(register, stage)
         .log()
@@ -185,12 +194,24 @@ def run_log(
     )
 
 
-def manifest(log: DataFrame) -> DataFrame:
-    """The finished branches that have rows, with their numbers of rows and located rows."""
-    key = ["register", "stage", "branch"]
-    latest = top_per_group(log, key, [F.desc("step")], 1)
-    filled = latest.where((F.col("status") == FINISHED) & (F.col("n_rows") > 0))
-    return filled.select(*key, "n_rows", "n_located")
+def manifest(work: Workspace, registers: Collection[Register], stages: Sequence[str]) -> DataFrame:
+    """The finished branches that have rows, with the rows and located rows found in their files."""
+
+    def stored(register: Register, stage: str) -> DataFrame:
+        table = work.stage(register, stage)
+        is_located = F.col("lon").isNotNull() if stage == GEOLOCATED else F.lit(None)
+        return table.read().select(
+            F.lit(register.name).alias("register"),
+            F.lit(stage).alias("stage"),
+            table.label().alias("branch"),
+            is_located.cast("int").alias("is_located"),
+        )
+
+    return (
+        union_all(stored(register, stage) for register in registers for stage in set(stages))
+        .groupBy("register", "stage", "branch")
+        .agg(F.count("*").alias("n_rows"), F.sum("is_located").alias("n_located"))
+    )
 
 
 def _build(
@@ -209,9 +230,8 @@ def _possible_branches(work: Workspace, register: Register) -> list[str]:
     if register == PERSON:
         return batch_labels()
     if register == CENSUS_ADDRESS:
-        present = work.inputs.register(register, spread=False).select("ano", "code_state").distinct()
-        labelled = work.places.with_state_label(present).select("ano", "uf").distinct()
-        return [f"{ano}/{uf}" for ano, uf in labelled.collect()]
+        labelled = work.places.with_state_label(work.inputs.register(register, spread=False))
+        return [f"{ano}/{uf}" for ano, uf in labelled.select("ano", "uf").distinct().collect()]
     return [str(ano) for ano in register.years]
 
 
@@ -222,7 +242,9 @@ def _report_vanished(table: BranchTable, inputs: Collection[str]) -> list[str]:
     return vanished
 
 
-def _record_run(work: Workspace, registers, stages, options: RunOptions) -> None:
+def _record_run(
+    work: Workspace, registers: Sequence[str], stages: Sequence[str], options: RunOptions
+) -> None:
     settings = {"data_dir": work.inputs.folder.root, "registers": registers, "stages": stages}
     text = json.dumps({**settings, "options": asdict(options)}, default=list)
     folder = Folder(work.spark, work.path(_RUNS_FOLDER))

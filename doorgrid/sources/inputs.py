@@ -16,7 +16,7 @@ from doorgrid.storage.files import FileInfo, Folder
 from doorgrid.storage.scratch import materialize
 
 _MIN_BYTES_PER_TASK = 128 * 1024
-_MAX_SPREAD_BYTES = 256 * 1024 * 1024
+_MAX_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 class Inputs:
@@ -48,7 +48,7 @@ class Inputs:
         """
         if self.has_table(register.table):
             rows = self.table(register.table)
-            return spread_over_cores(rows) if spread else rows
+            return self._spread(rows, register.table) if spread else rows
         key = tuple(self.sources(register) if sources is None else sources)
         if not key:
             raise self.not_found(register)
@@ -64,10 +64,11 @@ class Inputs:
 
     def whole_rows(self, register: Register) -> DataFrame:
         """Like ``register``, but a table keeps the columns that no job needs."""
-        needed = self.register(register)
+        needed = self.register(register, spread=False)
         if not self.has_table(register.table):
             return needed
-        return spread_over_cores(self.spark.read.parquet(self._table_path(register.table)))
+        whole = self.spark.read.parquet(self._table_path(register.table))
+        return self._spread(whole, register.table)
 
     def sources(self, register: Register) -> dict[Source, list[FileInfo]]:
         """The sources of a register that are present, with their files."""
@@ -93,21 +94,23 @@ class Inputs:
     def _table_path(self, name: str) -> str:
         return self.folder.path(f"{name}.parquet")
 
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Deal out a table that has fewer row groups than the session has cores.
+
+        A row group can't be split, so all its text would be cleaned by one task. Large tables
+        have row groups enough, and are not shuffled.
+        """
+        size, cores = stored_bytes(rows), self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+        if tasks < 2 or size > cores * _MAX_BYTES_PER_TASK:
+            return rows
+        files = self.table_files(name)
+        if len(files) >= tasks or sum(self.folder.row_groups(f.path) for f in files) >= tasks:
+            return rows
+        return rows.repartition(tasks, "_metadata.row_index")
+
     @cached_property
     def _catalog(self) -> list[Source]:
         """One entry per register year and state: about eighty."""
         expected = catalog(self.table("states")).select(*Source._fields)
         return [Source(*row) for row in expected.collect()]
-
-
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Deal a modest table out to all cores.
-
-    A Parquet row group can't be split, so a table of a few row groups would have all its text
-    cleaned by as few tasks. Large tables have splits enough, and are not shuffled.
-    """
-    size = stored_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
-    if size > _MAX_SPREAD_BYTES or tasks <= len(rows.inputFiles()):
-        return rows
-    return rows.repartition(tasks, "_metadata.row_index")

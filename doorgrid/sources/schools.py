@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.delimited import raw_fields, unquote
+from doorgrid.functions.reuse import computed_once
 from doorgrid.operators.joins import lookup
 from doorgrid.sources.catalog import SCHOOL_ENCODING
 
@@ -40,21 +41,22 @@ def parse_school_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("_fields") == F.col("_width"), "ok")
         .otherwise("malformed")
     )
-
-    def field(index: int):
-        value = F.try_element_at("_fields", F.get("_positions", index).cast("int"))
-        return F.when(F.col("status") == "ok", unquote(value))
-
+    names = [name.lower() for name in SCHOOL_FIELDS]
+    picked = (
+        f"if(status = 'ok', get(_fields, int(_positions[{index}]) - 1), null) as {name}"
+        for index, name in enumerate(names)
+    )
     return (
         lookup(body, headers, ["file_id"])
-        .withColumn("_fields", fields)
+        .withColumn("_fields", computed_once(fields))
         .withColumn("status", status)
+        .withColumn("_picked", computed_once(F.struct(*map(F.expr, picked))))
         .select(
             "file_id",
             "line_no",
             "ano",
             "status",
-            *(field(index).alias(name.lower()) for index, name in enumerate(SCHOOL_FIELDS)),
+            *(unquote(F.col("_picked")[name]).alias(name) for name in names),
             "raw_line",
         )
     )

@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,8 +20,8 @@ STARTED, FINISHED, FAILED = "started", "finished", "failed"
 
 _LOG_SCHEMA = """
     step int, run int, entries array<struct<
-        branch: string, status: string, path: string, built_from: string, n_rows: bigint,
-        n_located: bigint, size_bytes: bigint, seconds: double, error: string>>"""
+        branch: string, status: string, path: string, built_from: string, size_bytes: bigint,
+        seconds: double, error: string>>"""
 
 RowsOf = Callable[[Sequence[str]], DataFrame]
 
@@ -33,11 +33,9 @@ class LogEntry(NamedTuple):
     status: str
     path: str
     built_from: str
-    n_rows: int = 0
-    n_located: int | None = None
-    size_bytes: int = 0
-    seconds: float = 0.0
-    error: str | None = None
+    size_bytes: int | None
+    seconds: float
+    error: str | None
 
 
 def fingerprint(inputs: object) -> str:
@@ -68,6 +66,10 @@ class BranchTable:
         """The number that the next ``build`` gets if it has anything to write."""
         return self._steps[-1]["run"] + 1 if self._steps else 1
 
+    def label(self) -> Column:
+        """The branch that a row belongs to."""
+        return F.concat_ws("/", *self._partition_by)
+
     def finished(self) -> dict[str, LogEntry]:
         entries = (LogEntry(**entry) for step in self._steps for entry in step["entries"])
         latest = {entry.branch: entry for entry in entries}
@@ -80,8 +82,8 @@ class BranchTable:
             if not schemas:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
             self._stored = read_partitions(self._spark, self.path, StructType.fromJson(schemas[-1]))
-        filled = [branch for branch, entry in self.finished().items() if entry.n_rows]
-        return self._only(self._stored, [b for b in filled if branches is None or b in branches])
+        chosen = [branch for branch in self.finished() if branches is None or branch in branches]
+        return self._only(self._stored, chosen)
 
     def log(self) -> DataFrame:
         """Every log entry, with its ``run`` and the ``step`` that orders the entries."""
@@ -127,61 +129,57 @@ class BranchTable:
     def _write(self, run: int, inputs: Mapping[str, object], rows_of: RowsOf) -> None:
         began = time.monotonic()
         self._record(run, inputs, STARTED)
+        self._stored = None
         try:
-            earlier_files = self._file_names(inputs)
             rows = self._only(rows_of(list(inputs)), inputs)
-            self._stored = write_partitions(rows, self.path, self._partition_by)
-            # A branch that now has no rows keeps its old files, which must not be counted.
-            files = self._file_names(earlier_files)
-            written = [b for b in inputs if b not in files or files[b] != earlier_files[b]]
-            measures = self._measure(self._only(self._stored, written))
+            self._replace(inputs, rows)
         except Exception as error:
-            self._record(run, inputs, FAILED, seconds=time.monotonic() - began, error=repr(error))
+            self._record(run, inputs, FAILED, time.monotonic() - began, error=repr(error))
             raise
-        self._record(run, inputs, FINISHED, rows.schema, measures, seconds=time.monotonic() - began)
-
-    def _measure(self, stored: DataFrame) -> list[Row]:
-        """One row per branch, with the rows, located rows and bytes found in its files."""
-        n_located = F.count("lon") if "lon" in stored.columns else F.lit(None).cast("long")
-        size_once = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size"))
-        return (
-            stored.select("*", size_once.alias("_size"))
-            .groupBy(self._label().alias("branch"))
-            .agg(
-                F.count("*").alias("n_rows"),
-                n_located.alias("n_located"),
-                F.sum("_size").alias("size_bytes"),
-            )
-            .collect()
-        )
-
-    def _record(self, run, inputs, status, schema=None, measures=(), **details) -> None:
-        measured = {row.branch: row.asDict() for row in measures}
-        entries = [
-            LogEntry(b, status, self._folder.path(self._partition(b)), fingerprint(used), **details)
-            for b, used in inputs.items()
-        ]
+        self._record(run, inputs, FINISHED, time.monotonic() - began, schema=rows.schema)
+
+    def _replace(self, branches: Collection[str], rows: DataFrame) -> None:
+        partitions = map(self._partition, branches if self._folder.names() else ())
+        earlier_files = {partition: self._folder.names(partition) for partition in partitions}
+        write_partitions(rows, self.path, self._partition_by)
+        # That leaves a branch as it was if it no longer has any rows.
+        for partition, files in earlier_files.items():
+            if files and files == self._folder.names(partition):
+                no_rows = rows.drop(*self._partition_by).limit(0)
+                no_rows.write.mode("overwrite").parquet(self._folder.path(partition))
+
+    def _record(
+        self,
+        run: int,
+        inputs: Mapping[str, object],
+        status: str,
+        seconds: float = 0.0,
+        error: str | None = None,
+        schema: StructType | None = None,
+    ) -> None:
+        """Add one step to the log, with an entry for each of the branches."""
+
+        def entry(branch: str) -> LogEntry:
+            partition = self._partition(branch)
+            size = self._folder.size_bytes(partition) if status == FINISHED else None
+            path, built_from = self._folder.path(partition), fingerprint(inputs[branch])
+            return LogEntry(branch, status, path, built_from, size, seconds, error)
+
+        entries = [entry(branch) for branch in inputs]
         step = {
             "step": len(self._steps) + 1,
             "run": run,
             "schema": schema.jsonValue() if schema else None,
             "inputs": {entry.built_from: inputs[entry.branch] for entry in entries},
-            "entries": [entry._asdict() | measured.get(entry.branch, {}) for entry in entries],
+            "entries": [entry._asdict() for entry in entries],
         }
         self._folder.write_text(f"{LOG_FOLDER}/{step['step']:08d}.json", json.dumps(step))
         self._steps.append(step)
 
-    def _label(self) -> Column:
-        return F.concat_ws("/", *self._partition_by)
-
     def _only(self, rows: DataFrame, branches: Collection[str]) -> DataFrame:
-        return rows.where(self._label().isin(list(branches)))
-
-    def _file_names(self, branches: Collection[str]) -> dict[str, list[str]]:
-        """The files of those branches whose folder may exist."""
-        present = self._folder.names() if branches else []
-        folders = {branch: self._partition(branch) for branch in branches}
-        return {b: self._folder.names(f) for b, f in folders.items() if f.split("/")[0] in present}
+        """The rows of some branches. A filter on a single column reaches the Parquet scan."""
+        first, *others = self._partition_by
+        return rows.where((self.label() if others else F.col(first)).isin(list(branches)))
 
     def _partition(self, branch: str) -> str:
         return "/".join(map("{}={}".format, self._partition_by, branch.split("/")))

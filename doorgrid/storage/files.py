@@ -59,6 +59,20 @@ class Folder:
                 found.append(FileInfo(path, status.getLen(), status.getModificationTime() * 1000))
         return sorted(found)
 
+    def size_bytes(self, name: str) -> int:
+        """The size of a file or of everything in a subfolder; 0 if it is absent."""
+        path = self._locate(name)
+        return self._fs.getContentSummary(path).getLength() if self._fs.exists(path) else 0
+
+    def row_groups(self, name: str) -> int:
+        """The number of row groups in a Parquet file, from its footer."""
+        source = self._class("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
+            self._locate(name), self._fs.getConf()
+        )
+        reader = self._class("org.apache.parquet.hadoop.ParquetFileReader").open(source)
+        with closing(reader):
+            return reader.getRowGroups().size()
+
     def first_line(self, name: str, encoding: str = "UTF-8") -> str:
         with closing(self._fs.open(self._locate(name))) as stream:
             decoded = self._class("java.io.InputStreamReader")(stream, encoding)

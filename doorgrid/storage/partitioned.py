@@ -8,29 +8,30 @@ from pyspark.sql.types import StructType
 from doorgrid.storage.files import Folder
 
 
-def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace the partitions that ``rows`` has, keep all others, and return the stored table.
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``rows`` has and keep all others.
 
-    Rebalancing gives files of even size: it merges small partitions into one task and cuts a
-    large one into many.
+    Nothing is shuffled: every task writes one file for each partition that it has rows of.
     """
     Folder(rows.sparkSession, path).create()
-    (
-        rows.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-    return read_partitions(rows.sparkSession, path, rows.schema)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table to a folder that must not exist yet."""
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    arranged = gathered_by(rows, partition_by) if partition_by else rows
     arranged.write.partitionBy(*partition_by).parquet(path)
 
 
+def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle equal values together, so that they are written as few files of even size.
+
+    Adaptive execution merges rare values into one task and cuts a frequent one into many.
+    """
+    return rows.hint("rebalance", *columns)
+
+
 def read_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with its own column order and types, so that batch '01' doesn't become 1."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)

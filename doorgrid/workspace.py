@@ -1,6 +1,6 @@
 """The inputs and the output folder of a job, and the tables that many jobs share."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import cached_property
 from threading import Lock
 
@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.concurrency import side_by_side
+from doorgrid.functions.reuse import computed_once
 from doorgrid.operators import treat
-from doorgrid.operators.batches import batch_at, plan_batches
+from doorgrid.operators.batches import batch_by_position
 from doorgrid.operators.cache import GeocodeCache, initial_entries
-from doorgrid.operators.gazetteer import build_gazetteer, usable_addresses
+from doorgrid.operators.gazetteer import TIERS, build_gazetteer, usable_addresses
 from doorgrid.operators.geocode import LOCATION, Geocoder, match_fields
 from doorgrid.operators.joins import union_all
 from doorgrid.operators.merge import PersonLocations
@@ -31,6 +32,8 @@ from doorgrid.sources.inputs import Inputs
 from doorgrid.sources.schemas import SCHEMAS
 from doorgrid.sources.schools import parse_school_lines
 from doorgrid.storage.branches import BranchTable, fingerprint
+from doorgrid.storage.files import Folder
+from doorgrid.storage.partitioned import gathered_by
 from doorgrid.storage.scratch import materialize, scratch_folder
 from doorgrid.storage.upserts import UpsertTable
 from doorgrid.storage.versioned import VersionedTable
@@ -87,7 +90,7 @@ class Workspace:
     @cached_property
     def gazetteer(self) -> DataFrame:
         """The stored gazetteer, built first if it is absent or outdated."""
-        table, version = self.versioned("gazetteer"), self.gazetteer_version
+        table, version = self._gazetteer_table, self.gazetteer_version
         if table.built_from == version:
             return table.read()
         built = build_gazetteer(self.usable_addresses())
@@ -95,7 +98,10 @@ class Workspace:
 
     @cached_property
     def geocoder(self) -> Geocoder:
-        return Geocoder(self.gazetteer, self.places)
+        gazetteer = self.gazetteer
+        stored = Folder(self.spark, *self._gazetteer_table.live_paths())
+        tier_bytes = [stored.size_bytes(f"tier={tier}") for tier in range(len(TIERS))]
+        return Geocoder(gazetteer, self.places, tier_bytes)
 
     @cached_property
     def cache(self) -> GeocodeCache:
@@ -115,26 +121,22 @@ class Workspace:
         for register in registers:
             getattr(self, "cache" if register.cache else "geocoder")
 
+    def addresses(self, register: Register) -> DataFrame:
+        """A register's treated rows, computed from its input. Persons keep ``file_offset``."""
+        return self._treat(register, self.inputs.register(register), ["file_offset", "cpf"])
+
     def treated(self, register: Register, sources: Collection[Source] | None = None) -> DataFrame:
-        """The treated rows of a register, computed from its input."""
-        raw = self.inputs.register(register, sources)
-        if register == PERSON:
-            batched = raw.withColumn("lote", self._person_batch)
-            return treat.treat_persons(batched, self.places, ["cpf", "lote"])
-        if register == SCHOOL:
-            return treat.treat_schools(parse_school_lines(raw), self.places)
-        rules = {
-            FAMILY: treat.treat_families,
-            ESTABLISHMENT: treat.treat_establishments,
-            CENSUS_ADDRESS: treat.treat_census_addresses,
-        }
-        return rules[register](raw, self.places)
+        """Like ``addresses``, but as they are stored: by branch, and persons with their batch.
 
-    def addresses(self, register: Register) -> DataFrame:
-        """Like ``treated``, but persons keep their ``file_offset`` and aren't cut into batches."""
-        if register != PERSON:
-            return self.treated(register)
-        return treat.treat_persons(self.inputs.register(PERSON), self.places, ["file_offset", "cpf"])
+        Delivered files already keep the branches apart. The rows of a table are gathered first.
+        """
+        raw = self.inputs.register(register, sources, spread=False)
+        if register == PERSON:
+            raw = raw.withColumn("lote", computed_once(self._person_batch))
+        if self.inputs.has_table(register.table):
+            by_state = register == CENSUS_ADDRESS
+            raw = gathered_by(raw, ("ano", "code_state") if by_state else register.partition_by)
+        return self._treat(register, raw, ["cpf", "lote"])
 
     def stacked(self, *registers: Register) -> DataFrame:
         """The treated addresses of several registers, with ``register``, ``id`` and ``ano``."""
@@ -177,6 +179,18 @@ class Workspace:
     def located_facilities(self) -> DataFrame:
         return self.cache.geocode(self.facilities(), FACILITY_CACHE, FACILITY_ADDRESS)
 
+    def _treat(self, register: Register, raw: DataFrame, person_keys: Sequence[str]) -> DataFrame:
+        if register == PERSON:
+            return treat.treat_persons(raw, self.places, person_keys)
+        if register == SCHOOL:
+            return treat.treat_schools(parse_school_lines(raw), self.places)
+        rules = {
+            FAMILY: treat.treat_families,
+            ESTABLISHMENT: treat.treat_establishments,
+            CENSUS_ADDRESS: treat.treat_census_addresses,
+        }
+        return rules[register](raw, self.places)
+
     def _cache_table(self) -> VersionedTable:
         table = self.versioned(CACHE_TABLE)
         if table.exists:
@@ -188,6 +202,10 @@ class Workspace:
         table.replace(initial_entries(history))
         return table
 
+    @cached_property
+    def _gazetteer_table(self) -> VersionedTable:
+        return self.versioned("gazetteer")
+
     @cached_property
     def _person_batch(self) -> Column:
-        return batch_at(plan_batches(self.inputs.register(PERSON, spread=False)))
+        return batch_by_position(self.inputs.register(PERSON, spread=False))
