@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from doorgrid.analysis.grid import per_cell
 from doorgrid.functions.geo import is_valid_point
 from doorgrid.functions.hexgrid import cell_id, explode_offsets
+from doorgrid.operators.edits import within_edits
 from doorgrid.operators.gazetteer import STREET
 from doorgrid.operators.graph import with_component
 from doorgrid.operators.joins import lookup
 from doorgrid.operators.nearby import POINT, clique_of, cliques_within, with_counts_within
-from doorgrid.operators.similar import within_edits
 from doorgrid.storage.scratch import materialize
 
 _FORWARD_STEPS = [(1, 0), (0, 1), (1, -1)]

@@ -11,6 +11,7 @@ from doorgrid.functions.street import (
     street_of,
 )
 from doorgrid.functions.text import empty_to_null, null_text, standardize_cep
+from doorgrid.operators.edits import within_edits
 from doorgrid.operators.gazetteer import (
     ANY_DOOR,
     ANY_STREET,
@@ -25,7 +26,6 @@ from doorgrid.operators.gazetteer import (
 from doorgrid.operators.geocode import Geocoder
 from doorgrid.operators.joins import lookup
 from doorgrid.operators.ordering import top_per_group
-from doorgrid.operators.similar import within_edits
 from doorgrid.storage.scratch import materialize
 
 # A score runs from 0 to 100: points for the street's likeness, for how precisely the candidate

@@ -1,30 +1,33 @@
 """Exact neighbour searches between two large sets of points.
 
 Space is cut into cubes. A cube with few targets lists them one by one; a crowded cube lists the
-bounding boxes of its sub-cubes instead. Each query point is joined with the lists of its cubes
-and opens only the boxes that can still change its answer, one level per pass. A crowd therefore
-costs a few more passes, never a comparison of all its pairs. Equal points are searched once.
+bounding boxes of its sub-cubes instead. Each query point is shuffled to the lists of its cubes
+and opens only the boxes that can still change its answer, one level per pass. A crowd of targets
+therefore costs a few more passes, and a crowd of query points is shared out among tasks. Equal
+points are searched once.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import cartesian, chord_m, distance_m, is_valid_point
-from doorgrid.operators.joins import any_of, lookup, union_all
+from doorgrid.operators.cube_search import SLACK_M, Rule, nearest_and_counts, one_per_label, search
+from doorgrid.operators.joins import dealt_out, lookup, union_all
 from doorgrid.operators.ordering import top_per_group
 from doorgrid.storage.scratch import materialize
 
 POINT = ("lon", "lat")
-MAX_LISTED_POINTS = 128
+MAX_LISTED_POINTS = 20_000
+QUERIES_PER_SHARE = 20_000
 
-_CUTS_PER_AXIS = 8
+_CUTS_PER_AXIS = 16
 _WORLD_M = 2.0**24
-_SLACK_M = 1e-6
 _AXES = ("x", "y", "z")
-_CUBE = ("_cube_x", "_cube_y", "_cube_z")
+_CUBE = ("cube_x", "cube_y", "cube_z")
 
 
 def with_nearest(
@@ -40,45 +43,25 @@ def with_nearest(
     target with a valid point lies within ``within_m`` metres.
     """
     point = [*keys, *POINT]
-
-    def examine(pairs: DataFrame) -> DataFrame:
-        return pairs.where(F.col("_near") <= F.col("_bound")).select(
-            *point, *_opening(F.lit(True)), "_bound", "_box.id", "distance_m"
-        )
-
-    found = _descend(rows, targets, F.col(target_id), keys, within_m, examine)
-    in_reach = found.where(F.col("distance_m") <= within_m)
-    nearest = top_per_group(in_reach, point, ["distance_m", "id"], 1)
-    return lookup(rows, nearest.select(*point, F.col("id").alias(target_id), "distance_m"), point)
+    pairs = _descend(rows, targets, F.col(target_id), keys, within_m, nearest_and_counts)
+    contenders = pairs.select(*point, F.col("target.id").alias(target_id), "distance_m")
+    in_reach = contenders.where(F.col("distance_m") <= within_m)
+    nearest = top_per_group(in_reach, point, ["distance_m", target_id], 1)
+    return lookup(rows, nearest.drop("place"), point)
 
 
-def with_counts_within(rows: DataFrame, targets: DataFrame, radii_m: dict[str, float]) -> DataFrame:
+def with_counts_within(
+    rows: DataFrame, targets: DataFrame, radii_m: Mapping[str, float]
+) -> DataFrame:
     """Add the number of target rows within each named radius.
 
     ``nearest_m`` is the distance to the nearest target within the largest radius, else null.
     """
-    reach_m = max(radii_m.values())
-    distance, near, far = F.col("distance_m"), F.col("_near"), F.col("_far")
-
-    def examine(pairs: DataFrame) -> DataFrame:
-        cut = any_of(F.lit(chord_m(r)).between(near, far) for r in radii_m.values())
-        return (
-            pairs.where(near <= chord_m(reach_m))
-            .groupBy(*POINT, *_opening(cut | (near <= F.col("_bound"))))
-            .agg(
-                F.min("_bound").alias("_bound"),
-                F.min(F.when(distance <= reach_m, distance)).alias("nearest_m"),
-                *(
-                    F.sum(F.when(distance <= radius, F.col("_box.weight"))).alias(name)
-                    for name, radius in radii_m.items()
-                ),
-            )
-        )
-
-    totals = (
-        _descend(rows, targets, F.lit(0), (), reach_m, examine)
-        .groupBy(*POINT)
-        .agg(*(F.sum(name).alias(name) for name in radii_m), F.min("nearest_m").alias("nearest_m"))
+    reach_m, distance = max(radii_m.values()), F.col("distance_m")
+    pairs = _descend(rows, targets, F.lit(0), (), reach_m, nearest_and_counts, radii_m.values())
+    totals = pairs.groupBy(*POINT).agg(
+        *(F.sum(F.col("counts")[number]).alias(name) for number, name in enumerate(radii_m)),
+        F.min(F.when(distance <= reach_m, distance)).alias("nearest_m"),
     )
     return lookup(rows, totals, POINT).fillna(0, list(radii_m))
 
@@ -95,15 +78,8 @@ def cliques_within(rows: DataFrame, targets: DataFrame, label: str, within_m: fl
     All targets with the same ``clique_of`` must have the same label. One near target settles a
     clique, and a point has only a few dozen cliques around it.
     """
-    is_near = F.col("distance_m") <= within_m
-
-    def examine(pairs: DataFrame) -> DataFrame:
-        undecided = (F.col("_near") <= chord_m(within_m)) & ~F.col("_box.is_point")
-        kept = pairs.where(is_near | undecided).withColumn("_bound", F.lit(math.inf))
-        return kept.select(*POINT, *_opening(~is_near), "_bound", "_box.id").distinct()
-
-    found = _descend(rows, targets, F.col(label), (), within_m, examine)
-    return found.select(*POINT, F.col("id").alias(label))
+    pairs = _descend(rows, targets, F.col(label), (), within_m, one_per_label, [within_m])
+    return pairs.where(~F.col("opens")).select(*POINT, F.col("target.id").alias(label))
 
 
 def _descend(
@@ -112,52 +88,86 @@ def _descend(
     target_id: Column,
     keys: Sequence[str],
     reach_m: float,
-    examine: Callable[[DataFrame], DataFrame],
+    rule: Rule,
+    radii_m: Collection[float] = (),
 ) -> DataFrame:
-    """Walk down the cubes and return the rows that ``examine`` settled on the way.
-
-    ``examine`` gets the output of ``_pairs``. It returns the point, ``_bound`` and the columns of
-    ``_opening``, which name a sub-cube to look into or are null for a settled row.
-    """
+    """Walk down the cubes, and return the pairs of point and ``target`` that ``rule`` kept."""
+    point, side = [*keys, *POINT], _top_side(reach_m)
     targets = materialize(
         targets.where(is_valid_point())
-        .groupBy(*keys, *POINT)
+        .groupBy(*point)
         .agg(F.count("*").alias("weight"), F.min(target_id).alias("id"))
         .withColumns(_position())
     )
-    side = _top_side(reach_m)
-    points = rows.where(is_valid_point()).select(*keys, *POINT).distinct()
-    frontier = _first_cubes(points, side, chord_m(reach_m) + _SLACK_M)
-    cube, settled = [*keys, *_CUBE], []
+    types = dict(targets.dtypes)
+    schema = f"""{", ".join(f"{name} {types[name]}" for name in point)},
+        target struct<id: {types["id"]}, lon: double, lat: double, x: double, y: double, z: double>,
+        bound double, opens boolean, counts array<bigint>"""
+    examine = partial(search, point=point, rule=rule, radii=[*map(chord_m, radii_m)])
+    points = rows.where(is_valid_point()).select(*point).distinct()
+    queries, passes = _first_cubes(points, side, chord_m(reach_m) + SLACK_M), []
     while True:
-        targets = targets.withColumns(_cube_at(side))
-        crowded = targets.groupBy(*cube).count().where(F.col("count") > MAX_LISTED_POINTS)
-        reached = frontier.select(*keys, *POINT, *_CUBE, "_bound")
-        lists = _box_lists(lookup(targets, crowded, cube), cube, side)
-        examined = materialize(examine(_pairs(lookup(reached, lists, cube, "inner"))))
-        settled.append(examined.where(F.col(_CUBE[0]).isNull()))
-        frontier = examined.where(F.col(_CUBE[0]).isNotNull())
-        if frontier.isEmpty():
-            return union_all(settled)
+        grouped = _by_cube(queries.select(*point, *_CUBE, "bound"), targets, keys, side)
+        passes.append(materialize(grouped.mapInArrow(examine, schema)))
         side /= _CUTS_PER_AXIS
+        queries = passes[-1].where("opens").withColumns(_cube_at(side, "target."))
+        if queries.isEmpty():
+            distance = distance_m(*POINT, "target.lon", "target.lat")
+            return union_all(passes).withColumn("distance_m", distance)
+
+
+def _by_cube(queries: DataFrame, targets: DataFrame, keys: Sequence[str], side: float) -> DataFrame:
+    """Rows sorted into groups: a cube's boxes, followed by one share of its query points."""
+    cube, is_query = [*keys, *_CUBE], F.col("is_query")
+    queries = queries.withColumns({**_position(), "is_query": F.lit(True)})
+    targets = targets.withColumns({**_cube_at(side), "is_query": F.lit(False)})
+    sizes = (
+        union_all([queries, targets])
+        .groupBy(*cube)
+        .agg(
+            F.ceil(F.count_if(is_query) / QUERIES_PER_SHARE).alias("n_shares"),
+            F.count_if(~is_query).alias("n_targets"),
+        )
+        .where("n_shares > 0 and n_targets > 0")
+    )
+    queries, targets = (lookup(rows, sizes, cube, "inner") for rows in (queries, targets))
+    every_share = F.expr("explode(sequence(0, n_shares - 1))")
+    shared_out = [
+        queries.withColumn("share", F.pmod(F.xxhash64(*POINT), "n_shares")),
+        _boxes(targets, cube, side).withColumn("share", every_share),
+    ]
+    return (
+        dealt_out(union_all(shared_out).drop("n_shares", "n_targets"), *cube, "share")
+        .withColumn("group", F.xxhash64(*cube, "share"))
+        .sortWithinPartitions("group", *cube, "share", is_query, _along_z_curve(side))
+    )
 
 
-def _top_side(reach_m: float) -> float:
-    """A side whose sub-cubes have a diagonal just under the reach, or one cube for the world."""
-    return min(_WORLD_M, _CUTS_PER_AXIS * max(chord_m(reach_m) - _SLACK_M, _SLACK_M) / math.sqrt(3))
-
-
-def _position() -> dict[str, Column]:
-    return {axis: value + _WORLD_M / 2 for axis, value in zip(_AXES, cartesian())}
-
+def _boxes(targets: DataFrame, cube: Sequence[str], side: float) -> DataFrame:
+    """One box per target, or per sub-cube in a crowded cube.
 
-def _cube_at(side: float) -> dict[str, Column]:
-    return {name: F.floor(F.col(axis) / side) for name, axis in zip(_CUBE, _AXES)}
+    A box has its corners, its number of rows as ``weight``, and its target with the smallest id.
+    """
+    is_crowded = F.col("n_targets") > MAX_LISTED_POINTS
+    corners = {f"{end}_{axis}": F.col(axis) for end in ("low", "high") for axis in _AXES}
+    merged = (
+        targets.where(is_crowded)
+        .withColumn("sub_cube", F.array(*_cube_at(side / _CUTS_PER_AXIS).values()))
+        .groupBy(*cube, "sub_cube", "n_shares", "is_query")
+        .agg(
+            F.min(F.struct("id", *POINT, *_AXES)).alias("first"),
+            F.sum("weight").alias("weight"),
+            *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+            *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
+        )
+        .select(*cube, "n_shares", "is_query", "first.*", "weight", *corners)
+    )
+    return union_all([targets.where(~is_crowded).withColumns(corners), merged])
 
 
 def _first_cubes(points: DataFrame, side: float, reach: float) -> DataFrame:
     """One row per point and cube within its reach: eight at most."""
-    reached = points.withColumns({**_position(), "_bound": F.lit(reach)})
+    reached = points.withColumns({**_position(), "bound": F.lit(reach)})
     for name, axis in zip(_CUBE, _AXES):
         low = F.greatest(F.col(axis) - reach, F.lit(0))
         high = F.least(F.col(axis) + reach, F.lit(_WORLD_M - 1))
@@ -166,54 +176,24 @@ def _first_cubes(points: DataFrame, side: float, reach: float) -> DataFrame:
     return reached
 
 
-def _box_lists(targets: DataFrame, cube: Sequence[str], side: float) -> DataFrame:
-    """Each cube's ``_boxes``: one per point, or one per sub-cube where ``count`` marks a crowd.
-
-    A box has its corners, its number of rows and its target with the smallest id.
-    """
-    sub_cube = [value.alias(f"sub{n}") for n, value in _cube_at(side / _CUTS_PER_AXIS).items()]
-    own_box = [F.when(F.col("count").isNull(), F.col(name)) for name in POINT]
-    box = F.struct(
-        F.expr("min(struct(id, lon, lat, x, y, z))").alias("first"),
-        F.min("id").alias("id"),
-        F.sum("weight").alias("weight"),
-        F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
-        (sum(F.max(axis) - F.min(axis) for axis in _AXES) < _SLACK_M).alias("is_point"),
-        *(f"sub{name}" for name in _CUBE),
-    )
-    boxes = targets.groupBy(*cube, *sub_cube, *own_box).agg(box.alias("_box"))
-    return boxes.groupBy(*cube).agg(F.collect_list("_box").alias("_boxes"))
-
+def _along_z_curve(side: float, levels: int = 5) -> Column:
+    """A sort key that keeps the near points of a cube together, by ever finer eighths."""
+    digits = [
+        f"(floor({axis} * {8**level / side:e}) & 7)"
+        for level in range(levels, 0, -1)
+        for axis in _AXES
+    ]
+    return F.expr(" | ".join(f"shiftleft({digit}, {3 * n})" for n, digit in enumerate(digits)))
 
-def _pairs(reached: DataFrame) -> DataFrame:
-    """One row per point and ``_box``.
 
-    ``_near`` and ``_far`` enclose the straight distances to the box's targets, ``distance_m``
-    leads to its first target, and some target is known to lie within ``_bound``.
-    """
+def _top_side(reach_m: float) -> float:
+    """A side whose sub-cubes have a diagonal just under the reach, or one cube for the world."""
+    return min(_WORLD_M, _CUTS_PER_AXIS * max(chord_m(reach_m) - SLACK_M, SLACK_M) / math.sqrt(3))
 
-    def length(per_axis: str) -> str:
-        return "sqrt(" + " + ".join(f"pow({per_axis.format(axis)}, 2)" for axis in _AXES) + ")"
 
-    nearest_first = f"array_min(transform(_boxes, box -> {length('box.first.{0} - {0}')}))"
-    return (
-        reached.withColumns(_position())
-        .withColumn("_bound", F.least("_bound", F.expr(nearest_first)))
-        .withColumn("_box", F.explode("_boxes"))
-        .withColumns(
-            {
-                "_near": F.expr(length("greatest(_box.low.{0} - {0}, {0} - _box.high.{0}, 0)"))
-                - _SLACK_M,
-                "_far": F.expr(length("greatest({0} - _box.low.{0}, _box.high.{0} - {0})"))
-                + _SLACK_M,
-                "distance_m": distance_m(*POINT, "_box.first.lon", "_box.first.lat"),
-            }
-        )
-    )
+def _position() -> dict[str, Column]:
+    return {axis: value + _WORLD_M / 2 for axis, value in zip(_AXES, cartesian())}
 
 
-def _opening(condition: Column) -> list[Column]:
-    """The box's sub-cube where the condition holds and the box has several points; else nulls."""
-    opens = condition & ~F.col("_box.is_point")
-    return [F.when(opens, F.col(f"_box.sub{name}")).alias(name) for name in _CUBE]
+def _cube_at(side: float, prefix: str = "") -> dict[str, Column]:
+    return {name: F.floor(F.col(prefix + axis) / side) for name, axis in zip(_CUBE, _AXES)}

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorgrid.operators.edits import within_edits
 from doorgrid.operators.gazetteer import (
     ANY_DOOR,
     ANY_STREET,
@@ -14,7 +15,6 @@ from doorgrid.operators.gazetteer import (
 )
 from doorgrid.operators.joins import lookup, union_all
 from doorgrid.operators.ordering import top_per_group, with_adjacent
-from doorgrid.operators.similar import within_edits
 from doorgrid.storage.scratch import materialize
 
 MAX_NUMBER_DIGITS = 9

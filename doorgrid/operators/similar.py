@@ -1,94 +1,21 @@
-"""Joins on similar text. They are equi-joins on derived keys, never a comparison of all pairs."""
+"""A join on shared trigrams, as an equi-join on MinHash bands rather than over all pairs."""
 
 from collections.abc import Sequence
-from itertools import combinations, product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.reuse import computed_once
-from doorgrid.functions.text import digits_of
 from doorgrid.operators import kernels
 from doorgrid.operators.joins import dealt_out
 
-_SEGMENTS = 6
-
 # With these, lines of similarity 0.75 share a band 99.8 times in 100, and lines of 0.25 once
 # in 130.
 _BANDS = 32
 _BAND_SIZE = 6
 
 
-def within_edits(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], text: str, max_edits: int
-) -> DataFrame:
-    """All pairs with equal ``keys`` whose ``text`` has the same digits and is 1 or 2 edits apart.
-
-    The result has the structs ``left`` and ``right`` and the Levenshtein distance ``edits``,
-    which is at most ``max_edits``. A left text is cut into segments, of which the edits can
-    spoil only that many. It is filed under every choice of intact segments, and a right text
-    looks up what those segments would be for each possible length, so no pair is missed. That
-    takes more keys, so ``right`` should be the smaller table.
-    """
-    if max_edits not in (1, 2):
-        raise ValueError(f"max_edits must be 1 or 2, not {max_edits}")
-    layouts = _layouts(max_edits)
-    filed = _segment_keys(left, "left", keys, text, [x for x in layouts if x[2:] == (0, 0)])
-    probes = _segment_keys(right, "right", keys, text, layouts)
-    first, second = F.col(f"left.{text}"), F.col(f"right.{text}")
-    edits = F.levenshtein(first, second, max_edits)
-    # The optimizer doesn't count exploded rows, and would broadcast a side that isn't small.
-    pairs = probes.join(filed.hint("merge"), ["_intact", *keys])
-    return (
-        pairs.where((first != second) & (edits > 0) & (digits_of(first) == digits_of(second)))
-        .select("left", "right")
-        .distinct()
-        .withColumn("edits", edits)
-    )
-
-
-def _layouts(max_edits: int) -> list[tuple[int, int, int, int]]:
-    """The first and last spoiled segment, and by how many characters each has grown."""
-    growths = (0, -1, 1)
-    if max_edits == 1:
-        return [(spoiled, spoiled, grown, 0) for spoiled in range(_SEGMENTS) for grown in growths]
-    layouts = {}
-    for first, last in combinations(range(_SEGMENTS), 2):
-        for grown in product(growths, repeat=2):
-            # With nothing intact between the two, only their total growth matters.
-            layouts.setdefault((first, last, grown if last > first + 1 else sum(grown)), grown)
-    return [(first, last, *grown) for (first, last, _), grown in layouts.items()]
-
-
-def _segment_keys(
-    rows: DataFrame, side: str, keys: Sequence[str], text: str, layouts: Sequence[tuple]
-) -> DataFrame:
-    """One row per row and layout, with a hash of the text that the layout leaves intact."""
-    first, after_first, last, after_last = (
-        f"int(({segment}) * _size div {_SEGMENTS})"
-        for segment in ("_first", "_first + 1", "_last", "_last + 1")
-    )
-    intact = f"""xxhash64(
-        _digits, _size, _first, _last,
-        left(_text, {first}),
-        substring(_text, {after_first} + _grew + 1, {last} - {after_first}),
-        right(_text, _size - {after_last}))"""
-    layout = F.expr(f"inline(array({', '.join(map(str, layouts))}))")
-    described = dealt_out(rows, *keys, text).select(
-        *keys,
-        F.struct(*rows.columns).alias(side),
-        F.col(text).alias("_text"),
-        F.length(text).alias("_length"),
-        digits_of(text).alias("_digits"),
-    )
-    return (
-        described.select("*", layout.alias("_first", "_last", "_grew", "_grew2"))
-        .withColumn("_size", F.expr("_length - _grew - _grew2"))
-        .select(*keys, side, F.expr(intact).alias("_intact"))
-    )
-
-
 def similar_lines(
     left: DataFrame, right: DataFrame, keys: Sequence[str], text: str, min_similarity: float = 0.75
 ) -> DataFrame:

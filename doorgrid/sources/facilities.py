@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorgrid.functions.reuse import computed_once
 from doorgrid.functions.text import empty_to_null, join_words
 from doorgrid.operators.joins import lookup
 from doorgrid.registers import AddressColumns
@@ -20,7 +21,7 @@ def facility_addresses(sheet_rows: DataFrame) -> DataFrame:
     positions = F.array(*(F.array_position("header", name) for name in FACILITY_FIELDS))
     headers = (
         _headers(sheet_rows)
-        .select("sheet_id", positions.alias("_positions"))
+        .select("sheet_id", computed_once(positions).alias("_positions"))
         .where(F.array_min("_positions") > 0)
     )
 

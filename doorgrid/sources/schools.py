@@ -31,7 +31,7 @@ def parse_school_lines(lines: DataFrame) -> DataFrame:
     positions = F.array(*(F.array_position("_names", name) for name in SCHOOL_FIELDS))
     headers = (
         lines.where(F.col("line_no") == 1)
-        .select("file_id", F.transform(fields, unquote).alias("_names"))
+        .select("file_id", computed_once(F.transform(fields, unquote)).alias("_names"))
         .select("file_id", F.size("_names").alias("_width"), positions.alias("_positions"))
         .where(F.array_min("_positions") > 0)
     )

@@ -36,3 +36,9 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     write_new(rows, path, partition_by)
     return read_partitions(rows.sparkSession, path, rows.schema)
+
+
+def materialize_if_any(rows: DataFrame) -> DataFrame | None:
+    """Like ``materialize``, but None if there are no rows, which is how iterations end."""
+    stored = materialize(rows)
+    return None if stored.isEmpty() else stored

@@ -11,6 +11,15 @@ from doorgrid.operators import nearby
 from tests.support import assert_same_rows, frame
 
 
+@pytest.fixture(params=["roomy", "crowded"])
+def cube_limits(request, monkeypatch, set_conf):
+    """The usual limits, and limits so low that cubes are divided, shared out and cut by batches."""
+    if request.param == "crowded":
+        monkeypatch.setattr(nearby, "MAX_LISTED_POINTS", 32)
+        monkeypatch.setattr(nearby, "QUERIES_PER_SHARE", 100)
+        set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+
+
 def scattered(seed: int, n: int) -> np.ndarray:
     """A tight crowd, a town, repeated points, the date line, a pole and a few strays."""
     rng = np.random.default_rng(seed)
@@ -40,11 +49,10 @@ def numbered(spark, name: str, points: np.ndarray):
 
 
 @pytest.mark.parametrize("within_m", [300, math.inf])
-def test_nearest(spark, within_m):
+def test_nearest(spark, cube_limits, within_m):
     homes, targets = scattered(1, 200), scattered(2, 400)
-    found = nearby.with_nearest(
-        numbered(spark, "home", homes), numbered(spark, "target", targets), "target", within_m=within_m
-    )
+    sides = numbered(spark, "home", homes), numbered(spark, "target", targets)
+    found = nearby.with_nearest(*sides, "target", within_m=within_m)
     expected = [
         (n, int(row.argmin()), float(row.min())) if row.min() <= within_m else (n, None, None)
         for n, row in enumerate(all_distances(homes, targets))
@@ -60,18 +68,20 @@ def test_nearest_stays_within_its_key(spark):
     assert_same_rows(found.select("ano", "school"), [(1, "a"), (3, None)])
 
 
-def test_counts_within_radii(spark):
+def test_counts_within_radii(spark, cube_limits):
     homes, targets = scattered(3, 200), scattered(4, 400)
     radii = {"close": 30, "walk": 800}
-    found = nearby.with_counts_within(numbered(spark, "home", homes), numbered(spark, "id", targets), radii)
+    sides = numbered(spark, "home", homes), numbered(spark, "id", targets)
+    found = nearby.with_counts_within(*sides, radii)
+    walks = (row[row <= 800].tolist() for row in all_distances(homes, targets))
     expected = [
-        (n, int((row <= 30).sum()), int((row <= 800).sum()), float(row.min()) if row.min() <= 800 else None)
-        for n, row in enumerate(all_distances(homes, targets))
+        (n, sum(walk <= 30 for walk in row), len(row), min(row, default=None))
+        for n, row in enumerate(walks)
     ]
     assert_same_rows(found.drop("lon", "lat"), [*expected, (-1, 0, 0, None)])
 
 
-def test_density_clusters(spark):
+def test_density_clusters(spark, cube_limits):
     points = np.random.default_rng(0).permutation(scattered(5, 400))
     near = all_distances(points, points) <= 100
     core = near.sum(axis=1) >= 5

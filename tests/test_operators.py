@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from doorgrid.functions.hexgrid import offsets_within
-from doorgrid.operators import graph, ordering, similar
+from doorgrid.operators import edits, graph, ordering, similar
 from doorgrid.operators.geometric_median import geometric_medians
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -101,7 +101,9 @@ def garbled(rng: random.Random, text: str, edits: int) -> str:
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
-def test_no_pair_within_the_edit_distance_is_missed(spark, max_edits):
+@pytest.mark.parametrize("max_block", [edits.MAX_BLOCK_TEXTS, 1], ids=["roomy", "crowded"])
+def test_no_pair_within_the_edit_distance_is_missed(spark, monkeypatch, max_edits, max_block):
+    monkeypatch.setattr(edits, "MAX_BLOCK_TEXTS", max_block)
     rng = random.Random(max_edits)
     stems = ["", "AB", "ABABA", "RUA 12", "RUA Nº BOA", "AVENIDA DOUTOR BARBOSA"]
     left, right = (
@@ -109,13 +111,13 @@ def test_no_pair_within_the_edit_distance_is_missed(spark, max_edits):
         for copies, most in ((150, 3), (15, 1))
     )
     expected = [
-        (a, b, edits)
+        (a, b, apart)
         for (town, a), (other_town, b) in product(left, right)
         if town == other_town and [*filter(str.isdigit, a)] == [*filter(str.isdigit, b)]
-        if abs(len(a) - len(b)) <= max_edits and 0 < (edits := levenshtein(a, b)) <= max_edits
+        if abs(len(a) - len(b)) <= max_edits and 0 < (apart := levenshtein(a, b)) <= max_edits
     ]
     sides = [frame(spark, "town int, name string", rows) for rows in (left, right)]
-    found = similar.within_edits(*sides, ["town"], "name", max_edits)
+    found = edits.within_edits(*sides, ["town"], "name", max_edits)
     assert_same_rows(found.select("left.name", "right.name", "edits"), expected)
 
 
