@@ -41,7 +41,8 @@ def school_shares(census: DataFrame, reach_steps: int = 3) -> DataFrame:
     inhabited = cells.where(F.col("n_dwellings") > 0).drop("n_schools")
     catchments = (
         cells.where(F.col("n_schools") > 0)
-        .select(F.struct("q", "r").alias("site"), "n_schools", explode_offsets(offsets_within(reach_steps)))
+        .select(F.struct("q", "r").alias("site"), "n_schools")
+        .select("*", explode_offsets(offsets_within(reach_steps)))
         .withColumns({"q": F.col("site.q") + F.col("dq"), "r": F.col("site.r") + F.col("dr")})
     )
     load = F.sum("n_dwellings").over(Window.partitionBy("site"))

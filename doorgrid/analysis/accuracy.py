@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import distance_m, is_valid_point
+from doorgrid.functions.hexgrid import RESOLUTIONS, cell_of
 from doorgrid.operators.gazetteer import MATCH_FIELDS, TIERS, nivel_of, tier_rows, under_each_tier
 from doorgrid.operators.geocode import Geocoder, first_match
 from doorgrid.operators.joins import lookup
@@ -13,6 +14,8 @@ from doorgrid.operators.polygons import with_containing_area
 from doorgrid.registers import ADDRESS
 from doorgrid.storage.scratch import materialize
 
+_MATCHED_POINT = ("matched_point.lon", "matched_point.lat")
+
 
 def position_errors(addresses: DataFrame) -> DataFrame:
     """Geocode each usable census address against all the others, and measure the error.
@@ -22,14 +25,7 @@ def position_errors(addresses: DataFrame) -> DataFrame:
     two addresses give all the answers.
     """
     addresses = materialize(addresses)
-    key = ["tier", *MATCH_FIELDS]
-    entry = F.struct("code_address", "tier", "lon", "lat")
-    leaders = materialize(
-        top_per_group(under_each_tier(addresses), key, ["code_address"], 2)
-        .groupBy(*key)
-        .agg(F.array(F.min(entry), F.max(entry)).alias("offer")),
-        partition_by=["tier"],
-    )
+    leaders = materialize(_first_two_per_key(addresses), partition_by=["tier"])
     tiers = [tier_rows(leaders, tier, "offer") for tier in range(len(TIERS))]
     offered = (F.get("offer", place) for place in (0, 1))
     others = (F.when(other["code_address"] != F.col("code_address"), other) for other in offered)
@@ -43,6 +39,37 @@ def position_errors(addresses: DataFrame) -> DataFrame:
     )
 
 
+def _first_two_per_key(addresses: DataFrame) -> DataFrame:
+    """For each tier and key, its two smallest addresses (or its only one, twice) as ``offer``."""
+    key, entry = ["tier", *MATCH_FIELDS], F.struct("code_address", "tier", "lon", "lat")
+    # Leading with a hash lets the window's sort compare one number rather than six fields.
+    entries = under_each_tier(addresses).withColumn("_hash", F.xxhash64(*key))
+    return (
+        top_per_group(entries, ["_hash", *key], ["code_address"], 2)
+        .groupBy("_hash", *key)
+        .agg(F.array(F.min(entry), F.max(entry)).alias("offer"))
+        .drop("_hash")
+    )
+
+
+def cell_agreement(errors: DataFrame) -> DataFrame:
+    """Per match level and resolution, how often the geocoded point lies in the right cell."""
+    is_right = [
+        F.struct(
+            F.lit(resolution).alias("resolution"),
+            (cell_of(resolution) == cell_of(resolution, *_MATCHED_POINT)).alias("is_right"),
+        )
+        for resolution in RESOLUTIONS
+    ]
+    return (
+        errors.where(F.col("nivel").isNotNull())
+        .select("nivel", F.inline(F.array(*is_right)))
+        .groupBy("nivel", "resolution")
+        .agg(F.count("*").alias("n_rows"), F.count_if("is_right").alias("n_right_cell"))
+        .withColumn("right_cell_share", F.col("n_right_cell") / F.col("n_rows"))
+    )
+
+
 def error_quantiles(errors: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Sketched quantiles of the error per state and level; a null state is the whole country."""
     quantiles = F.percentile_approx("error_m", [0.5, 0.9, 0.99], accuracy)
@@ -55,7 +82,8 @@ def error_quantiles(errors: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def cache_drift(entries: DataFrame, geocoder: Geocoder, tolerance_m: float = 500) -> DataFrame:
     """What geocoding each cache entry's address afresh would change."""
     old_point = F.when(is_valid_point(), F.struct("lon", "lat")).alias("old")
-    old = entries.select("entry_id", "cache_name", *ADDRESS, F.col("nivel").alias("old_nivel"), old_point)
+    old_nivel = F.col("nivel").alias("old_nivel")
+    old = entries.select("entry_id", "cache_name", *ADDRESS, old_nivel, old_point)
     shift = distance_m("old.lon", "old.lat", "lon", "lat")
     verdict = (
         F.when(F.col("shift_m") <= tolerance_m, "agrees")
@@ -67,7 +95,8 @@ def cache_drift(entries: DataFrame, geocoder: Geocoder, tolerance_m: float = 500
     return (
         geocoder.geocode_each(old)
         .withColumns({"new_nivel": F.col("nivel"), "shift_m": shift})
-        .select("entry_id", "cache_name", "old_nivel", "new_nivel", "shift_m", verdict.alias("verdict"))
+        .withColumn("verdict", verdict)
+        .select("entry_id", "cache_name", "old_nivel", "new_nivel", "shift_m", "verdict")
     )
 
 
@@ -101,11 +130,9 @@ def point_outliers(
         .groupBy("street")
         .agg(*(F.max_by("median", F.col("axis") == axis).alias(f"mid_{axis}") for axis in POINT))
     )
-    distances = materialize(
-        lookup(points, centres, ["street"], "inner").select(
-            "street", "code_address", distance_m("lon", "lat", "mid_lon", "mid_lat").alias("distance_m")
-        )
-    )
+    from_centre = distance_m(*POINT, "mid_lon", "mid_lat").alias("distance_m")
+    centred = lookup(points, centres, ["street"], "inner")
+    distances = materialize(centred.select("street", "code_address", from_centre))
     suspect = (
         distances.groupBy("street")
         .agg(F.min("code_address").alias("first"), F.max("distance_m").alias("farthest"))

@@ -84,7 +84,8 @@ def dense_districts(rows: DataFrame, within_m: float = 100, min_rows: int = 5) -
         .agg(F.min("district_id").alias("district_id"))
     )
     kind = F.when(F.col("is_core"), "core").when(~F.col("is_core"), "border").otherwise("noise")
-    return lookup(rows, members, POINT).select("code_address", kind.alias("point_kind"), "district_id")
+    classified = lookup(rows, members, POINT).withColumn("point_kind", kind)
+    return classified.select("code_address", "point_kind", "district_id")
 
 
 def _with_core_flag(rows: DataFrame, within_m: float, min_rows: int) -> DataFrame:

@@ -72,7 +72,7 @@ def protected_counts(located: DataFrame, min_families: int = 5) -> DataFrame:
 def inhabited_share(
     municipalities: DataFrame, cover: DataFrame, census: DataFrame, resolution: int
 ) -> DataFrame:
-    """For each municipality, the cells of its ``cover``, those with dwellings, and the dwellings."""
+    """Per municipality: the cells of its ``cover``, those with dwellings, and the dwellings."""
     totals = (
         cover.join(per_cell(census, resolution, dwelling_count()), ["q", "r"], "left")
         .groupBy("code_muni")

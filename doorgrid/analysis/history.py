@@ -11,7 +11,7 @@ from doorgrid.functions.geo import distance_m, is_valid_point
 from doorgrid.functions.hexgrid import cell_of
 from doorgrid.functions.street import clean_line, split_line, street_of
 from doorgrid.operators.gazetteer import CEP_OR_FINER, LEVELS, STREET_OR_FINER
-from doorgrid.operators.joins import all_of, lookup
+from doorgrid.operators.joins import lookup
 from doorgrid.registers import ADDRESS
 from doorgrid.storage.scratch import materialize
 
@@ -113,7 +113,7 @@ def backfill_bairro(treated: DataFrame) -> DataFrame:
     street = street_of(split_line(clean_line("logradouro")))
     rows = materialize(treated.drop("cep").withColumn("rua", street))
     donors = (
-        rows.where(all_of(F.col(name).isNotNull() for name in (*key, "bairro")))
+        rows.dropna(subset=[*key, "bairro"])
         .groupBy(*key, "ano")
         .agg(F.min("bairro").alias("bairro"))
         .groupBy(*key)
@@ -128,7 +128,8 @@ def backfill_bairro(treated: DataFrame) -> DataFrame:
     return (
         lookup(rows, donors, key)
         .withColumn("source", source)
-        .select("id_estab", "ano", "logradouro", "source.bairro", F.col("source.ano").alias("source_ano"))
+        .withColumn("source_ano", F.col("source.ano"))
+        .select("id_estab", "ano", "logradouro", "source.bairro", "source_ano")
     )
 
 

@@ -1,12 +1,12 @@
 """Linking the employer register to the registers of persons and families by address."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.operators.gazetteer import DOOR
 from doorgrid.operators.joins import lookup
 from doorgrid.operators.similar import similar_lines
-from doorgrid.registers import ESTABLISHMENT, FAMILY, PERSON
+from doorgrid.registers import ESTABLISHMENT, FAMILY, PERSON, Register
 from doorgrid.storage.scratch import materialize
 
 
@@ -15,19 +15,22 @@ def shared_doors(fields: DataFrame) -> DataFrame:
 
     ``fields`` has ``register``, ``id`` and match fields. Persons and families are only counted.
     """
-    occupants = materialize(fields.select("register", "id", *DOOR).distinct()).dropna()
-    of = {register: F.col("register") == register.name for register in (PERSON, FAMILY, ESTABLISHMENT)}
+
+    def count_of(register: Register) -> Column:
+        return F.count_if(F.col("register") == register.name)
+
+    occupants = materialize(fields.select("register", "id", *DOOR).dropna().distinct())
     counts = (
         occupants.groupBy(*DOOR)
         .agg(
-            F.count_if(of[PERSON]).alias("n_persons"),
-            F.count_if(of[FAMILY]).alias("n_families"),
-            (F.count_if(of[ESTABLISHMENT]) - 1).alias("n_other_establishments"),
+            count_of(PERSON).alias("n_persons"),
+            count_of(FAMILY).alias("n_families"),
+            (count_of(ESTABLISHMENT) - 1).alias("n_other_establishments"),
         )
         .where(F.col("n_other_establishments") >= 0)
     )
-    establishments = occupants.where(of[ESTABLISHMENT]).select(F.col("id").alias("id_estab"), *DOOR)
-    return lookup(establishments, counts, DOOR)
+    establishments = occupants.where(F.col("register") == ESTABLISHMENT.name)
+    return lookup(establishments.select(F.col("id").alias("id_estab"), *DOOR), counts, DOOR)
 
 
 def similar_street_lines(establishments: DataFrame, persons: DataFrame) -> DataFrame:

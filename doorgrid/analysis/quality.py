@@ -56,15 +56,16 @@ def completeness(rows: DataFrame, typed: AddressFields, groups: Sequence[str]) -
         )
         for field, source in typed.values().items()
     ]
-    n, was_filled = F.col("n"), standardize_text("unusable").isNotNull()
+    was_filled = standardize_text("unusable").isNotNull()
+    n_null = F.when(F.col("value").isNull(), F.col("n")).otherwise(0)
     return (
         rows.select(*groups, F.inline(F.array(*cells)))
         .groupBy(*groups, "field", "value")
         .agg(F.count("*").alias("n"), F.count_if(was_filled).alias("rejected"))
         .groupBy(*groups, "field")
         .agg(
-            F.sum(n).alias("n_rows"),
-            F.sum(F.when(F.col("value").isNull(), n - F.col("rejected")).otherwise(0)).alias("n_blank"),
+            F.sum("n").alias("n_rows"),
+            F.sum(n_null - F.col("rejected")).alias("n_blank"),
             F.sum("rejected").alias("n_rejected"),
             F.count("value").alias("n_distinct"),
         )

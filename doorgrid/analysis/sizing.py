@@ -13,10 +13,7 @@ _LOG2_BUCKETS = 14
 def distinct_addresses(addresses: DataFrame) -> DataFrame:
     """Rows and distinct addresses per register and year, per register, and for everything."""
     yearly = addresses.groupBy("register", "ano").agg(*_rows_and_sketch())
-    register, everything = F.col("register"), F.lit("all")
-    levels = F.stack(
-        F.lit(3), register, F.col("ano").cast("string"), register, everything, everything, everything
-    )
+    levels = F.expr("stack(3, register, string(ano), register, 'all', 'all', 'all')")
     return (
         yearly.select(levels.alias("register", "period"), "n_rows", "sketch")
         .where(F.col("period").isNotNull())
@@ -37,7 +34,8 @@ def cache_reuse(addresses: DataFrame) -> DataFrame:
         addresses.groupBy("register", "ano")
         .agg(*_rows_and_sketch())
         .withColumn("approx_addresses", F.hll_sketch_estimate("sketch"))
-        .withColumn("approx_cumulative", F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_year)))
+        .withColumn("sketch", F.hll_union_agg("sketch").over(by_year))
+        .withColumn("approx_cumulative", F.hll_sketch_estimate("sketch"))
         .withColumn("approx_reused", F.least(F.greatest(overlap, F.lit(0)), own))
         .drop("sketch")
     )

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorgrid.operators.cells import EQUAL_AREA, GRIDS
 from doorgrid.plans import (
     curation,
     fields,
@@ -47,6 +48,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for module in _JOB_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
@@ -92,11 +94,7 @@ def _geocode(spark: SparkSession, args: argparse.Namespace) -> None:
     work = Workspace(spark, args.input, args.output)
     address = AddressColumns(*(getattr(args, field) for field in AddressColumns._fields))
     rows = spark.read.parquet(args.table)
-    if args.cache:
-        located = work.cache.geocode(rows, args.cache, address)
-    else:
-        located = work.geocoder.geocode(rows, address)
-    _store(work, "geocode", stages.GRIDS[args.grid](located))
+    _store(work, "geocode", work.geolocate(rows, address, args.cache, args.grid))
 
 
 def _show(report: DataFrame) -> None:
@@ -138,5 +136,5 @@ def _parser() -> argparse.ArgumentParser:
     for flag, field in zip(("line", "bairro", "cep", "city", "state"), AddressColumns._fields):
         geocode.add_argument(f"--{flag}", dest=field, metavar="COLUMN")
     for command in (run, geocode):
-        command.add_argument("--grid", choices=stages.GRIDS, default=stages.RunOptions.grid)
+        command.add_argument("--grid", choices=GRIDS, default=EQUAL_AREA)
     return parser

@@ -1,6 +1,6 @@
 """Paying for a large expression only once: per application to build it, per row to compute it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import wraps
 from weakref import WeakKeyDictionary
 
@@ -38,3 +38,8 @@ def computed_once(value: Column) -> Column:
     bytes. It does neither across a generator.
     """
     return F.explode(F.array(value))
+
+
+def table_entry(values: Iterable[float | None], index: str, kind: str = "int") -> str:
+    """SQL that looks up a table of constants, which is sent as one text and parsed only once."""
+    return f"get(try_cast(split('{','.join(map(str, values))}', ',') as array<{kind}>), {index})"

@@ -28,10 +28,10 @@ def with_scatter(errors: DataFrame, is_known: Column) -> DataFrame:
     matched = errors.where(F.col("tier").isNotNull()).withColumns(tier_key())
     # A key has two matches at most: its first address, and the second for the first itself.
     matches = matched.select(*key, "matched_address", "matched_point").distinct()
-    others = under_each_tier(errors.where(is_known).select("code_address", *MATCH_FIELDS, "lon", "lat"))
+    known = errors.where(is_known).select("code_address", *MATCH_FIELDS, "lon", "lat")
     gap = F.log1p(distance_m("lon", "lat", "matched_point.lon", "matched_point.lat"))
     sums = (
-        lookup(others.hint("merge"), matches, key, "inner")
+        lookup(under_each_tier(known).hint("merge"), matches, key, "inner")
         .where(F.col("code_address") != F.col("matched_address"))
         .groupBy("tier", "matched_address")
         .agg(F.sum(_in_millionths(gap)).alias("_sum"), F.count("*").alias("_n"))

@@ -7,12 +7,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorgrid.functions.reuse import computed_once
 from doorgrid.functions.street import clean_line, expand_abbreviations
 from doorgrid.functions.text import empty_to_null, standardize_cep, standardize_text
 from doorgrid.operators.gazetteer import MATCH_FIELDS, with_census_fields
 from doorgrid.storage.files import Folder
 from doorgrid.storage.scratch import materialize
 
+N_FEATURES = 12
+
 _COMPLETE = "_complete"
 
 # Looser than the geocoder's rule: a last word such as '12A' or '420-1' counts as a number too.
@@ -25,20 +28,25 @@ def with_features(pairs: DataFrame, census: DataFrame) -> DataFrame:
     Every feature has a few values only, so that training rows fold into a bounded number of
     patterns. A pair whose candidate is missing gets features too.
     """
-    candidates = with_census_fields(census).select("code_address", F.struct(*MATCH_FIELDS).alias("_census"))
-    typed = materialize(pairs.withColumn("_line", clean_line("logr_completo")))
-    number = empty_to_null(F.regexp_extract("_line", _LAST_NUMBER, 2))
-    street = expand_abbreviations(F.regexp_replace("_line", _LAST_NUMBER, "$1"))
+    candidate = F.struct(*MATCH_FIELDS).alias("_census")
+    candidates = with_census_fields(census).select("code_address", candidate)
+    street = F.regexp_replace("_line", _LAST_NUMBER, "$1")
+    typed = {
+        "_rua": expand_abbreviations("_typed_street"),
+        "_numero": empty_to_null(F.regexp_extract("_line", _LAST_NUMBER, 2)),
+        "_bairro": standardize_text("bairro"),
+    }
+    agreements = {
+        "_street": _likeness("_rua", "_census.rua"),
+        "_number": F.col("_numero") == F.col("_census.numero"),
+        "_cep": standardize_cep("cep") == F.col("_census.cep"),
+    }
     compared = (
-        typed.withColumns({"_rua": street, "_numero": number, "_bairro": standardize_text("bairro")})
+        pairs.withColumn("_line", clean_line("logr_completo"))
+        .withColumn("_typed_street", computed_once(street))
+        .withColumns(typed)
         .join(candidates, "code_address", "left")
-        .withColumns(
-            {
-                "_street": _likeness("_rua", "_census.rua"),
-                "_number": F.col("_numero") == F.col("_census.numero"),
-                "_cep": standardize_cep("cep") == F.col("_census.cep"),
-            }
-        )
+        .withColumns(agreements)
     )
     same_street = F.col("_street") >= 0.8
     no_numbers = F.col("_numero").isNull() & F.col("_census.numero").isNull()
@@ -60,13 +68,20 @@ def with_features(pairs: DataFrame, census: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, label: str = "same_place") -> LogisticRegressionModel:
-    """Fit a logistic regression. The rows are read once; the fit iterates over their patterns."""
-    patterns = materialize(labelled.groupBy("features", F.col(label).cast("double").alias("label")).count())
-    if patterns.isEmpty():
-        raise ValueError("there are no labelled pairs to learn from")
-    ordered = patterns.orderBy("features", "label").withColumn("vector", array_to_vector("features"))
-    estimator = LogisticRegression(featuresCol="vector", weightCol="count", regParam=0.003, maxIter=30, tol=1e-4)
-    return estimator.fit(ordered)
+    """Fit a logistic regression. The rows are read once; the fit iterates over their patterns.
+
+    One blank example of each verdict serves as a prior, so a model exists even without labels.
+    """
+    examples = labelled.select("features", F.col(label).cast("double").alias("label"))
+    verdicts = labelled.sparkSession.range(2, numPartitions=1)
+    prior = verdicts.select(F.array_repeat(F.lit(0.0), N_FEATURES), "id")
+    patterns = materialize(examples.union(prior).groupBy("features", "label").count())
+    # Sorted input makes the sums, and with them the model, the same from run to run.
+    ordered = patterns.orderBy("features", "label")
+    estimator = LogisticRegression(
+        featuresCol="vector", weightCol="count", regParam=0.003, maxIter=30, tol=1e-4
+    )
+    return estimator.fit(ordered.withColumn("vector", array_to_vector("features")))
 
 
 def with_scores(featured: DataFrame, model: LogisticRegressionModel) -> DataFrame:

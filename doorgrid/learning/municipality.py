@@ -12,8 +12,6 @@ from doorgrid.operators.joins import lookup
 from doorgrid.operators.ordering import top_per_group
 from doorgrid.operators.places import Places
 
-CLUE_FIELDS = ("state", "cep", "bairro", "street")
-
 # The parts that make up each kind of clue. The empty clue fits every address.
 _CLUES = (
     (),
@@ -63,7 +61,8 @@ def with_prediction(rows: DataFrame, row_id: str, model: DataFrame) -> DataFrame
     votes = lookup(_clues(rows).select(row_id, "clue"), model, ["clue"], "inner")
     totals = votes.groupBy(row_id, "code_muni").agg(F.sum("weight").alias("weight"))
     winners = top_per_group(totals, [row_id], [F.desc("weight"), "code_muni"], 1)
-    return rows.join(winners.select(row_id, F.col("code_muni").alias("predicted_muni")), row_id, "left")
+    predictions = winners.select(row_id, F.col("code_muni").alias("predicted_muni"))
+    return rows.join(predictions, row_id, "left")
 
 
 def _clues(rows: DataFrame) -> DataFrame:

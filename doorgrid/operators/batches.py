@@ -13,7 +13,7 @@ from doorgrid.registers import PERSON_BATCHES
 LABEL_DIGITS = 2
 
 # A histogram cuts each range of positions into 2^10 buckets.
-_BUCKET_BITS = 10
+BUCKET_BITS = 10
 
 
 def batch_labels(n_batches: int = PERSON_BATCHES) -> list[str]:
@@ -64,8 +64,8 @@ def _first_positions(positions: DataFrame, n_batches: int) -> list[int]:
     batch_size = (n_rows + n_batches - 1) // n_batches
     ranks, shift = list(range(0, n_rows, batch_size)), (high - low).bit_length()
     while True:
-        few_left = n_rows <= n_batches << _BUCKET_BITS
-        shift = 0 if few_left else max(shift - _BUCKET_BITS, 0)
+        few_left = n_rows <= n_batches << BUCKET_BITS
+        shift = 0 if few_left else max(shift - BUCKET_BITS, 0)
         bucket = f"shiftright(at, {shift})"
         histogram = sorted(positions.groupBy(F.expr(bucket)).count().collect())
         buckets, ranks, n_rows = _narrowed(histogram, ranks)

@@ -3,7 +3,7 @@
 Addresses are compared exactly as they were sent, with null equal to null.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import is_valid_point
@@ -28,7 +28,9 @@ def initial_entries(history: DataFrame) -> DataFrame:
     return current_entries(history).withColumn("action", F.lit("kept")).select(*_STORED)
 
 
-def requests_to(name: str, rows: DataFrame, address: AddressColumns = ADDRESS) -> DataFrame:
+def requests_to(
+    name: str | Column, rows: DataFrame, address: AddressColumns = ADDRESS
+) -> DataFrame:
     """The cache key of each row."""
     return rows.select(F.lit(name).alias("cache_name"), *address.renamed())
 
@@ -52,19 +54,25 @@ class GeocodeCache:
     def entries(self) -> DataFrame:
         return self._table.read()
 
-    def geocode(self, rows: DataFrame, name: str, address: AddressColumns = ADDRESS) -> DataFrame:
+    def geocode(
+        self, rows: DataFrame, name: str | Column, address: AddressColumns = ADDRESS
+    ) -> DataFrame:
         """Add ``nivel``, ``lon``, ``lat`` and ``from_cache`` to the rows.
 
-        Addresses that the named cache lacks are geocoded and stored first, once each.
+        ``name`` is the cache to use, or a column that names one for each row. Addresses that it
+        lacks are geocoded and stored first, once each.
         """
-        known = self.entries().where(F.col("cache_name") == name)
+        known = self.entries()
+        if isinstance(name, str):
+            known = known.where(F.col("cache_name") == name)
         misses = cache_misses(requests_to(name, rows, address), known)
         added = self._table.append(self._answer(misses.withColumn("action", F.lit("inserted"))))
         answers = known.withColumn("from_cache", F.lit(True)).unionByName(
             added.withColumn("from_cache", F.lit(False))
         )
-        key = address.values(prefix="_")
-        keyed = answers.withColumns(ADDRESS.values(prefix="_")).select(*key, *LOCATION, "from_cache")
+        key = {"_cache_name": F.lit(name), **address.values(prefix="_")}
+        answer = (*LOCATION, "from_cache")
+        keyed = answers.select(*CACHE_KEY, *answer).toDF(*key, *answer)
         return lookup(rows.withColumns(key), keyed, list(key)).drop(*key)
 
     def upsert(self, requests: DataFrame) -> DataFrame:

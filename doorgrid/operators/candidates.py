@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorgrid.functions.reuse import computed_once
 from doorgrid.functions.street import (
     clean_line,
     expand_abbreviations,
@@ -63,18 +64,16 @@ def scored_candidates(
     on_streets = readings.join(streets, ["code_muni", "line"]).withColumn(
         "likeness", _likeness(F.col("line"), F.col("rua"))
     )
-    coarse = readings.where(~F.col("swapped")).withColumns({"rua": null_text(), "likeness": F.lit(0)})
-    beside_street = F.array_join(F.array_except(F.split("line", " "), F.split("rua", " ")), " ")
-    stray_number = empty_to_null(F.regexp_extract(beside_street, _ANY_NUMBER, 1))
-    tier_points = F.array(*(F.lit(TIER_POINTS[tier]) for tier in sorted(TIER_POINTS)))
+    no_street = {"rua": null_text(), "likeness": F.lit(0)}
+    coarse = readings.where(~F.col("swapped")).withColumns(no_street)
+    guesses = on_streets.unionByName(coarse).withColumn("numero", computed_once(_house_number()))
+    tier_points = F.lit([TIER_POINTS[tier] for tier in sorted(TIER_POINTS)])
     score = (
         STREET_POINTS * F.col("likeness")
         + F.get(tier_points, "tier")
         + NAMED_TOWN_POINTS * F.col("in_named_town").cast("int")
     )
-    scored = geocoder.match(
-        on_streets.unionByName(coarse).withColumn("numero", F.coalesce(number_of(split_line("line")), stray_number))
-    ).select(
+    scored = geocoder.match(guesses).select(
         "address",
         F.coalesce(F.round(score, 1), F.lit(0.0)).alias("score"),
         "nivel",
@@ -106,8 +105,13 @@ def _readings(addresses: DataFrame, geocoder: Geocoder, cep_homes: DataFrame) ->
     return (
         lookup(parsed, cep_homes.select("cep", "code_muni"), ["cep"])
         .withColumn("code_muni", F.explode(F.array_distinct(towns)))
-        .withColumn("in_named_town", F.col("code_muni").eqNullSafe(F.coalesce("named_town", F.lit(-1))))
-        .select("address", "code_muni", "cep", "in_named_town", both_ways.alias("swapped", "line", "bairro"))
+        .select(
+            "address",
+            "code_muni",
+            "cep",
+            (F.col("code_muni") == F.col("named_town")).eqNullSafe(True).alias("in_named_town"),
+            both_ways.alias("swapped", "line", "bairro"),
+        )
         .withColumn("line", expand_abbreviations("line"))
     )
 
@@ -138,6 +142,13 @@ def _likely_streets(readings: DataFrame, streets: DataFrame) -> DataFrame:
     )
 
 
+def _house_number() -> Column:
+    """The number in its usual place in the ``line``, or else any that isn't part of the ``rua``."""
+    beside_street = F.array_join(F.array_except(F.split("line", " "), F.split("rua", " ")), " ")
+    misplaced = empty_to_null(F.regexp_extract(beside_street, _ANY_NUMBER, 1))
+    return F.coalesce(number_of(split_line("line")), misplaced)
+
+
 def _likeness(line: Column, street: Column) -> Column:
     """From 0 to 1: by spelling, or by the words that line and street share in any order."""
 
@@ -158,7 +169,8 @@ def _ranked(scored: DataFrame, top: int) -> DataFrame:
     distinct = top_per_group(scored, ["address", "code_address"], best_first, 1)
     kept = top_per_group(distinct, ["address"], best_first, max(top, 2))
     everyone = Window.partitionBy("address")
-    best, second = (F.max(F.when(F.col("place") == n, F.col("score"))).over(everyone) for n in (1, 2))
+    best = F.max("score").over(everyone)
+    second = F.max(F.when(F.col("place") == 2, F.col("score"))).over(everyone)
     status = F.when(best < MIN_MATCH_SCORE, "unmatched").when(best == second, "tied")
     is_listed = (F.col("place") == 1) | (F.col("place") <= top) & F.col("code_address").isNotNull()
     return (

@@ -24,6 +24,8 @@ LOCATION = ("nivel", "lon", "lat")
 
 # Finding the distinct addresses and joining their answers back costs about this many shuffles.
 _SHUFFLES_TO_DEDUPLICATE = 2
+# A shuffled join sorts faster the more often its first key decides.
+_MOST_VARIED_FIRST = ("numero", "rua", "cep", "bairro", "code_muni")
 
 
 def match_fields(
@@ -65,7 +67,7 @@ def first_match(
     """
     match, unless_matched = column(choice), F.coalesce("match", choice)
     for tier, offers in zip(TIERS, tiers, strict=True):
-        offered = fields.join(offers, list(tier.keys), "left")
+        offered = fields.join(offers, sorted(tier.keys, key=_MOST_VARIED_FIRST.index), "left")
         fields, match = offered.withColumn("match", match).drop("offer"), unless_matched
     return fields.withColumn("match", computed_once(F.col("match")))
 

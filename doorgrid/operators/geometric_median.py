@@ -33,7 +33,8 @@ def geometric_medians(
     done = []
     for number in count():
         fineness = 2 ** (number // _PASSES_PER_REFINEMENT)
-        solved = materialize(_solve_around(lookup(weighted, centres, [key], "inner"), key, fineness))
+        unsettled = lookup(weighted, centres, [key], "inner")
+        solved = materialize(_solve_around(unsettled, key, fineness))
         done.append(solved.where(is_done))
         # Half steps keep a centre from swinging between two equally heavy clusters.
         stride = 0.5 if number % 3 == 2 else 1.0

@@ -13,12 +13,12 @@ from functools import cache
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import cartesian, is_valid_point
 from doorgrid.functions.hexgrid import RESOLUTIONS, nearest_centre
-from doorgrid.functions.reuse import computed_once
+from doorgrid.functions.reuse import computed_once, table_entry
 
 # The faces of the H3 icosahedron, by face number: latitude and longitude of the centre and the
 # azimuth of the first axis, in radians.
@@ -84,7 +84,10 @@ def _on_nearest_face(rows: DataFrame, lon: str, lat: str) -> DataFrame:
 
     closeness = F.array(*(F.expr(dot(f"{x:.17e}" for x in centre)) for centre in frames[:, 0]))
     nearest = F.expr("int(array_position(_closeness, array_max(_closeness))) - 1")
-    depth, u, v = (dot(_entry(x, "_face", "double") for x in frames[:, n].T) for n in range(3))
+    depth, u, v = (
+        dot(table_entry(weights, "_face", "double") for weights in frames[:, axis].T)
+        for axis in range(3)
+    )
     return (
         rows.withColumns(dict(zip(("_x", "_y", "_z"), cartesian(lon, lat))))
         .withColumn("_closeness", closeness)
@@ -112,16 +115,16 @@ def _with_index(located: DataFrame, resolution: int) -> DataFrame:
     climbed = located.withColumns({"_a": a, "_b": b})
     for step in reversed(steps):
         grandparent = {
-            "_a": F.expr(f"floor(_a / 7) + {_entry(carry_a, step)}"),
-            "_b": F.expr(f"floor(_b / 7) + {_entry(carry_b, step)}"),
+            "_a": F.expr(f"floor(_a / 7) + {table_entry(carry_a, step)}"),
+            "_b": F.expr(f"floor(_b / 7) + {table_entry(carry_b, step)}"),
         }
         climbed = climbed.withColumn(step, remainders).withColumns(grandparent)
 
-    leading = f"coalesce({', '.join(_entry(leads, step) for step in steps)}, 0)"
-    base = _entry(_base_table(), f"int(((_face * 5 + _a + 2) * 5 + _b + 2) * 6 + {leading})")
+    leading = f"coalesce({', '.join(table_entry(leads, step) for step in steps)}, 0)"
+    base = table_entry(_base_table(), f"int(((_face * 5 + _a + 2) * 5 + _b + 2) * 6 + {leading})")
     bits = "_base div 6"
     for step in steps:
-        bits = f"shiftleft({bits}, 6) | {_entry(digit_pairs, f'6 * {step} + _base % 6')}"
+        bits = f"shiftleft({bits}, 6) | {table_entry(digit_pairs, f'6 * {step} + _base % 6')}"
     unused = 3 * (15 - resolution)
     fixed_bits = 1 << 59 | resolution << 52 | (1 << unused) - 1
     index = f"{fixed_bits}L | shiftleft(shiftright({bits}, {3 * (resolution % 2)}), {unused})"
@@ -130,11 +133,6 @@ def _with_index(located: DataFrame, resolution: int) -> DataFrame:
     )
 
 
-def _entry(values: Iterable[float | None], index: str, kind: str = "int") -> str:
-    """SQL that looks up a constant table, which is sent as one text to keep the plan small."""
-    return f"get(try_cast(split('{','.join(map(str, values))}', ',') as array<{kind}>), {index})"
-
-
 def _parent(a: int, b: int, is_odd: bool) -> tuple[int, int, int | None]:
     """The parent's lattice point and the child's direction from it, None for the central child.
 

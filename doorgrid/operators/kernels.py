@@ -100,17 +100,18 @@ def weighted_medians(groups: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([*best.T.copy(), floor], ["x", "y", "floor"])
 
 
-def minhash_bands(lines: pa.Array, bands: int, band_size: int) -> pa.Array:
-    """For each line of three characters or more, one hash per band of its trigrams' MinHashes."""
-    texts = lines.to_pylist()
-    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    counts = np.array([len(text) - 2 for text in texts], np.int64)
-    starts = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(texts)), counts)
-    packed = codes[starts] << np.uint64(42) | codes[starts + 1] << np.uint64(21) | codes[starts + 2]
-    vocabulary, trigrams = np.unique(packed, return_inverse=True)
-    firsts, keys = np.cumsum(counts) - counts, np.zeros((bands, len(texts)), np.uint64)
-    for seed in range(bands * band_size if texts else 0):
-        smallest = np.minimum.reduceat(scramble(vocabulary, seed)[trigrams], firsts)
-        keys[seed // band_size] ^= scramble(smallest, seed)
-    offsets = np.arange(len(texts) + 1, dtype=np.int32) * bands
-    return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+def trigram_similarities(left: pa.Array, right: pa.Array) -> pa.Array:
+    """For pairs of lines of three characters or more, the share of trigrams that both have."""
+    n_pairs, texts = len(left), left.to_pylist() + right.to_pylist()
+    letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+    line = np.repeat(np.arange(len(texts)), [len(text) - 2 for text in texts])
+    starts = np.arange(len(line)) + 2 * line
+    packed = letters[starts] << 42 | letters[starts + 1] << 21 | letters[starts + 2]
+    trigram = pa.array(packed).dictionary_encode().indices.to_numpy().astype(np.int64)
+    entries = np.sort((line % n_pairs << 32 | trigram) << 1 | line // n_pairs)
+
+    def distinct_per_pair(values: np.ndarray) -> np.ndarray:
+        return np.bincount(entries[np.diff(values, prepend=-1) > 0] >> 33)
+
+    in_each, in_either = distinct_per_pair(entries), distinct_per_pair(entries >> 1)
+    return pa.array((in_each - in_either) / in_either)

@@ -30,9 +30,9 @@ def with_containing_area(
     def tiles(low: Column, high: Column) -> Column:
         return F.explode(F.sequence(tile(low), tile(high)))
 
-    spans = areas.withColumns({"west": F.array_min("boundary.lon"), "east": F.array_max("boundary.lon")})
+    extent = {"west": F.array_min("boundary.lon"), "east": F.array_max("boundary.lon")}
     index = (
-        _edges(spans)
+        _edges(areas.withColumns(extent))
         .withColumn("_tile_lat", tiles(F.col("edge.south"), F.col("edge.north")))
         .groupBy(F.col(area_id).alias("id"), "west", "east", "_tile_lat")
         .agg(F.collect_list("edge").alias("edges"))
@@ -45,7 +45,8 @@ def with_containing_area(
     def holds_point(area: Column) -> Column:
         return F.size(F.filter(area["edges"], lambda edge: lon < _crossing(edge, lat))) % 2 == 1
 
-    tiled = {f"_tile_{axis}": F.when(is_valid_point(), tile(F.col(axis))) for axis in ("lon", "lat")}
+    valid = is_valid_point()
+    tiled = {"_tile_lon": F.when(valid, tile(lon)), "_tile_lat": F.when(valid, tile(lat))}
     return (
         points.withColumns(tiled)
         .join(broadcast_if_small(materialize(index)), list(tiled), "left")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorgrid.functions.street import expand_abbreviations
 from doorgrid.operators.edits import within_edits
 from doorgrid.operators.gazetteer import (
     ANY_DOOR,
@@ -34,7 +35,8 @@ def closest_streets(fields: DataFrame, gazetteer: DataFrame, max_edits: int = 2)
     counted = fields.groupBy(*STREET).agg(F.count("*").alias("n_rows"))
     unknown = materialize(unknown_streets(counted, gazetteer))
     known = tier_rows(gazetteer, ANY_STREET, "code_address", "lon", "lat")
-    candidates = within_edits(unknown.select(*STREET), known, ["code_muni"], "rua", max_edits).select(
+    pairs = within_edits(unknown.select(*STREET), known, ["code_muni"], "rua", max_edits)
+    candidates = pairs.select(
         "left.*",
         F.col("right.rua").alias("matched_rua"),
         "edits",
@@ -46,6 +48,31 @@ def closest_streets(fields: DataFrame, gazetteer: DataFrame, max_edits: int = 2)
     return unknown.join(best, list(STREET), "left")
 
 
+def with_corrected_streets(
+    fields: DataFrame, gazetteer: DataFrame, min_length: int = 12
+) -> DataFrame:
+    """Replace each unknown ``rua`` by the known street that it stands for, if there is one.
+
+    The ``correction`` is 'abbreviation' where spelling those out is enough, 'spelling' where the
+    closest street is taken, and otherwise 'none'. Names shorter than ``min_length`` resemble too
+    many others to be respelled. ``fields`` is read twice.
+    """
+    unknown = unknown_streets(fields.select(*STREET).distinct(), gazetteer)
+    spelled_out = materialize(
+        unknown.withColumns({"typed": F.col("rua"), "rua": expand_abbreviations("rua")})
+    )
+    now_known = spelled_out.join(tier_rows(gazetteer, ANY_STREET), list(STREET), "left_semi")
+    closest = closest_streets(spelled_out.where(F.length("rua") >= min_length), gazetteer)
+    respelled = spelled_out.join(closest.dropna(subset=["matched_rua"]), list(STREET))
+    corrections = (
+        now_known.select("code_muni", "typed", "rua", F.lit("abbreviation"))
+        .union(respelled.select("code_muni", "typed", "matched_rua", F.lit("spelling")))
+        .toDF(*STREET, "_meant", "correction")
+    )
+    corrected = lookup(fields, corrections, STREET).withColumn("rua", F.coalesce("_meant", "rua"))
+    return corrected.drop("_meant").fillna({"correction": "none"})
+
+
 def interpolate_numbers(fields: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """A point for each distinct house number that is missing from a known street.
 

@@ -1,19 +1,21 @@
-"""A join on shared trigrams, as an equi-join on MinHash bands rather than over all pairs."""
+"""An exact join on shared trigrams, as an equi-join on each line's rarest ones.
 
+With all trigrams in one order, two lines of similarity t have one in common among the first
+1 - t of each (the prefix filter). Rare trigrams come first, so words like 'RUA' pair nothing.
+"""
+
+import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.functions.reuse import computed_once
+from doorgrid.functions.reuse import computed_once, table_entry
 from doorgrid.operators import kernels
 from doorgrid.operators.joins import dealt_out
 
-# With these, lines of similarity 0.75 share a band 99.8 times in 100, and lines of 0.25 once
-# in 130.
-_BANDS = 32
-_BAND_SIZE = 6
+_FREQUENCY_BUCKETS = 2**14
+_ROUNDING = 1e-9
 
 
 def similar_lines(
@@ -21,24 +23,25 @@ def similar_lines(
 ) -> DataFrame:
     """Pairs with equal ``keys`` whose ``text`` has at least this Jaccard similarity of trigrams.
 
-    The result has the keys, the texts ``left`` and ``right``, and their exact ``similarity``.
-    Candidates come from MinHash bands: equal lines are always found, and nearly all others from
-    0.75 up. Both inputs must be free of repeated rows.
+    The result has the keys, the texts ``left`` and ``right``, and their ``similarity``. Both
+    inputs must be free of repeated rows. Trigrams are counted in ``left``, which is read twice.
     """
-
-    @F.arrow_udf("array<long>")
-    def bands(lines: pa.Array) -> pa.Array:
-        return kernels.minhash_bands(lines, _BANDS, _BAND_SIZE)
-
-    def banded(rows: DataFrame, side: str) -> DataFrame:
-        lines = rows.where(F.length(text) >= 3).select(*keys, F.col(text).alias(side))
-        return dealt_out(lines, *keys, side).withColumn("_band", F.explode_outer(bands(side)))
-
-    candidates = banded(left, "left").join(banded(right, "right").hint("merge"), ["_band", *keys])
+    commonness = _commonness(dealt_out(left.select(text), text), text)
+    first, second = (
+        _by_rare_trigram(rows.withColumnRenamed(text, side), side, keys, commonness, min_similarity)
+        for rows, side in ((left, "left"), (right, "right"))
+    )
+    # Bitmaps differ in no more bits than the lines do in trigrams, which rules out most pairs.
+    unshared = (1 - min_similarity) / (1 + min_similarity) + _ROUNDING
+    may_be_similar = f"bit_count(left_bits ^ right_bits) <= {unshared}d * (left_size + right_size)"
+    jaccard = F.arrow_udf(kernels.trigram_similarities, "double")
+    # The optimizer doesn't count exploded rows, and would broadcast a side that isn't small.
     return (
-        candidates.select(*keys, "left", "right")
+        first.join(second.hint("merge"), ["_trigram", *keys])
+        .where(may_be_similar)
+        .select(*keys, "left", "right")
         .distinct()
-        .withColumn("similarity", computed_once(jaccard(trigrams("left"), trigrams("right"))))
+        .withColumn("similarity", computed_once(jaccard("left", "right")))
         .where(F.col("similarity") >= min_similarity)
     )
 
@@ -48,7 +51,25 @@ def trigrams(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1)
 
 
-def jaccard(first: Column, second: Column) -> Column:
-    """The share of two arrays' distinct elements that both have; null if both are empty."""
-    shared, either = F.array_intersect(first, second), F.array_union(first, second)
-    return F.try_divide(F.size(shared), F.size(either))
+def _commonness(lines: DataFrame, text: str) -> list[int]:
+    """For each of a fixed number of hash buckets, its trigrams' count on a logarithmic scale."""
+    each = lines.select(F.explode_outer(trigrams(text)).alias("trigram"))
+    counts = dict(each.groupBy(F.pmod(F.xxhash64("trigram"), _FREQUENCY_BUCKETS)).count().collect())
+    return [round(4 * math.log2(1 + counts.get(bucket, 0))) for bucket in range(_FREQUENCY_BUCKETS)]
+
+
+def _by_rare_trigram(
+    lines: DataFrame, side: str, keys: Sequence[str], commonness: list[int], min_similarity: float
+) -> DataFrame:
+    """One row per line and ``_trigram`` of its prefix, with the line's size and bitmap."""
+    hashes = F.transform(F.array_distinct(trigrams(side)), lambda trigram: F.xxhash64(trigram))
+    common = table_entry(commonness, f"int(pmod(h, {_FREQUENCY_BUCKETS}))", "bigint")
+    ordered = f"sort_array(transform(_hashes, h -> shiftleft({common}, 54) | h >>> 10))"
+    spare = f"int(size(_hashes) * {1 - min_similarity + _ROUNDING}d)"
+    bitmap = "aggregate(_hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, int(h & 63)))"
+    return (
+        dealt_out(lines.where(F.length(side) >= 3), *keys, side)
+        .withColumn("_hashes", computed_once(hashes))
+        .withColumns({f"{side}_size": F.size("_hashes"), f"{side}_bits": F.expr(bitmap)})
+        .withColumn("_trigram", F.expr(f"explode_outer(slice({ordered}, 1, {spare} + 1))"))
+    )

@@ -23,7 +23,8 @@ def cep_geometric_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_person_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill persons' municipalities from the postal code, and postal codes from the street."""
     work = Workspace(spark, data_dir)
-    repaired = postal.with_repairs(work.match_fields(PERSON, "file_offset"), work.usable_addresses())
+    fields = work.match_fields(PERSON, "file_offset")
+    repaired = postal.with_repairs(fields, work.usable_addresses())
     return repaired.select("file_offset", "code_muni", "cep", "repair")
 
 

@@ -49,13 +49,16 @@ WITH split AS MATERIALIZED (
     FROM ({with_line_parts(TREATED_ESTABLISHMENTS, "logradouro")}))
 SELECT t.id_estab, t.ano, t.logradouro, coalesce(t.bairro, d.bairro) AS bairro,
     if(t.bairro IS NULL, d.ano, t.ano) AS source_ano
-FROM split t LEFT JOIN (FROM split WHERE bairro IS NOT NULL) d USING (id_estab, estado, municipio, rua)
-QUALIFY row_number() OVER (PARTITION BY t.row_id ORDER BY abs(d.ano - t.ano), d.ano, d.bairro) = 1"""
+FROM split t LEFT JOIN (FROM split WHERE bairro IS NOT NULL) d
+    USING (id_estab, estado, municipio, rua)
+QUALIFY row_number() OVER (PARTITION BY t.row_id
+    ORDER BY abs(d.ano - t.ano), d.ano, d.bairro) = 1"""
 
 STREET_VARIANTS = f"""
 WITH RECURSIVE spellings AS MATERIALIZED ({PERSON_STREETS}),
 alike AS MATERIALIZED (
-    SELECT code_muni, a.rua AS one, b.rua AS other FROM spellings a JOIN spellings b USING (code_muni)
+    SELECT code_muni, a.rua AS one, b.rua AS other
+    FROM spellings a JOIN spellings b USING (code_muni)
     WHERE least(length(a.rua), length(b.rua)) >= 12 AND abs(length(a.rua) - length(b.rua)) <= 1
         AND {digits("a.rua")} = {digits("b.rua")}),
 links AS MATERIALIZED (FROM alike WHERE {edits("one", "other")} = 1),
@@ -74,7 +77,8 @@ WITH occupants AS MATERIALIZED (
     SELECT DISTINCT register, id, f.code_muni, f.rua, f.numero
     FROM ({with_match_fields(THREE_REGISTERS)})
     WHERE id IS NOT NULL AND (register = 'person' OR ano = 2021))
-SELECT e.id AS id_estab, code_muni, rua, numero, count(*) FILTER (o.register = 'person') AS n_persons,
+SELECT e.id AS id_estab, code_muni, rua, numero,
+    count(*) FILTER (o.register = 'person') AS n_persons,
     count(*) FILTER (o.register = 'family') AS n_families,
     count(*) FILTER (o.register = 'establishment' AND o.id <> e.id) AS n_other_establishments
 FROM occupants e JOIN occupants o USING (code_muni, rua, numero)
@@ -83,9 +87,11 @@ WHERE e.register = 'establishment' GROUP BY ALL"""
 ALL_SIMILAR_LINES = f"""
 WITH lines AS MATERIALIZED (
     SELECT *, list_distinct([line[i:i + 2] FOR i IN range(1, length(line) - 1)]) AS trigrams
-    FROM (SELECT DISTINCT register, estado, municipio, logr_completo AS line FROM ({THREE_REGISTERS}))
+    FROM (SELECT DISTINCT register, estado, municipio, logr_completo AS line
+          FROM ({THREE_REGISTERS}))
     WHERE length(line) >= 3)
 SELECT estado, municipio, e.line AS establishment_line, p.line AS person_line,
-    len(list_intersect(e.trigrams, p.trigrams)) / list_unique(e.trigrams || p.trigrams) AS similarity
+    len(list_intersect(e.trigrams, p.trigrams)) / list_unique(e.trigrams || p.trigrams)
+        AS similarity
 FROM lines e JOIN lines p USING (estado, municipio)
 WHERE e.register = 'establishment' AND p.register = 'person' AND similarity >= 0.75"""

@@ -50,16 +50,23 @@ WHERE logradouro IS NOT NULL GROUP BY ALL"""
 
 SPLIT_LINES = with_line_parts(_LINES, "logradouro")
 
-EXPANDED_LINES = f"""
-WITH abbreviations(short, long, last_place) AS (VALUES
-    ('R', 'RUA', 1), ('AV', 'AVENIDA', 1), ('TV', 'TRAVESSA', 1), ('AL', 'ALAMEDA', 1),
-    ('PC', 'PRACA', 1), ('EST', 'ESTRADA', 1), ('ROD', 'RODOVIA', 1), ('DR', 'DOUTOR', 2),
-    ('PROF', 'PROFESSOR', 2), ('CEL', 'CORONEL', 2), ('PE', 'PADRE', 2), ('STA', 'SANTA', 2),
-    ('GEN', 'GENERAL', 2)),
-words AS (
-    SELECT *, unnest(string_split(logradouro, ' ')) AS word,
-        generate_subscripts(string_split(logradouro, ' '), 1) AS place
-    FROM ({_LINES}))
-SELECT logradouro, n_rows, string_agg(coalesce(long, word), ' ' ORDER BY place) AS expanded
-FROM words LEFT JOIN abbreviations ON word IN (short, short || '.') AND place <= last_place
-GROUP BY ALL"""
+
+def with_expansion(lines: str) -> str:
+    """Rows with distinct values of logradouro, each with its abbreviations ``expanded``."""
+    return f"""
+    WITH abbreviations(short, long, last_place) AS (VALUES
+        ('R', 'RUA', 1), ('AV', 'AVENIDA', 1), ('TV', 'TRAVESSA', 1), ('AL', 'ALAMEDA', 1),
+        ('PC', 'PRACA', 1), ('EST', 'ESTRADA', 1), ('ROD', 'RODOVIA', 1), ('DR', 'DOUTOR', 2),
+        ('PROF', 'PROFESSOR', 2), ('CEL', 'CORONEL', 2), ('PE', 'PADRE', 2), ('STA', 'SANTA', 2),
+        ('GEN', 'GENERAL', 2)),
+    words AS (
+        SELECT *, unnest(string_split(logradouro, ' ')) AS word,
+            generate_subscripts(string_split(logradouro, ' '), 1) AS place
+        FROM ({lines}))
+    SELECT words.* EXCLUDE (word, place),
+        string_agg(coalesce(long, word), ' ' ORDER BY place) AS expanded
+    FROM words LEFT JOIN abbreviations ON word IN (short, short || '.') AND place <= last_place
+    GROUP BY ALL"""
+
+
+EXPANDED_LINES = with_expansion(_LINES)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.analysis.postal import cep_homes
+from doorgrid.concurrency import side_by_side
 from doorgrid.functions.geo import is_valid_point
 from doorgrid.functions.text import row_text, standardize_cep
 from doorgrid.operators import refine
@@ -26,6 +27,7 @@ from doorgrid.registers import (
     SCHOOL_CACHE,
 )
 from doorgrid.sources.facilities import FACILITY_ADDRESS
+from doorgrid.storage.scratch import materialize
 from doorgrid.workspace import Workspace
 
 REVERSE_REACH_M = 500
@@ -60,7 +62,8 @@ def address_book(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
     address_id = F.sha2(row_text(*ADDRESS), 256).alias("address_id")
     located = work.geocoder.geocode_each(book, is_standard=True)
-    return work.versioned("address_book").replace(located.select(address_id, *book.columns, *LOCATION))
+    identified = located.select(address_id, *book.columns, *LOCATION)
+    return work.versioned("address_book").replace(identified)
 
 
 def geocode_facility(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,6 +101,18 @@ def geocode_fuzzy_street(
     return refine.closest_streets(work.match_fields(PERSON), work.gazetteer)
 
 
+def geocode_corrected(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Geocode every establishment after mending abbreviated and misspelled street names."""
+    work = Workspace(spark, data_dir, out_dir)
+    fields, geocoder = side_by_side(
+        spark,
+        lambda: materialize(work.match_fields(ESTABLISHMENT, "id_estab", "ano")),
+        lambda: work.geocoder,
+    )
+    corrected = refine.with_corrected_streets(fields, geocoder.gazetteer)
+    return geocoder.match(corrected).select("id_estab", "ano", "correction", *LOCATION)
+
+
 def geocode_interpolated(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,9 +1,12 @@
 """The results of ``plans.geocoding`` in DuckDB SQL."""
 
+from doorgrid.plans.fields_sql import with_expansion
 from doorgrid.plans.ingest_sql import FACILITY_ADDRESSES, TRIAL_ESTABLISHMENTS
 from doorgrid.plans.registers_sql import (
+    ESTABLISHMENT_ADDRESS,
     PERSON_ADDRESSES,
     THREE_REGISTERS,
+    TREATED_ESTABLISHMENTS,
     TREATED_FAMILIES,
     TREATED_SCHOOLS,
 )
@@ -12,6 +15,7 @@ from doorgrid.plans.rules_sql import (
     CENSUS_POINTS,
     CURRENT_CACHE,
     GAZETTEER,
+    USABLE_ADDRESSES,
     cep,
     digits,
     distance,
@@ -22,14 +26,18 @@ from doorgrid.plans.rules_sql import (
     with_location,
     with_match,
     with_match_fields,
+    with_winner,
 )
 
 _FACILITY_ADDRESS = "logradouro_completo, bairro, cep, municipio, uf"
 _TRIAL_ADDRESS = "logradouro, bairro, cep, cidade, estado"
 
+_PERSON_ADDRESS_COUNTS = f"""
+SELECT {ADDRESS}, count(*) AS n_rows FROM ({PERSON_ADDRESSES}) GROUP BY ALL"""
+
 GEOCODED_PERSON_ADDRESSES = f"""
 SELECT {ADDRESS}, n_rows, g.nivel, g.code_address, g.lon, g.lat
-FROM ({with_match(f"SELECT {ADDRESS}, count(*) AS n_rows FROM ({PERSON_ADDRESSES}) GROUP BY ALL")})"""
+FROM ({with_match(_PERSON_ADDRESS_COUNTS)})"""
 
 ADDRESS_BOOK = with_location(f"""
 SELECT sha256(to_json([{ADDRESS}])::VARCHAR) AS address_id, {ADDRESS},
@@ -57,24 +65,51 @@ SELECT cache_name, {ADDRESS}, 'retried' AS action FROM ({CURRENT_CACHE}) WHERE N
 UNION ALL SELECT cache_name, {ADDRESS}, 'inserted' FROM ({CACHE_MISSES})"""
 
 MAINTAINED_CACHE = f"""
-SELECT cache_name, {ADDRESS}, nivel, lon, lat, 'kept' AS action FROM ({CURRENT_CACHE}) WHERE {valid()}
+SELECT cache_name, {ADDRESS}, nivel, lon, lat, 'kept' AS action FROM ({CURRENT_CACHE})
+WHERE {valid()}
 UNION ALL SELECT cache_name, {ADDRESS}, nivel, lon, lat, action FROM ({with_location(_PENDING)})"""
 
 PERSON_STREETS = f"""
 SELECT f.code_muni, f.rua, count(*) AS n_rows FROM ({with_match_fields(PERSON_ADDRESSES)})
 WHERE f.code_muni IS NOT NULL AND f.rua IS NOT NULL GROUP BY ALL"""
 
-CLOSEST_STREETS = f"""
-WITH streets AS MATERIALIZED (SELECT * FROM ({GAZETTEER}) WHERE nivel = 'logradouro'),
-unknown AS MATERIALIZED (FROM ({PERSON_STREETS}) ANTI JOIN streets USING (code_muni, rua)),
-best AS (
-    SELECT code_muni, u.rua, s.rua AS matched_rua, {edits("u.rua", "s.rua")}::INT AS edits,
-        code_address, lon, lat
-    FROM unknown u JOIN streets s USING (code_muni)
-    WHERE abs(length(u.rua) - length(s.rua)) <= 2 AND {digits("u.rua")} = {digits("s.rua")}
-    QUALIFY edits <= 2
-        AND row_number() OVER (PARTITION BY code_muni, u.rua ORDER BY edits, code_address) = 1)
-FROM unknown LEFT JOIN best USING (code_muni, rua)"""
+
+def _with_closest(typed_streets: str) -> str:
+    return f"""
+    WITH streets AS MATERIALIZED (SELECT * FROM ({GAZETTEER}) WHERE nivel = 'logradouro'),
+    unknown AS MATERIALIZED (FROM ({typed_streets}) ANTI JOIN streets USING (code_muni, rua)),
+    best AS (
+        SELECT code_muni, u.rua, s.rua AS matched_rua, {edits("u.rua", "s.rua")}::INT AS edits,
+            code_address, lon, lat
+        FROM unknown u JOIN streets s USING (code_muni)
+        WHERE abs(length(u.rua) - length(s.rua)) <= 2 AND {digits("u.rua")} = {digits("s.rua")}
+        QUALIFY edits <= 2
+            AND row_number() OVER (PARTITION BY code_muni, u.rua ORDER BY edits, code_address) = 1)
+    FROM unknown LEFT JOIN best USING (code_muni, rua)"""
+
+
+CLOSEST_STREETS = _with_closest(PERSON_STREETS)
+
+_LONG_STREETS = """
+SELECT DISTINCT f.code_muni, expanded AS rua FROM spelled_out WHERE length(expanded) >= 12"""
+
+_CORRECTED_FIELDS = f"""
+WITH typed AS MATERIALIZED ({with_match_fields(TREATED_ESTABLISHMENTS, ESTABLISHMENT_ADDRESS)}),
+known AS MATERIALIZED (SELECT DISTINCT code_muni, rua FROM ({USABLE_ADDRESSES})),
+expansions AS ({with_expansion("SELECT DISTINCT f.rua AS logradouro FROM typed")}),
+spelled_out AS MATERIALIZED (
+    SELECT id_estab, ano, f, expanded FROM typed LEFT JOIN expansions e ON e.logradouro = f.rua)
+SELECT id_estab, ano,
+    CASE WHEN a.rua IS NOT NULL THEN 'none' WHEN b.rua IS NOT NULL THEN 'abbreviation'
+        WHEN c.matched_rua IS NOT NULL THEN 'spelling' ELSE 'none' END AS correction,
+    struct_update(f, rua := coalesce(a.rua, b.rua, c.matched_rua, f.rua)) AS f
+FROM spelled_out
+LEFT JOIN known a ON a.code_muni = f.code_muni AND a.rua = f.rua
+LEFT JOIN known b ON b.code_muni = f.code_muni AND b.rua = expanded
+LEFT JOIN ({_with_closest(_LONG_STREETS)}) c ON c.code_muni = f.code_muni AND c.rua = expanded"""
+
+CORRECTED_ESTABLISHMENTS = f"""
+SELECT id_estab, ano, correction, g.nivel, g.lon, g.lat FROM ({with_winner(_CORRECTED_FIELDS)})"""
 
 INTERPOLATED_NUMBERS = f"""
 WITH wanted AS MATERIALIZED (
@@ -91,7 +126,8 @@ flanked AS (
     GROUP BY ALL),
 placed AS (SELECT *, (numero - low.numero) / (high.numero - low.numero) AS t FROM flanked)
 SELECT code_muni, rua, bairro, numero, low.numero AS low_number, high.numero AS high_number,
-    ['street', 'nearest', 'between'][1 + (low IS NOT NULL)::INT + (high IS NOT NULL)::INT] AS method,
+    ['street', 'nearest', 'between'][1 + (low IS NOT NULL)::INT + (high IS NOT NULL)::INT]
+        AS method,
     coalesce((1 - t) * low.lon + t * high.lon, low.lon, high.lon, g.lon) AS lon,
     coalesce((1 - t) * low.lat + t * high.lat, low.lat, high.lat, g.lat) AS lat
 FROM placed"""

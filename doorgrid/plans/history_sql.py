@@ -14,7 +14,8 @@ WITH known AS (
     QUALIFY count(*) OVER (PARTITION BY id_familia, ano) = 1),
 spells AS (
     SELECT id_familia, island, min(ano) AS first_ano, max(ano) AS last_ano, {ADDRESS}
-    FROM (SELECT *, ano - row_number() OVER (PARTITION BY id_familia, {ADDRESS} ORDER BY ano) AS island
+    FROM (SELECT *, ano - row_number() OVER (PARTITION BY id_familia, {ADDRESS} ORDER BY ano)
+        AS island
         FROM known)
     GROUP BY ALL)
 SELECT id_familia, row_number() OVER (PARTITION BY id_familia ORDER BY first_ano)::INT AS spell_no,
@@ -38,7 +39,8 @@ WITH known AS (
     WHERE ano BETWEEN 2011 AND 2022 GROUP BY ALL HAVING count(DISTINCT found_muni) = 1),
 flows AS (
     SELECT b.ano, a.muni AS from_muni, b.muni AS to_muni, count(*) AS n_families
-    FROM known a JOIN known b ON a.id = b.id AND a.ano = b.ano - 1 AND a.muni <> b.muni GROUP BY ALL)
+    FROM known a JOIN known b ON a.id = b.id AND a.ano = b.ano - 1 AND a.muni <> b.muni
+    GROUP BY ALL)
 SELECT f.*, f.n_families - coalesce(back.n_families, 0) AS net_families
 FROM flows f LEFT JOIN flows back
     ON back.ano = f.ano AND back.from_muni = f.to_muni AND back.to_muni = f.from_muni"""
@@ -64,7 +66,8 @@ WITH present AS MATERIALIZED (
     WHERE ano BETWEEN 2002 AND 2021 AND id_estab <> ''),
 compared AS (
     SELECT id, ano, code_muni, bool_or(now) AS here, bool_or(NOT now) AS was_here
-    FROM (SELECT *, true AS now FROM present UNION ALL SELECT id, ano + 1, code_muni, false FROM present)
+    FROM (SELECT *, true AS now FROM present
+          UNION ALL SELECT id, ano + 1, code_muni, false FROM present)
     WHERE code_muni IS NOT NULL AND ano BETWEEN 2003 AND 2021 GROUP BY ALL),
 known AS (
     SELECT *, EXISTS (FROM present p WHERE p.id = c.id AND p.ano = c.ano) AS lives,

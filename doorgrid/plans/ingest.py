@@ -8,7 +8,12 @@ from doorgrid.concurrency import side_by_side
 from doorgrid.operators.batches import batch_of_row, plan_batches
 from doorgrid.operators.treat import prepare_trial, unify_establishments
 from doorgrid.registers import ESTABLISHMENT, PERSON, SCHOOL
-from doorgrid.sources.catalog import catalog, compare_listings, establishment_source, latest_listings
+from doorgrid.sources.catalog import (
+    catalog,
+    compare_listings,
+    establishment_source,
+    latest_listings,
+)
 from doorgrid.sources.delivery import PERSON_CSV_COLUMNS, read_establishments
 from doorgrid.sources.facilities import facility_addresses, unreadable_sheets
 from doorgrid.sources.inputs import Inputs

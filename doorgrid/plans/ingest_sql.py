@@ -32,7 +32,8 @@ compared AS (
         coalesce(sum(size_bytes) FILTER (age = 1), 0)::BIGINT AS total_bytes,
         list_sort(list(file) FILTER (age = 1)) AS latest,
         list_sort(list(file) FILTER (age = 2)) AS earlier
-    FROM ({EXPECTED_SOURCES}) LEFT JOIN aged ON file_path = path OR starts_with(file_path, path || '/')
+    FROM ({EXPECTED_SOURCES}) LEFT JOIN aged
+        ON file_path = path OR starts_with(file_path, path || '/')
     GROUP BY ALL)
 SELECT path, register, ano, n_files, total_bytes,
     CASE WHEN latest IS NULL AND earlier IS NULL THEN 'missing' WHEN earlier IS NULL THEN 'added'
@@ -53,7 +54,8 @@ FROM ({BATCHED_PERSONS}) GROUP BY lote"""
 
 _SCHOOL_NAMES = "CO_ENTIDADE CO_UF CO_MUNICIPIO DS_ENDERECO NU_ENDERECO NO_BAIRRO CO_CEP".split()
 _SCHOOL_FIELDS = ", ".join(
-    f"if(status = 'ok', nullif(l.fields[list_position(h.fields, '{name}')], ''), NULL) AS {name.lower()}"
+    f"if(status = 'ok', nullif(l.fields[list_position(h.fields, '{name}')], ''), NULL)"
+    f" AS {name.lower()}"
     for name in _SCHOOL_NAMES
 )
 _CSV_FIELD = '("(?:[^"]|"")*"|[^";]*);'
@@ -61,7 +63,8 @@ _CSV_FIELD = '("(?:[^"]|"")*"|[^";]*);'
 PARSED_SCHOOL_LINES = f"""
 WITH decoded AS (
     SELECT *, concat(array_to_string(
-        [chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(raw_line), '..')], ''), ';') AS line
+        [chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(raw_line), '..')], ''), ';')
+            AS line
     FROM school_lines),
 split AS (
     SELECT *, CASE WHEN regexp_full_match(line, '(?:{_CSV_FIELD})*') THEN
@@ -94,7 +97,8 @@ SELECT sheet_id, r.row_no, r.cells[list_position(h.cells, 'UF')] AS uf,
     r.cells[list_position(h.cells, 'MUNICÍPIO')] AS municipio,
     nullif(concat_ws(' ', r.cells[list_position(h.cells, 'LOGRADOURO')],
         r.cells[list_position(h.cells, 'NUMERO')]), '') AS logradouro_completo,
-    r.cells[list_position(h.cells, 'BAIRRO')] AS bairro, r.cells[list_position(h.cells, 'CEP')] AS cep
+    r.cells[list_position(h.cells, 'BAIRRO')] AS bairro,
+    r.cells[list_position(h.cells, 'CEP')] AS cep
 FROM trimmed r JOIN trimmed h USING (sheet_id)
 WHERE r.row_no > 16 AND h.row_no = 16
     AND list_has_all(h.cells, ['UF', 'MUNICÍPIO', 'LOGRADOURO', 'NUMERO', 'BAIRRO', 'CEP'])"""

@@ -43,13 +43,14 @@ def learn_match_scorer(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def learn_municipality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict the municipality of held-out persons and of those whose code is missing or unknown."""
+    """Predict the municipality of held-out persons, and of those without a known code."""
     work = Workspace(spark, data_dir, out_dir)
     persons = work.inputs.register(PERSON)
     rows = materialize(municipality.clue_fields(persons, work.places, "file_offset"))
     is_labelled = F.col("known_muni").isNotNull()
     is_training = is_labelled & ~is_held_out("file_offset")
-    model = work.versioned("models/municipality").replace(municipality.train(rows.where(is_training)))
+    trained = municipality.train(rows.where(is_training))
+    model = work.versioned("models/municipality").replace(trained)
     subset = F.when(is_labelled, "test").otherwise("unknown").alias("subset")
     predicted = municipality.with_prediction(rows.where(~is_training), "file_offset", model)
     return predicted.select("file_offset", subset, "known_muni", "predicted_muni")
@@ -58,7 +59,8 @@ def learn_municipality(spark: SparkSession, data_dir: str, out_dir: str | None =
 def learn_error_radius(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict the 90th percentile of the geocoding error for held-out census addresses."""
     work = Workspace(spark, data_dir, out_dir)
-    errors, is_test = materialize(position_errors(work.usable_addresses())), is_held_out("code_address")
+    errors = materialize(position_errors(work.usable_addresses()))
+    is_test = is_held_out("code_address")
     rows = materialize(error_radius.with_scatter(errors, ~is_test))
     # An error measured against a held-out address would leak that address's point.
     examples = rows.where(~is_test & ~is_held_out("matched_address"))
@@ -74,7 +76,8 @@ def learn_street_parser(
     work = Workspace(spark, data_dir, out_dir)
     lines = materialize(street_parser.labelled_lines(work.inputs.register(CENSUS_ADDRESS)))
     is_test = is_held_out("code_address")
-    model = work.versioned("models/street_parser").replace(street_parser.train(lines.where(~is_test)))
+    trained = street_parser.train(lines.where(~is_test))
+    model = work.versioned("models/street_parser").replace(trained)
     unseen = lines.where(is_test).select("code_address", "street_line")
     return lookup(unseen, street_parser.parse(unseen, model), ["street_line"])
 
@@ -92,9 +95,10 @@ def learn_spelling_rules(
 def names_as_typed(work: Workspace) -> DataFrame:
     """``register``, ``code_muni``, ``rua`` and ``bairro``, before any register's own fixes."""
     family_parts = ("no_tip_logradouro_fam", "no_tit_logradouro_fam", "no_logradouro_fam")
+    establishment_parts = split_line(clean_line("logradouro"))
     streets = {
         FAMILY: (treat.FAMILY_FIELDS, F.concat_ws(" ", *family_parts)),
-        ESTABLISHMENT: (treat.ESTABLISHMENT_FIELDS, street_of(split_line(clean_line("logradouro")))),
+        ESTABLISHMENT: (treat.ESTABLISHMENT_FIELDS, street_of(establishment_parts)),
         PERSON: (treat.PERSON_FIELDS, F.concat_ws(" ", "tipologradouro", "logradouro")),
     }
     raw = {register: work.inputs.register(register) for register in streets}

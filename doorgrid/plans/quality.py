@@ -58,6 +58,12 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.error_quantiles(geocode_position_error(spark, data_dir))
 
 
+def cell_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each match level puts an address in its true hexagon, for each resolution."""
+    errors = accuracy.position_errors(Workspace(spark, data_dir).usable_addresses())
+    return accuracy.cell_agreement(errors)
+
+
 def geocode_cache_drift(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

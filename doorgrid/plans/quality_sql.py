@@ -10,6 +10,7 @@ from doorgrid.plans.registers_sql import (
 )
 from doorgrid.plans.rules_sql import (
     ADDRESS,
+    CELLS,
     CENSUS_POINTS,
     CURRENT_CACHE,
     GAZETTEER,
@@ -32,7 +33,7 @@ FROM (
         UNION ALL SELECT 'school', ano, estado, nivel FROM ({LOCATED_SCHOOLS}))
     GROUP BY ALL)"""
 
-FIELD_PROFILE = f"WITH fields AS MATERIALIZED ({TYPED_AND_STANDARD_ADDRESSES}) " + " UNION ALL ".join(
+_EACH_FIELD = " UNION ALL ".join(
     f"""SELECT register, ano, '{field}' AS field, count(*) AS n_rows,
         count(*) FILTER ({text(f"raw_{field}")} IS NULL) AS n_blank,
         count(*) FILTER ({text(f"raw_{field}")} IS NOT NULL AND {field} IS NULL) AS n_rejected,
@@ -41,6 +42,8 @@ FIELD_PROFILE = f"WITH fields AS MATERIALIZED ({TYPED_AND_STANDARD_ADDRESSES}) "
     for field in ("logradouro", "numero", "bairro", "cep", "municipio", "estado")
 )
 
+FIELD_PROFILE = f"WITH fields AS MATERIALIZED ({TYPED_AND_STANDARD_ADDRESSES}) {_EACH_FIELD}"
+
 REPEATED_IDS = f"""
 SELECT register, id, ano, count(*) AS n_rows, count(DISTINCT [{ADDRESS}]) AS n_addresses,
     if(n_addresses = 1, 'copy', 'conflict') AS kind
@@ -72,13 +75,27 @@ POSITION_ERRORS = f"""
 WITH usable AS MATERIALIZED ({USABLE_ADDRESSES}),
 best AS (
     FROM ({_BEST_OTHERS}) QUALIFY row_number() OVER (PARTITION BY code_address ORDER BY rank) = 1)
-SELECT a.code_address, a.code_state, nivel, other AS matched_address, {distance("a", "b")} AS error_m
+SELECT a.code_address, a.code_state, nivel, other AS matched_address,
+    {distance("a", "b")} AS error_m
 FROM usable a LEFT JOIN best USING (code_address) LEFT JOIN usable b ON b.code_address = other"""
 
+_SAME_CELLS = ", ".join(f"a.cell_res{n} = b.cell_res{n}" for n in (9, 8, 7))
+
+CELL_AGREEMENT = f"""
+WITH cells AS MATERIALIZED (SELECT code_address, {CELLS} FROM census_addresses),
+compared AS (
+    SELECT nivel, unnest([9, 8, 7]) AS resolution, unnest([{_SAME_CELLS}]) AS is_right
+    FROM ({POSITION_ERRORS}) JOIN cells a USING (code_address)
+    JOIN cells b ON b.code_address = matched_address)
+SELECT nivel, resolution, count(*) AS n_rows, count(*) FILTER (is_right) AS n_right_cell,
+    avg(is_right::INT) AS right_cell_share
+FROM compared GROUP BY ALL"""
+
 CACHE_DRIFT = f"""
 SELECT entry_id, cache_name, nivel AS old_nivel, g.nivel AS new_nivel,
     CASE WHEN {valid()} THEN {distance("e", "g")} END AS shift_m,
-    CASE WHEN shift_m <= 500 THEN 'agrees' WHEN shift_m > 500 THEN 'moved' WHEN {valid()} THEN 'lost'
+    CASE WHEN shift_m <= 500 THEN 'agrees' WHEN shift_m > 500 THEN 'moved'
+        WHEN {valid()} THEN 'lost'
         WHEN g.lon IS NOT NULL THEN 'gained' ELSE 'unmatched' END AS verdict
 FROM ({with_match(CURRENT_CACHE)}) e"""
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doorgrid.concurrency import side_by_side
+from doorgrid.operators.cells import EQUAL_AREA, H3
 from doorgrid.plans.stages import RunOptions, store_geolocated, store_treated
 from doorgrid.registers import CENSUS_ADDRESS, ESTABLISHMENT, FAMILY, PERSON, SCHOOL, Register
 from doorgrid.workspace import Workspace
@@ -57,6 +58,13 @@ def geolocate_family(
     return _geolocate(Workspace(spark, data_dir, out_dir), FAMILY, branches)
 
 
+def geolocate_family_h3(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, branches: Branches = None
+) -> DataFrame:
+    """Replace each family's address by a point and H3 ids, to join with other data on that grid."""
+    return _geolocate(Workspace(spark, data_dir, out_dir), FAMILY, branches, H3)
+
+
 def geolocate_establishment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, branches: Branches = None
 ) -> DataFrame:
@@ -89,8 +97,10 @@ def _treat(work: Workspace, register: Register, branches: Branches) -> DataFrame
     return store_treated(work, register, RunOptions(branches)).read()
 
 
-def _geolocate(work: Workspace, register: Register, branches: Branches) -> DataFrame:
-    options = RunOptions(branches)
+def _geolocate(
+    work: Workspace, register: Register, branches: Branches, grid: str = EQUAL_AREA
+) -> DataFrame:
+    options = RunOptions(branches, grid=grid)
     side_by_side(
         work.spark,
         lambda: store_treated(work, register, options),

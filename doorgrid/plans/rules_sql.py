@@ -61,7 +61,8 @@ def with_place(rows: str, state: str, muni: str) -> str:
                 unnest([code_state::VARCHAR, {text("abbrev_state")}, {text("name_state")}]) AS form
             FROM states) GROUP BY form),
     coded AS (
-        SELECT spelled.*, f.code AS found_state, coalesce(m7.code_muni, m6.code, mn.code) AS found_muni
+        SELECT spelled.*, f.code AS found_state, coalesce(m7.code_muni, m6.code, mn.code)
+            AS found_muni
         FROM spelled LEFT JOIN state_forms f ON f.form = state_text
         LEFT JOIN municipalities m7 ON m7.code_muni::VARCHAR = muni_text
         LEFT JOIN (SELECT left(code_muni::VARCHAR, 6) AS form, min(code_muni) AS code
@@ -113,7 +114,8 @@ def valid(table: str = "") -> str:
 def distance(a: str, b: str) -> str:
     """Great-circle metres between the lon and lat of two tables or structs."""
     return f"""(2 * {EARTH} * asin(sqrt(pow(sin(radians({b}.lat - {a}.lat) / 2), 2)
-        + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({b}.lon - {a}.lon) / 2), 2))))"""
+        + cos(radians({a}.lat)) * cos(radians({b}.lat))
+        * pow(sin(radians({b}.lon - {a}.lon) / 2), 2))))"""
 
 
 def side(resolution: int) -> str:
@@ -123,7 +125,8 @@ def side(resolution: int) -> str:
 def hexagon(resolution: int) -> str:
     """A struct of q and r: the nearest of the four centres around a valid point."""
     s = side(resolution)
-    x, y = f"({EARTH} * radians(lon) * cos(pi() / 12))", f"({EARTH} * sin(radians(lat)) / cos(pi() / 12))"
+    x = f"({EARTH} * radians(lon) * cos(pi() / 12))"
+    y = f"({EARTH} * sin(radians(lat)) / cos(pi() / 12))"
     r = f"({y} / (1.5 * {s}))"
     q = f"({x} / (sqrt(3) * {s}) - {r} / 2)"
     around = f"""list_transform([0, 1, 2, 3], lambda n:
@@ -133,7 +136,8 @@ def hexagon(resolution: int) -> str:
 
 
 def cell(resolution: int) -> str:
-    label = f"list_transform([{hexagon(resolution)}], lambda c: '{resolution}:' || c.q || ':' || c.r)"
+    written = f"'{resolution}:' || c.q || ':' || c.r"
+    label = f"list_transform([{hexagon(resolution)}], lambda c: {written})"
     return f"CASE WHEN {valid()} THEN {label}[1] END"
 
 
@@ -145,8 +149,9 @@ def degrees_of(x: str, y: str) -> str:
 
 def inside(point: str, ring: str) -> str:
     a, b = f"{ring}[i]", f"{ring}[i + 1]"
-    return f"""{point}.lon BETWEEN list_min([v.lon FOR v IN {ring}]) AND list_max([v.lon FOR v IN {ring}])
-        AND {point}.lat BETWEEN list_min([v.lat FOR v IN {ring}]) AND list_max([v.lat FOR v IN {ring}])
+    lons, lats = (f"[v.{axis} FOR v IN {ring}]" for axis in ("lon", "lat"))
+    return f"""{point}.lon BETWEEN list_min({lons}) AND list_max({lons})
+        AND {point}.lat BETWEEN list_min({lats}) AND list_max({lats})
         AND len(list_filter(range(1, len({ring})), lambda i:
             ({a}.lat > {point}.lat) <> ({b}.lat > {point}.lat) AND {point}.lon < {a}.lon
             + ({b}.lon - {a}.lon) * ({point}.lat - {a}.lat) / ({b}.lat - {a}.lat))) % 2 = 1"""
@@ -192,6 +197,10 @@ GAZETTEER = f"WITH usable AS MATERIALIZED ({USABLE_ADDRESSES}) " + " UNION ALL "
 
 def with_match(rows: str, address: str = ADDRESS) -> str:
     """The rows with their match fields ``f`` and the winning gazetteer row ``g``."""
+    return with_winner(with_match_fields(rows, address))
+
+
+def with_winner(fielded: str) -> str:
     matches = " UNION ALL ".join(
         f"""SELECT f, {rank} AS rank, g FROM asked JOIN gazetteer g
         ON g.nivel = '{nivel}' AND {" AND ".join(f"g.{name} = f.{name}" for name in fields)}"""
@@ -199,12 +208,13 @@ def with_match(rows: str, address: str = ADDRESS) -> str:
     )
     return f"""
     WITH gazetteer AS MATERIALIZED ({GAZETTEER}),
-    fielded AS MATERIALIZED ({with_match_fields(rows, address)}),
+    fielded AS MATERIALIZED ({fielded}),
     asked AS (SELECT DISTINCT f FROM fielded),
     winners AS (
         SELECT f, g FROM ({matches}) QUALIFY row_number() OVER (PARTITION BY f
             ORDER BY rank, coalesce(g.bairro = f.bairro, false) DESC, g.code_address) = 1)
-    SELECT fielded.*, g FROM fielded LEFT JOIN winners ON fielded.f IS NOT DISTINCT FROM winners.f"""
+    SELECT fielded.*, g
+    FROM fielded LEFT JOIN winners ON fielded.f IS NOT DISTINCT FROM winners.f"""
 
 
 def with_location(rows: str, address: str = ADDRESS) -> str:

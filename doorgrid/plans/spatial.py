@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.analysis import access, clusters, grid
+from doorgrid.concurrency import side_by_side
 from doorgrid.functions.hexgrid import cell_columns, cell_id
-from doorgrid.operators.geocode import LOCATION
 from doorgrid.operators.h3 import with_h3_cells
 from doorgrid.operators.joins import union_all
 from doorgrid.operators.polygons import covering_cells
-from doorgrid.registers import BUSINESS_USE, CENSUS_ADDRESS, ESTABLISHMENT, FAMILY, PERSON, SCHOOL
+from doorgrid.registers import (
+    BUSINESS_USE,
+    CENSUS_ADDRESS,
+    ESTABLISHMENT,
+    FACILITY_CACHE,
+    FAMILY,
+    PERSON,
+    SCHOOL,
+    Register,
+)
+from doorgrid.sources.facilities import FACILITY_ADDRESS
 from doorgrid.sources.inputs import Inputs
 from doorgrid.storage.scratch import materialize
 from doorgrid.workspace import Workspace
@@ -41,14 +51,27 @@ def h3_cell_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def opportunity_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Persons, families, establishments, schools and health facilities per cell, as of late."""
     work = Workspace(spark, data_dir, out_dir)
-    latest = [work.stacked(r).where(r.in_latest_year()) for r in (FAMILY, ESTABLISHMENT, SCHOOL)]
-    facilities = work.located_facilities().withColumns(
-        {"register": F.lit(_FACILITY), "id": F.concat_ws(":", "sheet_id", "row_no")}
-    )
-    schools = work.cache.geocode(materialize(latest.pop()), SCHOOL.cache)
-    others = work.geocoder.geocode(union_all([work.stacked(PERSON), *latest]), is_standard=True)
-    located = union_all(x.select("register", "id", *LOCATION) for x in (others, schools, facilities))
-    return grid.opportunities(located, _OPPORTUNITIES)
+
+    def latest(register: Register) -> DataFrame:
+        return work.stacked(register).where(register.in_latest_year())
+
+    def with_a_cache() -> DataFrame:
+        facilities = work.facilities().select(
+            F.lit(_FACILITY).alias("register"),
+            F.concat_ws(":", "sheet_id", "row_no").alias("id"),
+            F.lit(FACILITY_CACHE).alias("cache_name"),
+            *FACILITY_ADDRESS.renamed(),
+        )
+        schools = latest(SCHOOL).withColumn("cache_name", F.lit(SCHOOL.cache))
+        return materialize(union_all([facilities, schools]))
+
+    cached, cache = side_by_side(spark, with_a_cache, lambda: work.cache)
+    uncached = union_all([work.stacked(PERSON), latest(FAMILY), latest(ESTABLISHMENT)])
+    located = [
+        cache.geocode(cached, F.col("cache_name")),
+        work.geocoder.geocode(uncached, is_standard=True),
+    ]
+    return grid.opportunities(union_all(located), _OPPORTUNITIES)
 
 
 def protected_cell_release(
@@ -66,7 +89,8 @@ def municipality_cell_cover(
     """Store each municipality's resolution 7 cells, and measure how many are inhabited."""
     work, resolution = Workspace(spark, data_dir, out_dir), 7
     cells = covering_cells(work.boundaries(), "code_muni", resolution)
-    cover = work.versioned("municipality_cells").replace(cells.withColumn("cell_res7", cell_id(resolution)))
+    named = cells.withColumn("cell_res7", cell_id(resolution))
+    cover = work.versioned("municipality_cells").replace(named)
     census = work.inputs.register(CENSUS_ADDRESS, spread=False)
     return grid.inhabited_share(work.boundaries(), cover, census, resolution)
 
@@ -80,7 +104,8 @@ def export_cell_polygons(
     """
     work, resolution = Workspace(spark, data_dir, out_dir), 8
     counts = grid.per_cell(_census(spark, data_dir), resolution, F.count("*").alias("n_addresses"))
-    cells = grid.with_outline(materialize(counts), resolution).withColumn("cell_res8", cell_id(resolution))
+    named = materialize(counts).withColumn("cell_res8", cell_id(resolution))
+    cells = grid.with_outline(named, resolution)
     features = cells.select(grid.geojson_feature("cell_res8", "n_addresses"))
     features.write.text(work.path(f"geojson/cells-{time.time_ns()}"))
     corners = cells.select("*", F.posexplode("outline").alias("corner", "at"))

@@ -42,7 +42,8 @@ OPPORTUNITIES = f"""
 WITH located AS (
     SELECT register, id, nivel, lon, lat FROM ({with_location(THREE_REGISTERS)})
     WHERE register = 'person' OR ano = if(register = 'family', 2022, 2021)
-    UNION ALL SELECT 'school', co_entidade, nivel, lon, lat FROM ({LOCATED_SCHOOLS}) WHERE ano = 2023
+    UNION ALL SELECT 'school', co_entidade, nivel, lon, lat FROM ({LOCATED_SCHOOLS})
+    WHERE ano = 2023
     UNION ALL SELECT 'facility', NULL, nivel, lon, lat FROM ({GEOCODED_FACILITIES})),
 celled AS (
     SELECT register, id, unnest([9, 8, 7]) AS resolution,
@@ -109,7 +110,8 @@ pairs AS (
     FROM (FROM points WHERE code_especie IN (1, 2)) d
     LEFT JOIN (FROM points WHERE code_especie = 5) u ON u.lat BETWEEN d.lat - 0.01 AND d.lat + 0.01)
 SELECT code_address, count(*) FILTER (metres <= 500) AS n_within_500m,
-    count(*) FILTER (metres <= 1000) AS n_within_1000m, min(metres) FILTER (metres <= 1000) AS nearest_m
+    count(*) FILTER (metres <= 1000) AS n_within_1000m,
+    min(metres) FILTER (metres <= 1000) AS nearest_m
 FROM pairs GROUP BY code_address"""
 
 SCHOOL_SHARES = f"""
@@ -124,13 +126,15 @@ FROM cells a LEFT JOIN loads b ON {_within_steps(3)} WHERE a.n_dwellings > 0 GRO
 _ADJACENT_CELLS = f"""
 cells AS MATERIALIZED ({_occupied(9)}),
 adjacent AS MATERIALIZED (
-    SELECT a.cell, b.cell AS other FROM cells a JOIN cells b ON {_within_steps(1)} AND a.cell <> b.cell)"""
+    SELECT a.cell, b.cell AS other
+    FROM cells a JOIN cells b ON {_within_steps(1)} AND a.cell <> b.cell)"""
 
 SCHOOL_HOPS = f"""
 WITH RECURSIVE {_ADJACENT_CELLS},
 reached(cell, hops, school_address) USING KEY (cell) AS (
     SELECT cell, 0, first_school FROM cells WHERE first_school IS NOT NULL
-    UNION ALL SELECT other, min(hops) + 1, min(school_address) FROM reached JOIN adjacent USING (cell)
+    UNION ALL SELECT other, min(hops) + 1, min(school_address)
+    FROM reached JOIN adjacent USING (cell)
     WHERE other NOT IN (SELECT cell FROM recurring.reached) GROUP BY other)
 SELECT cell AS cell_res9, hops, school_address FROM cells LEFT JOIN reached USING (cell)"""
 

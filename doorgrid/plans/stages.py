@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.concurrency import side_by_side
-from doorgrid.functions.hexgrid import cell_columns
 from doorgrid.operators.batches import batch_labels
+from doorgrid.operators.cells import EQUAL_AREA, GRIDS, with_cells
 from doorgrid.operators.geocode import LOCATION
-from doorgrid.operators.h3 import with_h3_cells
 from doorgrid.operators.joins import union_all
 from doorgrid.registers import CENSUS_ADDRESS, PERSON, REGISTERS, Register
 from doorgrid.sources.catalog import Source, files_by_source
@@ -29,11 +28,6 @@ from doorgrid.workspace import Workspace
 
 TREATED, GEOLOCATED = STAGES = ("treated", "geolocated")
 
-GRIDS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "equal-area": lambda points: points.withColumns(cell_columns()),
-    "h3": with_h3_cells,
-}
-
 _RUNS_FOLDER = "_runs"
 
 logger = logging.getLogger(__name__)
@@ -45,13 +39,13 @@ class RunOptions:
 
     ``branches`` limits it to some years, batches or year/state labels. ``per_step`` is the number
     of branches per Spark job, and so the most that a stop can lose. ``run_column`` names a column
-    that tells which run wrote a row. ``grid`` is a key of ``GRIDS``.
+    that tells which run wrote a row. ``grid`` is 'equal-area' or 'h3'.
     """
 
     branches: Sequence[str] | None = None
     per_step: int | None = None
     run_column: str | None = None
-    grid: str = "equal-area"
+    grid: str = EQUAL_AREA
 
 
 class Refresh(NamedTuple):
@@ -86,14 +80,14 @@ def store_treated(
 
 
 def geolocated_rows(
-    work: Workspace, register: Register, branches: Sequence[str], grid: str = RunOptions.grid
+    work: Workspace, register: Register, branches: Sequence[str], grid: str = EQUAL_AREA
 ) -> DataFrame:
     """Branches of the stored treated table, with a point and cell ids in place of the address."""
     located = work.locate(register, work.stage(register, TREATED).read(branches))
     points = located.select(register.id, *register.partition_by, *LOCATION)
     if register.cache or work.geocoder.shuffles:
         points = gathered_by(points, register.partition_by)
-    return GRIDS[grid](points)
+    return with_cells(points, grid)
 
 
 def store_geolocated(
@@ -145,9 +139,9 @@ def run_all_registers(
 
     Registers run side by side, and one that fails doesn't stop the others.
     """
-    unknown = {*registers} - {*REGISTERS} or {*stages} - {*STAGES} or {options.grid} - {*GRIDS}
-    if unknown or not registers or not stages:
-        raise ValueError(f"choose from {[*REGISTERS]}, {[*STAGES]} and {[*GRIDS]}; got {unknown}")
+    for asked, known in ((registers, REGISTERS), (stages, STAGES), ([options.grid], GRIDS)):
+        if not asked or not set(asked) <= set(known):
+            raise ValueError(f"choose from {list(known)}, not {list(asked)}")
     work = Workspace(spark, data_dir, out_dir)
     chosen = [REGISTERS[name] for name in dict.fromkeys(registers)]
     _record_run(work, registers, stages, options)

@@ -99,7 +99,8 @@ def compare_listings(earlier: DataFrame, latest: DataFrame, sources: DataFrame)
     A file counts as the same if its path, size and modification time all are.
     """
     identity = ["file_path", "size_bytes", "modified_at"]
-    files = _flagged(earlier, identity, "was").join(_flagged(latest, identity, "is"), identity, "full")
+    before, now = _flagged(earlier, identity, "was"), _flagged(latest, identity, "is")
+    files = before.join(now, identity, "full")
     per_source = (
         files_by_source(files, sources.select("path"))
         .groupBy("path")

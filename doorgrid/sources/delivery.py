@@ -23,6 +23,8 @@ from doorgrid.sources.text_files import read_csv, read_lines, read_numbered_csv
 
 PERSON_CSV_COLUMNS = column_names(PERSON.table, without="file_offset")
 
+_YEAR_OF_SCHOOL_FILE = r".*/school/[^/]*_([0-9]{4})\.csv"
+
 
 def read_families(spark: SparkSession, root: str, sources: Sequence[Source]) -> DataFrame:
     """One Parquet file per year."""
@@ -69,7 +71,7 @@ def read_school_lines(spark: SparkSession, root: str, sources: Sequence[Source])
     lines = read_lines(spark, [f"{root}/{source.path}" for source in sources])
     return lines.select(
         F.xxhash64("file_path").alias("file_id"),
-        F.regexp_extract("file_path", r".*/school/[^/]*_([0-9]{4})\.csv", 1).cast("int").alias("ano"),
+        F.regexp_extract("file_path", _YEAR_OF_SCHOOL_FILE, 1).cast("int").alias("ano"),
         "line_no",
         "raw_line",
     )

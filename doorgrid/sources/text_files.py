@@ -60,8 +60,10 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     """Write a new folder of CSV files that ``read_csv`` can split: line breaks become spaces."""
-    on_one_line = [F.translate(name, "\r\n", "  ").alias(name) for name in rows.columns]
-    rows.select(*on_one_line).write.options(**_EXACT_VALUES, encoding=encoding).csv(path)
+    for line_break in map(F.lit, "\r\n"):
+        spaced = {name: F.replace(name, line_break, F.lit(" ")) for name in rows.columns}
+        rows = rows.withColumns(spaced)
+    rows.write.options(**_EXACT_VALUES, encoding=encoding).csv(path)
 
 
 def _read_by_header(

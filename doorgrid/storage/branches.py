@@ -71,17 +71,20 @@ class BranchTable:
         return F.concat_ws("/", *self._partition_by)
 
     def finished(self) -> dict[str, LogEntry]:
-        entries = (LogEntry(**entry) for step in self._steps for entry in step["entries"])
-        latest = {entry.branch: entry for entry in entries}
-        return {branch: entry for branch, entry in latest.items() if entry.status == FINISHED}
+        """The branches whose last attempt ended well, with the columns that the table has now."""
+        columns, latest = self._schema().names, {}
+        for step in self._steps:
+            is_current = step["schema"] and StructType.fromJson(step["schema"]).names == columns
+            for entry in step["entries"]:
+                latest[entry["branch"]] = LogEntry(**entry) if is_current else None
+        return {branch: entry for branch, entry in latest.items() if entry}
 
     def read(self, branches: Collection[str] | None = None) -> DataFrame:
         """The rows of all finished branches, or of those among them that are named."""
         if self._stored is None:
-            schemas = [step["schema"] for step in self._steps if step["schema"]]
-            if not schemas:
+            if not self._schema():
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
-            self._stored = read_partitions(self._spark, self.path, StructType.fromJson(schemas[-1]))
+            self._stored = read_partitions(self._spark, self.path, self._schema())
         chosen = [branch for branch in self.finished() if branches is None or branch in branches]
         return self._only(self._stored, chosen)
 
@@ -176,6 +179,11 @@ class BranchTable:
         self._folder.write_text(f"{LOG_FOLDER}/{step['step']:08d}.json", json.dumps(step))
         self._steps.append(step)
 
+    def _schema(self) -> StructType:
+        """The columns of the last finished write. Only such steps record any."""
+        schemas = [step["schema"] for step in self._steps if step["schema"]]
+        return StructType.fromJson(schemas[-1]) if schemas else StructType()
+
     def _only(self, rows: DataFrame, branches: Collection[str]) -> DataFrame:
         """The rows of some branches. A filter on a single column reaches the Parquet scan."""
         first, *others = self._partition_by

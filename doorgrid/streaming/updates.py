@@ -89,7 +89,8 @@ def stream_daily_match_rate(
 
     changes = _address_changes(spark, data_dir)
     drain_in_batches(changes, work.path("daily_match_rate/progress"), count)
-    totals = counts.read().groupBy("change_day").agg(*(F.sum(name).alias(name) for name in measures))
+    sums = (F.sum(name).alias(name) for name in measures)
+    totals = counts.read().groupBy("change_day").agg(*sums)
     return totals.withColumn("precise_share", F.col("n_precise") / F.col("n_updates"))
 
 
@@ -104,7 +105,8 @@ def stream_new_addresses(
         at_start.replace(work.addresses(PERSON).select(*ADDRESS).distinct())
 
     def add_unknown(changes: DataFrame, version: int) -> None:
-        known = union_all(table.read().select(*ADDRESS) for table in (at_start, cache) if table.exists)
+        stored = (table.read() for table in (at_start, cache) if table.exists)
+        known = union_all(stored).select(*ADDRESS)
         addresses = treat_persons(changes, work.places, []).distinct()
         located = work.geocoder.geocode_each(lookup(addresses, known, ADDRESS, "left_anti"))
         cache.append(located.select(*ADDRESS, *LOCATION), version)
@@ -182,7 +184,8 @@ def stream_cell_population(
         store_sum([counts.read(before=version), tally(arrived, 0, 1), tally(left, 0, -1)], version)
 
     store_sum([tally(persons.read(before=1), 1, 1)], version=0)
-    drain_in_batches(arriving(spark, data_dir, FEED), work.path("cell_population/progress"), recount)
+    feed = arriving(spark, data_dir, FEED)
+    drain_in_batches(feed, work.path("cell_population/progress"), recount)
     return counts.read()
 
 

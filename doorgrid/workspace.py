@@ -12,21 +12,25 @@ from doorgrid.functions.reuse import computed_once
 from doorgrid.operators import treat
 from doorgrid.operators.batches import batch_by_position
 from doorgrid.operators.cache import GeocodeCache, initial_entries
+from doorgrid.operators.cells import EQUAL_AREA, with_cells
 from doorgrid.operators.gazetteer import TIERS, build_gazetteer, usable_addresses
 from doorgrid.operators.geocode import LOCATION, Geocoder, match_fields
 from doorgrid.operators.joins import union_all
 from doorgrid.operators.merge import PersonLocations
 from doorgrid.operators.places import Places
 from doorgrid.registers import (
+    ADDRESS,
     CENSUS_ADDRESS,
     ESTABLISHMENT,
     FACILITY_CACHE,
     FAMILY,
     PERSON,
     SCHOOL,
+    AddressColumns,
     Register,
 )
 from doorgrid.sources.catalog import Source
+from doorgrid.sources.columns import require_columns
 from doorgrid.sources.facilities import FACILITY_ADDRESS, facility_addresses
 from doorgrid.sources.inputs import Inputs
 from doorgrid.sources.schemas import SCHEMAS
@@ -108,6 +112,26 @@ class Workspace:
         """The stored cache. It starts as a copy of the input's cache, or empty without one."""
         return GeocodeCache(*side_by_side(self.spark, self._cache_table, lambda: self.geocoder))
 
+    def geolocate(
+        self,
+        rows: DataFrame,
+        address: AddressColumns = ADDRESS,
+        cache: str | None = None,
+        grid: str = EQUAL_AREA,
+    ) -> DataFrame:
+        """Add ``nivel``, ``lon``, ``lat`` and cell ids to any table of addresses.
+
+        With the name of a ``cache``, an address is geocoded only the first time it is seen.
+        """
+        require_columns(rows.columns, filter(None, address), "the address table")
+        if taken := set(LOCATION).intersection(map(str.lower, rows.columns)):
+            raise ValueError(f"the address table already has the columns {sorted(taken)}")
+        if cache:
+            found = self.cache.geocode(rows, cache, address)
+        else:
+            found = self.geocoder.geocode(rows, address)
+        return with_cells(found.select(*rows.columns, *LOCATION), grid)
+
     def person_locations(self, name: str) -> PersonLocations:
         """The stored person table of that name, started from the register if it is new."""
         table = UpsertTable(self.versioned(name), ["cpf"])

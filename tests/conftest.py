@@ -16,7 +16,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-Xmn512m",
-        "spark.buffer.pageSize": "1m",
+        "spark.buffer.pageSize": "960k",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

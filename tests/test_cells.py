@@ -11,7 +11,7 @@ from doorgrid.functions import hexgrid
 from doorgrid.functions.geo import EARTH_RADIUS_M
 from doorgrid.operators.h3 import with_h3_cells
 from doorgrid.operators.polygons import covering_cells, with_containing_area
-from doorgrid.plans import spatial
+from doorgrid.plans import registers, spatial
 from tests.support import assert_same_rows, evaluate, frame, rows_of
 
 POINT_SCHEMA = "lon double, lat double"
@@ -35,7 +35,8 @@ def nearest_hexagon(lon: float, lat: float, resolution: int) -> str:
     y = EARTH_RADIUS_M * math.sin(math.radians(lat)) / scale / side
     r0, q0 = int(y / 1.5), int(x / math.sqrt(3) - y / 3)
     around = [(q, r) for q in range(q0 - 2, q0 + 3) for r in range(r0 - 2, r0 + 3)]
-    q, r = min(around, key=lambda c: math.dist((x, y), (math.sqrt(3) * (c[0] + c[1] / 2), 1.5 * c[1])))
+    centres = {(q, r): (math.sqrt(3) * (q + r / 2), 1.5 * r) for q, r in around}
+    q, r = min(centres, key=lambda cell: math.dist((x, y), centres[cell]))
     return f"{resolution}:{q}:{r}"
 
 
@@ -44,7 +45,8 @@ def test_a_point_lies_in_the_cell_with_the_nearest_centre(spark, resolution):
     random = np.random.default_rng(resolution).uniform((-180, -90), (180, 90), (3000, 2))
     points = [*map(tuple, random.tolist()), (180.0, 90.0), (-180.0, -90.0), (0.0, 1e-9)]
     cells = evaluate(spark, hexgrid.cell_of(resolution), POINT_SCHEMA, points + INVALID)
-    assert cells == [nearest_hexagon(*point, resolution) for point in points] + [None] * len(INVALID)
+    expected = [nearest_hexagon(*point, resolution) for point in points]
+    assert cells == expected + [None] * len(INVALID)
 
 
 def test_h3_matches_published_indexes(spark):
@@ -63,7 +65,8 @@ def test_h3_cells_tile_the_globe_across_faces_and_pentagons(spark):
     """Evenly spread points must find every cell, and find each in one place only."""
     n = 300_000
     spiral = spark.range(n).selectExpr(
-        "pmod(id * 137.50776405003785d, 360) - 180 as lon", f"degrees(asin((2 * id + 1) / {n} - 1)) as lat"
+        "pmod(id * 137.50776405003785d, 360) - 180 as lon",
+        f"degrees(asin((2 * id + 1) / {n} - 1)) as lat",
     )
     found = with_h3_cells(spiral, [1, 2]).toArrow()
     lon, lat = np.radians(found["lon"]), np.radians(found["lat"])
@@ -78,6 +81,11 @@ def test_h3_cells_tile_the_globe_across_faces_and_pentagons(spark):
             assert np.linalg.norm(inside - inside.mean(axis=0), axis=1).max() < 1.4 * mean_radius
 
 
+def test_families_get_the_same_points_on_either_grid(spark, village_dir):
+    points = registers.geolocate_family(spark, village_dir).drop(*hexgrid.cell_columns())
+    assert_same_rows(registers.geolocate_family_h3(spark, village_dir), with_h3_cells(points))
+
+
 def ring(*corners: tuple[float, float]) -> list[dict]:
     return [{"lon": float(lon), "lat": float(lat)} for lon, lat in (*corners, corners[0])]
 
@@ -86,7 +94,8 @@ NOTCHED = ring((1, 1), (2, 1), (2, 2), (1.5, 1.3), (1, 2))
 
 
 def test_points_in_concave_and_overlapping_areas(spark):
-    areas = frame(spark, AREA_SCHEMA, [(2, NOTCHED), (1, ring((1.8, 1), (3, 1), (1.8, 1.5))), (3, [])])
+    overlapping = ring((1.8, 1), (3, 1), (1.8, 1.5))
+    areas = frame(spark, AREA_SCHEMA, [(2, NOTCHED), (1, overlapping), (3, [])])
     cases = [(1.1, 1.3, 2), (1.5, 1.6, None), (1.9, 1.7, 2), (1.9, 1.1, 1), (0.9, 1.3, None)]
     cases += [(*point, None) for point in INVALID]
     points = frame(spark, POINT_SCHEMA, [case[:2] for case in cases])
@@ -105,7 +114,8 @@ def test_cover_is_the_cells_whose_centre_is_inside(spark):
 
 def test_geojson_has_one_closed_ring_per_cell(spark, village_dir, tmp_path):
     corners = rows_of(spatial.export_cell_polygons(spark, village_dir, str(tmp_path)))
-    lines = [line for file in tmp_path.glob("geojson/*/part-*") for line in file.read_text().splitlines()]
+    files = tmp_path.glob("geojson/*/part-*")
+    lines = [line for file in files for line in file.read_text().splitlines()]
     written = []
     for feature in map(json.loads, lines):
         (outline,) = feature["geometry"]["coordinates"]

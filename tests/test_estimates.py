@@ -28,7 +28,9 @@ def by_key(result, width: int) -> dict[tuple, tuple]:
 def test_distinct_addresses(spark, data_dir):
     exact = by_key(run_sql(data_dir, quality_sql.DISTINCT_ADDRESSES), 2)
     found = by_key(quality.approx_distinct_addresses(spark, data_dir), 2)
-    assert found == {key: (n, pytest.approx(distinct, 0.05)) for key, (n, distinct) in exact.items()}
+    assert found == {
+        key: (n_rows, pytest.approx(distinct, 0.05)) for key, (n_rows, distinct) in exact.items()
+    }
 
 
 def test_cache_reuse(spark, data_dir):
@@ -53,7 +55,8 @@ def test_sketches_of_far_more_addresses_than_they_hold(spark):
     assert [row.approx_addresses for row in estimates.collect()] == [pytest.approx(n, 0.03)] * 3
 
     fields = numbered.selectExpr("door as code_muni", "'RUA A|B' as rua", "'1' as numero")
-    expected = [(door, "RUA A|B", "1", pytest.approx(n / 270, abs=n / 2000)) for door in range(0, 270, 3)]
+    size = pytest.approx(n / 270, abs=n / 2000)
+    expected = [(door, "RUA A|B", "1", size) for door in range(0, 270, 3)]
     assert sorted(rows_of(sizing.crowded_doors(fields))) == expected
 
 
@@ -84,11 +87,8 @@ def test_error_quantiles(spark, data_dir):
 
 
 def test_similar_addresses(spark, data_dir):
-    exact = set(rows_of(run_sql(data_dir, curation_sql.ALL_SIMILAR_LINES)))
-    found = set(rows_of(curation.approx_similar_addresses(spark, data_dir)))
-    equal = {pair for pair in exact if pair[2] == pair[3]}
-    assert equal <= found <= exact
-    assert len(found - equal) >= 0.98 * len(exact - equal)
+    exact = run_sql(data_dir, curation_sql.ALL_SIMILAR_LINES)
+    assert_same_rows(curation.approx_similar_addresses(spark, data_dir), exact)
 
 
 def test_the_sample_fills_each_stratum_from_the_whole_file(spark, data_dir):

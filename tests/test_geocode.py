@@ -60,11 +60,36 @@ def test_cache_answers_win_and_misses_are_added_once(spark, village_dir, tmp_pat
 
 
 def test_repeating_the_upsert_changes_no_point(spark, village_dir, tmp_path):
-    first, second = (geocoding.geocode_cache_upsert(spark, village_dir, str(tmp_path)) for _ in range(2))
-    assert_same_rows(first.where("action = 'retried'").select("nivel", "lon"), [("numero", -50.502)])
+    first = geocoding.geocode_cache_upsert(spark, village_dir, str(tmp_path))
+    second = geocoding.geocode_cache_upsert(spark, village_dir, str(tmp_path))
+    retried = first.where("action = 'retried'")
+    assert_same_rows(retried.select("nivel", "lon"), [("numero", -50.502)])
     assert_same_rows(first.drop("action"), second.drop("action"))
 
 
+def test_streets_are_corrected_only_where_needed(spark, work):
+    cases = {
+        "RUA DAS FLORES 10": ("RUA DAS FLORES", "none"),
+        "AV. DR JOAO": ("AVENIDA DOUTOR JOAO", "abbreviation"),
+        "R. DAS FLROES 10": ("RUA DAS FLORES", "spelling"),
+        "TV DESCONHECIDA 1": ("TV DESCONHECIDA", "none"),
+        None: (None, "none"),
+    }
+    rows = frame(spark, ADDRESS_SCHEMA, [(line, None, None, *IN_ALTA) for line in cases] * 2)
+    fields = match_fields(rows, work.places, keep=["logr_completo"])
+    corrected = refine.with_corrected_streets(fields, work.gazetteer)
+    expected = [(line, *answer) for line, answer in cases.items()] * 2
+    assert_same_rows(corrected.select("logr_completo", "rua", "correction"), expected)
+
+
+def test_a_table_that_cannot_be_geolocated_is_refused(spark, work):
+    rows = frame(spark, "zip string, LON double", [("2000000", 1.0)])
+    with pytest.raises(ValueError, match="lacks the columns.*logr_completo"):
+        work.geolocate(rows)
+    with pytest.raises(ValueError, match="already has the columns.*lon"):
+        work.geolocate(rows, AddressColumns(None, None, "zip", None, None))
+
+
 def test_interpolation_keeps_to_one_side_and_stretch(spark, work):
     doors = [(15, None), (20, None), (50, "CENTRO"), (20, "VILA NOVA"), (10, None), (10**9, None)]
     rows = [(f"RUA DAS FLORES {number}", bairro, None, *IN_ALTA) for number, bairro in doors]
@@ -116,4 +141,5 @@ def test_candidates_recover_garbled_census_addresses(spark):
     ranked = scored_candidates(addresses, work.geocoder, cep_homes(doors))
     best = rows_of(ranked.where("place = 1").select("truth", "matched_rua", "nivel"))
     assert len(best) == addresses.count()
-    assert sum(truth == found and nivel == "numero" for truth, found, nivel in best) > 0.95 * len(best)
+    recovered = sum(truth == found and nivel == "numero" for truth, found, nivel in best)
+    assert recovered > 0.95 * len(best)

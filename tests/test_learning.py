@@ -40,7 +40,8 @@ def test_match_scorer(spark, sample, tmp_path):
     rescored = match_scorer.with_scores(match_scorer.with_features(pairs, census), saved)
     assert_same_rows(rescored.select("review_id", "score"), scored.select("review_id", "score"))
     blank = frame(spark, pairs.schema.toDDL(), [(1, None, "", "?", 0, -1, None)])
-    assert 0 <= match_scorer.with_scores(match_scorer.with_features(blank, census), saved).first().score < 0.5
+    blank_scored = match_scorer.with_scores(match_scorer.with_features(blank, census), saved)
+    assert 0 <= blank_scored.first().score < 0.5
 
     flipped = "same_place <> (review_id % 5 = 0) AS same_place"
     again = models.learn_match_scorer(spark, altered(sample, tmp_path, "match_reviews", flipped))
@@ -80,8 +81,8 @@ def test_error_radius(spark, sample, tmp_path):
     moved_id = errors.matched_address[errors.matched_address % 5 == 0].astype("int64").mode()[0]
     moved = f"if(code_address = {moved_id}, lon + 3, lon) AS lon"
     again = models.learn_error_radius(spark, altered(sample, tmp_path, "census_addresses", moved))
-    own_radius = [x.where(f"code_address = {moved_id}").first().radius_m for x in (again, predicted)]
-    assert own_radius[0] == own_radius[1]
+    before, after = (x.where(f"code_address = {moved_id}").first() for x in (predicted, again))
+    assert before.radius_m == after.radius_m
 
 
 def test_street_parser(spark, sample):

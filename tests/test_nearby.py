@@ -88,9 +88,9 @@ def test_density_clusters(spark, cube_limits):
     labels = np.where(core, np.arange(len(points)), np.inf)
     for _ in range(100):
         labels = np.where(near & core, labels, np.inf).min(axis=1)
+    kinds = np.select([core, np.isfinite(labels)], ["core", "border"], "noise").tolist()
     expected = [
-        (n, "noise", None) if math.isinf(label) else (n, "core" if core[n] else "border", int(label))
-        for n, label in enumerate(labels)
+        (n, kind, None if kind == "noise" else int(labels[n])) for n, kind in enumerate(kinds)
     ]
     assert {kind for _, kind, _ in expected} == {"core", "border", "noise"}
     assert_same_rows(dense_districts(numbered(spark, "code_address", points)), expected)

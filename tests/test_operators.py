@@ -21,7 +21,10 @@ def skewed() -> list[tuple]:
     rng = random.Random(1)
     keys = ["hot"] * 200 + [None] * 21 + ["pair"] * 2 + ["single"]
     rng.shuffle(keys)
-    return [(key, n, float(rng.randrange(9)) if rng.random() < 0.1 else None) for n, key in enumerate(keys)]
+    return [
+        (key, n, float(rng.randrange(9)) if rng.random() < 0.1 else None)
+        for n, key in enumerate(keys)
+    ]
 
 
 def groups_of(rows: list[tuple]) -> list[list[tuple]]:
@@ -31,14 +34,19 @@ def groups_of(rows: list[tuple]) -> list[list[tuple]]:
 def test_numbering_spans_slices(spark, many_partitions, skewed):
     rows = frame(spark, "key string, at int, value double", skewed[::-1])
     numbered = ordering.number_rows(rows, ["key"], ["at"]).select("at", "row_no", "n_rows")
-    expected = [(row[1], n + 1, len(group)) for group in groups_of(skewed) for n, row in enumerate(group)]
+    expected = [
+        (row[1], n + 1, len(group)) for group in groups_of(skewed) for n, row in enumerate(group)
+    ]
     assert_same_rows(numbered, expected)
 
 
 def test_exact_median(spark, many_partitions, skewed):
-    medians = ordering.exact_median(frame(spark, "key string, at int, value double", skewed), ["key"], "value")
+    rows = frame(spark, "key string, at int, value double", skewed)
+    medians = ordering.exact_median(rows, ["key"], "value")
     filled = groups_of([row for row in skewed if row[2] is not None])
-    expected = [(group[0][0], len(group), statistics.median(row[2] for row in group)) for group in filled]
+    expected = [
+        (group[0][0], len(group), statistics.median(row[2] for row in group)) for group in filled
+    ]
     assert_same_rows(medians, expected)
 
 
@@ -60,7 +68,8 @@ def test_components_of_a_long_chain_a_star_and_lone_nodes(spark, many_partitions
     chain, star, lone = nodes[:500], nodes[500:697], nodes[697:]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), (lone[0], lone[0])] * 2
     rows = frame(spark, "id long", [(node,) for node in nodes])
-    found = dict(rows_of(graph.with_component(rows, "id", frame(spark, "src long, dst long", edges))))
+    links = frame(spark, "src long, dst long", edges)
+    found = dict(rows_of(graph.with_component(rows, "id", links)))
     labels = [{found[node] for node in part} for part in (chain, star, *zip(lone))]
     assert [len(label) for label in labels] == [1] * 5
     assert len(set.union(*labels)) == 5
@@ -78,7 +87,8 @@ def test_hops_wind_through_many_tiles(spark):
             if cell in cells and cell not in reached:
                 reached[cell] = (reached[q, r][0] + 1, reached[q, r][1])
                 queue.append(cell)
-    rows = frame(spark, "q long, r long, source long", [(*cell, sources.get(cell)) for cell in cells])
+    marked = [(*cell, sources.get(cell)) for cell in cells]
+    rows = frame(spark, "q long, r long, source long", marked)
     expected = [cell + reached.get(cell, (None, None)) for cell in cells]
     assert_same_rows(graph.hop_distances(rows, tile_cells=6), expected)
 
@@ -96,7 +106,8 @@ def garbled(rng: random.Random, text: str, edits: int) -> str:
     """Random typing errors, made up for the tests."""
     for _ in range(edits):
         at = rng.randint(0, len(text))
-        text = text[:at] + rng.choice(["", "A", "B", "º", "1", "𝔸"]) + text[at + rng.randint(0, 1) :]
+        typed = rng.choice(["", "A", "B", "º", "1", "𝔸"])
+        text = text[:at] + typed + text[at + rng.randint(0, 1) :]
     return text
 
 
@@ -121,7 +132,8 @@ def test_no_pair_within_the_edit_distance_is_missed(spark, monkeypatch, max_edit
     assert_same_rows(found.select("left.name", "right.name", "edits"), expected)
 
 
-def test_similar_lines_are_exact_and_nearly_complete(spark):
+@pytest.mark.parametrize("threshold", [0.4, 0.75])
+def test_similar_lines_are_exact_and_complete(spark, threshold):
     def likeness(first: str, second: str) -> float:
         a, b = ({text[n : n + 3] for n in range(len(text) - 2)} for text in (first, second))
         return len(a & b) / len(a | b) if a and b else 0
@@ -132,16 +144,16 @@ def test_similar_lines_are_exact_and_nearly_complete(spark):
         {garbled(rng, stem, rng.randrange(3)) for stem in stems * 4} | {"AB", "AAA", "𝔸𝔸𝔸𝔸"}
         for _ in range(2)
     )
-    truth = {pair: value for pair in product(left, right) if (value := likeness(*pair)) >= 0.75}
+    pairs = ((a, b, likeness(a, b)) for a, b in product(left, right))
+    truth = [pair for pair in pairs if pair[2] >= threshold]
     sides = [frame(spark, "line string", zip(lines)) for lines in (left, right)]
-    found = {(a, b): value for a, b, value in rows_of(similar.similar_lines(*sides, [], "line"))}
-    assert found.items() <= truth.items()
-    assert {pair for pair in truth if pair[0] == pair[1]} <= found.keys()
-    assert len(found) >= 0.98 * len(truth) > 200
+    assert len(truth) > 200
+    assert_same_rows(similar.similar_lines(*sides, [], "line", threshold), truth)
 
 
 def least_mean_distance(points: np.ndarray) -> float:
     """By nested ternary search, which the mean distance allows because it is convex."""
+    x, y = points.T
 
     def least(cost, low, high):
         for _ in range(45):
@@ -149,8 +161,10 @@ def least_mean_distance(points: np.ndarray) -> float:
             low, high = (low, b) if cost(a) < cost(b) else (a, high)
         return cost(low)
 
-    x, y = points.T
-    return least(lambda u: least(lambda v: np.hypot(x - u, y - v).mean(), y.min(), y.max()), x.min(), x.max())
+    def least_along(u: float) -> float:
+        return least(lambda v: np.hypot(x - u, y - v).mean(), y.min(), y.max())
+
+    return least(least_along, x.min(), x.max())
 
 
 def test_geometric_medians_of_awkward_groups(spark):
@@ -166,7 +180,8 @@ def test_geometric_medians_of_awkward_groups(spark):
         "with strays": np.concatenate([rng.normal(0, 80, (300, 2)), rng.normal(0, 1e5, (6, 2))]),
     }
     rows = [(name, *point) for name, points in groups.items() for point in points.tolist()]
-    medians = geometric_medians(frame(spark, "name string, x double, y double", rows), "name").collect()
+    all_points = frame(spark, "name string, x double, y double", rows)
+    medians = geometric_medians(all_points, "name").collect()
     assert sorted(row.name for row in medians) == sorted(groups)
     for name, n_points, x, y, mean_distance in medians:
         points = groups[name]

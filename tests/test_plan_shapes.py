@@ -1,16 +1,27 @@
 """The physical plans have the properties that the design relies on at scale."""
 
 import re
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
 
 from doorgrid.operators import joins
+from doorgrid.operators.cells import GRIDS, with_cells
 from doorgrid.operators.geocode import Geocoder
 from doorgrid.operators.ordering import top_per_group
-from doorgrid.plans.stages import GRIDS
-from doorgrid.registers import CENSUS_ADDRESS, ESTABLISHMENT, FAMILY, PERSON, AddressColumns
-from tests.support import executed_plan
+from doorgrid.plans.stages import geolocated_rows, store_treated
+from doorgrid.registers import (
+    CENSUS_ADDRESS,
+    ESTABLISHMENT,
+    FAMILY,
+    PERSON,
+    REGISTERS,
+    AddressColumns,
+)
+from doorgrid.workspace import Workspace
+from tests import village
+from tests.support import assert_same_rows, executed_plan
 
 
 @pytest.fixture
@@ -33,16 +44,40 @@ def hot_rows(spark):
 
 @pytest.mark.parametrize("register", [FAMILY, ESTABLISHMENT, PERSON, CENSUS_ADDRESS])
 def test_treating_needs_no_shuffle(work, register):
-    assert "ShuffleQueryStage" not in executed_plan(work.treated(register))
+    assert "ShuffleQueryStage" not in executed_plan(work.addresses(register))
+
+
+def test_delivered_files_pass_through_both_stages_without_a_shuffle(spark, tmp_path):
+    work = Workspace(spark, village.deliver(tmp_path))
+    store_treated(work, FAMILY)
+    for rows in (work.treated(FAMILY), geolocated_rows(work, FAMILY, ["2011", "2012"])):
+        assert "ShuffleQueryStage" not in executed_plan(rows)
 
 
 @pytest.mark.parametrize("grid", GRIDS)
 def test_geolocating_stays_in_the_jvm_and_reads_each_tier_alone(work, grid):
-    plan = executed_plan(GRIDS[grid](work.located(FAMILY)))
+    plan = executed_plan(with_cells(work.located(FAMILY), grid))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|ShuffleQueryStage", plan)
     assert len(re.findall(r"PartitionFilters: \[isnotnull\(tier", plan)) == 7
 
 
+@pytest.mark.parametrize("register, grid", list(zip(REGISTERS.values(), cycle(GRIDS))))
+def test_generated_methods_are_short_enough_to_be_compiled(work, capsys, register, grid):
+    geolocated = with_cells(work.geocoder.geocode(work.treated(register), register.address), grid)
+    geolocated.collect()
+    geolocated.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?[0-9]+)", capsys.readouterr().out)
+    assert sizes and all(0 < int(size) < 8000 for size in sizes)
+
+
+def test_only_the_large_tiers_are_shuffled(work, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tier_bytes = [joins.MAX_BROADCAST_BYTES + 1] * 2 + [joins.MAX_BROADCAST_BYTES] * 5
+    located = Geocoder(work.gazetteer, work.places, tier_bytes).geocode(work.addresses(FAMILY))
+    assert executed_plan(located).count("SortMergeJoin") == 2
+    assert_same_rows(located, work.geocoder.geocode(work.addresses(FAMILY)))
+
+
 def test_scans_get_the_filter_and_only_the_needed_columns(work):
     plan = executed_plan(work.treated(FAMILY).where("ano = 2012").select("id_familia"))
     assert "EqualTo(ano,2012)" in plan

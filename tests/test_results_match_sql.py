@@ -49,6 +49,7 @@ STATEMENTS = {
     geocoding.geocode_cache_misses: geocoding_sql.CACHE_MISSES,
     geocoding.geocode_cache_upsert: geocoding_sql.MAINTAINED_CACHE,
     geocoding.geocode_fuzzy_street: geocoding_sql.CLOSEST_STREETS,
+    geocoding.geocode_corrected: geocoding_sql.CORRECTED_ESTABLISHMENTS,
     geocoding.geocode_interpolated: geocoding_sql.INTERPOLATED_NUMBERS,
     geocoding.reverse_geocode: geocoding_sql.NEAREST_CENSUS_ADDRESSES,
     geocoding.address_book: geocoding_sql.ADDRESS_BOOK,
@@ -71,6 +72,7 @@ STATEMENTS = {
     quality.repeated_id_audit: quality_sql.REPEATED_IDS,
     quality.unmatched_street_ranking: quality_sql.TOP_UNKNOWN_STREETS,
     quality.geocode_position_error: quality_sql.POSITION_ERRORS,
+    quality.cell_accuracy: quality_sql.CELL_AGREEMENT,
     quality.geocode_cache_drift: quality_sql.CACHE_DRIFT,
     quality.point_in_municipality: quality_sql.CONTAINING_MUNICIPALITIES,
     quality.census_point_outliers: quality_sql.POINT_OUTLIERS,
@@ -107,7 +109,7 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    """The selected jobs' results on the sample data. Small jobs mostly wait, so a few run at once."""
+    """The selected jobs' results on the sample. Small jobs mostly wait, so a few run at once."""
     selected = [item for item in request.session.items if item.module is request.module]
 
     def run(job):

@@ -128,7 +128,8 @@ def test_facilities_from_a_workbook(spark, tmp_path):
 
 def test_changes_between_listings(spark, tmp_path):
     def listed(path: str, week: int, size: int = 1, hour: int = 0) -> tuple:
-        return (f"establishment/estab{path}", village.moment(168 * week), size, village.moment(hour))
+        scanned_at, modified_at = village.moment(168 * week), village.moment(hour)
+        return (f"establishment/estab{path}", scanned_at, size, modified_at)
 
     files = [
         *(listed("2002/a/part", week) for week in (1, 2)),

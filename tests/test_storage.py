@@ -77,6 +77,15 @@ def test_only_changed_branches_are_rewritten(spark, tmp_path):
     assert batches.build({"01": 1, "02": 1, "03": 0}) == []
     assert data_files(f"{batches.path}/lote=01") == untouched
     assert_same_rows(batches.table().read(), [(0, "01"), (0, "02")])
+    assert spark.read.parquet(f"{batches.path}/lote=03").isEmpty()
+
+
+def test_branches_with_outdated_columns_count_as_unfinished(spark, tmp_path):
+    batches = Batches(spark, tmp_path)
+    batches.build({"01": 1, "02": 1})
+    batches.table().build({"01": "new"}, lambda _: frame(spark, "m int, lote string", [(5, "01")]))
+    assert_same_rows(batches.table().read(), [(5, "01")])
+    assert list(batches.table().finished()) == ["01"]
 
 
 def test_a_failed_branch_is_logged_and_spares_the_others(spark, tmp_path):

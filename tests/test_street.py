@@ -70,7 +70,8 @@ def test_splitting(spark):
 
     def split(line):
         parts = street.split_line(street.clean_line(line))
-        return F.struct(street.street_of(parts), street.number_of(parts), street.complement_of(parts))
+        pickers = (street.street_of, street.number_of, street.complement_of)
+        return F.struct(*(pick(parts) for pick in pickers))
 
     check(spark, split, "line string", cases)
 

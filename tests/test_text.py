@@ -45,7 +45,11 @@ NUMBERS = {
 
 @pytest.mark.parametrize(
     ("standardize", "cases"),
-    [(text.standardize_text, TEXTS), (text.standardize_cep, CEPS), (text.standardize_number, NUMBERS)],
+    [
+        (text.standardize_text, TEXTS),
+        (text.standardize_cep, CEPS),
+        (text.standardize_number, NUMBERS),
+    ],
 )
 def test_standardizing_once_or_twice(spark, standardize, cases):
     once = standardize("value")
@@ -60,13 +64,15 @@ def test_integers_are_written_in_decimal_first(spark):
 
 def test_padding_never_cuts(spark):
     padded = text.zero_padded(text.small_integer("value"), 8)
-    cases = {" 0 ": "00000000", "123456789": "123456789", "1234567890": None, "1-2": None, "7\n": None}
+    cases = {" 0 ": "00000000", "123456789": "123456789"}
+    cases |= dict.fromkeys(["1234567890", "1-2", "7\n"])
     assert evaluate(spark, padded, "value string", cases) == list(cases.values())
 
 
 def test_row_text_tells_nulls_and_borders_apart(spark):
     rows = [("a", None), (None, "a"), ("a", ""), ("a", "null"), ('a","', ""), ("a", '","')]
-    assert len(set(evaluate(spark, text.row_text("a", "b"), "a string, b string", rows))) == len(rows)
+    texts = evaluate(spark, text.row_text("a", "b"), "a string, b string", rows)
+    assert len(set(texts)) == len(rows)
 
 
 def test_strict_field_splitting(spark):

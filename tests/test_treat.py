@@ -2,7 +2,6 @@
 
 import pytest
 
-from doorgrid.operators.batches import batch_at, plan_batches
 from doorgrid.operators.standardize import AddressFields, standardize_address
 from doorgrid.plans.ingest import prepare_establishment_trial
 from doorgrid.registers import CENSUS_ADDRESS, ESTABLISHMENT, FAMILY, PERSON, SCHOOL
@@ -83,14 +82,3 @@ def test_census_addresses_keep_their_text(work):
 def test_trial_matches_only_six_digit_codes(spark, village_dir):
     expected = [(None, None, "00000000", None, "Nortão")]
     assert_same_rows(prepare_establishment_trial(spark, village_dir), expected)
-
-
-@pytest.mark.parametrize(("n_rows", "sizes"), [(0, []), (60, [2] * 30), (101, [3] * 33 + [2])])
-def test_batches_are_consecutive_and_never_empty(spark, many_partitions, n_rows, sizes):
-    offsets = [n**6 - 5 for n in range(n_rows)]
-    rows = frame(spark, "file_offset long", [(offset,) for offset in reversed(offsets)])
-    labels = [f"{n + 1:02d}" for n, size in enumerate(sizes) for _ in range(size)]
-    plan = plan_batches(rows)
-    expected = [(size, sum(sizes[:n])) for n, size in enumerate(sizes)]
-    assert_same_rows(plan.select("n_rows", "n_skip"), expected)
-    assert_same_rows(rows.withColumn("lote", batch_at(plan)), zip(offsets, labels))

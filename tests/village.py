@@ -40,12 +40,21 @@ def _square(west: float, south: float) -> list[dict]:
     return [{"lon": west + east, "lat": south + north} for east, north in corners]
 
 
-_BOUNDARIES = {ALTA: _square(-51.0, -11.0), BAIXA: _square(-52.0, -11.0), OTHER_ALTA: _square(-41.0, -21.0)}
+_BOUNDARIES = {
+    ALTA: _square(-51.0, -11.0),
+    BAIXA: _square(-52.0, -11.0),
+    OTHER_ALTA: _square(-41.0, -21.0),
+}
+_CACHED_ADDRESS = ("RUA DAS FLORES 30", "CENTRO", "01000001", "SERRA ALTA", "NORTAO")
 _SCHOOL_HEADER = b"CO_ENTIDADE;CO_UF;CO_MUNICIPIO;DS_ENDERECO;NU_ENDERECO;NO_BAIRRO;CO_CEP"
 
 TABLES = {
     "states": [(11, "NO", "Nortão"), (22, "SU", "Sulina")],
-    "municipalities": [(ALTA, "Serra Alta", 11), (BAIXA, "Várzea", 11), (OTHER_ALTA, "Serra Alta", 22)],
+    "municipalities": [
+        (ALTA, "Serra Alta", 11),
+        (BAIXA, "Várzea", 11),
+        (OTHER_ALTA, "Serra Alta", 22),
+    ],
     "census_addresses": [
         (1, 2022, 11, ALTA, "CENTRO", "RUA", "", "DAS FLORES", 10, "01000-001", 1, -50.5, -10.5),
         (2, 2022, 11, ALTA, "CENTRO", "RUA", "", "DAS FLORES", 10, "01000001", 1, -50.5001, -10.5),
@@ -92,8 +101,8 @@ TABLES = {
         (3, 17, ["NO"]),
     ],
     "geocode_cache": [
-        (n, "censo_escolar", "RUA DAS FLORES 30", "CENTRO", "01000001", "SERRA ALTA", "NORTAO", *rest)
-        for n, *rest in [(1, "cep", -50.0, -10.0, moment(5)), (2, None, None, None, moment(5))]
+        (1, "censo_escolar", *_CACHED_ADDRESS, "cep", -50.0, -10.0, moment(5)),
+        (2, "censo_escolar", *_CACHED_ADDRESS, None, None, None, moment(5)),
     ],
     "person_updates": [update(1, "00000000002", 0, BAIXA), update(2, "3", 0)],
 }
@@ -131,6 +140,8 @@ def deliver(folder: Path) -> str:
     def of_year(table: str, ano: int) -> pa.Table:
         return as_arrow(table, [row for row in TABLES[table] if row[1] == ano]).drop_columns("ano")
 
+    persons = as_arrow("persons", sorted(TABLES["persons"]))
+    school_lines = [row[3] for row in TABLES["school_lines"]]
     files = {
         "family/cad_familia_122011.parquet": of_year("families", 2011),
         "family/cad_familia_122012.parquet": of_year("families", 2012),
@@ -138,8 +149,8 @@ def deliver(folder: Path) -> str:
         "establishment/estab2008.csv": of_year("establishments", 2008).drop_columns("endereco"),
         "establishment/estab2011/0.parquet": of_year("establishments", 2011),
         "establishment/estab2019.csv": of_year("establishments", 2019),
-        "person/cpf.csv": as_arrow("persons", sorted(TABLES["persons"])).drop_columns("file_offset"),
-        "school/microdados_ed_basica_2007.csv": b"\n".join(row[3] for row in TABLES["school_lines"]),
+        "person/cpf.csv": persons.drop_columns("file_offset"),
+        "school/microdados_ed_basica_2007.csv": b"\n".join(school_lines),
         "census_address/2022/11_NO.parquet": of_year("census_addresses", 2022),
     }
     for name, data in files.items():
