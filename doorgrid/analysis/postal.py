@@ -10,25 +10,29 @@ from doorgrid.operators.gazetteer import STREET
 from doorgrid.operators.geometric_median import geometric_medians
 from doorgrid.operators.joins import lookup
 from doorgrid.operators.ordering import most_frequent
+from doorgrid.storage.scratch import materialize
 
 
-def cep_homes(addresses: DataFrame) -> DataFrame:
+def cep_homes(addresses: DataFrame, weight: str | None = None) -> DataFrame:
     """The municipality that holds most of each postal code's census addresses."""
-    return most_frequent(addresses, ["cep"], "code_muni").where(F.col("cep").isNotNull())
+    return most_frequent(addresses, ["cep"], "code_muni", weight).where(F.col("cep").isNotNull())
 
 
 def directory(addresses: DataFrame) -> DataFrame:
     """Each postal code's size, its home municipality, and its main neighbourhood there."""
-    per_town = addresses.groupBy("cep", "code_muni").agg(
-        F.count("cep").alias("n"), F.count_distinct("rua").alias("n_streets")
+    counts = _counted(addresses, *STREET, "bairro").where(F.col("cep").isNotNull())
+    per_code = (
+        counts.groupBy("cep", "code_muni")
+        .agg(F.sum("count").alias("n"), F.count_distinct("rua").alias("n_streets"))
+        .groupBy("cep")
+        .agg(
+            F.sum("n").alias("n_addresses"),
+            F.count("*").alias("n_munis"),
+            F.sum("n_streets").alias("n_streets"),
+            F.min_by("code_muni", F.struct(-F.col("n"), "code_muni")).alias("code_muni"),
+        )
     )
-    per_code = per_town.where(F.col("n") > 0).groupBy("cep").agg(
-        F.sum("n").alias("n_addresses"),
-        F.count("*").alias("n_munis"),
-        F.sum("n_streets").alias("n_streets"),
-        F.min_by("code_muni", F.struct(-F.col("n"), "code_muni")).alias("code_muni"),
-    )
-    main_bairros = most_frequent(addresses, ["cep", "code_muni"], "bairro")
+    main_bairros = most_frequent(counts, ["cep", "code_muni"], "bairro", "count")
     return lookup(per_code, main_bairros, ["cep", "code_muni"])
 
 
@@ -38,8 +42,9 @@ def with_repairs(fields: DataFrame, addresses: DataFrame) -> DataFrame:
     A missing municipality becomes the postal code's home. A postal code becomes the street's
     usual one if it is missing, unknown, or at home in another municipality.
     """
-    homes = cep_homes(addresses).withColumnRenamed("code_muni", "_home")
-    street_codes = most_frequent(addresses, STREET, "cep").withColumnRenamed("cep", "_usual")
+    counts = _counted(addresses, *STREET)
+    homes = cep_homes(counts, "count").withColumnRenamed("code_muni", "_home")
+    street_codes = most_frequent(counts, STREET, "cep", "count").withColumnRenamed("cep", "_usual")
     muni, cep, home = F.col("code_muni"), F.col("cep"), F.col("_home")
     usual = F.when(F.col("rua").isNotNull(), F.col("_usual"))
     repair = (
@@ -71,3 +76,8 @@ def central_points(census: DataFrame) -> DataFrame:
         hexgrid.lat_of("y").alias("lat"),
         F.col("mean_distance").alias("mean_distance_m"),
     )
+
+
+def _counted(addresses: DataFrame, *fields: str) -> DataFrame:
+    """The ``count`` per postal code and fields, stored so that the census is cleaned only once."""
+    return materialize(addresses.groupBy("cep", *fields).count())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doorgrid.functions.text import empty_to_null, standardize_cep, standardize_text
 from doorgrid.operators.gazetteer import STREET
-from doorgrid.operators.joins import lookup
+from doorgrid.operators.joins import lookup, summary
 from doorgrid.operators.ordering import top_per_group
 from doorgrid.operators.places import Places
 from doorgrid.operators.refine import unknown_streets
@@ -31,7 +31,8 @@ def with_person_defects(persons: DataFrame, places: Places) -> DataFrame:
         "no_street": street == PERSON_TEXT_FILLER,
     }
     reasons = F.concat_ws(",", *(F.when(found, name) for name, found in defects.items()))
-    placed = places.with_place(lookup(persons, repeated, ["cpf"]), "uf_dom", "codmun_dom")
+    counted = lookup(persons, summary(repeated), ["cpf"])
+    placed = places.with_place(counted, "uf_dom", "codmun_dom")
     return placed.select(*persons.columns, empty_to_null(reasons).alias("reasons"))
 
 

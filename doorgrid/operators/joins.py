@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorgrid.storage.scratch import materialize
+
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
@@ -23,6 +25,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(stored_bytes(table)) else table
 
 
+def summary(table: DataFrame) -> DataFrame:
+    """Prepare a filter or aggregate of a stored table for a join, where it is likely to be small.
+
+    The optimizer takes it to be about as large as its source, and would shuffle the other side
+    before it learns better. So unless the source is small, it is stored and judged by its files.
+    """
+    is_known_small = fits_broadcast(stored_bytes(table))
+    return broadcast_if_small(table if is_known_small else materialize(table))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table with one row per key, with null equal to null.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorgrid.functions.text import ColumnOrName
-from doorgrid.operators.joins import lookup
+from doorgrid.operators.joins import lookup, summary
 from doorgrid.storage.scratch import materialize
 
 
@@ -26,9 +26,15 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= k)
 
 
-def most_frequent(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's commonest non-null ``value``; ties go to the smallest."""
-    counted = rows.groupBy(*keys, value).agg(F.count(value).alias("_n")).where(F.col("_n") > 0)
+def most_frequent(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
+    """Each group's commonest non-null ``value``; ties go to the smallest.
+
+    ``weight`` names a column that tells how many rows each row stands for.
+    """
+    size = F.sum(F.when(F.col(value).isNotNull(), F.col(weight) if weight else 1)).alias("_n")
+    counted = rows.groupBy(*keys, value).agg(size).where(F.col("_n") > 0)
     return top_per_group(counted, keys, [F.desc("_n"), value], 1).select(*keys, value)
 
 
@@ -58,7 +64,7 @@ def number_slices(
         )
     )
     return (
-        lookup(rows, shifts, [*keys, *slices])
+        lookup(rows, summary(shifts), [*keys, *slices])
         .withColumn("row_no", F.col("_position") + F.col("_shift"))
         .drop("_position", "_shift")
     )

@@ -152,11 +152,7 @@ def run_all_registers(
         side_by_side(spark, *preparations)
     finally:
         if GEOLOCATED in stages:
-            ready = [
-                register
-                for register in chosen
-                if TREATED not in stages or work.stage(register, TREATED).finished()
-            ]
+            ready = [r for r in chosen if TREATED not in stages or work.stage(r, TREATED).exists]
             work.prepare_geocoding(*ready)
             side_by_side(spark, *(partial(store_geolocated, work, r, options) for r in ready))
     return manifest(work, chosen, stages)

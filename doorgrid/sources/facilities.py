@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doorgrid.functions.reuse import computed_once
 from doorgrid.functions.text import empty_to_null, join_words
-from doorgrid.operators.joins import lookup
+from doorgrid.operators.joins import lookup, summary
 from doorgrid.registers import AddressColumns
 
 HEADER_ROW = 16
@@ -30,7 +30,7 @@ def facility_addresses(sheet_rows: DataFrame) -> DataFrame:
         return _trimmed(F.get("cells", position - 1))
 
     body = sheet_rows.where(F.col("row_no") > HEADER_ROW)
-    return lookup(body, headers, ["sheet_id"], "inner").select(
+    return lookup(body, summary(headers), ["sheet_id"], "inner").select(
         "sheet_id",
         "row_no",
         field("UF").alias("uf"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doorgrid.functions.delimited import raw_fields, unquote
 from doorgrid.functions.reuse import computed_once
-from doorgrid.operators.joins import lookup
+from doorgrid.operators.joins import lookup, summary
 from doorgrid.sources.catalog import SCHOOL_ENCODING
 
 # Header names of the school's id and address fields.
@@ -47,7 +47,7 @@ def parse_school_lines(lines: DataFrame) -> DataFrame:
         for index, name in enumerate(names)
     )
     return (
-        lookup(body, headers, ["file_id"])
+        lookup(body, summary(headers), ["file_id"])
         .withColumn("_fields", computed_once(fields))
         .withColumn("status", status)
         .withColumn("_picked", computed_once(F.struct(*map(F.expr, picked))))

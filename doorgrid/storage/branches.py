@@ -61,6 +61,11 @@ class BranchTable:
     def path(self) -> str:
         return self._folder.root
 
+    @property
+    def exists(self) -> bool:
+        """True once any write has finished, even one without rows."""
+        return bool(self._schema())
+
     @property
     def next_run(self) -> int:
         """The number that the next ``build`` gets if it has anything to write."""
@@ -82,7 +87,7 @@ class BranchTable:
     def read(self, branches: Collection[str] | None = None) -> DataFrame:
         """The rows of all finished branches, or of those among them that are named."""
         if self._stored is None:
-            if not self._schema():
+            if not self.exists:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
             self._stored = read_partitions(self._spark, self.path, self._schema())
         chosen = [branch for branch in self.finished() if branches is None or branch in branches]

@@ -10,6 +10,8 @@ from doorgrid.storage.partitioned import read_partitions, write_new
 from doorgrid.storage.scratch import scratch_folder
 
 MAX_FILES_PER_BATCH = 10_000
+# Version 0 is left for what a table holds before the stream starts.
+FIRST_VERSION = 1
 
 
 def arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -32,7 +34,7 @@ def drain_in_batches(
     handle: Callable[[DataFrame, int], object],
     output_mode: str = "append",
 ) -> None:
-    """Call ``handle`` with each new batch and its version number, which counts from 1.
+    """Call ``handle`` with each new batch and its version number.
 
     A batch that was cut short comes again with the same number. It is handed over as a stored
     table in the caller's session, so it can be read more than once, with adaptive execution.
@@ -42,6 +44,6 @@ def drain_in_batches(
     def store_and_handle(batch: DataFrame, batch_id: int) -> None:
         path = f"{scratch_folder(spark)}/batch"
         write_new(batch, path)
-        handle(read_partitions(spark, path, stream.schema), batch_id + 1)
+        handle(read_partitions(spark, path, stream.schema), FIRST_VERSION + batch_id)
 
     drain(stream.writeStream.outputMode(output_mode).foreachBatch(store_and_handle), progress_dir)

@@ -18,7 +18,8 @@ from doorgrid.operators.ordering import with_adjacent
 from doorgrid.operators.treat import treat_persons
 from doorgrid.registers import ADDRESS, PERSON
 from doorgrid.storage.upserts import UpsertTable
-from doorgrid.streaming.landing import arriving, drain_in_batches
+from doorgrid.storage.versioned import VersionedTable
+from doorgrid.streaming.landing import FIRST_VERSION, arriving, drain_in_batches
 from doorgrid.workspace import Workspace
 
 FEED = "person_updates"
@@ -41,7 +42,8 @@ def stream_geolocate_updates(
     kept = ["update_id", "cpf", "changed_at", "is_late"]
 
     def geolocate(changes: DataFrame, version: int) -> None:
-        treated = treat_persons(changes.withColumn("is_late", is_late()), work.places, kept)
+        new = _first_deliveries(changes, table, version).withColumn("is_late", is_late())
+        treated = treat_persons(new, work.places, kept)
         located = work.locate(PERSON, treated).select(*kept, *LOCATION)
         table.append(located.withColumns(cell_columns()), version)
 
@@ -73,6 +75,7 @@ def stream_daily_match_rate(
     """Count matched and precisely matched changes per UTC day; late ones go to a side table."""
     work = Workspace(spark, data_dir, out_dir)
     counts = work.versioned("daily_match_rate/table")
+    counted = work.versioned("daily_match_rate/counted_updates")
     late = work.versioned("daily_match_rate/late_updates")
     day = F.floor(F.unix_micros("changed_at") / (24 * _MICROS_PER_HOUR)).cast("int")
     measures = {
@@ -82,9 +85,11 @@ def stream_daily_match_rate(
     }
 
     def count(changes: DataFrame, version: int) -> None:
-        late.append(changes.where(is_late()), version)
-        on_time = treat_persons(changes.where(~is_late()), work.places, ["changed_at"])
-        days = work.locate(PERSON, on_time).groupBy(F.date_from_unix_date(day).alias("change_day"))
+        late.append(_first_deliveries(changes.where(is_late()), late, version), version)
+        on_time = _first_deliveries(changes.where(~is_late()), counted, version)
+        located = work.locate(PERSON, treat_persons(on_time, work.places, UPDATE_ORDER))
+        levels = counted.append(located.select(*UPDATE_ORDER, "nivel"), version)
+        days = levels.groupBy(F.date_from_unix_date(day).alias("change_day"))
         counts.append(days.agg(*(value.alias(name) for name, value in measures.items())), version)
 
     changes = _address_changes(spark, data_dir)
@@ -108,10 +113,11 @@ def stream_new_addresses(
         stored = (table.read() for table in (at_start, cache) if table.exists)
         known = union_all(stored).select(*ADDRESS)
         addresses = treat_persons(changes, work.places, []).distinct()
-        located = work.geocoder.geocode_each(lookup(addresses, known, ADDRESS, "left_anti"))
+        unknown = lookup(addresses, known, ADDRESS, "left_anti")
+        located = work.geocoder.geocode_each(unknown, is_standard=True)
         cache.append(located.select(*ADDRESS, *LOCATION), version)
 
-    changes = arriving(spark, data_dir, FEED).where(~F.col("is_removal"))
+    changes = _address_changes(spark, data_dir)
     drain_in_batches(changes, work.path("new_addresses/progress"), add_unknown)
     return cache.read()
 
@@ -129,14 +135,15 @@ def stream_municipality_moves(
     table = UpsertTable(work.versioned("municipality_moves/table"), ["update_id"])
 
     def revise(changes: DataFrame, version: int) -> None:
+        new = _first_deliveries(changes, table, version)
         history = (
-            work.places.with_place(changes, "uf_dom", "codmun_dom")
+            work.places.with_place(new, "uf_dom", "codmun_dom")
             .select("update_id", "cpf", "changed_at", F.col("muni.code").alias("to_muni"))
             .where(F.col("to_muni").isNotNull())
         )
         columns = [*history.columns, "previous"]
         history = history.withColumn("stored_previous", F.lit(None))
-        if version > 1:
+        if version > FIRST_VERSION:
             stored = table.read(version).join(changes, "cpf", "left_semi")
             history = history.unionByName(stored.withColumnRenamed("previous", "stored_previous"))
         stay = F.struct(*UPDATE_ORDER, "to_muni")
@@ -183,13 +190,25 @@ def stream_cell_population(
         left = persons.read(before=version).join(arrived, "cpf", "left_semi")
         store_sum([counts.read(before=version), tally(arrived, 0, 1), tally(left, 0, -1)], version)
 
-    store_sum([tally(persons.read(before=1), 1, 1)], version=0)
+    store_sum([tally(persons.read(before=FIRST_VERSION), 1, 1)], version=0)
     feed = arriving(spark, data_dir, FEED)
     drain_in_batches(feed, work.path("cell_population/progress"), recount)
     return counts.read()
 
 
 def _address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first delivery of each update that isn't a removal."""
-    changes = arriving(spark, data_dir, FEED).where(~F.col("is_removal"))
-    return changes.dropDuplicates(["update_id"])
+    return arriving(spark, data_dir, FEED).where(~F.col("is_removal"))
+
+
+def _first_deliveries(
+    updates: DataFrame, table: VersionedTable | UpsertTable, version: int
+) -> DataFrame:
+    """Once each, the updates whose id the table didn't have before this batch.
+
+    Unlike ``dropDuplicates`` on the stream, this merges copies before they are shuffled, and
+    needs no state that grows without end beside the table.
+    """
+    distinct = updates.distinct()
+    if version == FIRST_VERSION:
+        return distinct
+    return distinct.join(table.read(before=version), "update_id", "left_anti")
