@@ -66,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Treat and geolocate registers, and print the manifest."""
-    options = stages.RunOptions(args.branches, args.per_step, grid=args.grid)
+    options = stages.RunOptions(args.branches, args.per_step, grid=args.grid, force=args.force)
     choice = (args.registers, args.stages, options)
     _show(stages.run_all_registers(spark, args.input, args.output, *choice))
 
@@ -130,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stages", nargs="+", choices=stages.STAGES, default=stages.STAGES)
     run.add_argument("--branches", nargs="+", help="years, batches or year/state labels")
     run.add_argument("--per-step", type=int, help="branches per Spark job; all by default")
+    run.add_argument("--force", action="store_true", help="also rewrite unchanged branches")
 
     geocode.add_argument("table", help="Parquet file or folder")
     geocode.add_argument("--cache", help="name of the geocode cache to use and extend")

@@ -16,7 +16,8 @@ NO_NUMBER = "S/N"
 
 _OTHER_WHITE_SPACE = "\t\n\v\f\r\xa0"
 _COMBINING_MARKS = "".join(map(chr, range(0x300, 0x370)))
-_BEYOND_PRINTABLE_ASCII = "[^ -~]"
+_NOT_PRINTABLE_ASCII = "[^ -~]"
+_SMALL_OR_NOT_PRINTABLE_ASCII = "[^ -`]"
 _ALL_OF_A_LONG_CEP = rf"(?s)\A(?:[^0-9]*+[0-9]){{{CEP_DIGITS + 1}}}.*"
 
 
@@ -59,20 +60,22 @@ def digits_of(text: ColumnOrName) -> Column:
 def standardize_text(text: ColumnOrName) -> Column:
     """Capitals without accents, in words separated by single spaces; null if blank.
 
-    Numbers are first written in decimal. Most values are plain ASCII with single spaces, and
-    skip the letter-by-letter replacements.
+    Numbers are first written in decimal. Most values are ASCII capitals with single spaces
+    already, and are only trimmed.
     """
     text = column(text).cast("string")
-    capitals = F.upper(text)
+    # This equals ``upper``, whose first use stalls an executor for seconds to build case tables.
+    capitals = F.format_string("%S", text)
     # The combining marks have no counterpart in the replacement, so they are deleted.
     plain = F.translate(
         capitals,
         ACCENTED + _OTHER_WHITE_SPACE + _COMBINING_MARKS,
         UNACCENTED + " " * len(_OTHER_WHITE_SPACE),
     )
-    needs_work = text.contains("  ") | text.rlike(_BEYOND_PRINTABLE_ASCII)
-    cleaned = F.when(needs_work, F.regexp_replace(plain, "  +", " ")).otherwise(capitals)
-    return empty_to_null(F.trim(cleaned))
+    needs_work = text.contains("  ") | text.rlike(_SMALL_OR_NOT_PRINTABLE_ASCII)
+    needs_replacements = text.rlike(f"  |{_NOT_PRINTABLE_ASCII}")
+    cleaned = F.when(needs_replacements, F.regexp_replace(plain, "  +", " ")).otherwise(capitals)
+    return empty_to_null(F.trim(F.when(needs_work, cleaned).otherwise(text)))
 
 
 @built_once

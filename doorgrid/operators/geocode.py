@@ -16,9 +16,10 @@ from doorgrid.functions.text import (
     standardize_text,
 )
 from doorgrid.operators.gazetteer import TIERS, nivel_of, tier_rows
-from doorgrid.operators.joins import fits_broadcast, lookup, stored_bytes
+from doorgrid.operators.joins import fits_broadcast, lookup
 from doorgrid.operators.places import Places
 from doorgrid.registers import ADDRESS, AddressColumns
+from doorgrid.storage.partitioned import stored_bytes
 
 LOCATION = ("nivel", "lon", "lat")
 

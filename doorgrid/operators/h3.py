@@ -128,8 +128,9 @@ def _with_index(located: DataFrame, resolution: int) -> DataFrame:
     unused = 3 * (15 - resolution)
     fixed_bits = 1 << 59 | resolution << 52 | (1 << unused) - 1
     index = f"{fixed_bits}L | shiftleft(shiftright({bits}, {3 * (resolution % 2)}), {unused})"
+    hexadecimal = f"if(_base is null, null, format_string('%x', {index}))"
     return climbed.withColumn("_base", computed_once(F.expr(base))).select(
-        *located.columns, F.expr(f"lower(hex({index}))").alias(f"h3_res{resolution}")
+        *located.columns, F.expr(hexadecimal).alias(f"h3_res{resolution}")
     )
 
 

@@ -6,16 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorgrid.storage.partitioned import stored_bytes
 from doorgrid.storage.scratch import materialize
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
-def stored_bytes(table: DataFrame) -> int:
-    """The size of a table as estimated from its files. It doesn't allow for exploded rows."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def fits_broadcast(size_bytes: int) -> bool:
     return size_bytes <= MAX_BROADCAST_BYTES
 

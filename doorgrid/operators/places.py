@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from doorgrid.functions.reuse import built_once, computed_once
 from doorgrid.functions.text import ColumnOrName, as_text, column, standardize_text
-from doorgrid.operators.joins import broadcast_if_small, fits_broadcast, stored_bytes
+from doorgrid.operators.joins import broadcast_if_small, fits_broadcast
+from doorgrid.storage.partitioned import stored_bytes
 
 
 def short_muni_code() -> Column:

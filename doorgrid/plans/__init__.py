@@ -1,6 +1,6 @@
 """Batch jobs. Each takes a session and an input folder and returns a DataFrame.
 
-Jobs that store something or geocode also take ``out_dir``; without it they work in scratch
-space. A module named ``*_sql`` states the results of its neighbour's jobs in DuckDB SQL, which
-the tests compare with what Spark returns.
+Jobs that store tables, or can reuse stored ones, also take ``out_dir``; without it they work in
+scratch space. A module named ``*_sql`` states the results of its neighbour's jobs in DuckDB SQL,
+which the tests compare with what Spark returns.
 """

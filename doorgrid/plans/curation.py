@@ -23,24 +23,30 @@ def cep_geometric_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_person_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill persons' municipalities from the postal code, and postal codes from the street."""
     work = Workspace(spark, data_dir)
-    fields = work.match_fields(PERSON, "file_offset")
+    fields = match_fields(work.person_addresses(), work.places, keep=["file_offset"])
     repaired = postal.with_repairs(fields, work.usable_addresses())
     return repaired.select("file_offset", "code_muni", "cep", "repair")
 
 
-def backfill_establishment_bairro(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_establishment_bairro(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Supply an establishment's missing neighbourhood from its other years on the same street."""
-    return history.backfill_bairro(Workspace(spark, data_dir).addresses(ESTABLISHMENT))
+    return history.backfill_bairro(Workspace(spark, data_dir, out_dir).addresses(ESTABLISHMENT))
 
 
-def street_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_variant_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Group the persons' spellings of each street, and pick the most used one as its name."""
-    return clusters.street_variants(Workspace(spark, data_dir).match_fields(PERSON))
+    return clusters.street_variants(Workspace(spark, data_dir, out_dir).match_fields(PERSON))
 
 
-def establishments_at_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+def establishments_at_homes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Who else is registered at each establishment's door, in the latest employer year."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, out_dir)
     current = work.stacked(ESTABLISHMENT, FAMILY, PERSON).where(
         ESTABLISHMENT.in_latest_year() | (F.col("register") == PERSON.name)
     )
@@ -48,7 +54,9 @@ def establishments_at_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.shared_doors(fields)
 
 
-def approx_similar_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_addresses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Similar street lines of employers and persons in one municipality, for record linkage."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, out_dir)
     return linkage.similar_street_lines(work.stacked(ESTABLISHMENT), work.stacked(PERSON))

@@ -10,14 +10,16 @@ from doorgrid.registers import ESTABLISHMENT, FAMILY, SCHOOL, Register
 from doorgrid.workspace import Workspace
 
 
-def family_address_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_address_spells(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each family's address history, with the first and last year of every stay."""
-    return history.address_spells(Workspace(spark, data_dir).addresses(FAMILY))
+    return history.address_spells(Workspace(spark, data_dir, out_dir).addresses(FAMILY))
 
 
 def family_moves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Families' moves of more than 500 metres, ignoring respellings and coarse matches."""
-    return history.moves(Workspace(spark, data_dir, out_dir).located(FAMILY))
+    return history.moves(Workspace(spark, data_dir, out_dir).points(FAMILY))
 
 
 def migration_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def migration_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_family_change(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The families in each resolution 8 cell through all years, with arrivals and departures."""
-    return history.cell_changes(Workspace(spark, data_dir, out_dir).located(FAMILY), FAMILY.years)
+    return history.cell_changes(Workspace(spark, data_dir, out_dir).points(FAMILY), FAMILY.years)
 
 
 def establishment_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def school_best_location(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """One best point per school from all its years, and how far the others stray from it."""
-    return history.best_school_locations(Workspace(spark, data_dir, out_dir).located(SCHOOL))
+    return history.best_school_locations(Workspace(spark, data_dir, out_dir).points(SCHOOL))
 
 
 def merge_person_updates(

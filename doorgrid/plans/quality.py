@@ -27,9 +27,11 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.completeness(rows, TYPED_FIELDS, ["register", "ano"])
 
 
-def repeated_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_id_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Ids that come more than once in a register year, as plain copies or with other addresses."""
-    return quality.repeated_ids(Workspace(spark, data_dir).stacked(*_UNCACHED))
+    return quality.repeated_ids(Workspace(spark, data_dir, out_dir).stacked(*_UNCACHED))
 
 
 def unmatched_street_ranking(
@@ -43,7 +45,8 @@ def unmatched_street_ranking(
 
 def review_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A repeatable sample of twenty persons per state and match level, to be checked by hand."""
-    located = Workspace(spark, data_dir, out_dir).located(PERSON)
+    work = Workspace(spark, data_dir, out_dir)
+    located = work.locate(PERSON, work.person_addresses())
     return quality.stratified_sample(located, "file_offset", ["estado", "nivel"])
 
 
@@ -83,16 +86,23 @@ def census_point_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.point_outliers(Workspace(spark, data_dir).usable_addresses())
 
 
-def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_addresses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Estimated distinct addresses by register and year, to size the geocoding and its cache."""
-    return sizing.distinct_addresses(Workspace(spark, data_dir).stacked(*_UNCACHED))
+    return sizing.distinct_addresses(Workspace(spark, data_dir, out_dir).stacked(*_UNCACHED))
 
 
-def approx_cache_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cache_reuse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Estimated addresses of each employer year that a cache of the earlier years would hold."""
-    return sizing.cache_reuse(Workspace(spark, data_dir).stacked(ESTABLISHMENT)).drop("register")
+    addresses = Workspace(spark, data_dir, out_dir).stacked(ESTABLISHMENT)
+    return sizing.cache_reuse(addresses).drop("register")
 
 
-def approx_crowded_doors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_crowded_doors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Doors with a thousandth of all persons or more, which distort counts per cell."""
-    return sizing.crowded_doors(Workspace(spark, data_dir).match_fields(PERSON))
+    return sizing.crowded_doors(Workspace(spark, data_dir, out_dir).match_fields(PERSON))

@@ -79,7 +79,7 @@ def protected_cell_release(
 ) -> DataFrame:
     """Store by year the family counts that may be published: none is below five."""
     work = Workspace(spark, data_dir, out_dir)
-    release = grid.protected_counts(work.located(FAMILY))
+    release = grid.protected_counts(work.points(FAMILY))
     return work.versioned("family/release").replace(release, partition_by=["ano"])
 
 
@@ -116,7 +116,7 @@ def export_cell_polygons(
 def nearest_school(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The nearest school of the same year for every located family."""
     work = Workspace(spark, data_dir, out_dir)
-    return access.nearest_schools(work.located(FAMILY), work.located(SCHOOL))
+    return access.nearest_schools(work.points(FAMILY), work.points(SCHOOL))
 
 
 def health_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:

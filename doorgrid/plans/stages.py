@@ -15,19 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.concurrency import side_by_side
-from doorgrid.operators.batches import batch_labels
+from doorgrid.lineage import GEOLOCATED, STAGES, TREATED, feeding, geolocated_inputs, treated_inputs
 from doorgrid.operators.cells import EQUAL_AREA, GRIDS, with_cells
 from doorgrid.operators.geocode import LOCATION
 from doorgrid.operators.joins import union_all
-from doorgrid.registers import CENSUS_ADDRESS, PERSON, REGISTERS, Register
-from doorgrid.sources.catalog import Source, files_by_source
+from doorgrid.registers import REGISTERS, Register
+from doorgrid.sources.catalog import files_by_source
 from doorgrid.storage.branches import BranchTable
 from doorgrid.storage.files import FileInfo, Folder
 from doorgrid.storage.partitioned import gathered_by
 from doorgrid.workspace import Workspace
 
-TREATED, GEOLOCATED = STAGES = ("treated", "geolocated")
-
 _RUNS_FOLDER = "_runs"
 
 logger = logging.getLogger(__name__)
@@ -39,13 +37,15 @@ class RunOptions:
 
     ``branches`` limits it to some years, batches or year/state labels. ``per_step`` is the number
     of branches per Spark job, and so the most that a stop can lose. ``run_column`` names a column
-    that tells which run wrote a row. ``grid`` is 'equal-area' or 'h3'.
+    that tells which run wrote a row. ``grid`` is 'equal-area' or 'h3'. ``force`` rewrites branches
+    even if their input is unchanged.
     """
 
     branches: Sequence[str] | None = None
     per_step: int | None = None
     run_column: str | None = None
     grid: str = EQUAL_AREA
+    force: bool = False
 
 
 class Refresh(NamedTuple):
@@ -59,23 +59,14 @@ def store_treated(
     work: Workspace, register: Register, options: RunOptions = RunOptions()
 ) -> BranchTable:
     """Bring a register's treated table up to date with its source files."""
-    sources = work.inputs.sources(register)
-    if not sources:
-        raise work.inputs.not_found(register)
-    dimensions = work.inputs.table_files("states", "municipalities")
-
-    def feeding(branches: Collection[str]) -> list[Source]:
-        years = {branch.split("/")[0] for branch in branches}
-        return [s for s in sources if not years or s.ano is None or str(s.ano) in years]
-
-    inputs = {
-        branch: [*(file for source in feeding([branch]) for file in sources[source]), *dimensions]
-        for branch in _possible_branches(work, register)
-        if feeding([branch])
-    }
+    inputs = treated_inputs(work.inputs, work.places, register)
+
+    def rows_of(branches: Sequence[str]) -> DataFrame:
+        return work.treated(register, feeding(work.inputs.sources(register), branches))
+
     table = work.stage(register, TREATED)
     _report_vanished(table, inputs)
-    _build(table, inputs, lambda branches: work.treated(register, feeding(branches)), options)
+    _build(table, inputs, rows_of, options)
     return table
 
 
@@ -94,11 +85,7 @@ def store_geolocated(
     work: Workspace, register: Register, options: RunOptions = RunOptions()
 ) -> BranchTable:
     """Bring a register's geolocated table up to date with its finished treated branches."""
-    settings = {"gazetteer": work.gazetteer_version, "grid": options.grid}
-    inputs = {
-        branch: {"treated": entry.built_from, **settings}
-        for branch, entry in work.stage(register, TREATED).finished().items()
-    }
+    inputs = geolocated_inputs(work.stage(register, TREATED), work.gazetteer_version, options.grid)
     table = work.stage(register, GEOLOCATED)
     _build(table, inputs, partial(geolocated_rows, work, register, grid=options.grid), options)
     return table
@@ -165,7 +152,7 @@ def resume(spark: SparkSession, out_dir: str) -> DataFrame:
     if not runs:
         raise FileNotFoundError(f"no run has been started in {out_dir}")
     settings = json.loads(folder.read_text(runs[-1]))
-    options = replace(RunOptions(**settings.pop("options")), branches=None)
+    options = replace(RunOptions(**settings.pop("options")), branches=None, force=False)
     return run_all_registers(spark, out_dir=out_dir, options=options, **settings)
 
 
@@ -213,16 +200,9 @@ def _build(
     if options.branches is not None:
         inputs = {b: inputs[b] for b in map(str, options.branches) if b in inputs}
     stamp = {options.run_column: F.lit(table.next_run)} if options.run_column else {}
-    return table.build(inputs, lambda chosen: rows_of(chosen).withColumns(stamp), options.per_step)
-
-
-def _possible_branches(work: Workspace, register: Register) -> list[str]:
-    if register == PERSON:
-        return batch_labels()
-    if register == CENSUS_ADDRESS:
-        labelled = work.places.with_state_label(work.inputs.register(register, spread=False))
-        return [f"{ano}/{uf}" for ano, uf in labelled.select("ano", "uf").distinct().collect()]
-    return [str(ano) for ano in register.years]
+    return table.build(
+        inputs, lambda chosen: rows_of(chosen).withColumns(stamp), options.per_step, options.force
+    )
 
 
 def _report_vanished(table: BranchTable, inputs: Collection[str]) -> list[str]:

@@ -5,7 +5,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorgrid.operators.joins import stored_bytes
 from doorgrid.registers import Register
 from doorgrid.sources.catalog import Source, catalog
 from doorgrid.sources.columns import read_parquet_columns
@@ -13,6 +12,7 @@ from doorgrid.sources.delivery import READERS
 from doorgrid.sources.schemas import column_names
 from doorgrid.sources.workbooks import read_workbooks
 from doorgrid.storage.files import FileInfo, Folder
+from doorgrid.storage.partitioned import stored_bytes
 from doorgrid.storage.scratch import materialize
 
 _MIN_BYTES_PER_TASK = 128 * 1024

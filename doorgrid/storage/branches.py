@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import logging
 import time
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -25,6 +26,8 @@ _LOG_SCHEMA = """
 
 RowsOf = Callable[[Sequence[str]], DataFrame]
 
+logger = logging.getLogger(__name__)
+
 
 class LogEntry(NamedTuple):
     """What happened to a branch. Branches written together share their ``seconds``."""
@@ -90,29 +93,33 @@ class BranchTable:
             if not self.exists:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
             self._stored = read_partitions(self._spark, self.path, self._schema())
-        chosen = [branch for branch in self.finished() if branches is None or branch in branches]
-        return self._only(self._stored, chosen)
+        filled = [branch for branch, entry in self.finished().items() if entry.size_bytes]
+        return self._only(self._stored, [b for b in filled if branches is None or b in branches])
 
     def log(self) -> DataFrame:
         """Every log entry, with its ``run`` and the ``step`` that orders the entries."""
         paths = [self._folder.path(name) for name in self._log_files()]
         return self._spark.read.json(paths, _LOG_SCHEMA).select("step", "run", F.inline("entries"))
 
+    def stale(self, inputs: Mapping[str, object]) -> list[str]:
+        """The branches that aren't finished with the given ``inputs``."""
+        built_from = {branch: entry.built_from for branch, entry in self.finished().items()}
+        return sorted(b for b, used in inputs.items() if built_from.get(b) != fingerprint(used))
+
     def build(
-        self, inputs: Mapping[str, object], rows_of: RowsOf, per_step: int | None = None
+        self,
+        inputs: Mapping[str, object],
+        rows_of: RowsOf,
+        per_step: int | None = None,
+        force: bool = False,
     ) -> list[str]:
-        """Write the branches that aren't finished with the given ``inputs``, and name them.
+        """Write the stale branches of ``inputs``, or with ``force`` all of them, and name them.
 
         ``rows_of`` gives the rows of some branches. One Spark job writes all of them, or
         ``per_step`` at a time so that a stop loses less. If a job fails, branches with different
         inputs are tried apart, and the errors are raised once all others are done.
         """
-        run, finished = self.next_run, self.finished()
-        stale = [
-            branch
-            for branch in sorted(inputs)
-            if branch not in finished or finished[branch].built_from != fingerprint(inputs[branch])
-        ]
+        run, stale = self.next_run, sorted(inputs) if force else self.stale(inputs)
         size = per_step or len(stale) or 1
         pending = [stale[start : start + size] for start in range(0, len(stale), size)]
         if not pending and not self._steps:
@@ -135,45 +142,43 @@ class BranchTable:
         return stale
 
     def _write(self, run: int, inputs: Mapping[str, object], rows_of: RowsOf) -> None:
-        began = time.monotonic()
-        self._record(run, inputs, STARTED)
-        self._stored = None
+        began, self._stored = time.monotonic(), None
+
+        def entries(status: str, sizes: Mapping[str, int], error: str | None = None) -> list:
+            seconds = time.monotonic() - began
+            return [
+                LogEntry(b, status, self._path(b), fingerprint(used), sizes.get(b), seconds, error)
+                for b, used in inputs.items()
+            ]
+
+        self._record(run, inputs, entries(STARTED, {}))
         try:
             rows = self._only(rows_of(list(inputs)), inputs)
-            self._replace(inputs, rows)
+            sizes = self._replace(inputs, rows)
         except Exception as error:
-            self._record(run, inputs, FAILED, time.monotonic() - began, error=repr(error))
+            self._record(run, inputs, entries(FAILED, {}, repr(error)))
             raise
-        self._record(run, inputs, FINISHED, time.monotonic() - began, schema=rows.schema)
+        self._record(run, inputs, entries(FINISHED, sizes), rows.schema)
 
-    def _replace(self, branches: Collection[str], rows: DataFrame) -> None:
-        partitions = map(self._partition, branches if self._folder.names() else ())
-        earlier_files = {partition: self._folder.names(partition) for partition in partitions}
+    def _replace(self, branches: Collection[str], rows: DataFrame) -> dict[str, int]:
+        """Write the rows, and return the bytes written for each branch."""
+        rewritten = branches if self._folder.names() else ()
+        old_files = {branch: self._folder.names(self._partition(branch)) for branch in rewritten}
         write_partitions(rows, self.path, self._partition_by)
-        # That leaves a branch as it was if it no longer has any rows.
-        for partition, files in earlier_files.items():
-            if files and files == self._folder.names(partition):
-                no_rows = rows.drop(*self._partition_by).limit(0)
-                no_rows.write.mode("overwrite").parquet(self._folder.path(partition))
+        sizes = {branch: self._folder.size_bytes(self._partition(branch)) for branch in branches}
+        for branch, files in old_files.items():
+            if files and files == self._folder.names(self._partition(branch)):
+                logger.warning("%s has no rows now; its old files are ignored", self._path(branch))
+                sizes[branch] = 0
+        return sizes
 
     def _record(
         self,
         run: int,
         inputs: Mapping[str, object],
-        status: str,
-        seconds: float = 0.0,
-        error: str | None = None,
+        entries: Sequence[LogEntry],
         schema: StructType | None = None,
     ) -> None:
-        """Add one step to the log, with an entry for each of the branches."""
-
-        def entry(branch: str) -> LogEntry:
-            partition = self._partition(branch)
-            size = self._folder.size_bytes(partition) if status == FINISHED else None
-            path, built_from = self._folder.path(partition), fingerprint(inputs[branch])
-            return LogEntry(branch, status, path, built_from, size, seconds, error)
-
-        entries = [entry(branch) for branch in inputs]
         step = {
             "step": len(self._steps) + 1,
             "run": run,
@@ -197,5 +202,8 @@ class BranchTable:
     def _partition(self, branch: str) -> str:
         return "/".join(map("{}={}".format, self._partition_by, branch.split("/")))
 
+    def _path(self, branch: str) -> str:
+        return self._folder.path(self._partition(branch))
+
     def _log_files(self) -> list[str]:
         return [f"{LOG_FOLDER}/{name}" for name in self._folder.names(LOG_FOLDER)]

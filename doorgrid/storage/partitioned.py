@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from doorgrid.storage.files import Folder
 
+_SMALL_TABLE_BYTES = 8 * 1024 * 1024
+
 
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` has and keep all others.
@@ -27,11 +29,19 @@ def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Shuffle equal values together, so that they are written as few files of even size.
 
-    Adaptive execution merges rare values into one task and cuts a frequent one into many.
+    Adaptive execution merges rare values into one task and cuts a frequent one into many. It
+    would merge all of a small table, which is dealt out to the cores instead.
     """
+    if stored_bytes(rows) <= _SMALL_TABLE_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
     return rows.hint("rebalance", *columns)
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a table as estimated from its files. It doesn't allow for exploded rows."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def read_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with its own column order and types, so that batch '01' doesn't become 1."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from doorgrid.concurrency import side_by_side
 from doorgrid.functions.reuse import computed_once
+from doorgrid.lineage import GEOLOCATED, TREATED, geolocated_inputs, treated_inputs
 from doorgrid.operators import treat
 from doorgrid.operators.batches import batch_by_position
 from doorgrid.operators.cache import GeocodeCache, initial_entries
-from doorgrid.operators.cells import EQUAL_AREA, with_cells
+from doorgrid.operators.cells import EQUAL_AREA, GRIDS, with_cells
 from doorgrid.operators.gazetteer import TIERS, build_gazetteer, usable_addresses
 from doorgrid.operators.geocode import LOCATION, Geocoder, match_fields
 from doorgrid.operators.joins import union_all
@@ -48,8 +49,8 @@ CACHE_TABLE = "geocode_cache"
 class Workspace:
     """Binds the operators to one input folder and one output folder.
 
-    The gazetteer and the geocode cache are stored in the output folder, where later jobs find
-    and reuse them. Without an output folder everything goes to scratch space.
+    Later jobs reuse the gazetteer, the geocode cache and the registers' stages that they find in
+    the output folder. Without an output folder everything goes to scratch space.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
@@ -146,11 +147,19 @@ class Workspace:
             getattr(self, "cache" if register.cache else "geocoder")
 
     def addresses(self, register: Register) -> DataFrame:
-        """A register's treated rows, computed from its input. Persons keep ``file_offset``."""
-        return self._treat(register, self.inputs.register(register), ["file_offset", "cpf"])
+        """A register's treated rows: the stored ones if they are up to date, else computed."""
+        branches = self._current_branches(register)
+        if branches is None:
+            return self._treat(register, self.inputs.register(register), ["cpf"])
+        stored = self.stage(register, TREATED).read(branches)
+        return stored.select(register.id, *register.partition_by, *register.address).drop("lote")
+
+    def person_addresses(self) -> DataFrame:
+        """The persons' treated addresses by ``file_offset``, which the stored table lacks."""
+        return treat.treat_persons(self.inputs.register(PERSON), self.places, ["file_offset"])
 
     def treated(self, register: Register, sources: Collection[Source] | None = None) -> DataFrame:
-        """Like ``addresses``, but as they are stored: by branch, and persons with their batch.
+        """A register's rows treated afresh for storing: by branch, and persons with their batch.
 
         Delivered files already keep the branches apart. The rows of a table are gathered first.
         """
@@ -197,12 +206,30 @@ class Workspace:
         rows, _ = side_by_side(self.spark, prepare_rows, lambda: self.prepare_geocoding(register))
         return self.locate(register, rows)
 
+    def points(self, register: Register) -> DataFrame:
+        """Each row's id, ``ano`` and location: as stored if that is up to date, else computed."""
+        columns = (register.id, register.year().alias("ano"), *LOCATION)
+        branches = self._current_branches(register)
+        if branches:
+            treated, geolocated = self.stage(register, TREATED), self.stage(register, GEOLOCATED)
+            for grid in GRIDS:
+                if not geolocated.stale(geolocated_inputs(treated, self.gazetteer_version, grid)):
+                    return geolocated.read(branches).select(*columns)
+        return self.located(register).select(*columns)
+
     def facilities(self) -> DataFrame:
         return facility_addresses(self.inputs.facility_rows())
 
     def located_facilities(self) -> DataFrame:
         return self.cache.geocode(self.facilities(), FACILITY_CACHE, FACILITY_ADDRESS)
 
+    def _current_branches(self, register: Register) -> list[str] | None:
+        """The input's branches, if the stored treated table is up to date in all of them."""
+        if self._out_dir is None or not self.stage(register, TREATED).exists:
+            return None
+        inputs = treated_inputs(self.inputs, self.places, register)
+        return None if self.stage(register, TREATED).stale(inputs) else list(inputs)
+
     def _treat(self, register: Register, raw: DataFrame, person_keys: Sequence[str]) -> DataFrame:
         if register == PERSON:
             return treat.treat_persons(raw, self.places, person_keys)

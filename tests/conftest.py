@@ -15,6 +15,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # With tiny inputs, clearing large buffers takes longer than the work.
         "spark.driver.extraJavaOptions": "-Xmn512m",
         "spark.buffer.pageSize": "960k",
     }

@@ -18,7 +18,7 @@ POINT_SCHEMA = "lon double, lat double"
 AREA_SCHEMA = "id int, boundary array<struct<lon: double, lat: double>>"
 INVALID = [(0.0, 0.0), (None, 1.0), (1.0, None), (math.nan, 1.0), (181.0, 1.0), (1.0, -math.inf)]
 
-# Points as (lat, lon) with their H3 index, as the grid's public documentation gives them.
+# Points as (lat, lon) with their H3 index, as public documentation and sample data give them.
 H3_EXAMPLES = {
     (37.7752702151959, -122.418307270836): "8928308280fffff",
     (37.769377, -122.388903): "89283082e73ffff",
@@ -26,6 +26,8 @@ H3_EXAMPLES = {
     (40.689167, -74.044444): "8a2a1072b59ffff",
     (45.0, 40.0): "822d57fffffffff",
     (20.0, 123.0): "824b9ffffffffff",
+    (-30.05385, -51.15825): "89a901291abffff",
+    (-30.10058, -51.21138): "89a9012a3cfffff",
 }
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from doorgrid import cli
 from doorgrid.plans.stages import RunOptions, resume, run_all_registers
+from doorgrid.registers import FAMILY, PERSON
 from doorgrid.sources.columns import MissingColumnsError
 from doorgrid.workspace import Workspace
 from tests import village
@@ -37,6 +38,32 @@ def test_a_run_rewrites_only_what_its_input_changed(spark, tmp_path, caplog):
     assert rewritten(files, data_files(out_dir)) == expected
 
 
+def test_later_jobs_read_the_stored_stages_while_they_are_up_to_date(spark, tmp_path):
+    data_dir, out_dir = village.write(tmp_path / "in"), str(tmp_path / "out")
+    run_all_registers(spark, data_dir, out_dir, ["family", "person"])
+    stored, computed = Workspace(spark, data_dir, out_dir), Workspace(spark, data_dir)
+    for register in (FAMILY, PERSON):
+        for stage, rows in (("treated", Workspace.addresses), ("geolocated", Workspace.points)):
+            assert all(stage in path for path in rows(stored, register).inputFiles())
+            assert_same_rows(rows(stored, register), rows(computed, register))
+
+    village.write(tmp_path / "in", families=village.TABLES["families"][:1])
+    assert Workspace(spark, data_dir, out_dir).points(FAMILY).count() == 1
+
+
+def test_a_forced_rerun_replaces_only_its_own_year(spark, village_dir, tmp_path):
+    choice = (str(tmp_path), ["family"], ["treated"])
+    manifest, files = rows_of(run_all_registers(spark, village_dir, *choice)), data_files(tmp_path)
+    forced = run_all_registers(spark, village_dir, *choice, RunOptions(["2012"], force=True))
+    assert_same_rows(forced, manifest)
+    assert rewritten(files, data_files(tmp_path)) == {"family/treated/ano=2012"}
+
+
+def test_an_empty_register_gives_an_empty_manifest(spark, tmp_path):
+    data_dir = village.write(tmp_path, census_addresses=[])
+    assert run_all_registers(spark, data_dir, registers=["census_address"]).isEmpty()
+
+
 def test_a_broken_file_fails_only_its_own_year(spark, tmp_path):
     data_dir, out_dir = village.deliver(tmp_path / "in"), tmp_path / "out"
     (tmp_path / "in/establishment/estab2019.csv").write_text("id_estab\n1")

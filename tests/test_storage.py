@@ -69,7 +69,7 @@ class Batches:
         return self.table().build(inputs, rows_of, per_step)
 
 
-def test_only_changed_branches_are_rewritten(spark, tmp_path):
+def test_only_changed_branches_are_rewritten(spark, tmp_path, caplog):
     batches = Batches(spark, tmp_path / "lote=99")
     assert batches.build({"01": 1, "02": 2, "03": 1}, per_step=2) == ["01", "02", "03"]
     untouched = data_files(f"{batches.path}/lote=01")
@@ -77,7 +77,7 @@ def test_only_changed_branches_are_rewritten(spark, tmp_path):
     assert batches.build({"01": 1, "02": 1, "03": 0}) == []
     assert data_files(f"{batches.path}/lote=01") == untouched
     assert_same_rows(batches.table().read(), [(0, "01"), (0, "02")])
-    assert spark.read.parquet(f"{batches.path}/lote=03").isEmpty()
+    assert "lote=03 has no rows now" in caplog.text
 
 
 def test_branches_with_outdated_columns_count_as_unfinished(spark, tmp_path):
