@@ -121,27 +121,19 @@ def point_outliers(
     distance. An outlier that ``is_representative`` misplaces every match with its street.
     """
     street = F.struct("code_muni", "rua", "bairro").alias("street")
-    points = materialize(addresses.select(street, "code_address", "lon", "lat"))
-    points = points.where(F.col("street.rua").isNotNull())
-    coordinates = points.unpivot("street", ["lon", "lat"], "axis", "degrees")
-    centres = (
-        exact_median(coordinates, ["street", "axis"], "degrees")
-        .where(F.col("n_rows") >= min_rows)
-        .groupBy("street")
-        .agg(*(F.max_by("median", F.col("axis") == axis).alias(f"mid_{axis}") for axis in POINT))
-    )
-    from_centre = distance_m(*POINT, "mid_lon", "mid_lat").alias("distance_m")
-    centred = lookup(points, centres, ["street"], "inner")
-    distances = materialize(centred.select("street", "code_address", from_centre))
-    suspect = (
+    points = materialize(addresses.select(street, "code_address", *POINT))
+    on_streets = points.where(F.col("street.rua").isNotNull())
+    distances = materialize(_distances_from_centre(on_streets, min_rows))
+    # The second median is needed only for the few streets that have a distant point at all.
+    suspect_streets = (
         distances.groupBy("street")
         .agg(F.min("code_address").alias("first"), F.max("distance_m").alias("farthest"))
         .where(F.col("farthest") > min_distance_m)
     )
-    on_suspect_streets = materialize(lookup(distances, suspect, ["street"], "inner"))
-    usual = exact_median(on_suspect_streets, ["street"], "distance_m")
+    suspects = materialize(lookup(distances, suspect_streets, ["street"], "inner"))
+    usual = exact_median(suspects, ["street"], "distance_m")
     return (
-        lookup(on_suspect_streets.where(F.col("distance_m") > min_distance_m), usual, ["street"])
+        lookup(suspects.where(F.col("distance_m") > min_distance_m), usual, ["street"])
         .where(F.col("distance_m") > min_ratio * F.col("median"))
         .select(
             "code_address",
@@ -150,3 +142,17 @@ def point_outliers(
             (F.col("code_address") == F.col("first")).alias("is_representative"),
         )
     )
+
+
+def _distances_from_centre(points: DataFrame, min_rows: int) -> DataFrame:
+    """Each point's distance from the median point of its ``street``, if that has enough rows."""
+    coordinates = points.unpivot("street", list(POINT), "axis", "degrees")
+    centre = (F.max_by("median", F.col("axis") == axis).alias(f"mid_{axis}") for axis in POINT)
+    centres = (
+        exact_median(coordinates, ["street", "axis"], "degrees")
+        .where(F.col("n_rows") >= min_rows)
+        .groupBy("street")
+        .agg(*centre)
+    )
+    distance = distance_m(*POINT, "mid_lon", "mid_lat").alias("distance_m")
+    return lookup(points, centres, ["street"], "inner").select("street", "code_address", distance)

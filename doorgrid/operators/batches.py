@@ -4,7 +4,7 @@ from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.text import zero_padded
@@ -33,38 +33,47 @@ def batch_by_position(
 
     The batches' first positions, one number per batch, become part of the expression.
     """
-    starts = _first_positions(rows.select(F.col(position).cast("long").alias("at")), n_batches)
-    return F.expr(_bisection(position, list(zip(starts or [0], batch_labels(n_batches)))))
+    return _cut(rows, position, n_batches)[0]
 
 
 def plan_batches(
     rows: DataFrame, position: str = "file_offset", n_batches: int = PERSON_BATCHES
 ) -> DataFrame:
     """Size, rows to skip and range of positions of each batch that has rows."""
-    sizes = rows.groupBy(batch_by_position(rows, position, n_batches).alias("lote")).agg(
-        F.count("*").alias("n_rows"),
-        F.min(position).alias("first_offset"),
-        F.max(position).alias("last_offset"),
+    label, batch_size = _cut(rows, position, n_batches)
+    n_skip = (F.col("lote").cast("long") - 1) * batch_size
+    return (
+        rows.groupBy(label.alias("lote"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min(position).alias("first_offset"),
+            F.max(position).alias("last_offset"),
+        )
+        .select("lote", "n_rows", n_skip.alias("n_skip"), "first_offset", "last_offset")
     )
-    # The window sees one row per batch.
-    n_skip = F.sum("n_rows").over(Window.orderBy("first_offset")) - F.col("n_rows")
-    return sizes.select("lote", "n_rows", n_skip.alias("n_skip"), "first_offset", "last_offset")
 
 
-def _first_positions(positions: DataFrame, n_batches: int) -> list[int]:
-    """The exact position ``at`` which each batch starts, found by ever finer histograms.
-
-    A pass counts the rows by the leading bits of their position, within those buckets of the
-    pass before that hold a batch's first row. It returns about a thousand counts per batch at
-    most, however many rows there are and however their positions are spread.
-    """
+def _cut(rows: DataFrame, position: str, n_batches: int) -> tuple[Column, int]:
+    """The batch label of a row, and the size of every batch but the last."""
+    positions = rows.select(F.col(position).cast("long").alias("at"))
     low, high, n_rows = positions.agg(F.min("at"), F.max("at"), F.count("at")).first()
     if not n_rows:
-        return []
+        return F.lit(batch_labels(n_batches)[0]), 0
     batch_size = (n_rows + n_batches - 1) // n_batches
-    ranks, shift = list(range(0, n_rows, batch_size)), (high - low).bit_length()
+    starts = _positions_at(positions, range(0, n_rows, batch_size), n_rows, high - low)
+    return F.expr(_bisection(position, list(zip(starts, batch_labels(n_batches))))), batch_size
+
+
+def _positions_at(positions: DataFrame, ranks: Sequence[int], n_rows: int, span: int) -> list[int]:
+    """The exact values of ``at`` that have the ascending ``ranks``, by ever finer histograms.
+
+    A pass counts the rows by the leading bits of their position, within those buckets of the
+    pass before that hold one of the ranks. It returns about a thousand counts per rank at most,
+    however many rows there are and however their positions are spread.
+    """
+    shift = span.bit_length()
     while True:
-        few_left = n_rows <= n_batches << BUCKET_BITS
+        few_left = n_rows <= len(ranks) << BUCKET_BITS
         shift = 0 if few_left else max(shift - BUCKET_BITS, 0)
         bucket = f"shiftright(at, {shift})"
         histogram = sorted(positions.groupBy(F.expr(bucket)).count().collect())

@@ -90,5 +90,5 @@ class GeocodeCache:
         return self._table.replace(kept.unionByName(self._answer(pending)))
 
     def _answer(self, pending: DataFrame) -> DataFrame:
-        answered = self._geocoder.geocode_each(pending)
+        answered = self._geocoder.geocode_few(pending)
         return answered.withColumn("cached_at", F.current_timestamp()).select(*_STORED)

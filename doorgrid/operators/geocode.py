@@ -16,10 +16,11 @@ from doorgrid.functions.text import (
     standardize_text,
 )
 from doorgrid.operators.gazetteer import TIERS, nivel_of, tier_rows
-from doorgrid.operators.joins import fits_broadcast, lookup
+from doorgrid.operators.joins import fits_broadcast, lookup, union_all
 from doorgrid.operators.places import Places
 from doorgrid.registers import ADDRESS, AddressColumns
 from doorgrid.storage.partitioned import stored_bytes
+from doorgrid.storage.scratch import materialize
 
 LOCATION = ("nivel", "lon", "lat")
 
@@ -107,6 +108,21 @@ class Geocoder:
         answers = self.geocode_each(distinct, AddressColumns(*key), is_standard)
         return lookup(keyed, answers, list(key)).drop(*key)
 
+    def geocode_few(
+        self, rows: DataFrame, address: AddressColumns = ADDRESS, is_standard: bool = False
+    ) -> DataFrame:
+        """Like ``geocode``, for rows that are usually few, such as a batch of updates.
+
+        If they prove to be, the entries that they can match are picked out of a large gazetteer
+        in one scan, and the rest of it is never shuffled.
+        """
+        if self.shuffles:
+            rows = materialize(rows)
+            if fits_broadcast(stored_bytes(rows)):
+                fields = materialize(match_fields(rows, self.places, address, (), is_standard))
+                return self._narrowed_to(fields).geocode(rows, address, is_standard)
+        return self.geocode(rows, address, is_standard)
+
     def geocode_each(
         self, rows: DataFrame, address: AddressColumns = ADDRESS, is_standard: bool = False
     ) -> DataFrame:
@@ -123,6 +139,14 @@ class Geocoder:
         nivel = nivel_of("match.tier").alias("nivel")
         return first_match(fields, self._tiers).select(*fields.columns, nivel, "match.*")
 
+    def _narrowed_to(self, few_fields: DataFrame) -> "Geocoder":
+        asked = F.broadcast(few_fields)
+        entries = union_all(
+            self.gazetteer.where(F.col("tier") == number).join(asked, list(tier.keys), "left_semi")
+            for number, tier in enumerate(TIERS)
+        )
+        return Geocoder(materialize(entries, partition_by=["tier"]), self.places)
+
     @cached_property
     def _tiers(self) -> list[DataFrame]:
         offer = F.expr("struct(tier, code_address as matched_address, lon, lat) as offer")

@@ -43,6 +43,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, usually few, whose key a stored table lacks; null equals null.
+
+    An anti join would shuffle all of a large table. If the rows prove to be few, their keys are
+    broadcast to pick out the only part of it that matters.
+    """
+    known = table.select(*keys)
+    if not fits_broadcast(stored_bytes(known)):
+        rows = materialize(rows)
+        if fits_broadcast(stored_bytes(rows)):
+            known = lookup(known, F.broadcast(rows.select(*keys)), keys, "left_semi")
+    return lookup(rows, known, keys, "left_anti")
+
+
 def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over all shuffle partitions, ahead of a step that makes much work of each.
 

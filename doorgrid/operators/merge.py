@@ -41,7 +41,8 @@ class PersonLocations:
             "is_removal": F.lit(False),
         }
         last_rows = top_per_group(persons, ["cpf"], [F.desc("file_offset")], 1)
-        self._table.upsert(self._geolocated(last_rows.withColumns(no_update)), version=0)
+        treated = treat_updates(last_rows.withColumns(no_update), self._geocoder.places)
+        self._store(self._geocoder.geocode(treated, is_standard=True), version=0)
 
     def merge(self, updates: DataFrame, version: int | None = None) -> DataFrame:
         """Apply each person's latest update if it is newer than their row; return the new rows.
@@ -53,14 +54,14 @@ class PersonLocations:
         moments = applied.select("cpf", F.struct(*UPDATE_ORDER).alias("_applied"))
         is_newer = F.col("_applied").isNull() | (F.struct(*UPDATE_ORDER) > F.col("_applied"))
         newer = deciding.join(moments, "cpf", "left").where(is_newer)
-        return self._table.upsert(self._geolocated(newer), version)
+        treated = treat_updates(newer, self._geocoder.places)
+        return self._store(self._geocoder.geocode_few(treated, is_standard=True), version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The persons who haven't been removed, now or just before a version."""
         present = self._table.read(before).where(~F.col("is_removal"))
         return present.drop("changed_at", "is_removal")
 
-    def _geolocated(self, updates: DataFrame) -> DataFrame:
-        treated = treat_updates(updates, self._geocoder.places)
-        located = self._geocoder.geocode(treated, is_standard=True)
-        return located.select(*_UPDATE, *LOCATION).withColumns(cell_columns())
+    def _store(self, located: DataFrame, version: int | None) -> DataFrame:
+        without_address = located.select(*_UPDATE, *LOCATION)
+        return self._table.upsert(without_address.withColumns(cell_columns()), version)

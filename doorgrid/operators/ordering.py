@@ -49,7 +49,8 @@ def number_slices(
     """Add ``row_no`` and ``n_rows`` to stored rows that already lie in consecutive slices.
 
     The columns ``slices`` name a slice and, unless ``order`` is given, also order the slices.
-    The column ``_position`` must count up by one within each group and slice.
+    The column ``_position`` must count up by one within each group and slice. The windows see
+    only one summary row per slice.
     """
     group = Window.partitionBy(*keys)
     earlier = F.sum("_size").over(group.orderBy(*(order or slices))) - F.col("_size")

@@ -3,7 +3,9 @@
 from doorgrid.plans.geocoding_sql import PERSON_STREETS
 from doorgrid.plans.registers_sql import PERSON_ADDRESSES, THREE_REGISTERS, TREATED_ESTABLISHMENTS
 from doorgrid.plans.rules_sql import (
+    CENSUS_POINTS,
     USABLE_ADDRESSES,
+    cep,
     digits,
     edits,
     with_line_parts,
@@ -95,3 +97,5 @@ SELECT estado, municipio, e.line AS establishment_line, p.line AS person_line,
         AS similarity
 FROM lines e JOIN lines p USING (estado, municipio)
 WHERE e.register = 'establishment' AND p.register = 'person' AND similarity >= 0.75"""
+
+POINTS_BY_CEP = f"SELECT {cep('cep')} AS cep, lon, lat FROM ({CENSUS_POINTS})"

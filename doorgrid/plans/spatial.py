@@ -116,7 +116,7 @@ def export_cell_polygons(
 def nearest_school(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The nearest school of the same year for every located family."""
     work = Workspace(spark, data_dir, out_dir)
-    return access.nearest_schools(work.points(FAMILY), work.points(SCHOOL))
+    return access.nearest_schools(schools=work.points(SCHOOL), families=work.points(FAMILY))
 
 
 def health_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:

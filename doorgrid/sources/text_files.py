@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from doorgrid.operators.joins import union_all
 from doorgrid.operators.ordering import number_slices
@@ -85,12 +86,11 @@ def _read_by_header(
         separator = max(SEPARATORS, key=header.count)
         names = [name.strip().lower() for name in next(csv.reader([header], delimiter=separator))]
         require_columns(names, columns, paths[0])
-        schema = ", ".join(f"c{position} string" for position in range(len(names)))
+        # Of equally named columns the first counts.
+        unique = (f"{name}#{n}" if name in names[:n] else name for n, name in enumerate(names))
+        schema = StructType([StructField(name, StringType()) for name in unique])
         reader = spark.read.options(**_EXACT_VALUES, sep=separator, encoding=encoding)
-        return reader.csv(paths, schema).select(
-            *(F.col(f"c{names.index(name.lower())}").alias(name) for name in columns),
-            *_place_in_file(),
-        )
+        return reader.csv(paths, schema).select(*columns, *_place_in_file())
 
     return union_all(scan(header, paths) for header, paths in by_header.items())
 

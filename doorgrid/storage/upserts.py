@@ -44,13 +44,14 @@ class UpsertTable:
         return stored.where(F.col("_version") == version).drop("_version")
 
     def _latest(self, before: int | None) -> DataFrame:
-        rows = self._table.read(before)
-        base, *later = self._table.live_writes(before)
-        if not later:
-            return rows
-        in_base = F.col("_version") <= base.version
-        changes = top_per_group(rows.where(~in_base), self._key, [F.desc("_version")], 1)
-        return self._overlay(rows.where(in_base), changes.drop("place"))
+        """The changes are read apart from the base, so that Spark knows when they are small."""
+        writes = self._table.live_writes(before)
+        base = self._table.read_writes(writes[:1])
+        if len(writes) == 1:
+            return base
+        changes = self._table.read_writes(writes[1:])
+        latest = top_per_group(changes, self._key, [F.desc("_version")], 1)
+        return self._overlay(base, latest.drop("place"))
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = lookup(base, changes.select(*self._key), self._key, "left_anti")

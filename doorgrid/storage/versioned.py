@@ -68,10 +68,14 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or just before a version."""
-        live = self.live_writes(before)
-        if not live:
+        return self.read_writes(self.live_writes(before))
+
+    def read_writes(self, writes: Sequence[Write]) -> DataFrame:
+        """The rows of some of the table's writes."""
+        if not writes:
             raise FileNotFoundError(f"no complete table at {self._folder.root}")
-        schema, paths = StructType.fromJson(live[-1].schema), self.live_paths(before)
+        schema = StructType.fromJson(writes[-1].schema)
+        paths = [self._folder.path(write.folder) for write in writes]
         if len(paths) == 1:
             return read_partitions(self._spark, paths[0], schema)
         return self._spark.read.schema(schema).parquet(*paths)
@@ -88,9 +92,16 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` to an unpartitioned table and return them as stored."""
-        return self._write(rows, version, False, (), None)
+        return self._write(rows, version, replaces=False)
 
-    def _write(self, rows, version, replaces, partition_by, built_from) -> DataFrame:
+    def _write(
+        self,
+        rows: DataFrame,
+        version: int | None,
+        replaces: bool,
+        partition_by: Sequence[str] = (),
+        built_from: str | None = None,
+    ) -> DataFrame:
         version = self.next_version if version is None else version
         if version not in self._writes:
             name = f"v{version:08d}-{time.time_ns()}"

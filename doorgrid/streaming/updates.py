@@ -6,13 +6,15 @@ again, out of order or arbitrarily late, so no job uses a watermark. Writes are
 batch, which makes a batch that is replayed after a stop change nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.functions.hexgrid import cell_columns
 from doorgrid.operators.gazetteer import STREET_OR_FINER
 from doorgrid.operators.geocode import LOCATION
-from doorgrid.operators.joins import lookup, union_all
+from doorgrid.operators.joins import absent_from, union_all
 from doorgrid.operators.merge import UPDATE_ORDER, treat_updates
 from doorgrid.operators.ordering import with_adjacent
 from doorgrid.operators.treat import treat_persons
@@ -43,9 +45,7 @@ def stream_geolocate_updates(
 
     def geolocate(changes: DataFrame, version: int) -> None:
         new = _first_deliveries(changes, table, version).withColumn("is_late", is_late())
-        treated = treat_persons(new, work.places, kept)
-        located = work.locate(PERSON, treated).select(*kept, *LOCATION)
-        table.append(located.withColumns(cell_columns()), version)
+        table.append(_located(work, new, kept).withColumns(cell_columns()), version)
 
     changes = _address_changes(spark, data_dir)
     drain_in_batches(changes, work.path("geolocated_updates/progress"), geolocate)
@@ -87,8 +87,7 @@ def stream_daily_match_rate(
     def count(changes: DataFrame, version: int) -> None:
         late.append(_first_deliveries(changes.where(is_late()), late, version), version)
         on_time = _first_deliveries(changes.where(~is_late()), counted, version)
-        located = work.locate(PERSON, treat_persons(on_time, work.places, UPDATE_ORDER))
-        levels = counted.append(located.select(*UPDATE_ORDER, "nivel"), version)
+        levels = counted.append(_located(work, on_time, UPDATE_ORDER).drop("lon", "lat"), version)
         days = levels.groupBy(F.date_from_unix_date(day).alias("change_day"))
         counts.append(days.agg(*(value.alias(name) for name, value in measures.items())), version)
 
@@ -113,8 +112,8 @@ def stream_new_addresses(
         stored = (table.read() for table in (at_start, cache) if table.exists)
         known = union_all(stored).select(*ADDRESS)
         addresses = treat_persons(changes, work.places, []).distinct()
-        unknown = lookup(addresses, known, ADDRESS, "left_anti")
-        located = work.geocoder.geocode_each(unknown, is_standard=True)
+        unknown = absent_from(addresses, known, ADDRESS)
+        located = work.geocoder.geocode_few(unknown, is_standard=True)
         cache.append(located.select(*ADDRESS, *LOCATION), version)
 
     changes = _address_changes(spark, data_dir)
@@ -200,6 +199,11 @@ def _address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return arriving(spark, data_dir, FEED).where(~F.col("is_removal"))
 
 
+def _located(work: Workspace, updates: DataFrame, keep: Sequence[str]) -> DataFrame:
+    treated = treat_persons(updates, work.places, keep)
+    return work.geocoder.geocode_few(treated, is_standard=True).select(*keep, *LOCATION)
+
+
 def _first_deliveries(
     updates: DataFrame, table: VersionedTable | UpsertTable, version: int
 ) -> DataFrame:
@@ -211,4 +215,4 @@ def _first_deliveries(
     distinct = updates.distinct()
     if version == FIRST_VERSION:
         return distinct
-    return distinct.join(table.read(before=version), "update_id", "left_anti")
+    return absent_from(distinct, table.read(before=version), ["update_id"])

@@ -7,6 +7,7 @@ import pytest
 from doorgrid.session import build_session
 from doorgrid.workspace import Workspace
 from tests import village
+from tests.support import data_set
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,12 @@ def village_dir(tmp_path_factory) -> str:
     return village.write(tmp_path_factory.mktemp("village"))
 
 
+@pytest.fixture(scope="module", params=["sample", "village"])
+def data_dir(request, village_dir) -> str:
+    """In turn the realistic sample and the tiny folder of awkward rows."""
+    return data_set("sf0.01") if request.param == "sample" else village_dir
+
+
 @pytest.fixture(scope="session")
 def work(spark, village_dir) -> Workspace:
     return Workspace(spark, village_dir)

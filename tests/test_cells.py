@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -83,6 +84,14 @@ def test_h3_cells_tile_the_globe_across_faces_and_pentagons(spark):
             assert np.linalg.norm(inside - inside.mean(axis=0), axis=1).max() < 1.4 * mean_radius
 
 
+def test_census_addresses_keep_their_rows_on_the_h3_grid(spark, village_dir):
+    cells = {row[0]: row[1:] for row in spatial.h3_cell_ids(spark, village_dir).collect()}
+    assert cells.pop(7) == cells.pop(8) == (None, None, None)
+    assert sorted(cells) == [1, 2, 3, 4, 5, 6, 9]
+    for ids in cells.values():
+        assert all(re.fullmatch(f"8{n}[0-9a-f]{{13}}", cell) for n, cell in zip("987", ids))
+
+
 def test_families_get_the_same_points_on_either_grid(spark, village_dir):
     points = registers.geolocate_family(spark, village_dir).drop(*hexgrid.cell_columns())
     assert_same_rows(registers.geolocate_family_h3(spark, village_dir), with_h3_cells(points))

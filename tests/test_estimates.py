@@ -3,19 +3,16 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from doorgrid.analysis import quality as analysis
 from doorgrid.analysis import sizing
+from doorgrid.functions.geo import EARTH_RADIUS_M
 from doorgrid.plans import curation, curation_sql, quality, quality_sql
 from doorgrid.registers import ADDRESS
-from tests.support import assert_same_rows, data_set, rows_of, run_sql
-
-
-@pytest.fixture(params=["sample", "village"])
-def data_dir(request, village_dir) -> str:
-    return data_set("sf0.01") if request.param == "sample" else village_dir
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def by_key(result, width: int) -> dict[tuple, tuple]:
@@ -86,9 +83,22 @@ def test_error_quantiles(spark, data_dir):
             assert low - 0.001 <= estimate <= high + 0.001
 
 
-def test_similar_addresses(spark, data_dir):
-    exact = run_sql(data_dir, curation_sql.ALL_SIMILAR_LINES)
-    assert_same_rows(curation.approx_similar_addresses(spark, data_dir), exact)
+def test_central_points_are_as_good_as_any_address(spark, data_dir):
+    points = run_sql(data_dir, curation_sql.POINTS_BY_CEP).to_pandas().groupby("cep")
+    found = by_key(curation.cep_geometric_median(spark, data_dir), 1)
+    assert found.keys() == {(cep,) for cep in points.groups}
+    for cep, group in points:
+        n_addresses, lon, lat, mean_distance = found[cep,]
+        places = in_the_plane(group.lon.to_numpy(), group.lat.to_numpy())
+        assert n_addresses == len(places)
+        assert mean_distance == pytest.approx(abs(places - in_the_plane(lon, lat)).mean(), abs=1e-6)
+        assert mean_distance <= 1.001 * abs(places - places[:, None]).mean(axis=1).min() + 0.5
+
+
+def in_the_plane(lon, lat):
+    """A position in the grid's plane, as a complex number."""
+    scale = math.cos(math.pi / 12)
+    return EARTH_RADIUS_M * (np.radians(lon) * scale + 1j * np.sin(np.radians(lat)) / scale)
 
 
 def test_the_sample_fills_each_stratum_from_the_whole_file(spark, data_dir):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from doorgrid.analysis.postal import cep_homes
 from doorgrid.operators import joins, refine
 from doorgrid.operators.candidates import scored_candidates
+from doorgrid.operators.gazetteer import TIERS
 from doorgrid.operators.geocode import Geocoder, match_fields
 from doorgrid.plans import geocoding
 from doorgrid.registers import ADDRESS, SCHOOL, AddressColumns
@@ -38,6 +39,14 @@ def test_tiers_keep_every_row_once(spark, work, monkeypatch, max_broadcast):
     assert_same_rows(located.select(*ADDRESS, "nivel", "matched_address"), expected)
 
 
+def test_a_few_rows_get_the_same_answers_from_a_part_of_a_large_gazetteer(spark, work):
+    rows = frame(spark, ADDRESS_SCHEMA, [*MATCHES, *MATCHES])
+    large = Geocoder(work.gazetteer, work.places, tier_bytes=[2**40] * len(TIERS))
+    located = large.geocode_few(rows)
+    assert set(located.inputFiles()).isdisjoint(work.gazetteer.inputFiles())
+    assert_same_rows(located, work.geocoder.geocode(rows))
+
+
 def test_a_table_may_lack_address_fields(spark, work):
     rows = frame(spark, "zip bigint", [(2000000,)])
     located = work.geocoder.geocode(rows, AddressColumns(None, None, "zip", None, None))
@@ -120,6 +129,11 @@ def test_candidates_for_misplaced_and_missing_parts(spark, work):
     assert_same_rows(best, [address + answer for address, answer in cases.items()])
 
 
+def test_every_employer_row_has_a_best_candidate(spark, village_dir):
+    best = geocoding.geocode_scored_candidates(spark, village_dir).where("place = 1")
+    assert_same_rows(best.groupBy("status").sum("n_rows"), [("matched", 3), ("unmatched", 1)])
+
+
 def test_candidates_recover_garbled_census_addresses(spark):
     work = Workspace(spark, data_set("sf0.01"))
     doors = work.usable_addresses().where("length(rua) >= 14 and numero is not null")

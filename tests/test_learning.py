@@ -48,6 +48,11 @@ def test_match_scorer(spark, sample, tmp_path):
     assert_same_rows(again, scored)
 
 
+def test_without_verdicts_to_learn_from_every_pair_is_a_toss_up(spark, village_dir):
+    scored = models.learn_match_scorer(spark, village_dir)
+    assert_same_rows(scored, [(1, "unreviewed", 0.5, True), (5, "test", 0.5, True)])
+
+
 def test_municipality(spark, sample, tmp_path):
     predicted = models.learn_municipality(spark, sample)
     rows = predicted.toPandas()

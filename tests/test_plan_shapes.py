@@ -21,7 +21,7 @@ from doorgrid.registers import (
 )
 from doorgrid.workspace import Workspace
 from tests import village
-from tests.support import assert_same_rows, executed_plan
+from tests.support import assert_same_rows, executed_plan, frame
 
 
 @pytest.fixture
@@ -96,6 +96,30 @@ def test_a_hot_address_is_geocoded_once_and_split_on_the_way_back(work, like_lar
     assert "skew=true" in re.search(r"SortMergeJoin.*", plan).group()
 
 
+def test_a_hot_door_is_split_in_each_shuffled_tier(work, like_large_data, hot_rows):
+    rows = hot_rows.selectExpr("id", "concat('RUA A ', key + 1) as line", f"{village.ALTA} as town")
+    geocoder = Geocoder(work.gazetteer, work.places, tier_bytes=[1, 1, 0, 0, 0, 0, 0])
+    located = geocoder.geocode(rows, AddressColumns("line", "key", None, "town", None))
+    plan = executed_plan(located.select(F.count("nivel") + F.sum("id")))
+    assert len(re.findall(r"SortMergeJoin\(skew=true\) \[numero", plan)) == 2
+
+
+def test_a_small_summary_of_a_large_table_is_broadcast(set_conf, monkeypatch, hot_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    repeated = joins.summary(hot_rows.groupBy("key").count().where("count > 1"))
+    joined = joins.lookup(hot_rows, repeated, ["key"]).where("id < 9")
+    assert "ShuffleQueryStage" not in executed_plan(joined)
+
+
+def test_a_few_keys_are_broadcast_to_find_them_in_a_large_table(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    rows = frame(spark, "key long", [(0,), (3,), (3,), (None,)])
+    absent = joins.absent_from(rows, hot_rows, ["key"])
+    assert re.search("BroadcastHashJoin.*LeftSemi", executed_plan(absent))
+    assert_same_rows(absent, [(3,), (3,), (None,)])
+
+
 def test_top_rows_are_chosen_before_the_shuffle(hot_rows):
     plan = executed_plan(top_per_group(hot_rows, ["key"], ["id"], 3).select(F.sum("id")))
     assert re.search(r"WindowGroupLimit.*Partial", plan)

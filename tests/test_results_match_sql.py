@@ -26,7 +26,7 @@ from doorgrid.plans import (
     stages_sql,
 )
 from doorgrid.streaming import updates, updates_sql
-from tests.support import assert_same_table, data_set, run_sql
+from tests.support import assert_same_table, run_sql
 
 STATEMENTS = {
     curation.cep_directory: curation_sql.CEP_DIRECTORY,
@@ -34,6 +34,7 @@ STATEMENTS = {
     curation.backfill_establishment_bairro: curation_sql.BACKFILLED_BAIRROS,
     curation.establishments_at_homes: curation_sql.SHARED_DOORS,
     curation.street_variant_clusters: curation_sql.STREET_VARIANTS,
+    curation.approx_similar_addresses: curation_sql.ALL_SIMILAR_LINES,
     fields.standardize_text: fields_sql.STANDARD_TEXTS,
     fields.standardize_cep: fields_sql.STANDARD_CEPS,
     fields.standardize_number: fields_sql.STANDARD_NUMBERS,
@@ -108,18 +109,19 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def results(spark, request):
-    """The selected jobs' results on the sample. Small jobs mostly wait, so a few run at once."""
-    selected = [item for item in request.session.items if item.module is request.module]
+def results(spark, data_dir, request):
+    """The selected jobs' results on one input. Small jobs mostly wait, so a few run at once."""
+    items = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["job"] for item in items)
 
     def run(job):
-        return job(spark, data_set("sf0.01")).toArrow()
+        return job(spark, data_dir).toArrow()
 
     pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(run, job) for job in (item.callspec.params["job"] for item in selected)}
+    yield {job: pool.submit(run, job) for job in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_result_matches_statement(results, job):
-    assert_same_table(results[job].result(), run_sql(data_set("sf0.01"), STATEMENTS[job]))
+def test_result_matches_statement(results, data_dir, job):
+    assert_same_table(results[job].result(), run_sql(data_dir, STATEMENTS[job]))

@@ -105,6 +105,11 @@ TABLES = {
         (2, "censo_escolar", *_CACHED_ADDRESS, None, None, None, moment(5)),
     ],
     "person_updates": [update(1, "00000000002", 0, BAIXA), update(2, "3", 0)],
+    "match_reviews": [(1, None, None, None, 0, 404, None), (5, "RUA A", "", "0", ALTA, 1, True)],
+    "source_files": [
+        ("person/cpf.csv", moment(0), 10, moment(-5)),
+        ("person/cpf.csv.bak", moment(0), 10, moment(-5)),
+    ],
 }
 
 
