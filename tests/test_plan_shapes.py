@@ -97,7 +97,7 @@ def test_a_hot_address_is_geocoded_once_and_split_on_the_way_back(work, like_lar
 
 
 def test_a_hot_door_is_split_in_each_shuffled_tier(work, like_large_data, hot_rows):
-    rows = hot_rows.selectExpr("id", "concat('RUA A ', key + 1) as line", f"{village.ALTA} as town")
+    rows = hot_rows.selectExpr("*", "concat('RUA A ', key + 1) as line", f"{village.ALTA} as town")
     geocoder = Geocoder(work.gazetteer, work.places, tier_bytes=[1, 1, 0, 0, 0, 0, 0])
     located = geocoder.geocode(rows, AddressColumns("line", "key", None, "town", None))
     plan = executed_plan(located.select(F.count("nivel") + F.sum("id")))

@@ -12,6 +12,7 @@ from tests import village
 from tests.support import assert_same_rows, assert_same_table, data_files, run_sql
 from tests.village import ALTA, BAIXA, update
 
+# The person ids and their changes are made up for the tests.
 ANA, BIA, NEW = "00000000001", "00000000002", "00000000009"
 
 DELIVERIES = [
