@@ -25,19 +25,23 @@ def opportunities(located: DataFrame, counts: Mapping[str, str]) -> DataFrame:
     """Distinct ids per cell and resolution, among rows placed to their postal code or better.
 
     ``located`` has ``register``, ``id`` and a location; ``counts`` names each register's column.
+    Taking the distinct points of each id first spreads a crowded door's rows over all tasks.
     """
-    cells = [part for n in RESOLUTIONS for part in (F.lit(n), hexgrid.cell_of(n))]
-    cell = F.stack(F.lit(len(RESOLUTIONS)), *cells).alias("resolution", "cell")
+    cells = [part for n in RESOLUTIONS for part in (F.lit(n), *hexgrid.axial(n))]
+    cell = F.stack(F.lit(len(RESOLUTIONS)), *cells).alias("resolution", "q", "r")
     totals = [
         F.count(F.when(F.col("register") == register, F.col("id"))).alias(name)
         for register, name in counts.items()
     ]
     return (
         located.where(F.col("nivel").isin(*CEP_OR_FINER) & is_valid_point())
+        .select("register", "id", "lon", "lat")
+        .distinct()
         .select("register", "id", cell)
         .distinct()
-        .groupBy("resolution", "cell")
+        .groupBy("resolution", "q", "r")
         .agg(*totals)
+        .select("resolution", hexgrid.cell_id(F.col("resolution")).alias("cell"), *counts.values())
     )
 
 

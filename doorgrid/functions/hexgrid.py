@@ -76,8 +76,8 @@ def axial(resolution: int, lon: ColumnOrName = "lon", lat: ColumnOrName = "lat")
     return [q.alias("q"), r.alias("r")]
 
 
-def cell_id(resolution: int, q: ColumnOrName = "q", r: ColumnOrName = "r") -> Column:
-    return F.concat(F.lit(f"{resolution}:"), q, F.lit(":"), r)
+def cell_id(resolution: int | Column, q: ColumnOrName = "q", r: ColumnOrName = "r") -> Column:
+    return F.concat(F.lit(resolution).cast("string"), F.lit(":"), q, F.lit(":"), r)
 
 
 @built_once

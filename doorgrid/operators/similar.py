@@ -15,6 +15,7 @@ from doorgrid.operators import kernels
 from doorgrid.operators.joins import dealt_out
 
 _FREQUENCY_BUCKETS = 2**14
+_BITMAP_WORDS = 2
 _ROUNDING = 1e-9
 
 
@@ -31,14 +32,11 @@ def similar_lines(
         _by_rare_trigram(rows.withColumnRenamed(text, side), side, keys, commonness, min_similarity)
         for rows, side in ((left, "left"), (right, "right"))
     )
-    # Bitmaps differ in no more bits than the lines do in trigrams, which rules out most pairs.
-    unshared = (1 - min_similarity) / (1 + min_similarity) + _ROUNDING
-    may_be_similar = f"bit_count(left_bits ^ right_bits) <= {unshared}d * (left_size + right_size)"
     jaccard = F.arrow_udf(kernels.trigram_similarities, "double")
     # The optimizer doesn't count exploded rows, and would broadcast a side that isn't small.
     return (
         first.join(second.hint("merge"), ["_trigram", *keys])
-        .where(may_be_similar)
+        .where(_may_be_similar(min_similarity))
         .select(*keys, "left", "right")
         .distinct()
         .withColumn("similarity", computed_once(jaccard("left", "right")))
@@ -61,15 +59,35 @@ def _commonness(lines: DataFrame, text: str) -> list[int]:
 def _by_rare_trigram(
     lines: DataFrame, side: str, keys: Sequence[str], commonness: list[int], min_similarity: float
 ) -> DataFrame:
-    """One row per line and ``_trigram`` of its prefix, with the line's size and bitmap."""
+    """One row per line and ``_trigram`` of its prefix, with its place, the size and a bitmap."""
     hashes = F.transform(F.array_distinct(trigrams(side)), lambda trigram: F.xxhash64(trigram))
     common = table_entry(commonness, f"int(pmod(h, {_FREQUENCY_BUCKETS}))", "bigint")
     ordered = f"sort_array(transform(_hashes, h -> shiftleft({common}, 54) | h >>> 10))"
     spare = f"int(size(_hashes) * {1 - min_similarity + _ROUNDING}d)"
-    bitmap = "aggregate(_hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, int(h & 63)))"
+    prefix = F.posexplode_outer(F.expr(f"slice({ordered}, 1, {spare} + 1)"))
+    bitmap = {
+        f"{side}_bits{word}": F.expr(
+            f"""aggregate(filter(_hashes, h -> pmod(h >> 6, {_BITMAP_WORDS}) = {word}), 0L,
+                (bits, h) -> bits ^ shiftleft(1L, int(h & 63)))"""
+        )
+        for word in range(_BITMAP_WORDS)
+    }
     return (
         dealt_out(lines.where(F.length(side) >= 3), *keys, side)
         .withColumn("_hashes", computed_once(hashes))
-        .withColumns({f"{side}_size": F.size("_hashes"), f"{side}_bits": F.expr(bitmap)})
-        .withColumn("_trigram", F.expr(f"explode_outer(slice({ordered}, 1, {spare} + 1))"))
+        .withColumns({f"{side}_size": F.size("_hashes"), **bitmap})
+        .select("*", prefix.alias(f"{side}_place", "_trigram"))
     )
+
+
+def _may_be_similar(min_similarity: float) -> str:
+    """Cheap tests that every similar pair passes where it meets on its rarest shared trigram.
+
+    Enough trigrams must follow that one in both lines, and the bitmaps can differ in no more bits
+    than the lines do in trigrams.
+    """
+    both = "(left_size + right_size)"
+    needed = f"{min_similarity / (1 + min_similarity) - _ROUNDING}d * {both}"
+    following = "least(left_size - left_place, right_size - right_place)"
+    words = (f"bit_count(left_bits{word} ^ right_bits{word})" for word in range(_BITMAP_WORDS))
+    return f"{following} >= {needed} and {' + '.join(words)} <= {both} - 2 * {needed}"

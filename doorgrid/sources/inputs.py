@@ -30,6 +30,7 @@ class Inputs:
         self.spark = spark
         self.folder = Folder(spark, data_dir)
         self._tables: dict[tuple, DataFrame] = {}
+        self._listings: dict[Register, dict[Source, list[FileInfo]]] = {}
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """The given columns of a table, or all its usual ones. Fails if one is missing."""
@@ -71,13 +72,10 @@ class Inputs:
         return self._spread(whole, register.table)
 
     def sources(self, register: Register) -> dict[Source, list[FileInfo]]:
-        """The sources of a register that are present, with their files."""
-        if self.has_table(register.table):
-            expected = [Source(f"{register.table}.parquet", register.name)]
-        else:
-            expected = [source for source in self._catalog if source.register == register.name]
-        listed = {source: self.folder.files(source.path) for source in expected}
-        return {source: files for source, files in listed.items() if files}
+        """The sources of a register that are present, with their files, as first listed."""
+        if register not in self._listings:
+            self._listings[register] = self._list(register)
+        return self._listings[register]
 
     def table_files(self, *names: str) -> list[FileInfo]:
         return [file for name in names for file in self.folder.files(f"{name}.parquet")]
@@ -91,6 +89,14 @@ class Inputs:
             f"nor delivered files under {register.name}/"
         )
 
+    def _list(self, register: Register) -> dict[Source, list[FileInfo]]:
+        if self.has_table(register.table):
+            expected = [Source(f"{register.table}.parquet", register.name)]
+        else:
+            expected = [source for source in self._catalog if source.register == register.name]
+        listed = {source: self.folder.files(source.path) for source in expected}
+        return {source: files for source, files in listed.items() if files}
+
     def _table_path(self, name: str) -> str:
         return self.folder.path(f"{name}.parquet")
 
