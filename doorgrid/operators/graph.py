@@ -15,37 +15,39 @@ from doorgrid.operators.joins import lookup
 from doorgrid.storage.scratch import materialize
 
 TILE_CELLS = 128
+LAST_PASS_EDGES = 500_000
 
+_ROOTS_SCHEMA = "node long, root long, priority long"
 _HOPS_SCHEMA = "q long, r long, hops int, source long"
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def with_component(
+    rows: DataFrame, node: str, edges: DataFrame, last_pass_edges: int = LAST_PASS_EDGES
+) -> DataFrame:
     """Add ``component``, which is equal for rows whose bigint ``node`` is connected by edges.
 
     ``edges`` has ``src`` and ``dst``. Each pass merges the nodes that one task's share of the
     edges connects, into the node of lowest random priority. The graph shrinks by a constant
-    factor per pass, however long its chains, and faster if near nodes have near numbers.
+    factor per pass, however long its chains, and faster if near nodes have near numbers. Once
+    at most ``last_pass_edges`` are left, one task finishes them.
     """
     merges = []
     for seed in count():
         low, high = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
         edges = materialize(edges.where(F.col("src") != F.col("dst")).select(low, high).distinct())
-        if edges.isEmpty():
+        merge_locally = partial(kernels.local_components, seed=seed)
+        if edges.count() <= last_pass_edges:
+            whole = partial(merge_locally, batches_per_chunk=None)
+            final = materialize(edges.coalesce(1).mapInArrow(whole, _ROOTS_SCHEMA).drop("priority"))
             break
-        local = edges.repartitionByRange("src", "dst").mapInArrow(
-            partial(kernels.local_components, seed=seed), "node long, root long, priority long"
-        )
+        local = edges.repartitionByRange("src", "dst").mapInArrow(merge_locally, _ROOTS_SCHEMA)
         merge = materialize(local.groupBy("node").agg(F.min_by("root", "priority").alias("root")))
         edges = _merged(_merged(edges, "src", merge), "dst", merge)
         merges.append(merge)
-    labelled = rows.withColumn("component", F.col(node))
-    if not merges:
-        return labelled
     # Composing from the last and smallest merge backwards lets the rows be joined only once.
-    final = merges.pop()
     for merge in reversed(merges):
         final = _merged(merge, "root", final)
-    return _merged(labelled, "component", final)
+    return _merged(rows.withColumn("component", F.col(node)), "component", final)
 
 
 def _merged(rows: DataFrame, node: str, merge: DataFrame) -> DataFrame:

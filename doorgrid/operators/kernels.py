@@ -26,9 +26,11 @@ def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(31)
 
 
-def local_components(edges: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def local_components(
+    edges: Iterator[pa.RecordBatch], seed: int, batches_per_chunk: int | None = _BATCHES_PER_CHUNK
+) -> Iterator[pa.RecordBatch]:
     """For each node of a chunk of edges, the node of lowest random priority that it reaches."""
-    while chunk := list(islice(edges, _BATCHES_PER_CHUNK)):
+    while chunk := list(islice(edges, batches_per_chunk)):
         table = pa.Table.from_batches(chunk)
         ends = np.concatenate([table["src"].to_numpy(), table["dst"].to_numpy()])
         priority, first, rank = np.unique(

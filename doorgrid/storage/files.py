@@ -28,6 +28,10 @@ class Folder:
     def path(self, name: str = "") -> str:
         return f"{self.root}/{name}" if name else self.root
 
+    def uri(self) -> str:
+        """The folder's full address, for libraries that don't know the default file system."""
+        return self._fs.makeQualified(self._locate("")).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 

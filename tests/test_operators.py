@@ -63,13 +63,14 @@ def test_adjacent_values_cross_slices(spark, many_partitions, skewed):
     assert_same_rows(ordering.with_adjacent(rows, ["key"], ["at"], "value"), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_lone_nodes(spark, many_partitions):
+@pytest.mark.parametrize("last_pass_edges", [0, 20, graph.LAST_PASS_EDGES])
+def test_components_of_a_long_chain_a_star_and_lone_nodes(spark, many_partitions, last_pass_edges):
     nodes = random.Random(2).sample(range(-(2**61), 2**61), 700)
     chain, star, lone = nodes[:500], nodes[500:697], nodes[697:]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), (lone[0], lone[0])] * 2
     rows = frame(spark, "id long", [(node,) for node in nodes])
     links = frame(spark, "src long, dst long", edges)
-    found = dict(rows_of(graph.with_component(rows, "id", links)))
+    found = dict(rows_of(graph.with_component(rows, "id", links, last_pass_edges)))
     labels = [{found[node] for node in part} for part in (chain, star, *zip(lone))]
     assert [len(label) for label in labels] == [1] * 5
     assert len(set.union(*labels)) == 5
