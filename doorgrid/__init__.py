@@ -3,7 +3,7 @@
 from doorgrid.operators.cells import with_cells
 from doorgrid.operators.standardize import AddressFields, standardize_address
 from doorgrid.plans.stages import RunOptions, resume, run_all_registers
-from doorgrid.registers import AddressColumns
+from doorgrid.registers import AddressColumns, Scope
 from doorgrid.session import build_session
 from doorgrid.workspace import Workspace
 
@@ -13,6 +13,7 @@ __all__ = [
     "AddressColumns",
     "AddressFields",
     "RunOptions",
+    "Scope",
     "Workspace",
     "build_session",
     "resume",

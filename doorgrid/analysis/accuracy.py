@@ -1,17 +1,27 @@
 """How far geocoded, cached and measured points are from where they should be."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import distance_m, is_valid_point
 from doorgrid.functions.hexgrid import RESOLUTIONS, cell_of
-from doorgrid.operators.gazetteer import MATCH_FIELDS, TIERS, nivel_of, tier_rows, under_each_tier
-from doorgrid.operators.geocode import Geocoder, first_match
-from doorgrid.operators.joins import lookup
+from doorgrid.operators.gazetteer import (
+    DOOR,
+    MATCH_FIELDS,
+    TIERS,
+    nivel_of,
+    tier_rows,
+    under_each_tier,
+)
+from doorgrid.operators.geocode import Geocoder, Matcher, first_match, match_fields
+from doorgrid.operators.joins import broadcast_if_small, lookup, union_all
 from doorgrid.operators.nearby import POINT
 from doorgrid.operators.ordering import exact_median, top_per_group
+from doorgrid.operators.places import Places
 from doorgrid.operators.polygons import with_containing_area
-from doorgrid.registers import ADDRESS
+from doorgrid.registers import ADDRESS, AddressColumns
 from doorgrid.storage.scratch import materialize
 
 _MATCHED_POINT = ("matched_point.lon", "matched_point.lat")
@@ -26,7 +36,7 @@ def position_errors(addresses: DataFrame) -> DataFrame:
     """
     addresses = materialize(addresses)
     leaders = materialize(_first_two_per_key(addresses), partition_by=["tier"])
-    tiers = [tier_rows(leaders, tier, "offer") for tier in range(len(TIERS))]
+    tiers = {tier: tier_rows(leaders, tier, "offer") for tier in range(len(TIERS))}
     offered = (F.get("offer", place) for place in (0, 1))
     others = (F.when(other["code_address"] != F.col("code_address"), other) for other in offered)
     return first_match(addresses, tiers, F.coalesce(*others)).select(
@@ -52,6 +62,46 @@ def _first_two_per_key(addresses: DataFrame) -> DataFrame:
     )
 
 
+def confirmed_cases(reviews: DataFrame, addresses: DataFrame, places: Places) -> DataFrame:
+    """The match fields of each typed address that a clerk tied to a census address, its ``truth``.
+
+    That address must be usable and on a named street. A pair counts as often as it was confirmed.
+    """
+    truths = addresses.where(F.col("rua").isNotNull()).select(
+        "code_address", F.struct(*DOOR, "lon", "lat").alias("truth")
+    )
+    towns = places.municipalities.select("code_muni", F.col("code_muni").alias("municipio"))
+    cases = reviews.where("same_place").join(truths, "code_address")
+    placed = cases.join(broadcast_if_small(towns), "code_muni", "left")
+    return match_fields(placed, places, AddressColumns(estado=None), ["truth"])
+
+
+def review_scores(
+    cases: DataFrame, addresses: DataFrame, matchers: Mapping[str, Matcher]
+) -> DataFrame:
+    """Per matcher and level: all cases, those on the right street and door, the median error."""
+    matched = union_all(
+        matcher.match(cases).select(
+            F.lit(name).alias("matcher"),
+            F.coalesce("nivel", F.lit("unmatched")).alias("nivel"),
+            F.col("matched_address").alias("code_address"),
+            distance_m("lon", "lat", "truth.lon", "truth.lat").alias("error_m"),
+            "truth",
+        )
+        for name, matcher in matchers.items()
+    )
+    judged = materialize(lookup(matched, addresses.select("code_address", *DOOR), ["code_address"]))
+    town, street, number = (F.col(field) == F.col(f"truth.{field}") for field in DOOR)
+    keys = ["matcher", "nivel"]
+    counts = judged.groupBy(*keys).agg(
+        F.count("*").alias("n_cases"),
+        F.count_if(town & street).alias("n_right_street"),
+        F.count_if(town & street & number).alias("n_right_door"),
+    )
+    medians = exact_median(judged, keys, "error_m").withColumnRenamed("median", "median_error_m")
+    return counts.join(medians.drop("n_rows"), keys, "left")
+
+
 def cell_agreement(errors: DataFrame) -> DataFrame:
     """Per match level and resolution, how often the geocoded point lies in the right cell."""
     is_right = [

@@ -1,13 +1,15 @@
 """The command line: ``python -m doorgrid --help``."""
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorgrid.operators.cells import EQUAL_AREA, GRIDS
+from doorgrid.lineage import EXACT, MATCHINGS
 from doorgrid.plans import (
     curation,
     fields,
@@ -20,7 +22,7 @@ from doorgrid.plans import (
     spatial,
     stages,
 )
-from doorgrid.registers import REGISTERS, AddressColumns
+from doorgrid.registers import EQUAL_AREA, GRIDS, PERSON_BATCHES, REGISTERS, AddressColumns, Scope
 from doorgrid.session import build_session
 from doorgrid.streaming import families, updates
 from doorgrid.workspace import Workspace
@@ -38,7 +40,6 @@ _JOB_MODULES = (
     families,
     updates,
 )
-_MAX_SHOWN_ROWS = 10_000
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -66,7 +67,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Treat and geolocate registers, and print the manifest."""
-    options = stages.RunOptions(args.branches, args.per_step, grid=args.grid, force=args.force)
+    years = {name: (int(first), int(last)) for name, first, last in args.years}
+    options = stages.RunOptions(
+        args.branches,
+        args.per_step,
+        grid=args.grid,
+        force=args.force,
+        matching=args.matching,
+        scope=Scope(years, args.batches),
+    )
     choice = (args.registers, args.stages, options)
     _show(stages.run_all_registers(spark, args.input, args.output, *choice))
 
@@ -98,7 +107,10 @@ def _geocode(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _show(report: DataFrame) -> None:
-    report.orderBy(*report.columns).show(_MAX_SHOWN_ROWS, truncate=False)
+    """Print all rows in order as tab-separated values, fetching one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(report.columns)
+    writer.writerows(report.orderBy(*report.columns).toLocalIterator())
 
 
 def _store(work: Workspace, name: str, result: DataFrame) -> None:
@@ -129,13 +141,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--registers", nargs="+", choices=REGISTERS, default=list(REGISTERS))
     run.add_argument("--stages", nargs="+", choices=stages.STAGES, default=stages.STAGES)
     run.add_argument("--branches", nargs="+", help="years, batches or year/state labels")
-    run.add_argument("--per-step", type=int, help="branches per Spark job; all by default")
+    run.add_argument("--per-step", type=int, help="branches per Spark job")
+    run.add_argument("--batches", type=int, default=PERSON_BATCHES, help="batches of persons")
+    run.add_argument(
+        "--years", nargs=3, action="append", default=[], metavar=("REGISTER", "FIRST", "LAST")
+    )
+    run.add_argument("--grid", choices=GRIDS, help="by default each register's own")
+    run.add_argument("--matching", choices=MATCHINGS, default=EXACT)
     run.add_argument("--force", action="store_true", help="also rewrite unchanged branches")
 
     geocode.add_argument("table", help="Parquet file or folder")
     geocode.add_argument("--cache", help="name of the geocode cache to use and extend")
     for flag, field in zip(("line", "bairro", "cep", "city", "state"), AddressColumns._fields):
         geocode.add_argument(f"--{flag}", dest=field, metavar="COLUMN")
-    for command in (run, geocode):
-        command.add_argument("--grid", choices=GRIDS, default=EQUAL_AREA)
+    geocode.add_argument("--grid", choices=GRIDS, default=EQUAL_AREA)
     return parser

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,3 +23,17 @@ def raise_together(errors: Sequence[Exception]) -> None:
         raise ExceptionGroup("several parts of the run failed", errors)
     if errors:
         raise errors[0]
+
+
+def computed_by_one_thread(compute: Callable) -> property:
+    """Like ``cached_property``, but a thread waits if another is computing the value already."""
+    name = f"_computed_{compute.__name__}"
+
+    @wraps(compute)
+    def value(owner: object) -> object:
+        with vars(owner).setdefault(f"{name}_lock", Lock()):
+            if name not in vars(owner):
+                vars(owner)[name] = compute(owner)
+        return vars(owner)[name]
+
+    return property(value)

@@ -1,23 +1,25 @@
-"""Strict splitting of semicolon-separated lines.
+"""Strict splitting of delimited lines.
 
 Spark's CSV reader repairs stray quotes silently and binds all files to one header. These
 expressions let a job tell bad lines from good ones and read each file by its own header.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from doorgrid.functions.text import empty_to_null
 
-# A quoted or bare field with its closing semicolon, starting where the previous one ended.
-_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^";]*+);'
-
 
-def raw_fields(line: Column) -> Column:
+def raw_fields(line: Column, separator: str = ";") -> Column:
     """The fields of a line with their quotes; null if a quote is stray or unclosed."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
-    return F.when(~line.contains('"'), F.split(line, ";", -1)).when(
-        F.array_join(fields, ";") == line, fields
+    mark = re.escape(separator)
+    # A quoted or bare field with its closing separator, starting where the previous one ended.
+    field = rf'\G("[^"]*+(?:""[^"]*+)*+"|[^"{mark}]*+){mark}'
+    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
+    return F.when(~line.contains('"'), F.split(line, mark, -1)).when(
+        F.array_join(fields, separator) == line, fields
     )
 
 

@@ -1,49 +1,154 @@
 """What each branch of a register's two stages is built from. It is outdated if that changes."""
 
-from collections.abc import Collection, Iterable
+import json
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from threading import Lock
+from typing import NamedTuple
 
+from doorgrid.functions.geo import is_valid_point
 from doorgrid.operators.batches import batch_labels
 from doorgrid.operators.places import Places
 from doorgrid.registers import CENSUS_ADDRESS, PERSON, Register
 from doorgrid.sources.catalog import Source
 from doorgrid.sources.inputs import Inputs
+from doorgrid.sources.schemas import column_names
 from doorgrid.storage.branches import BranchTable
-from doorgrid.storage.files import FileInfo
+from doorgrid.storage.files import Folder, digest_of_rows, fingerprint
 
 TREATED, GEOLOCATED = STAGES = ("treated", "geolocated")
+EXACT, TOLERANT, LEARNED = MATCHINGS = ("exact", "tolerant", "learned")
 
 
-def treated_inputs(inputs: Inputs, places: Places, register: Register) -> dict[str, list[FileInfo]]:
-    """For each branch that has a source: that source's files and those of the place tables."""
-    sources = inputs.sources(register)
-    if not sources:
-        raise inputs.not_found(register)
-    place_files = inputs.table_files("states", "municipalities")
-    own_files = {
-        branch: [file for source in feeding(sources, [branch]) for file in sources[source]]
-        for branch in _possible_branches(inputs, places, register)
-    }
-    return {branch: files + place_files for branch, files in own_files.items() if files}
+class CensusContents(NamedTuple):
+    """The branches that a census file has rows of, and a digest of its rows with a valid point."""
 
+    branches: list[str]
+    digest: int
 
-def geolocated_inputs(treated: BranchTable, gazetteer_version: str, grid: str) -> dict[str, dict]:
-    """For each finished treated branch: its version, the gazetteer's, and the grid."""
-    return {
-        branch: {"treated": entry.built_from, "gazetteer": gazetteer_version, "grid": grid}
-        for branch, entry in treated.finished().items()
-    }
 
+def geolocated_stage(register: Register, grid: str | None = None, matching: str = EXACT) -> str:
+    """The name of a geolocated table. Every way of matching and every grid has one of its own."""
+    unusual = [part for part in (matching, grid) if part not in (EXACT, None, register.grid)]
+    return "_".join([GEOLOCATED, *unusual])
 
-def feeding(sources: Iterable[Source], branches: Collection[str]) -> list[Source]:
-    """The sources that may hold rows of the branches; all of them if no branch is named."""
-    years = {branch.split("/")[0] for branch in branches}
-    return [s for s in sources if not years or s.ano is None or str(s.ano) in years]
 
+class Lineage:
+    """Tells from the listing of the input folder which sources feed which branches.
 
-def _possible_branches(inputs: Inputs, places: Places, register: Register) -> list[str]:
-    if register == PERSON:
-        return batch_labels()
-    if register == CENSUS_ADDRESS:
-        labelled = places.with_state_label(inputs.register(register, spread=False))
+    Only census files are looked into, because one may hold rows of another state. That happens
+    once for each version of a file; what is found is kept in the folder ``records``.
+    """
+
+    def __init__(self, inputs: Inputs, places: Places, records: Folder):
+        self._inputs, self._places, self._records = inputs, places, records
+        self._contents: dict[Source, CensusContents] | None = None
+        self._contents_lock = Lock()
+        self._errors: list[Exception] = []
+
+    def feeding(self, register: Register, stored: BranchTable) -> dict[str, list[Source]]:
+        """The sources of each branch that has any.
+
+        A stored batch or state that its sources no longer fill still has them, and is emptied.
+        """
+        sources = self._inputs.sources(register)
+        if not sources:
+            raise self._inputs.not_found(register)
+        planned = defaultdict(list)
+        for source in sources:
+            for branch in self._branches(register, source):
+                planned[branch].append(source)
+        if register in (PERSON, CENSUS_ADDRESS):
+            by_path = {source.path: source for source in sources}
+            for branch, used in stored.recorded_inputs().items():
+                if branch not in planned and by_path.keys() >= used["sources"].keys():
+                    planned[branch] = [by_path[path] for path in used["sources"]]
+        return dict(planned)
+
+    def treated_inputs(
+        self, register: Register, feeding: Mapping[str, Collection[Source]]
+    ) -> dict[str, dict]:
+        """For each branch, the versions of its sources and of the place tables."""
+        versions = self._inputs.sources(register)
+        shared = self._inputs.table_versions("states", "municipalities")
+        if register == PERSON:
+            shared["batches"] = self._inputs.scope.batches
+        return {
+            branch: {"sources": {source.path: versions[source] for source in sources}, **shared}
+            for branch, sources in feeding.items()
+        }
+
+    def readable_census(self) -> list[Source]:
+        """The census sources, without the delivered files that are broken."""
+        if self._inputs.has_table(CENSUS_ADDRESS.table):
+            return list(self._inputs.sources(CENSUS_ADDRESS))
+        return list(self._census_contents())
+
+    def census_errors(self) -> list[Exception]:
+        """Why each of the other census files can't be read."""
+        self.readable_census()
+        return self._errors
+
+    def gazetteer_version(self) -> str:
+        """Changes with the gazetteer's inputs; of delivered files, only located rows count."""
+        if self._inputs.has_table(CENSUS_ADDRESS.table):
+            census = list(self._inputs.sources(CENSUS_ADDRESS).values())
+        else:
+            census = sum(contents.digest for contents in self._census_contents().values())
+        return fingerprint([census, self._inputs.table_versions("municipalities")])
+
+    def _branches(self, register: Register, source: Source) -> Collection[str]:
+        if register == PERSON:
+            return batch_labels(self._inputs.scope.batches)
+        if register != CENSUS_ADDRESS:
+            years = [source.ano] if source.ano else self._inputs.scope.years_of(register)
+            return [str(ano) for ano in years]
+        if source.uf:
+            found = self._census_contents().get(source)
+            return {f"{source.ano}/{source.uf}", *(found.branches if found else ())}
+        labelled = self._places.with_state_label(self._inputs.register(register, spread=False))
         return [f"{ano}/{uf}" for ano, uf in labelled.select("ano", "uf").distinct().collect()]
-    return [str(ano) for ano in register.years]
+
+    def _census_contents(self) -> dict[Source, CensusContents]:
+        with self._contents_lock:
+            if self._contents is None:
+                states = self._inputs.table_versions("states")
+                names = {
+                    source: f"{fingerprint([source, version, states])}.json"
+                    for source, version in self._inputs.sources(CENSUS_ADDRESS).items()
+                }
+                unknown = [source for source in names if not self._records.exists(names[source])]
+                for source, contents in self._inspect(unknown).items():
+                    self._records.write_text(names[source], json.dumps(contents))
+                self._contents = {
+                    source: CensusContents(*json.loads(self._records.read_text(name)))
+                    for source, name in names.items()
+                    if self._records.exists(name)
+                }
+            return self._contents
+
+    def _inspect(self, sources: Sequence[Source]) -> dict[Source, CensusContents]:
+        """Scan census files in one job. If that fails, halve them until the broken ones are out."""
+        try:
+            return self._scan(sources) if sources else {}
+        except Exception as error:
+            if len(sources) == 1:
+                self._errors.append(error)
+                return {}
+            half = len(sources) // 2
+            return self._inspect(sources[:half]) | self._inspect(sources[half:])
+
+    def _scan(self, sources: Sequence[Source]) -> dict[Source, CensusContents]:
+        groups = (
+            self._places.with_state_label(self._inputs.delivered(CENSUS_ADDRESS, sources))
+            .groupBy("source", "ano", "uf", is_valid_point().alias("is_located"))
+            .agg(digest_of_rows(*column_names(CENSUS_ADDRESS.table)).alias("digest"))
+            .collect()
+        )
+
+        def contents(source: Source) -> CensusContents:
+            own = [group for group in groups if group.source == source.path]
+            digest = sum(int(group.digest) for group in own if group.is_located)
+            return CensusContents(sorted({f"{group.ano}/{group.uf}" for group in own}), digest)
+
+        return {source: contents(source) for source in sources}

@@ -20,10 +20,10 @@ def batch_labels(n_batches: int = PERSON_BATCHES) -> list[str]:
     return [str(number).zfill(LABEL_DIGITS) for number in range(1, n_batches + 1)]
 
 
-def batch_of_row(n_batches: int = PERSON_BATCHES) -> Column:
-    """The batch label of a row that has its ``row_no`` and the table's ``n_rows``."""
+def batch_of_row(n_batches: int = PERSON_BATCHES, row_no: str = "row_no") -> Column:
+    """The batch label of a row that has its number from 1 and the table's ``n_rows``."""
     size = f"((n_rows + {n_batches - 1}) div {n_batches})"
-    return zero_padded(F.expr(f"(row_no - 1) div {size} + 1"), LABEL_DIGITS)
+    return zero_padded(F.expr(f"({row_no} - 1) div {size} + 1"), LABEL_DIGITS)
 
 
 def batch_by_position(

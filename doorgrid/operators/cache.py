@@ -23,9 +23,16 @@ def current_entries(history: DataFrame) -> DataFrame:
     return top_per_group(history, CACHE_KEY, newest_first, 1).drop("place")
 
 
-def initial_entries(history: DataFrame) -> DataFrame:
-    """The first contents of a ``GeocodeCache`` table that takes over from such a log."""
-    return current_entries(history).withColumn("action", F.lit("kept")).select(*_STORED)
+def entries_from(history: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The contents of a ``GeocodeCache`` table that takes over from such a log.
+
+    If the table is ``stored`` already, it keeps its own answers for addresses that the log lacks.
+    """
+    taken = current_entries(history).withColumn("action", F.lit("kept")).select(*_STORED)
+    if stored is None:
+        return taken
+    own = stored.where(F.col("action") != "kept")
+    return taken.unionByName(lookup(own, history.select(*CACHE_KEY), CACHE_KEY, "left_anti"))
 
 
 def requests_to(
@@ -87,7 +94,8 @@ class GeocodeCache:
         pending = failed.withColumn("action", F.lit("retried")).unionByName(
             missing.withColumn("action", F.lit("inserted"))
         )
-        return self._table.replace(kept.unionByName(self._answer(pending)))
+        maintained = kept.unionByName(self._answer(pending))
+        return self._table.replace(maintained, built_from=self._table.built_from)
 
     def _answer(self, pending: DataFrame) -> DataFrame:
         answered = self._geocoder.geocode_few(pending)

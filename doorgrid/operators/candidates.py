@@ -4,14 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorgrid.functions.reuse import computed_once
-from doorgrid.functions.street import (
-    clean_line,
-    expand_abbreviations,
-    number_of,
-    split_line,
-    street_of,
-)
-from doorgrid.functions.text import empty_to_null, null_text, standardize_cep
+from doorgrid.functions.street import STREET_TYPES, TITLES, clean_line, expand_abbreviations
+from doorgrid.functions.text import digits_of, empty_to_null, null_text, standardize_cep
 from doorgrid.operators.edits import within_edits
 from doorgrid.operators.gazetteer import (
     ANY_DOOR,
@@ -20,13 +14,13 @@ from doorgrid.operators.gazetteer import (
     CEP,
     DOOR_IN_BAIRRO,
     MUNICIPIO,
-    STREET,
     STREET_IN_BAIRRO,
     tier_rows,
 )
 from doorgrid.operators.geocode import Geocoder
-from doorgrid.operators.joins import lookup
+from doorgrid.operators.joins import broadcast_if_small, lookup, tiled_join
 from doorgrid.operators.ordering import top_per_group
+from doorgrid.operators.refine import MAX_EDITS, can_bear
 from doorgrid.storage.scratch import materialize
 
 # A score runs from 0 to 100: points for the street's likeness, for how precisely the candidate
@@ -43,9 +37,18 @@ TIER_POINTS = {
 }
 NAMED_TOWN_POINTS = 5
 MIN_MATCH_SCORE = 70
+# A street that is less alike can't reach that score, and is no candidate.
+MIN_LIKENESS = (MIN_MATCH_SCORE - TIER_POINTS[DOOR_IN_BAIRRO] - NAMED_TOWN_POINTS) / STREET_POINTS
+
+# What is left of the likeness if only the words agree, or only the beginning of the line; if the
+# house number stands in an odd place; and if the street was typed in the neighbourhood's field.
+BY_WORDS, BY_BEGINNING, ODD_NUMBER_PLACE, SWAPPED_FIELDS = 0.95, 0.8, 0.9, 0.85
+
+# Words that don't tell one street from another.
+GENERIC_WORDS = (*STREET_TYPES.values(), *TITLES.values(), "DA", "DAS", "DE", "DO", "DOS")
 
 _CEP_IN_TEXT = r"(?:CEP:? ?)?\b([0-9]{2}\.?[0-9]{3}-?[0-9]{3})\b"
-_ANY_NUMBER = r"(?:\A| )0*+([1-9][0-9]*+)(?: |\z)"
+_NUMBER_WORD = r"\A(?:[0-9]++[A-Z]?|S/?N)\z"
 
 
 def scored_candidates(
@@ -54,19 +57,22 @@ def scored_candidates(
     """The ``top`` candidates for each distinct address, numbered by ``place``.
 
     Streets are sought in the named municipality and in the postal code's home (``cep_homes``),
-    by the street line and by the neighbourhood field. A match by postal code, neighbourhood or
-    municipality competes with them. The address's ``status`` is 'matched' if its best candidate
-    scores high enough, 'tied' if two share that score, and otherwise 'unmatched'. An address
-    without any candidate keeps one row, with a score of 0.
+    or else in the whole state, by the street line and by the neighbourhood field. No street that
+    could reach the match score is missed. A match by postal code, neighbourhood or municipality
+    competes with them. The address's ``status`` is 'matched' if its best candidate scores high
+    enough, 'tied' if two share that score, and otherwise 'unmatched'. An address without any
+    candidate keeps one row, with a score of 0.
     """
     readings = materialize(_readings(addresses, geocoder, cep_homes))
-    streets = _likely_streets(readings, tier_rows(geocoder.gazetteer, ANY_STREET))
-    on_streets = readings.join(streets, ["code_muni", "line"]).withColumn(
-        "likeness", _likeness(F.col("line"), F.col("rua"))
+    streets = materialize(_streets_by_area(geocoder, readings))
+    weight = F.when(F.col("swapped"), SWAPPED_FIELDS).otherwise(1)
+    on_streets = (
+        readings.drop("code_muni")
+        .join(_likely_streets(readings, streets), ["area", "line"])
+        .withColumn("likeness", weight * F.col("likeness"))
     )
-    no_street = {"rua": null_text(), "likeness": F.lit(0)}
-    coarse = readings.where(~F.col("swapped")).withColumns(no_street)
-    guesses = on_streets.unionByName(coarse).withColumn("numero", computed_once(_house_number()))
+    no_street = {"rua": null_text(), "numero": null_text(), "likeness": F.lit(0)}
+    guesses = on_streets.unionByName(readings.where(~F.col("swapped")).withColumns(no_street))
     tier_points = F.lit([TIER_POINTS[tier] for tier in sorted(TIER_POINTS)])
     score = (
         STREET_POINTS * F.col("likeness")
@@ -86,7 +92,10 @@ def scored_candidates(
 
 
 def _readings(addresses: DataFrame, geocoder: Geocoder, cep_homes: DataFrame) -> DataFrame:
-    """Up to four readings of an address: in two towns, with two fields taken for the street."""
+    """Up to four readings of an address: in two towns, with two fields taken for the street.
+
+    The ``area`` to search is the town's code or, without a town, the state's with a minus sign.
+    """
     line, bairro = F.col("_line"), F.col("_bairro")
     cep_in_line = standardize_cep(F.regexp_extract(line, _CEP_IN_TEXT, 1))
     parsed = (
@@ -95,6 +104,7 @@ def _readings(addresses: DataFrame, geocoder: Geocoder, cep_homes: DataFrame) ->
         .select(
             F.struct(*addresses.columns).alias("address"),
             F.col("muni.code").alias("named_town"),
+            F.col("state.code").alias("code_state"),
             F.coalesce(standardize_cep("cep"), cep_in_line).alias("cep"),
             F.trim(F.regexp_replace(line, f" ?{_CEP_IN_TEXT}", "")).alias("_line"),
             bairro,
@@ -108,6 +118,7 @@ def _readings(addresses: DataFrame, geocoder: Geocoder, cep_homes: DataFrame) ->
         .select(
             "address",
             "code_muni",
+            F.coalesce("code_muni", -F.col("code_state")).alias("area"),
             "cep",
             (F.col("code_muni") == F.col("named_town")).eqNullSafe(True).alias("in_named_town"),
             both_ways.alias("swapped", "line", "bairro"),
@@ -116,52 +127,118 @@ def _readings(addresses: DataFrame, geocoder: Geocoder, cep_homes: DataFrame) ->
     )
 
 
+def _streets_by_area(geocoder: Geocoder, readings: DataFrame) -> DataFrame:
+    """Every street under its town and, if any reading needs that, under its state too."""
+    streets = tier_rows(geocoder.gazetteer, ANY_STREET, digits_of("rua").alias("digits"))
+    states = geocoder.places.municipalities.selectExpr("code_muni", "-code_state as area")
+    searched = readings.where(F.col("area") < 0).select("area").distinct()
+    in_states = streets.join(broadcast_if_small(states), "code_muni")
+    in_towns = streets.withColumn("area", F.col("code_muni"))
+    return in_towns.unionByName(in_states.join(F.broadcast(searched), "area", "left_semi"))
+
+
 def _likely_streets(readings: DataFrame, streets: DataFrame) -> DataFrame:
-    """The streets (``rua``) that a town's ``line`` may mean.
+    """The streets that an area's ``line`` may mean, each with its ``likeness`` and ``numero``.
 
-    These are the streets whose rarest word the line holds, and those within two edits of it.
-    Filing a street under one rare word keeps words like 'RUA' out of the join.
+    A street is compared with the ``typed`` part of each parse that has the same digits, so a word
+    of the line is either the street's number or the house's, never both.
     """
-    lines = materialize(readings.select("code_muni", "line").dropna().distinct())
-    words = streets.withColumn("word", F.explode(F.array_distinct(F.split("rua", " "))))
-    counted = lookup(words, words.groupBy("code_muni", "word").count(), ["code_muni", "word"])
-    # The first word is the street type, which is the part most often left out.
-    rarest_first = [F.col("rua").startswith(F.col("word")), "count", -F.length("word"), "word"]
-    filed = top_per_group(counted, STREET, rarest_first, 1)
-    line_words = lines.withColumn("word", F.explode(F.array_distinct(F.split("line", " "))))
-    by_word = line_words.join(filed.hint("merge"), ["code_muni", "word"])
-
-    typed = lines.withColumn("rua", street_of(split_line("line")))
-    unknown = typed.select(*STREET).distinct().join(streets, list(STREET), "left_anti")
-    respelled = within_edits(unknown, streets, ["code_muni"], "rua", 2)
-    by_spelling = typed.join(respelled.select("left.*", "right"), list(STREET))
-    return (
-        by_word.select("code_muni", "line", "rua")
-        .union(by_spelling.select("code_muni", "line", "right.rua"))
+    numbers = F.size(F.filter(F.split("rua", " "), lambda word: word.rlike(_NUMBER_WORD)))
+    most_numbers = streets.agg(F.max(numbers)).first()[0] or 0
+    lines = readings.select("area", "line").dropna().distinct()
+    parses = materialize(
+        _parses(lines, most_numbers).join(
+            streets.select("area", "digits").distinct(), ["area", "digits"], "left_semi"
+        )
+    )
+    typed = parses.select("area", "digits", "typed").distinct()
+    pair = ("area", "typed", "code_muni", "rua")
+    by_spelling = within_edits(
+        typed.select("area", F.col("typed").alias("rua")), streets, ["area"], "rua", MAX_EDITS
+    ).select("left.area", "left.rua", "right.code_muni", "right.rua")
+    words = typed.withColumn("word", F.explode(F.array_distinct(F.split("typed", " "))))
+    alike = (
+        tiled_join(words, _filed_by_word(streets), ["area", "digits", "word"])
+        .select(*pair)
+        .union(by_spelling)
+        .withColumn("likeness", computed_once(likeness(F.col("typed"), F.col("rua"))))
+        .where(F.col("likeness") >= MIN_LIKENESS)
         .distinct()
     )
+    weighed = parses.join(alike, ["area", "typed"]).withColumn(
+        "likeness", F.col("likeness") * F.col("weight")
+    )
+    street = ["area", "line", "code_muni", "rua"]
+    best = top_per_group(weighed, street, [F.desc("likeness"), "at"], 1)
+    return best.select(*street, "numero", "likeness")
+
+
+def _parses(lines: DataFrame, most_numbers: int) -> DataFrame:
+    """Every way to take a ``numero`` out of a line and leave a ``typed`` street, with a ``weight``.
+
+    The number is the word ``at`` some place, or none. The street ``ends`` there, or at a later
+    number, or with the line. No street has over ``most_numbers``, which bounds the useful places.
+    """
+    words, at, ends = F.col("words"), F.col("at"), F.col("ends")
+    numbered = F.transform(words, lambda word, place: F.when(word.rlike(_NUMBER_WORD), place))
+    places = F.slice(F.array_append(F.array_compact(numbered), F.size(words)), 1, most_numbers + 2)
+    before = F.regexp_replace(F.array_join(F.slice(words, 1, at), " "), r"( [^ ]++) Nº?\z", "$1")
+    after = F.slice(words, at + 2, F.greatest(ends - at - 1, F.lit(0)))
+    number_follows = F.get(words, at + 1).rlike(_NUMBER_WORD).eqNullSafe(True)
+    return (
+        lines.withColumn("words", F.split("line", " "))
+        .withColumn("places", computed_once(places))
+        .withColumn("at", F.explode("places"))
+        .withColumn("ends", F.explode("places"))
+        .where((ends == at) | (ends > at + 1) & ~number_follows)
+        .select(
+            *("area", "line", "at"),
+            F.concat_ws(" ", empty_to_null(before), after).alias("typed"),
+            empty_to_null(F.regexp_extract(F.get(words, at), "([1-9][0-9]*)", 1)).alias("numero"),
+            F.when((ends > at) | number_follows, ODD_NUMBER_PLACE).otherwise(1).alias("weight"),
+        )
+        .withColumn("digits", digits_of("typed"))
+    )
+
+
+def _filed_by_word(streets: DataFrame) -> DataFrame:
+    """Each street under the rarest words of its name, until the others can't make it alike enough.
+
+    A text that shares only those others has too few of the name's letters, even with no more words.
+    """
+    overlap = MIN_LIKENESS / BY_WORDS
+    words = streets.withColumn("word", F.explode(_name_words(F.col("rua"))))
+    counted = lookup(words, words.groupBy("area", "word").count(), ["area", "word"])
+    street = Window.partitionBy("area", "code_muni", "rua")
+    letters = F.sum(F.length("word"))
+    share = letters.over(street.orderBy(F.desc("count"), "word")) / letters.over(street)
+    filed = counted.withColumn("share", share).where(F.col("share") >= overlap / (2 - overlap))
+    return materialize(filed.drop("count", "share"))
 
 
-def _house_number() -> Column:
-    """The number in its usual place in the ``line``, or else any that isn't part of the ``rua``."""
-    beside_street = F.array_join(F.array_except(F.split("line", " "), F.split("rua", " ")), " ")
-    misplaced = empty_to_null(F.regexp_extract(beside_street, _ANY_NUMBER, 1))
-    return F.coalesce(number_of(split_line("line")), misplaced)
+def likeness(typed: Column, street: Column) -> Column:
+    """From 0 to 1: by spelling, by the words of the name in any order, or by the beginning."""
 
+    def letters(words: Column) -> Column:
+        return F.length(F.array_join(words, ""))
 
-def _likeness(line: Column, street: Column) -> Column:
-    """From 0 to 1: by spelling, or by the words that line and street share in any order."""
+    name, words = _name_words(street), F.split(typed, " ")
+    shared = letters(F.array_intersect(name, words))
+    foreign = letters(F.array_except(words, F.split(street, " ")))
+    edits = F.levenshtein(typed, street, MAX_EDITS)
+    return F.greatest(
+        F.when(typed == street, 1.0),
+        F.when((edits > 0) & can_bear(street, edits), 1 - edits / F.length(street)),
+        BY_WORDS * 2 * shared / (letters(name) + shared + foreign),
+        F.when(F.startswith(typed, F.concat(street, F.lit(" "))), BY_BEGINNING),
+    )
 
-    def share_of_letters(text: Column, other: Column) -> Column:
-        words = F.array_distinct(F.split(text, " "))
-        shared = F.array_intersect(words, F.split(other, " "))
-        return F.try_divide(F.length(F.array_join(shared, "")), F.length(F.array_join(words, "")))
 
-    typed = street_of(split_line(line))
-    edits = F.levenshtein(typed, street, 2)
-    by_spelling = F.when(edits >= 0, 1 - edits / F.length(street))
-    by_words = 0.7 * share_of_letters(street, line) + 0.25 * share_of_letters(typed, street)
-    return F.greatest(by_spelling, by_words)
+def _name_words(street: Column) -> Column:
+    """A street's distinct words that aren't generic, or all if it has no others."""
+    words = F.split(street, " ")
+    name = F.array_except(words, F.lit(list(GENERIC_WORDS)))
+    return F.when(F.size(name) > 0, name).otherwise(F.array_distinct(words))
 
 
 def _ranked(scored: DataFrame, top: int) -> DataFrame:

@@ -1,11 +1,10 @@
-"""Cell ids for points, on either of the two hexagon grids."""
+"""Cell ids for points, on either of the two hexagon grids or on both."""
 
 from pyspark.sql import DataFrame
 
 from doorgrid.functions.hexgrid import cell_columns
 from doorgrid.operators.h3 import with_h3_cells
-
-EQUAL_AREA, H3 = GRIDS = ("equal-area", "h3")
+from doorgrid.registers import EQUAL_AREA, GRIDS, H3
 
 
 def with_cells(points: DataFrame, grid: str = EQUAL_AREA) -> DataFrame:
@@ -15,4 +14,6 @@ def with_cells(points: DataFrame, grid: str = EQUAL_AREA) -> DataFrame:
     """
     if grid not in GRIDS:
         raise ValueError(f"the grid must be one of {GRIDS}, not {grid!r}")
-    return with_h3_cells(points) if grid == H3 else points.withColumns(cell_columns())
+    if grid != H3:
+        points = points.withColumns(cell_columns())
+    return points if grid == EQUAL_AREA else with_h3_cells(points)

@@ -1,5 +1,6 @@
 """The gazetteer: one census point for every door, street, postal code, neighbourhood and town."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,8 @@ TIERS = (
     Tier("municipio", ("code_muni",)),
 )
 DOOR_IN_BAIRRO, ANY_DOOR, STREET_IN_BAIRRO, ANY_STREET, CEP, BAIRRO, MUNICIPIO = range(len(TIERS))
+# The tiers that the geocoder joins with. The first two also answer for the tier before them.
+LOOKUP_TIERS = (ANY_DOOR, ANY_STREET, CEP, BAIRRO, MUNICIPIO)
 
 
 def with_census_fields(census: DataFrame) -> DataFrame:
@@ -69,13 +72,13 @@ def tier_key() -> dict[str, Column]:
     return {field: F.expr(f"if({_in_key(field)}, {field}, null)") for field in MATCH_FIELDS}
 
 
-def under_each_tier(addresses: DataFrame) -> DataFrame:
+def under_each_tier(addresses: DataFrame, tiers: Sequence[int] = range(len(TIERS))) -> DataFrame:
     """One row per address and ``tier`` that it can serve, under that tier's key.
 
     Doors and streets without a neighbourhood are kept under a null one.
     """
     return (
-        addresses.withColumn("tier", F.expr(f"explode(sequence(0, {len(TIERS) - 1}))"))
+        addresses.withColumn("tier", F.explode(F.lit(list(tiers))))
         .where(" and ".join(map(_is_present_if_needed, MATCH_FIELDS)))
         .withColumns(tier_key())
     )
@@ -84,10 +87,12 @@ def under_each_tier(addresses: DataFrame) -> DataFrame:
 def build_gazetteer(addresses: DataFrame) -> DataFrame:
     """One row per tier and key, with the point of its smallest ``code_address``.
 
-    A real address stands for its group, rather than an average that might lie in no street.
+    A real address stands for its group, rather than an average that might lie in no street. The
+    row of a door or street in any neighbourhood also maps each of its neighbourhoods to the entry
+    there, as ``by_bairro``, so that one join answers for both tiers.
     """
-    return (
-        under_each_tier(addresses)
+    entries = (
+        under_each_tier(addresses, (DOOR_IN_BAIRRO, STREET_IN_BAIRRO, CEP, BAIRRO, MUNICIPIO))
         .groupBy("tier", *MATCH_FIELDS)
         .agg(
             F.count("*").alias("n_addresses"),
@@ -96,6 +101,26 @@ def build_gazetteer(addresses: DataFrame) -> DataFrame:
             F.min_by("lat", "code_address").alias("lat"),
         )
     )
+    # Each door and street meets its namesakes in other neighbourhoods; other entries stay alone.
+    namesakes = entries.groupBy("tier", *DOOR, "cep", F.expr("if(rua is null, bairro, null)")).agg(
+        F.expr("sort_array(collect_list(struct(code_address, lon, lat, bairro, n_addresses))) own"),
+        F.sum("n_addresses").alias("n_in_all"),
+    )
+    by_bairro = """map_from_entries(transform(filter(own, e -> e.bairro is not null),
+        e -> (e.bairro, struct(tier, e.code_address as matched_address, e.lon, e.lat))))"""
+    return (
+        namesakes.selectExpr("*", "explode(sequence(if(rua is null, 0, -1), size(own) - 1)) as at")
+        .selectExpr("*", "at < 0 as sums_up", "own[greatest(at, 0)] as entry")
+        .selectExpr(
+            "tier + int(sums_up) as tier",
+            *DOOR,
+            "if(sums_up, null, entry.bairro) as bairro",
+            "cep",
+            "if(sums_up, n_in_all, entry.n_addresses) as n_addresses",
+            *("entry.code_address", "entry.lon", "entry.lat"),
+            f"if(sums_up, {by_bairro}, null) as by_bairro",
+        )
+    )
 
 
 def tier_rows(gazetteer: DataFrame, tier: int, *columns: Column | str) -> DataFrame:
@@ -112,7 +137,7 @@ def nivel_of(tier: str) -> Column:
 def by_level(gazetteer: DataFrame) -> DataFrame:
     """The gazetteer by match level, without the two tiers that only sum up over neighbourhoods."""
     listed = gazetteer.where(~F.col("tier").isin(ANY_DOOR, ANY_STREET))
-    return listed.select(nivel_of("tier").alias("nivel"), "*").drop("tier")
+    return listed.select(nivel_of("tier").alias("nivel"), "*").drop("tier", "by_bairro")
 
 
 def _in_key(field: str) -> str:

@@ -1,26 +1,23 @@
 """Geocoding by joins with the gazetteer, from the door down to the municipality."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.reuse import computed_once
 from doorgrid.functions.street import clean_line, number_of, split_line, street_of
-from doorgrid.functions.text import (
-    ColumnOrName,
-    column,
-    null_text,
-    standardize_cep,
-    standardize_text,
-)
-from doorgrid.operators.gazetteer import TIERS, nivel_of, tier_rows
+from doorgrid.functions.text import column, null_text, standardize_cep, standardize_text
+from doorgrid.operators.gazetteer import LOOKUP_TIERS, TIERS, nivel_of, tier_rows
 from doorgrid.operators.joins import fits_broadcast, lookup, union_all
 from doorgrid.operators.places import Places
 from doorgrid.registers import ADDRESS, AddressColumns
+from doorgrid.storage.files import Folder
 from doorgrid.storage.partitioned import stored_bytes
 from doorgrid.storage.scratch import materialize
+from doorgrid.storage.versioned import VersionedTable
 
 LOCATION = ("nivel", "lon", "lat")
 
@@ -30,6 +27,25 @@ _SHUFFLES_TO_DEDUPLICATE = 2
 _MOST_VARIED_FIRST = ("numero", "rua", "cep", "bairro", "code_muni")
 
 
+class Matcher(Protocol):
+    """Anything that adds the columns ``answer`` to match fields."""
+
+    places: Places
+    answer: tuple[str, ...]
+
+    def match(self, fields: DataFrame) -> DataFrame: ...
+
+
+def with_answers(
+    rows: DataFrame, matcher: Matcher, address: AddressColumns = ADDRESS, is_standard: bool = False
+) -> DataFrame:
+    """The rows with the matcher's answer. They may have columns named like the match fields."""
+    aliases = {f"_row{number}": name for number, name in enumerate(rows.columns)}
+    kept = [F.col(name).alias(alias) for alias, name in aliases.items()]
+    matched = matcher.match(match_fields(rows, matcher.places, address, kept, is_standard))
+    return matched.select(*aliases, *matcher.answer).toDF(*rows.columns, *matcher.answer)
+
+
 def match_fields(
     rows: DataFrame,
     places: Places,
@@ -59,17 +75,16 @@ def match_fields(
     )
 
 
-def first_match(
-    fields: DataFrame, tiers: Sequence[DataFrame], choice: ColumnOrName = "offer"
-) -> DataFrame:
+def first_match(fields: DataFrame, tiers: Mapping[int, DataFrame], choice: Column) -> DataFrame:
     """Add ``match``: the first non-null ``choice`` that one of the tiers gives a row.
 
     Each table has one row per key of its tier and the column ``offer``. Only the match so far is
     carried from one join to the next.
     """
-    match, unless_matched = column(choice), F.coalesce("match", choice)
-    for tier, offers in zip(TIERS, tiers, strict=True):
-        offered = fields.join(offers, sorted(tier.keys, key=_MOST_VARIED_FIRST.index), "left")
+    match, unless_matched = choice, F.coalesce("match", choice)
+    for tier, offers in tiers.items():
+        keys = sorted(TIERS[tier].keys, key=_MOST_VARIED_FIRST.index)
+        offered = fields.join(offers, keys, "left")
         fields, match = offered.withColumn("match", match).drop("offer"), unless_matched
     return fields.withColumn("match", computed_once(F.col("match")))
 
@@ -81,11 +96,20 @@ class Geocoder:
     size, from ``tier_bytes`` or else that of the whole gazetteer, is small enough.
     """
 
+    answer = (*LOCATION, "matched_address")
+
     def __init__(self, gazetteer: DataFrame, places: Places, tier_bytes: Sequence[int] = ()):
         self.gazetteer = gazetteer
         self.places = places
         sizes = tier_bytes or [stored_bytes(gazetteer)] * len(TIERS)
-        self._shuffled = {tier for tier, size in enumerate(sizes) if not fits_broadcast(size)}
+        self._shuffled = {tier for tier in LOOKUP_TIERS if not fits_broadcast(sizes[tier])}
+
+    @classmethod
+    def from_table(cls, table: VersionedTable, places: Places) -> "Geocoder":
+        """A geocoder for the current version of a stored gazetteer, with each tier's own size."""
+        gazetteer = table.read()
+        stored = Folder(gazetteer.sparkSession, *table.live_paths())
+        return cls(gazetteer, places, [stored.size_bytes(f"tier={n}") for n in range(len(TIERS))])
 
     @property
     def shuffles(self) -> bool:
@@ -127,31 +151,34 @@ class Geocoder:
         self, rows: DataFrame, address: AddressColumns = ADDRESS, is_standard: bool = False
     ) -> DataFrame:
         """Like ``geocode``, for rows whose addresses are already distinct."""
-        # The rows may have columns named like the match fields.
-        aliases = {f"_row{number}": name for number, name in enumerate(rows.columns)}
-        kept = [F.col(name).alias(alias) for alias, name in aliases.items()]
-        matched = self.match(match_fields(rows, self.places, address, kept, is_standard))
-        added = (*LOCATION, "matched_address")
-        return matched.select(*aliases, *added).toDF(*rows.columns, *added)
+        return with_answers(rows, self, address, is_standard)
 
     def match(self, fields: DataFrame) -> DataFrame:
         """Add the first ``tier`` that knows a row's match fields, its ``nivel`` and its point."""
         nivel = nivel_of("match.tier").alias("nivel")
-        return first_match(fields, self._tiers).select(*fields.columns, nivel, "match.*")
+        choice = F.expr("coalesce(try_element_at(offer.by_bairro, bairro), offer.anywhere)")
+        return first_match(fields, self._tiers, choice).select(*fields.columns, nivel, "match.*")
+
+    def match_few(self, fields: DataFrame) -> DataFrame:
+        """Like ``match``, but without shuffling a large gazetteer if the rows prove to be few."""
+        fields = materialize(fields)
+        can_narrow = self.shuffles and fits_broadcast(stored_bytes(fields))
+        return (self._narrowed_to(fields) if can_narrow else self).match(fields)
 
     def _narrowed_to(self, few_fields: DataFrame) -> "Geocoder":
         asked = F.broadcast(few_fields)
         entries = union_all(
-            self.gazetteer.where(F.col("tier") == number).join(asked, list(tier.keys), "left_semi")
-            for number, tier in enumerate(TIERS)
+            self.gazetteer.where(f"tier = {tier}").join(asked, list(TIERS[tier].keys), "left_semi")
+            for tier in LOOKUP_TIERS
         )
         return Geocoder(materialize(entries, partition_by=["tier"]), self.places)
 
     @cached_property
-    def _tiers(self) -> list[DataFrame]:
-        offer = F.expr("struct(tier, code_address as matched_address, lon, lat) as offer")
-        tables = {tier: tier_rows(self.gazetteer, tier, offer) for tier in range(len(TIERS))}
-        return [
-            table if tier in self._shuffled else F.broadcast(table)
+    def _tiers(self) -> dict[int, DataFrame]:
+        entry = "struct(tier, code_address as matched_address, lon, lat)"
+        offer = F.expr(f"struct({entry} as anywhere, by_bairro) as offer")
+        tables = {tier: tier_rows(self.gazetteer, tier, offer) for tier in LOOKUP_TIERS}
+        return {
+            tier: table if tier in self._shuffled else F.broadcast(table)
             for tier, table in tables.items()
-        ]
+        }

@@ -1,6 +1,7 @@
 """Connected components and shortest paths, iterated until nothing changes.
 
-Every pass is stored in shared scratch space, so a lost executor costs one pass at most.
+Every pass is stored in shared scratch space, so a lost executor costs one pass at most, and is
+freed once the next one is stored.
 """
 
 from functools import partial
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from doorgrid.functions.hexgrid import offsets_within
 from doorgrid.operators import kernels
 from doorgrid.operators.joins import lookup
-from doorgrid.storage.scratch import materialize
+from doorgrid.storage.scratch import materialize, release
 
 TILE_CELLS = 128
 LAST_PASS_EDGES = 500_000
@@ -31,14 +32,17 @@ def with_component(
     factor per pass, however long its chains, and faster if near nodes have near numbers. Once
     at most ``last_pass_edges`` are left, one task finishes them.
     """
-    merges = []
+    merges, stored = [], []
     for seed in count():
         low, high = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
         edges = materialize(edges.where(F.col("src") != F.col("dst")).select(low, high).distinct())
+        release(*stored)
+        stored = [edges]
         merge_locally = partial(kernels.local_components, seed=seed)
         if edges.count() <= last_pass_edges:
             whole = partial(merge_locally, batches_per_chunk=None)
             final = materialize(edges.coalesce(1).mapInArrow(whole, _ROOTS_SCHEMA).drop("priority"))
+            release(edges)
             break
         local = edges.repartitionByRange("src", "dst").mapInArrow(merge_locally, _ROOTS_SCHEMA)
         merge = materialize(local.groupBy("node").agg(F.min_by("root", "priority").alias("root")))
@@ -68,7 +72,7 @@ def hop_distances(cells: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
     tiles = F.array_distinct(F.array(*(F.expr(tile.format(*m, size=tile_cells)) for m in moves)))
     is_source = F.col("source").isNotNull()
     state = cells.select("q", "r", F.when(is_source, 0).alias("hops"), "source")
-    changed = state.where(is_source)
+    changed, stored = state.where(is_source), []
     while not changed.isEmpty():
         active = changed.select(F.explode(tiles).alias("tile")).distinct()
         offers = (
@@ -80,5 +84,7 @@ def hop_distances(cells: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
         known = state.withColumn("new", F.lit(False)).union(offers.withColumn("new", F.lit(True)))
         best = F.min(F.when(is_source, F.struct("hops", "source", "new"))).alias("best")
         merged = materialize(known.groupBy("q", "r").agg(best).select("q", "r", "best.*"))
+        release(*stored)
+        stored = [merged]
         state, changed = merged.drop("new"), merged.where(F.col("new") & (F.size(tiles) > 1))
     return state

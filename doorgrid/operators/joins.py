@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.storage.partitioned import stored_bytes
-from doorgrid.storage.scratch import materialize
+from doorgrid.storage.scratch import materialize, materialize_if_any
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_TILE_SIDE = 1_000
 
 
 def fits_broadcast(size_bytes: int) -> bool:
@@ -65,6 +66,35 @@ def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join whose keys may be frequent on both sides. Both are read twice.
+
+    Adaptive execution splits a key by its bytes, and doesn't see how many pairs it makes. Here
+    each side of a crowded key is dealt into strips of about ``MAX_TILE_SIDE`` rows, and every
+    pair of strips meets as a key of its own. So each pair of rows still comes once.
+    """
+    sides = {"_left": left, "_right": right}
+    marked = union_all(rows.select(*keys, F.lit(1).alias(side)) for side, rows in sides.items())
+    strips = (F.ceil(F.count(side) / MAX_TILE_SIDE).alias(f"{side}_strips") for side in sides)
+    crowded = materialize_if_any(
+        marked.groupBy(*keys).agg(*strips).where("_left_strips * _right_strips > 1")
+    )
+    # The optimizer doesn't count exploded rows, and would broadcast a side that isn't small.
+    if crowded is None:
+        return left.join(right.hint("merge"), list(keys))
+
+    def tiled(side: str, other: str) -> DataFrame:
+        rows = sides[side]
+        own = F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{side}_strips", F.lit(1)))
+        every = F.explode(F.sequence(F.lit(0), F.coalesce(f"{other}_strips", F.lit(1)) - 1))
+        dealt = lookup(rows, broadcast_if_small(crowded), keys).withColumn(side, own)
+        return dealt.select(*rows.columns, side, every.alias(other))
+
+    tile = [*keys, *sides]
+    first, second = (dealt_out(tiled(*pair), *tile) for pair in (sides, reversed(sides)))
+    return first.join(second.hint("merge"), tile).drop(*sides)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

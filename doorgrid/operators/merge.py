@@ -23,6 +23,17 @@ def treat_updates(updates: DataFrame, places: Places) -> DataFrame:
     return treat_persons(updates, places, _UPDATE).withColumns(unless_removed)
 
 
+def newer_updates(updates: DataFrame, table: UpsertTable, version: int | None) -> DataFrame:
+    """Each person's latest update, unless their row before that version is at least as new."""
+    deciding = top_per_group(updates, ["cpf"], [*map(F.desc, UPDATE_ORDER)], 1)
+    if not table.existed_before(version):
+        return deciding
+    applied = table.read(version, updates.select("cpf")).where(F.col("update_id").isNotNull())
+    moments = applied.select("cpf", F.struct(*UPDATE_ORDER).alias("_applied"))
+    is_newer = F.col("_applied").isNull() | (F.struct(*UPDATE_ORDER) > F.col("_applied"))
+    return deciding.join(moments, "cpf", "left").where(is_newer)
+
+
 class PersonLocations:
     """One stored row per person, with a point and cells and the update that decided it.
 
@@ -49,17 +60,12 @@ class PersonLocations:
 
         Only those addresses are geocoded, and only those rows are written.
         """
-        deciding = top_per_group(updates, ["cpf"], [*map(F.desc, UPDATE_ORDER)], 1)
-        applied = self._table.read(version).where(F.col("update_id").isNotNull())
-        moments = applied.select("cpf", F.struct(*UPDATE_ORDER).alias("_applied"))
-        is_newer = F.col("_applied").isNull() | (F.struct(*UPDATE_ORDER) > F.col("_applied"))
-        newer = deciding.join(moments, "cpf", "left").where(is_newer)
-        treated = treat_updates(newer, self._geocoder.places)
+        treated = treat_updates(newer_updates(updates, self._table, version), self._geocoder.places)
         return self._store(self._geocoder.geocode_few(treated, is_standard=True), version)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The persons who haven't been removed, now or just before a version."""
-        present = self._table.read(before).where(~F.col("is_removal"))
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The persons not removed, now or just before a version; all, or those ``among`` some."""
+        present = self._table.read(before, among).where(~F.col("is_removal"))
         return present.drop("changed_at", "is_removal")
 
     def _store(self, located: DataFrame, version: int | None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.functions.street import expand_abbreviations
+from doorgrid.functions.street import expand_abbreviations, first_word
 from doorgrid.operators.edits import within_edits
 from doorgrid.operators.gazetteer import (
     ANY_DOOR,
@@ -19,6 +19,8 @@ from doorgrid.operators.ordering import top_per_group, with_adjacent
 from doorgrid.storage.scratch import materialize
 
 MAX_NUMBER_DIGITS = 9
+MAX_EDITS = 2
+MIN_CHARS_PER_EDIT = 3
 
 
 def unknown_streets(streets: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -27,7 +29,9 @@ def unknown_streets(streets: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return named.join(tier_rows(gazetteer, ANY_STREET), list(STREET), "left_anti")
 
 
-def closest_streets(fields: DataFrame, gazetteer: DataFrame, max_edits: int = 2) -> DataFrame:
+def closest_streets(
+    fields: DataFrame, gazetteer: DataFrame, max_edits: int = MAX_EDITS
+) -> DataFrame:
     """Each unknown street with the closest known one of its municipality, or nulls.
 
     Digits must agree, so 'RUA 12' never becomes 'RUA 13'. Ties go to the smallest census id.
@@ -48,22 +52,35 @@ def closest_streets(fields: DataFrame, gazetteer: DataFrame, max_edits: int = 2)
     return unknown.join(best, list(STREET), "left")
 
 
-def with_corrected_streets(
-    fields: DataFrame, gazetteer: DataFrame, min_length: int = 12
-) -> DataFrame:
+def can_bear(street: Column, edits: Column) -> Column:
+    """Whether a street's name, after its type, is long enough to be known despite some edits."""
+    name_length = F.length(street) - F.length(first_word(street)) - 1
+    return name_length >= MIN_CHARS_PER_EDIT * edits
+
+
+def with_corrected_streets(fields: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Replace each unknown ``rua`` by the known street that it stands for, if there is one.
 
     The ``correction`` is 'abbreviation' where spelling those out is enough, 'spelling' where the
-    closest street is taken, and otherwise 'none'. Names shorter than ``min_length`` resemble too
-    many others to be respelled. ``fields`` is read twice.
+    closest street is taken, and otherwise 'none'. Every street is sought, but it stays as typed
+    if two are equally close or the closest can't bear the edits: 'RUA A' is not 'RUA E'.
+    ``fields`` is read twice.
     """
     unknown = unknown_streets(fields.select(*STREET).distinct(), gazetteer)
     spelled_out = materialize(
         unknown.withColumns({"typed": F.col("rua"), "rua": expand_abbreviations("rua")})
     )
-    now_known = spelled_out.join(tier_rows(gazetteer, ANY_STREET), list(STREET), "left_semi")
-    closest = closest_streets(spelled_out.where(F.length("rua") >= min_length), gazetteer)
-    respelled = spelled_out.join(closest.dropna(subset=["matched_rua"]), list(STREET))
+    known = tier_rows(gazetteer, ANY_STREET)
+    now_known = spelled_out.join(known, list(STREET), "left_semi")
+    lacking = unknown_streets(spelled_out.select(*STREET).distinct(), gazetteer)
+    by_distance = (
+        within_edits(lacking, known, ["code_muni"], "rua", MAX_EDITS)
+        .groupBy("left.code_muni", "left.rua", "edits")
+        .agg(F.count("*").alias("n_streets"), F.min("right.rua").alias("matched_rua"))
+    )
+    closest = top_per_group(by_distance, STREET, ["edits"], 1)
+    is_sure = (F.col("n_streets") == 1) & can_bear(F.col("matched_rua"), F.col("edits"))
+    respelled = spelled_out.join(closest.where(is_sure), list(STREET))
     corrections = (
         now_known.select("code_muni", "typed", "rua", F.lit("abbreviation"))
         .union(respelled.select("code_muni", "typed", "matched_rua", F.lit("spelling")))

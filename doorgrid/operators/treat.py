@@ -72,9 +72,9 @@ TRIAL_ADDRESS = AddressColumns("logradouro", municipio="cidade")
 _PLACE = ("cep", "municipio", "estado")
 
 
-def treat_families(families: DataFrame, places: Places) -> DataFrame:
+def treat_families(families: DataFrame, places: Places, years: range | None = None) -> DataFrame:
     """Treated addresses with ``id_familia`` and ``ano``. Type and title stay as written."""
-    decoded = families.where(FAMILY.in_years()).replace(
+    decoded = families.where(FAMILY.in_years(years)).replace(
         FAMILY_TYPE_CODES, subset=["no_tip_logradouro_fam"]
     )
     line = family_line(
@@ -104,9 +104,11 @@ def unify_establishments(establishments: DataFrame) -> DataFrame:
     ).drop("endereco")
 
 
-def treat_establishments(establishments: DataFrame, places: Places) -> DataFrame:
+def treat_establishments(
+    establishments: DataFrame, places: Places, years: range | None = None
+) -> DataFrame:
     """Treated addresses with ``id_estab`` and ``ano``. The free-text line stays ``logradouro``."""
-    unified = unify_establishments(establishments.where(ESTABLISHMENT.in_years()))
+    unified = unify_establishments(establishments.where(ESTABLISHMENT.in_years(years)))
     return standardize_address(unified, ESTABLISHMENT_FIELDS, places).select(
         empty_to_null("id_estab").alias("id_estab"), "ano", "logradouro", "bairro", *_PLACE
     )
@@ -130,9 +132,9 @@ def treat_persons(persons: DataFrame, places: Places, keep: Sequence[str]) -> Da
     )
 
 
-def treat_schools(parsed_lines: DataFrame, places: Places) -> DataFrame:
+def treat_schools(parsed_lines: DataFrame, places: Places, years: range | None = None) -> DataFrame:
     """Treated addresses with ``co_entidade`` and ``ano``, from the lines that could be read."""
-    readable = parsed_lines.where((F.col("status") == "ok") & SCHOOL.in_years())
+    readable = parsed_lines.where((F.col("status") == "ok") & SCHOOL.in_years(years))
     line = join_words("logradouro", "numero")
     return standardize_address(readable, SCHOOL_FIELDS, places).select(
         SCHOOL.id, "ano", line.alias("logr_completo"), "bairro", *_PLACE

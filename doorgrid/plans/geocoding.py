@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorgrid.analysis.postal import cep_homes
 from doorgrid.concurrency import side_by_side
 from doorgrid.functions.geo import is_valid_point
 from doorgrid.functions.text import row_text, standardize_cep
 from doorgrid.operators import refine
 from doorgrid.operators.cache import CACHE_KEY, cache_misses, requests_to
 from doorgrid.operators.candidates import scored_candidates
-from doorgrid.operators.gazetteer import by_level
+from doorgrid.operators.editions import LocatedAddresses
+from doorgrid.operators.gazetteer import by_level, usable_addresses
 from doorgrid.operators.geocode import LOCATION
 from doorgrid.operators.joins import union_all
 from doorgrid.operators.nearby import with_nearest
@@ -32,6 +32,8 @@ from doorgrid.workspace import Workspace
 
 REVERSE_REACH_M = 500
 
+_TYPED_REGISTERS = (FAMILY, ESTABLISHMENT, PERSON, SCHOOL)
+
 
 def gazetteer_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the gazetteer, where later jobs with the same ``out_dir`` reuse it, and return it."""
@@ -53,10 +55,9 @@ def address_book(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     ``address_id`` is a digest of the five fields, so it stays the same from run to run.
     """
     work = Workspace(spark, data_dir, out_dir)
-    registers = (FAMILY, ESTABLISHMENT, PERSON, SCHOOL)
-    uses = [F.count_if(F.col("register") == r.name).alias(f"n_{r.name}") for r in registers]
+    uses = [F.count_if(F.col("register") == r.name).alias(f"n_{r.name}") for r in _TYPED_REGISTERS]
     book = (
-        work.stacked(*registers)
+        work.stacked(*_TYPED_REGISTERS)
         .groupBy(*ADDRESS)
         .agg(*uses, F.min("ano").alias("first_ano"), F.max("ano").alias("last_ano"))
     )
@@ -66,6 +67,25 @@ def address_book(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return work.versioned("address_book").replace(identified)
 
 
+def follow_census_edition(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, census: DataFrame | None = None
+) -> DataFrame:
+    """Keep the addresses of four registers geocoded as census editions change, and show what moves.
+
+    The first run stores the distinct addresses. A later one geocodes again only those that the
+    differences between the editions can affect. ``census`` is the edition, by default the input's.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    tables = (work.versioned(f"located_addresses/{name}") for name in ("table", "gazetteer"))
+    located = LocatedAddresses(*tables, work.places)
+    edition = work.inputs.register(CENSUS_ADDRESS) if census is None else census
+    located.update(
+        usable_addresses(edition, work.places.municipalities),
+        lambda: work.stacked(*_TYPED_REGISTERS).groupBy(*ADDRESS).agg(F.count("*").alias("n_rows")),
+    )
+    return located.read()
+
+
 def geocode_facility(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Geocode the health facilities through their cache, keeping their address columns."""
     return Workspace(spark, data_dir, out_dir).located_facilities()
@@ -127,7 +147,8 @@ def geocode_scored_candidates(
     """Ranked census candidates, with score and status, for each distinct employer address."""
     work = Workspace(spark, data_dir, out_dir)
     addresses = work.stacked(ESTABLISHMENT).groupBy(*ADDRESS).agg(F.count("*").alias("n_rows"))
-    return scored_candidates(addresses, work.geocoder, cep_homes(work.usable_addresses()))
+    geocoder, homes = side_by_side(spark, lambda: work.geocoder, lambda: work.cep_homes)
+    return scored_candidates(addresses, geocoder, homes)
 
 
 def reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:

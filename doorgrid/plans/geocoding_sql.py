@@ -3,6 +3,7 @@
 from doorgrid.plans.fields_sql import with_expansion
 from doorgrid.plans.ingest_sql import FACILITY_ADDRESSES, TRIAL_ESTABLISHMENTS
 from doorgrid.plans.registers_sql import (
+    ALL_TREATED,
     ESTABLISHMENT_ADDRESS,
     PERSON_ADDRESSES,
     THREE_REGISTERS,
@@ -73,64 +74,102 @@ PERSON_STREETS = f"""
 SELECT f.code_muni, f.rua, count(*) AS n_rows FROM ({with_match_fields(PERSON_ADDRESSES)})
 WHERE f.code_muni IS NOT NULL AND f.rua IS NOT NULL GROUP BY ALL"""
 
-
-def _with_closest(typed_streets: str) -> str:
+_UNKNOWN_AND_CLOSE = f"""
+streets AS MATERIALIZED (SELECT * FROM ({GAZETTEER}) WHERE nivel = 'logradouro'),
+unknown AS MATERIALIZED (FROM typed_streets ANTI JOIN streets USING (code_muni, rua)),
+close AS (
+    SELECT code_muni, u.rua, s.rua AS matched_rua, {edits("u.rua", "s.rua")}::INT AS edits,
+        code_address, lon, lat
+    FROM unknown u JOIN streets s USING (code_muni)
+    WHERE abs(length(u.rua) - length(s.rua)) <= 2 AND {digits("u.rua")} = {digits("s.rua")}
+    QUALIFY edits <= 2 AND rank() OVER (PARTITION BY code_muni, u.rua ORDER BY edits) = 1)"""
+
+CLOSEST_STREETS = f"""
+WITH typed_streets AS ({PERSON_STREETS}), {_UNKNOWN_AND_CLOSE},
+best AS (
+    FROM close QUALIFY row_number() OVER (PARTITION BY code_muni, rua ORDER BY code_address) = 1)
+FROM unknown LEFT JOIN best USING (code_muni, rua)"""
+
+
+def _with_correction(fielded: str) -> str:
+    """The rows with the street of their match fields ``f`` mended, and the ``correction``."""
     return f"""
-    WITH streets AS MATERIALIZED (SELECT * FROM ({GAZETTEER}) WHERE nivel = 'logradouro'),
-    unknown AS MATERIALIZED (FROM ({typed_streets}) ANTI JOIN streets USING (code_muni, rua)),
-    best AS (
-        SELECT code_muni, u.rua, s.rua AS matched_rua, {edits("u.rua", "s.rua")}::INT AS edits,
-            code_address, lon, lat
-        FROM unknown u JOIN streets s USING (code_muni)
-        WHERE abs(length(u.rua) - length(s.rua)) <= 2 AND {digits("u.rua")} = {digits("s.rua")}
-        QUALIFY edits <= 2
-            AND row_number() OVER (PARTITION BY code_muni, u.rua ORDER BY edits, code_address) = 1)
-    FROM unknown LEFT JOIN best USING (code_muni, rua)"""
-
-
-CLOSEST_STREETS = _with_closest(PERSON_STREETS)
-
-_LONG_STREETS = """
-SELECT DISTINCT f.code_muni, expanded AS rua FROM spelled_out WHERE length(expanded) >= 12"""
-
-_CORRECTED_FIELDS = f"""
-WITH typed AS MATERIALIZED ({with_match_fields(TREATED_ESTABLISHMENTS, ESTABLISHMENT_ADDRESS)}),
-known AS MATERIALIZED (SELECT DISTINCT code_muni, rua FROM ({USABLE_ADDRESSES})),
-expansions AS ({with_expansion("SELECT DISTINCT f.rua AS logradouro FROM typed")}),
-spelled_out AS MATERIALIZED (
-    SELECT id_estab, ano, f, expanded FROM typed LEFT JOIN expansions e ON e.logradouro = f.rua)
-SELECT id_estab, ano,
-    CASE WHEN a.rua IS NOT NULL THEN 'none' WHEN b.rua IS NOT NULL THEN 'abbreviation'
-        WHEN c.matched_rua IS NOT NULL THEN 'spelling' ELSE 'none' END AS correction,
-    struct_update(f, rua := coalesce(a.rua, b.rua, c.matched_rua, f.rua)) AS f
-FROM spelled_out
-LEFT JOIN known a ON a.code_muni = f.code_muni AND a.rua = f.rua
-LEFT JOIN known b ON b.code_muni = f.code_muni AND b.rua = expanded
-LEFT JOIN ({_with_closest(_LONG_STREETS)}) c ON c.code_muni = f.code_muni AND c.rua = expanded"""
+    WITH typed AS MATERIALIZED ({fielded}),
+    known AS MATERIALIZED (SELECT DISTINCT code_muni, rua FROM ({USABLE_ADDRESSES})),
+    expansions AS ({with_expansion("SELECT DISTINCT f.rua AS logradouro FROM typed")}),
+    spelled_out AS MATERIALIZED (
+        SELECT typed.*, expanded FROM typed LEFT JOIN expansions e ON e.logradouro = f.rua),
+    typed_streets AS (SELECT DISTINCT f.code_muni, expanded AS rua FROM spelled_out),
+    {_UNKNOWN_AND_CLOSE},
+    sure AS (
+        SELECT code_muni, rua, min(matched_rua) AS meant FROM close GROUP BY code_muni, rua, edits
+        HAVING count(DISTINCT matched_rua) = 1
+            AND length(regexp_extract(meant, '(?s) (.*)', 1)) >= 3 * edits)
+    SELECT spelled_out.* EXCLUDE (f, expanded),
+        CASE WHEN a.rua IS NOT NULL THEN 'none' WHEN b.rua IS NOT NULL THEN 'abbreviation'
+            WHEN c.meant IS NOT NULL THEN 'spelling' ELSE 'none' END AS correction,
+        struct_update(f, rua := coalesce(a.rua, b.rua, c.meant, f.rua)) AS f
+    FROM spelled_out
+    LEFT JOIN known a ON a.code_muni = f.code_muni AND a.rua = f.rua
+    LEFT JOIN known b ON b.code_muni = f.code_muni AND b.rua = expanded
+    LEFT JOIN sure c ON c.code_muni = f.code_muni AND c.rua = expanded"""
+
+
+_CORRECTED_FIELDS = _with_correction(
+    with_match_fields(TREATED_ESTABLISHMENTS, ESTABLISHMENT_ADDRESS)
+)
 
 CORRECTED_ESTABLISHMENTS = f"""
 SELECT id_estab, ano, correction, g.nivel, g.lon, g.lat FROM ({with_winner(_CORRECTED_FIELDS)})"""
 
-INTERPOLATED_NUMBERS = f"""
-WITH wanted AS MATERIALIZED (
-    SELECT DISTINCT f.code_muni, f.rua, f.bairro, try_cast(f.numero AS BIGINT) AS numero, g
-    FROM ({with_match(TREATED_FAMILIES)}) WHERE g.nivel = 'logradouro' AND length(f.numero) <= 9),
-anchors AS (
-    SELECT code_muni, rua, bairro, numero::BIGINT AS numero, lon, lat
-    FROM ({GAZETTEER}) WHERE nivel = 'numero'),
-flanked AS (
-    SELECT w.*, arg_max(a, a.numero) FILTER (a.numero < w.numero) AS low,
-        arg_min(a, a.numero) FILTER (a.numero > w.numero) AS high
-    FROM wanted w LEFT JOIN anchors a
-        ON {same("code_muni, rua, bairro", "a", "w.g")} AND a.numero % 2 = w.numero % 2
-    GROUP BY ALL),
-placed AS (SELECT *, (numero - low.numero) / (high.numero - low.numero) AS t FROM flanked)
-SELECT code_muni, rua, bairro, numero, low.numero AS low_number, high.numero AS high_number,
-    ['street', 'nearest', 'between'][1 + (low IS NOT NULL)::INT + (high IS NOT NULL)::INT]
-        AS method,
-    coalesce((1 - t) * low.lon + t * high.lon, low.lon, high.lon, g.lon) AS lon,
-    coalesce((1 - t) * low.lat + t * high.lat, low.lat, high.lat, g.lat) AS lat
-FROM placed"""
+
+def _interpolated(matched: str) -> str:
+    return f"""
+    WITH wanted AS MATERIALIZED (
+        SELECT DISTINCT f.code_muni, f.rua, f.bairro, try_cast(f.numero AS BIGINT) AS numero, g
+        FROM ({matched}) WHERE g.nivel = 'logradouro' AND length(f.numero) <= 9),
+    anchors AS (
+        SELECT code_muni, rua, bairro, numero::BIGINT AS numero, lon, lat
+        FROM ({GAZETTEER}) WHERE nivel = 'numero'),
+    flanked AS (
+        SELECT w.*, arg_max(a, a.numero) FILTER (a.numero < w.numero) AS low,
+            arg_min(a, a.numero) FILTER (a.numero > w.numero) AS high
+        FROM wanted w LEFT JOIN anchors a
+            ON {same("code_muni, rua, bairro", "a", "w.g")} AND a.numero % 2 = w.numero % 2
+        GROUP BY ALL),
+    placed AS (SELECT *, (numero - low.numero) / (high.numero - low.numero) AS t FROM flanked)
+    SELECT code_muni, rua, bairro, numero, low.numero AS low_number, high.numero AS high_number,
+        ['street', 'nearest', 'between'][1 + (low IS NOT NULL)::INT + (high IS NOT NULL)::INT]
+            AS method,
+        coalesce((1 - t) * low.lon + t * high.lon, low.lon, high.lon, g.lon) AS lon,
+        coalesce((1 - t) * low.lat + t * high.lat, low.lat, high.lat, g.lat) AS lat
+    FROM placed"""
+
+
+INTERPOLATED_NUMBERS = _interpolated(with_match(TREATED_FAMILIES))
+
+
+def with_tolerant_match(fielded: str) -> str:
+    """The rows, without their match fields ``f``, and with the answer of tolerant matching."""
+    placed = f"""
+    WITH homes AS (
+        SELECT cep, code_muni FROM ({USABLE_ADDRESSES}) GROUP BY cep, code_muni
+        QUALIFY row_number() OVER (PARTITION BY cep ORDER BY count(*) DESC, code_muni) = 1)
+    SELECT e.* EXCLUDE (f, g), g.nivel AS exact_nivel,
+        struct_update(f, code_muni := coalesce(f.code_muni, homes.code_muni)) AS f
+    FROM ({with_winner(fielded)}) e LEFT JOIN homes ON homes.cep = f.cep"""
+    return f"""
+    WITH mended AS MATERIALIZED ({with_winner(_with_correction(placed))}),
+    between_doors AS (FROM ({_interpolated("FROM mended")}) WHERE method = 'between')
+    SELECT mended.* EXCLUDE (f, g, correction), g.nivel, g.code_address,
+        b.method IS NOT NULL AS interpolated, coalesce(b.lon, g.lon) AS lon,
+        coalesce(b.lat, g.lat) AS lat
+    FROM mended LEFT JOIN between_doors b
+        ON {same("code_muni, rua, bairro", "b", "f")} AND b.numero::VARCHAR = f.numero"""
+
+
+TOLERANT_LOCATIONS = f"""
+SELECT * EXCLUDE ({ADDRESS}) FROM ({with_tolerant_match(with_match_fields(ALL_TREATED))})"""
 
 NEAREST_CENSUS_ADDRESSES = f"""
 WITH entries AS MATERIALIZED (SELECT * FROM geocode_cache WHERE {valid()}),

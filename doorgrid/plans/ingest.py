@@ -1,27 +1,41 @@
 """Jobs at the edge: what was delivered, what changed, and which rows can't be used."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.analysis.quality import with_person_defects
 from doorgrid.concurrency import side_by_side
+from doorgrid.functions.text import null_text
 from doorgrid.operators.batches import batch_of_row, plan_batches
+from doorgrid.operators.joins import union_all
 from doorgrid.operators.treat import prepare_trial, unify_establishments
 from doorgrid.registers import ESTABLISHMENT, PERSON, SCHOOL
 from doorgrid.sources.catalog import (
+    Source,
     catalog,
     compare_listings,
     establishment_source,
     latest_listings,
+    national_sources,
+)
+from doorgrid.sources.delivery import (
+    PERSON_CSV_COLUMNS,
+    is_checked_csv,
+    read_checked_lines,
+    read_establishments,
 )
-from doorgrid.sources.delivery import PERSON_CSV_COLUMNS, read_establishments
 from doorgrid.sources.facilities import facility_addresses, unreadable_sheets
 from doorgrid.sources.inputs import Inputs
 from doorgrid.sources.schools import parse_school_lines
-from doorgrid.sources.text_files import read_numbered_csv
+from doorgrid.sources.text_files import number_lines, read_numbered_csv
 from doorgrid.storage.scratch import materialize
 from doorgrid.workspace import Workspace
 
+# The columns that person and employer lines are reported under, where they differ.
+_SHARED_NAMES = {"cpf": "id", "id_estab": "id", "uf_dom": "uf", "codmun_dom": "codemun"}
+
 
 def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every expected input of the five registers, with its year, state, format and encoding."""
@@ -52,6 +66,36 @@ def establishment_file_rows(spark: SparkSession, delivery_dir: str) -> DataFrame
     return unify_establishments(read_establishments(spark, delivery_dir, sources))
 
 
+def checked_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judge every line of the delivered person and employer CSV files as 'ok' or 'malformed'.
+
+    Person lines are numbered through all their files. A malformed line has no values; its file,
+    text and reason are stored in ``csv_quarantine``. So no line is lost, and none is guessed at.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    expected = filter(is_checked_csv, national_sources())
+    sources = [source for source in expected if work.inputs.folder.exists(source.path)]
+    if not sources:
+        raise FileNotFoundError(f"{data_dir} has no person or employer CSV files")
+    is_bad = F.col("reason").isNotNull()
+    values = [_SHARED_NAMES.get(name, name) for name in PERSON_CSV_COLUMNS]
+
+    def checked(source: Source) -> DataFrame:
+        lines = read_checked_lines(spark, data_dir, source).withColumnsRenamed(_SHARED_NAMES)
+        lines = lines.withColumn("raw_line", F.when(is_bad, F.col("raw_line")))
+        if source.register == PERSON.name:
+            return number_lines(lines).withColumnRenamed("row_no", "line_no")
+        absent = {name: null_text() for name in values if name not in lines.columns}
+        return materialize(lines).withColumns({"line_no": F.lit(None).cast("long"), **absent})
+
+    lines = union_all(side_by_side(spark, *(partial(checked, source) for source in sources)))
+    place = ("register", "ano", "line_no")
+    quarantined = lines.where(is_bad).select(*place, "file_path", "raw_line", "reason")
+    work.versioned("csv_quarantine").replace(quarantined)
+    status = F.when(is_bad, "malformed").otherwise("ok")
+    return lines.select(*place, status.alias("status"), *values)
+
+
 def read_school_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the school census, and store the lines that can't be read in ``school/quarantine``."""
     work = Workspace(spark, data_dir, out_dir)

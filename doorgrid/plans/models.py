@@ -19,6 +19,7 @@ from doorgrid.workspace import Workspace
 
 HOLD_OUT_EVERY = 5
 MATCH_SCORER = "models/match_scorer"
+SPELLING_RULES = "models/spelling_rules"
 
 
 def is_held_out(row_id: str) -> Column:
@@ -89,7 +90,7 @@ def learn_spelling_rules(
     work = Workspace(spark, data_dir, out_dir)
     typed = spelling.as_names(names_as_typed(work), "register")
     known = spelling.as_names(with_census_fields(work.inputs.register(CENSUS_ADDRESS)))
-    return work.versioned("models/spelling_rules").replace(spelling.learn_rules(typed, known))
+    return work.versioned(SPELLING_RULES).replace(spelling.learn_rules(typed, known))
 
 
 def names_as_typed(work: Workspace) -> DataFrame:

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.analysis import accuracy, quality, sizing
+from doorgrid.concurrency import side_by_side
+from doorgrid.lineage import EXACT, TOLERANT
 from doorgrid.operators.cache import current_entries
+from doorgrid.operators.tolerant import TolerantMatcher
 from doorgrid.plans.fields import TYPED_FIELDS, typed_and_standardized
 from doorgrid.registers import CENSUS_ADDRESS, ESTABLISHMENT, FAMILY, PERSON, SCHOOL
+from doorgrid.storage.scratch import materialize
 from doorgrid.workspace import Workspace
 
 _UNCACHED = (FAMILY, ESTABLISHMENT, PERSON)
@@ -50,6 +54,22 @@ def review_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return quality.stratified_sample(located, "file_offset", ["estado", "nivel"])
 
 
+def geocode_review_accuracy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Score exact and tolerant matching on typed addresses whose true place clerks confirmed."""
+    work = Workspace(spark, data_dir, out_dir)
+    addresses, geocoder, homes = side_by_side(
+        spark,
+        lambda: materialize(work.usable_addresses()),
+        lambda: work.geocoder,
+        lambda: work.cep_homes,
+    )
+    cases = accuracy.confirmed_cases(work.inputs.table("match_reviews"), addresses, work.places)
+    matchers = {EXACT: geocoder, TOLERANT: TolerantMatcher(geocoder, homes)}
+    return accuracy.review_scores(materialize(cases), addresses, matchers)
+
+
 def geocode_position_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geocoder's error in metres for each census address, matched against all the others."""
     errors = accuracy.position_errors(Workspace(spark, data_dir).usable_addresses())

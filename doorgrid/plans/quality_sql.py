@@ -1,6 +1,7 @@
 """The results of ``plans.quality`` in DuckDB SQL, and the true values behind its estimates."""
 
 from doorgrid.plans.fields_sql import TYPED_AND_STANDARD_ADDRESSES
+from doorgrid.plans.geocoding_sql import with_tolerant_match
 from doorgrid.plans.registers_sql import (
     ESTABLISHMENT_ADDRESS,
     LOCATED_SCHOOLS,
@@ -16,13 +17,16 @@ from doorgrid.plans.rules_sql import (
     GAZETTEER,
     LEVEL_FIELDS,
     USABLE_ADDRESSES,
+    cep,
     distance,
     inside,
     text,
     valid,
+    with_line_parts,
     with_location,
     with_match,
     with_match_fields,
+    with_winner,
 )
 
 MATCH_RATES = f"""
@@ -136,3 +140,24 @@ FROM (SELECT ano, count(*) AS n_rows, count(DISTINCT address) AS n_addresses,
 PERSONS_PER_DOOR = f"""
 SELECT f.code_muni, f.rua, f.numero, count(*) AS n_rows FROM ({with_match_fields(PERSON_ADDRESSES)})
 WHERE f.code_muni IS NOT NULL AND f.rua IS NOT NULL AND f.numero IS NOT NULL GROUP BY ALL"""
+
+REVIEW_SCORES = f"""
+WITH census AS MATERIALIZED ({USABLE_ADDRESSES}),
+cases AS MATERIALIZED (
+    SELECT truth, struct_pack(code_muni := m.code_muni, rua := r.rua, numero := r.numero,
+        bairro := {text("r.bairro")}, cep := {cep("r.cep")}) AS f
+    FROM ({with_line_parts("FROM match_reviews", "logr_completo")}) r
+    JOIN census truth ON truth.code_address = r.code_address
+    LEFT JOIN municipalities m ON m.code_muni = r.code_muni
+    WHERE same_place AND truth.rua IS NOT NULL),
+answers AS (
+    SELECT 'exact' AS matcher, truth, g.nivel, g.code_address, g.lon, g.lat
+    FROM ({with_winner("FROM cases")})
+    UNION ALL SELECT 'tolerant', truth, nivel, code_address, lon, lat
+    FROM ({with_tolerant_match("FROM cases")}))
+SELECT matcher, coalesce(a.nivel, 'unmatched') AS nivel, count(*) AS n_cases,
+    count(*) FILTER (c.code_muni = truth.code_muni AND c.rua = truth.rua) AS n_right_street,
+    count(*) FILTER (c.code_muni = truth.code_muni AND c.rua = truth.rua
+        AND c.numero = truth.numero) AS n_right_door,
+    median({distance("a", "truth")}) AS median_error_m
+FROM answers a LEFT JOIN census c USING (code_address) GROUP BY ALL"""

@@ -1,109 +1,140 @@
 """One job per register and stage. Each stores its result by branch and returns the stored rows.
 
-``branches`` limits a job to some years, batches or year/state labels; the others stay untouched.
+The ``options`` are those of ``RunOptions``. For example, ``branches`` limits a job to some years,
+batches or year/state labels, and every register can be geolocated on any ``grid`` and with any
+``matching``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from doorgrid.concurrency import side_by_side
-from doorgrid.operators.cells import EQUAL_AREA, H3
-from doorgrid.plans.stages import RunOptions, store_geolocated, store_treated
-from doorgrid.registers import CENSUS_ADDRESS, ESTABLISHMENT, FAMILY, PERSON, SCHOOL, Register
+from doorgrid.lineage import TOLERANT
+from doorgrid.plans.stages import (
+    RunOptions,
+    all_geolocated,
+    prepare_matching,
+    run_all_registers,
+    store_geolocated,
+    store_treated,
+)
+from doorgrid.registers import CENSUS_ADDRESS, ESTABLISHMENT, FAMILY, H3, PERSON, SCHOOL, Register
+from doorgrid.storage.scratch import scratch_folder
 from doorgrid.workspace import Workspace
 
-Branches = Sequence[str] | None
-
 
 def treat_family(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, branches: Branches = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Standardize the family register and compose its street lines, by year."""
-    return _treat(Workspace(spark, data_dir, out_dir), FAMILY, branches)
+    return _treat(spark, data_dir, out_dir, FAMILY, RunOptions(**options))
 
 
 def treat_establishment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, branches: Branches = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Standardize the employer register, whose format and columns change over time, by year."""
-    return _treat(Workspace(spark, data_dir, out_dir), ESTABLISHMENT, branches)
+    return _treat(spark, data_dir, out_dir, ESTABLISHMENT, RunOptions(**options))
 
 
 def treat_person(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, branches: Branches = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Standardize the person register and clear its fillers, in consecutive batches."""
-    return _treat(Workspace(spark, data_dir, out_dir), PERSON, branches)
+    return _treat(spark, data_dir, out_dir, PERSON, RunOptions(**options))
 
 
 def treat_school(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, branches: Branches = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Standardize the readable lines of the school census, by year."""
-    return _treat(Workspace(spark, data_dir, out_dir), SCHOOL, branches)
+    return _treat(spark, data_dir, out_dir, SCHOOL, RunOptions(**options))
 
 
 def treat_census_address(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, branches: Branches = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Give census addresses a street line, place names and a postal code, by year and state."""
-    return _treat(Workspace(spark, data_dir, out_dir), CENSUS_ADDRESS, branches)
+    return _treat(spark, data_dir, out_dir, CENSUS_ADDRESS, RunOptions(**options))
 
 
 def geolocate_family(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, branches: Branches = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replace each family's address by a point and cell ids, by year."""
-    return _geolocate(Workspace(spark, data_dir, out_dir), FAMILY, branches)
+    """Replace each family's address by a point and its cell ids on both grids, by year."""
+    return _geolocate(spark, data_dir, out_dir, FAMILY, RunOptions(**options))
 
 
 def geolocate_family_h3(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, branches: Branches = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Replace each family's address by a point and H3 ids, to join with other data on that grid."""
-    return _geolocate(Workspace(spark, data_dir, out_dir), FAMILY, branches, H3)
+    return geolocate_family(spark, data_dir, out_dir, grid=H3, **options)
 
 
 def geolocate_establishment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, branches: Branches = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Replace each establishment's address by a point and cell ids, by year."""
-    return _geolocate(Workspace(spark, data_dir, out_dir), ESTABLISHMENT, branches)
+    return _geolocate(spark, data_dir, out_dir, ESTABLISHMENT, RunOptions(**options))
 
 
 def geolocate_person(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, branches: Branches = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+) -> DataFrame:
+    """Replace each person's address by a point and cell ids, finishing a few batches at a time."""
+    return _geolocate(spark, data_dir, out_dir, PERSON, RunOptions(**options))
+
+
+def geolocate_person_h3(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replace each person's address by a point and cell ids, by batch."""
-    return _geolocate(Workspace(spark, data_dir, out_dir), PERSON, branches)
+    """Replace each person's address by a point and H3 ids, in a table beside the usual one."""
+    return geolocate_person(spark, data_dir, out_dir, grid=H3, **options)
 
 
 def geolocate_school(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, branches: Branches = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Replace each school's address by a point and cell ids, through the school cache, by year."""
-    return _geolocate(Workspace(spark, data_dir, out_dir), SCHOOL, branches)
+    return _geolocate(spark, data_dir, out_dir, SCHOOL, RunOptions(**options))
 
 
 def geolocate_census_address(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, branches: Branches = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Geocode census addresses from their text alone and add cell ids, by year and state."""
-    return _geolocate(Workspace(spark, data_dir, out_dir), CENSUS_ADDRESS, branches)
+    return _geolocate(spark, data_dir, out_dir, CENSUS_ADDRESS, RunOptions(**options))
 
 
-def _treat(work: Workspace, register: Register, branches: Branches) -> DataFrame:
-    return store_treated(work, register, RunOptions(branches)).read()
+def geolocate_registers_tolerant(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+) -> DataFrame:
+    """Geolocate all five registers with H3 ids, mending what keeps an address from its street.
+
+    See ``TolerantMatcher`` for what is mended. No cache is used, and the exact tables stay as they
+    are. ``code_address`` is the census address matched.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    chosen = RunOptions(**{"grid": H3, "matching": TOLERANT, **options})
+    run_all_registers(spark, data_dir, out_dir, options=chosen)
+    stored = all_geolocated(Workspace(spark, data_dir, out_dir), chosen)
+    return stored.withColumnRenamed("matched_address", "code_address")
+
+
+def _treat(
+    spark: SparkSession, data_dir: str, out_dir: str | None, register: Register, options: RunOptions
+) -> DataFrame:
+    work = Workspace(spark, data_dir, out_dir, options.scope)
+    return store_treated(work, register, options).read()
 
 
 def _geolocate(
-    work: Workspace, register: Register, branches: Branches, grid: str = EQUAL_AREA
+    spark: SparkSession, data_dir: str, out_dir: str | None, register: Register, options: RunOptions
 ) -> DataFrame:
-    options = RunOptions(branches, grid=grid)
+    work = Workspace(spark, data_dir, out_dir, options.scope)
     side_by_side(
-        work.spark,
+        spark,
         lambda: store_treated(work, register, options),
-        lambda: work.prepare_geocoding(register),
+        lambda: prepare_matching(work, [register], options.matching),
     )
     return store_geolocated(work, register, options).read()

@@ -1,4 +1,4 @@
-"""The results of ``plans.registers`` in DuckDB SQL."""
+"""The results of ``plans.registers`` in DuckDB SQL, without their H3 ids."""
 
 from doorgrid.plans.ingest_sql import BATCHED_PERSONS, PARSED_SCHOOL_LINES
 from doorgrid.plans.rules_sql import (
@@ -94,3 +94,13 @@ SELECT 'family' AS register, id_familia::VARCHAR AS id, ano, {ADDRESS} FROM ({TR
 UNION ALL
 SELECT 'establishment', id_estab, ano, {ESTABLISHMENT_ADDRESS} FROM ({TREATED_ESTABLISHMENTS})
 UNION ALL SELECT 'person', cpf, NULL, {ADDRESS} FROM ({PERSON_ADDRESSES})"""
+
+ALL_TREATED = f"""
+SELECT 'family' AS register, ano::VARCHAR AS branch, id_familia::VARCHAR AS id, {ADDRESS}
+FROM ({TREATED_FAMILIES})
+UNION ALL SELECT 'establishment', ano::VARCHAR, id_estab, {ESTABLISHMENT_ADDRESS}
+FROM ({TREATED_ESTABLISHMENTS})
+UNION ALL SELECT 'person', lote, cpf, {ADDRESS} FROM ({TREATED_PERSONS})
+UNION ALL SELECT 'school', ano::VARCHAR, co_entidade, {ADDRESS} FROM ({TREATED_SCHOOLS})
+UNION ALL SELECT 'census_address', ano || '/' || uf, code_address::VARCHAR, {_CENSUS_ADDRESS}
+FROM ({TREATED_CENSUS_ADDRESSES})"""

@@ -51,26 +51,30 @@ def h3_cell_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def opportunity_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Persons, families, establishments, schools and health facilities per cell, as of late."""
     work = Workspace(spark, data_dir, out_dir)
+    stored = {r: work.stored_points(r) for r in (PERSON, FAMILY, ESTABLISHMENT, SCHOOL)}
 
     def latest(register: Register) -> DataFrame:
-        return work.stacked(register).where(register.in_latest_year())
+        rows = work.stacked(register) if stored[register] is None else stored[register]
+        return rows.where(register.in_latest_year()) if register.years else rows
 
     def with_a_cache() -> DataFrame:
-        facilities = work.facilities().select(
+        rows = work.facilities().select(
             F.lit(_FACILITY).alias("register"),
             F.concat_ws(":", "sheet_id", "row_no").alias("id"),
             F.lit(FACILITY_CACHE).alias("cache_name"),
             *FACILITY_ADDRESS.renamed(),
         )
-        schools = latest(SCHOOL).withColumn("cache_name", F.lit(SCHOOL.cache))
-        return materialize(union_all([facilities, schools]))
+        if stored[SCHOOL] is None:
+            rows = union_all([rows, latest(SCHOOL).withColumn("cache_name", F.lit(SCHOOL.cache))])
+        return materialize(rows)
 
     cached, cache = side_by_side(spark, with_a_cache, lambda: work.cache)
-    uncached = union_all([work.stacked(PERSON), latest(FAMILY), latest(ESTABLISHMENT)])
-    located = [
-        cache.geocode(cached, F.col("cache_name")),
-        work.geocoder.geocode(uncached, is_standard=True),
-    ]
+    located = [cache.geocode(cached, F.col("cache_name"))]
+    for register in (r for r in stored if stored[r] is not None):
+        names = {"register": F.lit(register.name), "id": F.col(register.id).cast("string")}
+        located.append(latest(register).withColumns(names))
+    if uncached := [latest(r) for r in stored if stored[r] is None and not r.cache]:
+        located.append(work.geocoder.geocode(union_all(uncached), is_standard=True))
     return grid.opportunities(union_all(located), _OPPORTUNITIES)
 
 

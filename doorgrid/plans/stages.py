@@ -2,30 +2,46 @@
 
 Each stage lies in ``<out_dir>/<register>/<stage>`` as partitioned Parquet with a run log. A
 branch is written only if it is missing or its input has changed, so repeating a run resumes it.
+Another grid or way of matching gets a geolocated table of its own, and leaves the others whole.
 """
 
 import json
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import partial
+from dataclasses import asdict, dataclass, field, replace
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.concurrency import side_by_side
-from doorgrid.lineage import GEOLOCATED, STAGES, TREATED, feeding, geolocated_inputs, treated_inputs
-from doorgrid.operators.cells import EQUAL_AREA, GRIDS, with_cells
-from doorgrid.operators.geocode import LOCATION
-from doorgrid.operators.joins import union_all
-from doorgrid.registers import REGISTERS, Register
-from doorgrid.sources.catalog import files_by_source
+from doorgrid.learning import spelling
+from doorgrid.lineage import (
+    EXACT,
+    GEOLOCATED,
+    LEARNED,
+    MATCHINGS,
+    STAGES,
+    TREATED,
+    geolocated_stage,
+)
+from doorgrid.operators.cells import with_cells
+from doorgrid.operators.geocode import LOCATION, Matcher, with_answers
+from doorgrid.operators.joins import fits_broadcast, lookup, union_all
+from doorgrid.operators.tolerant import TolerantMatcher
+from doorgrid.plans.models import SPELLING_RULES
+from doorgrid.registers import CENSUS_ADDRESS, GRIDS, REGISTERS, Register, Scope
+from doorgrid.sources.catalog import Source, files_by_source
+from doorgrid.sources.delivery import is_checked_csv, read_checked_lines
 from doorgrid.storage.branches import BranchTable
-from doorgrid.storage.files import FileInfo, Folder
-from doorgrid.storage.partitioned import gathered_by
+from doorgrid.storage.files import Folder, Version, version_of_files
+from doorgrid.storage.partitioned import gathered_by, stored_bytes
+from doorgrid.storage.scratch import materialize, scratch_scope
 from doorgrid.workspace import Workspace
 
+MALFORMED_LINES = "malformed_lines"
+
 _RUNS_FOLDER = "_runs"
 
 logger = logging.getLogger(__name__)
@@ -36,16 +52,37 @@ class RunOptions:
     """How to write a stage.
 
     ``branches`` limits it to some years, batches or year/state labels. ``per_step`` is the number
-    of branches per Spark job, and so the most that a stop can lose. ``run_column`` names a column
-    that tells which run wrote a row. ``grid`` is 'equal-area' or 'h3'. ``force`` rewrites branches
-    even if their input is unchanged.
+    of branches per Spark job, and so the most that a stop can lose; by default persons are
+    geolocated ten batches at a time, and all else at once. ``run_column`` names a column that
+    tells which run wrote a row. ``force`` rewrites branches even if their input is unchanged.
+
+    ``grid`` is 'equal-area', 'h3' or 'both', by default the register's own. ``matching`` is
+    'exact', 'tolerant', or 'learned', which also applies the spelling rules stored in the output
+    folder. ``scope`` has the years and the number of batches.
     """
 
     branches: Sequence[str] | None = None
     per_step: int | None = None
     run_column: str | None = None
-    grid: str = EQUAL_AREA
+    grid: str | None = None
     force: bool = False
+    matching: str = EXACT
+    scope: Scope = field(default_factory=Scope)
+
+    def __post_init__(self):
+        for asked, known in ((self.grid, (None, *GRIDS)), (self.matching, MATCHINGS)):
+            if asked not in known:
+                raise ValueError(f"choose from {list(known)}, not {asked!r}")
+
+    def table_of(self, work: Workspace, register: Register, stage: str) -> BranchTable:
+        """The table that a stage is written to with these options."""
+        geolocated = geolocated_stage(register, self.grid, self.matching)
+        return work.stage(register, geolocated if stage == GEOLOCATED else stage)
+
+    def chosen(self, by_branch: Mapping[str, object]) -> dict:
+        """The entries of the ``branches``, or all if none are named."""
+        named = by_branch if self.branches is None else map(str, self.branches)
+        return {branch: by_branch[branch] for branch in named if branch in by_branch}
 
 
 class Refresh(NamedTuple):
@@ -58,36 +95,77 @@ class Refresh(NamedTuple):
 def store_treated(
     work: Workspace, register: Register, options: RunOptions = RunOptions()
 ) -> BranchTable:
-    """Bring a register's treated table up to date with its source files."""
-    inputs = treated_inputs(work.inputs, work.places, register)
-
-    def rows_of(branches: Sequence[str]) -> DataFrame:
-        return work.treated(register, feeding(work.inputs.sources(register), branches))
+    """Bring a register's treated table up to date with its source files.
 
+    Lines of person and employer files that can't be read go to ``<register>/malformed_lines``.
+    """
     table = work.stage(register, TREATED)
-    _report_vanished(table, inputs)
-    _build(table, inputs, rows_of, options)
+    feeding = work.lineage.feeding(register, table)
+
+    def sources_of(branches: Collection[str]) -> list[Source]:
+        needed = {source for branch in branches for source in feeding[branch]}
+        return [source for source in work.inputs.sources(register) if source in needed]
+
+    _report_vanished(table, feeding)
+    inputs = work.lineage.treated_inputs(register, feeding)
+    try:
+        _build(table, inputs, lambda chosen: work.treated(register, sources_of(chosen)), options)
+    finally:
+        done = table.finished().keys() & options.chosen(feeding).keys() - table.stale(inputs)
+        _set_aside_malformed(work, register, sources_of(done))
     return table
 
 
+def prepare_matching(work: Workspace, registers: Sequence[Register], matching: str) -> None:
+    """Store what geolocating the registers needs, which can happen while they are treated."""
+    if matching == EXACT:
+        work.prepare_geocoding(*registers)
+    else:
+        side_by_side(work.spark, lambda: work.geocoder, lambda: work.cep_homes)
+
+
 def geolocated_rows(
-    work: Workspace, register: Register, branches: Sequence[str], grid: str = EQUAL_AREA
+    work: Workspace, register: Register, branches: Sequence[str], grid: str | None = None
 ) -> DataFrame:
     """Branches of the stored treated table, with a point and cell ids in place of the address."""
     located = work.locate(register, work.stage(register, TREATED).read(branches))
     points = located.select(register.id, *register.partition_by, *LOCATION)
     if register.cache or work.geocoder.shuffles:
         points = gathered_by(points, register.partition_by)
-    return with_cells(points, grid)
+    return with_cells(points, grid or register.grid)
 
 
 def store_geolocated(
     work: Workspace, register: Register, options: RunOptions = RunOptions()
 ) -> BranchTable:
-    """Bring a register's geolocated table up to date with its finished treated branches."""
-    inputs = geolocated_inputs(work.stage(register, TREATED), work.gazetteer_version, options.grid)
-    table = work.stage(register, GEOLOCATED)
-    _build(table, inputs, partial(geolocated_rows, work, register, grid=options.grid), options)
+    """Bring a register's geolocated table up to date with its finished treated branches.
+
+    If matching is tolerant, or several steps would each shuffle the gazetteer, the distinct
+    addresses of all outdated branches are matched first. A step then joins only its own answers.
+    """
+    options = replace(options, per_step=options.per_step or register.per_step)
+    table, grid = options.table_of(work, register, GEOLOCATED), options.grid or register.grid
+    rules = work.versioned(SPELLING_RULES)
+    if options.matching == LEARNED and not rules.exists:
+        raise FileNotFoundError(f"first run the job learn_spelling_rules into {work.path()}")
+    learned_from = {"rules": rules.next_version} if options.matching == LEARNED else {}
+    inputs = options.chosen(work.geolocated_inputs(register, grid, **learned_from))
+    outdated = list(inputs) if options.force else table.stale(inputs)
+    takes_steps = len(outdated) > (options.per_step or len(outdated))
+    shuffles_often = takes_steps and not register.cache and work.geocoder.shuffles
+
+    @cache
+    def answers() -> DataFrame:
+        return _answers(work, register, outdated, _matcher(work, register, options.matching))
+
+    def rows_of(branches: Sequence[str]) -> DataFrame:
+        if options.matching == EXACT and not shuffles_often:
+            return geolocated_rows(work, register, branches, grid)
+        columns = LOCATION if options.matching == EXACT else TolerantMatcher.answer
+        return with_cells(_answered(work, register, branches, answers(), columns), grid)
+
+    with scratch_scope():
+        _build(table, inputs, rows_of, options)
     return table
 
 
@@ -104,12 +182,10 @@ def refresh_from_listing(
     rather than by looking at the folder. ``sources`` is the register's part of the catalog. A
     year without files is reported and left as it is.
     """
-    listed = files_by_source(listing, sources).select(
-        "ano", "file_path", "size_bytes", F.unix_micros("modified_at")
-    )
-    inputs: dict[str, list[FileInfo]] = {}
-    for ano, *file in sorted(listed.distinct().collect()):
-        inputs.setdefault(str(ano), []).append(FileInfo(*file))
+    file = ("file_path", "size_bytes", "modified_at")
+    listed = files_by_source(listing, sources).select("ano", *file).distinct()
+    per_year = listed.groupBy("ano").agg(*version_of_files(*file)).collect()
+    inputs = {str(ano): Version(*version) for ano, *version in per_year}
     vanished = _report_vanished(table, inputs)
     return Refresh(_build(table, inputs, lambda _: rows, options), vanished)
 
@@ -124,25 +200,29 @@ def run_all_registers(
 ) -> DataFrame:
     """Treat and geolocate registers, store each stage, and return the manifest of those stages.
 
-    Registers run side by side, and one that fails doesn't stop the others.
+    Registers run side by side, and one that fails doesn't stop the others. Delivered files that
+    belong to no expected source are named in a warning and in the record of the run.
     """
-    for asked, known in ((registers, REGISTERS), (stages, STAGES), ([options.grid], GRIDS)):
+    for asked, known in ((registers, REGISTERS), (stages, STAGES)):
         if not asked or not set(asked) <= set(known):
             raise ValueError(f"choose from {list(known)}, not {list(asked)}")
-    work = Workspace(spark, data_dir, out_dir)
+    treats_census = CENSUS_ADDRESS.name in registers and TREATED in stages
+    work = Workspace(spark, data_dir, out_dir, options.scope, spare_broken_census=treats_census)
     chosen = [REGISTERS[name] for name in dict.fromkeys(registers)]
-    _record_run(work, registers, stages, options)
+    unexpected = [path for register in chosen for path in work.inputs.unexpected(register)]
+    if unexpected:
+        logger.warning("%s belong to no expected source, and aren't read", unexpected)
+    _record_run(work, registers, stages, options, unexpected)
     preparations = [partial(store_treated, work, r, options) for r in chosen if TREATED in stages]
     if GEOLOCATED in stages:
-        preparations.append(partial(work.prepare_geocoding, *chosen))
+        preparations.append(partial(prepare_matching, work, chosen, options.matching))
     try:
         side_by_side(spark, *preparations)
     finally:
         if GEOLOCATED in stages:
             ready = [r for r in chosen if TREATED not in stages or work.stage(r, TREATED).exists]
-            work.prepare_geocoding(*ready)
             side_by_side(spark, *(partial(store_geolocated, work, r, options) for r in ready))
-    return manifest(work, chosen, stages)
+    return manifest(work, chosen, stages, options)
 
 
 def resume(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -151,31 +231,51 @@ def resume(spark: SparkSession, out_dir: str) -> DataFrame:
     runs = folder.names()
     if not runs:
         raise FileNotFoundError(f"no run has been started in {out_dir}")
-    settings = json.loads(folder.read_text(runs[-1]))
-    options = replace(RunOptions(**settings.pop("options")), branches=None, force=False)
-    return run_all_registers(spark, out_dir=out_dir, options=options, **settings)
+    run = json.loads(folder.read_text(runs[-1]))
+    whole = {"branches": None, "force": False, "scope": Scope(**run["options"]["scope"])}
+    choice = run["registers"], run["stages"], RunOptions(**run["options"] | whole)
+    return run_all_registers(spark, run["data_dir"], out_dir, *choice)
 
 
-def run_log(
-    work: Workspace,
-    registers: Collection[Register] = REGISTERS.values(),
-    stages: Sequence[str] = STAGES,
-) -> DataFrame:
-    """Every attempt at a branch, with its status, path, size, duration and error."""
+def run_log(work: Workspace, registers: Collection[Register] = REGISTERS.values()) -> DataFrame:
+    """Every attempt at a branch of any stage, with its status, path, size, duration and error."""
+
+    def stages_of(register: Register) -> list[str]:
+        stored = Folder(work.spark, work.path(register.name)).names()
+        return [TREATED, *(name for name in stored if name.startswith(GEOLOCATED))]
+
     return union_all(
         work.stage(register, stage)
         .log()
         .select(F.lit(register.name).alias("register"), F.lit(stage).alias("stage"), "*")
         for register in registers
-        for stage in stages
+        for stage in stages_of(register)
     )
 
 
-def manifest(work: Workspace, registers: Collection[Register], stages: Sequence[str]) -> DataFrame:
+def all_geolocated(work: Workspace, options: RunOptions) -> DataFrame:
+    """The stored rows of all registers in one table, under ``register``, ``branch`` and ``id``."""
+
+    def stored(register: Register) -> DataFrame:
+        table = options.table_of(work, register, GEOLOCATED)
+        rows = table.read()
+        return rows.select(
+            F.lit(register.name).alias("register"),
+            table.label().alias("branch"),
+            F.col(register.id).cast("string").alias("id"),
+            *rows.drop(register.id, *register.partition_by).columns,
+        )
+
+    return union_all(map(stored, REGISTERS.values()))
+
+
+def manifest(
+    work: Workspace, registers: Collection[Register], stages: Sequence[str], options: RunOptions
+) -> DataFrame:
     """The finished branches that have rows, with the rows and located rows found in their files."""
 
     def stored(register: Register, stage: str) -> DataFrame:
-        table = work.stage(register, stage)
+        table = options.table_of(work, register, stage)
         is_located = F.col("lon").isNotNull() if stage == GEOLOCATED else F.lit(None)
         return table.read().select(
             F.lit(register.name).alias("register"),
@@ -197,12 +297,72 @@ def _build(
     rows_of: Callable[[Sequence[str]], DataFrame],
     options: RunOptions,
 ) -> list[str]:
-    if options.branches is not None:
-        inputs = {b: inputs[b] for b in map(str, options.branches) if b in inputs}
     stamp = {options.run_column: F.lit(table.next_run)} if options.run_column else {}
-    return table.build(
-        inputs, lambda chosen: rows_of(chosen).withColumns(stamp), options.per_step, options.force
-    )
+
+    def stamped(branches: Sequence[str]) -> DataFrame:
+        return rows_of(branches).withColumns(stamp)
+
+    return table.build(options.chosen(inputs), stamped, options.per_step, options.force)
+
+
+def _matcher(work: Workspace, register: Register, matching: str) -> Matcher:
+    if matching == EXACT:
+        return work.geocoder
+
+    def respell(fields: DataFrame) -> DataFrame:
+        rules = work.versioned(SPELLING_RULES).read()
+        named = fields.withColumn("register", F.lit(register.name))
+        return spelling.apply_rules(spelling.apply_rules(named, "rua", rules), "bairro", rules)
+
+    return TolerantMatcher(work.geocoder, work.cep_homes, respell if matching == LEARNED else None)
+
+
+def _answers(
+    work: Workspace, register: Register, branches: Sequence[str], matcher: Matcher
+) -> DataFrame:
+    """Match each address of the branches once, and store the answer under each of its branches."""
+    treated = work.stage(register, TREATED)
+    used_in = F.collect_set(treated.label()).alias("branch")
+    addresses = treated.read(branches).groupBy(*register.address).agg(used_in)
+    answered = with_answers(addresses, matcher, register.address, register.is_standard)
+    return materialize(answered.withColumn("branch", F.explode("branch")), partition_by=["branch"])
+
+
+def _answered(
+    work: Workspace,
+    register: Register,
+    branches: Sequence[str],
+    answers: DataFrame,
+    columns: Sequence[str],
+) -> DataFrame:
+    """Branches of the stored treated table, with ``columns`` of their answers for the address."""
+    treated = work.stage(register, TREATED)
+    rows = treated.read(branches).withColumn("branch", treated.label())
+    own = answers.where(F.col("branch").isin(list(branches)))
+    is_small = fits_broadcast(stored_bytes(own))
+    located = lookup(rows, F.broadcast(own) if is_small else own, [*register.address, "branch"])
+    points = located.select(register.id, *register.partition_by, *columns)
+    return points if is_small else gathered_by(points, register.partition_by)
+
+
+def _set_aside_malformed(work: Workspace, register: Register, sources: Sequence[Source]) -> None:
+    """Keep one partition of bad lines for each CSV source, as of its latest version."""
+    by_name = {source.path.rpartition("/")[2]: source for source in filter(is_checked_csv, sources)}
+
+    def bad_lines(names: Sequence[str]) -> DataFrame:
+        return union_all(
+            read_checked_lines(work.spark, work.inputs.folder.root, by_name[name])
+            .where(F.col("reason").isNotNull())
+            .select("file_path", "raw_line", "reason", F.lit(name).alias("source"))
+            for name in names
+        )
+
+    if by_name:
+        path = work.path(f"{register.name}/{MALFORMED_LINES}")
+        table, versions = BranchTable(work.spark, path, ["source"]), work.inputs.sources(register)
+        checked = table.build({name: versions[by_name[name]] for name in by_name}, bad_lines)
+        if checked and (n_bad := table.read(checked).count()):
+            logger.warning("%d malformed lines were set aside in %s", n_bad, path)
 
 
 def _report_vanished(table: BranchTable, inputs: Collection[str]) -> list[str]:
@@ -213,10 +373,15 @@ def _report_vanished(table: BranchTable, inputs: Collection[str]) -> list[str]:
 
 
 def _record_run(
-    work: Workspace, registers: Sequence[str], stages: Sequence[str], options: RunOptions
+    work: Workspace,
+    registers: Sequence[str],
+    stages: Sequence[str],
+    options: RunOptions,
+    unexpected: Sequence[str],
 ) -> None:
     settings = {"data_dir": work.inputs.folder.root, "registers": registers, "stages": stages}
-    text = json.dumps({**settings, "options": asdict(options)}, default=list)
+    record = {**settings, "options": asdict(options), "unexpected_files": unexpected}
+    text = json.dumps(record, default=list)
     folder = Folder(work.spark, work.path(_RUNS_FOLDER))
     runs = folder.names()
     if not runs or folder.read_text(runs[-1]) != text:

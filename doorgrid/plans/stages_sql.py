@@ -1,21 +1,27 @@
-"""The result of ``plans.stages`` in DuckDB SQL."""
+"""The results of ``plans.stages`` in DuckDB SQL."""
 
 from doorgrid.plans import registers_sql
 
-_BRANCHES = {
-    "family": ("ano::VARCHAR", registers_sql.GEOLOCATED_FAMILIES),
-    "establishment": ("ano::VARCHAR", registers_sql.GEOLOCATED_ESTABLISHMENTS),
-    "person": ("lote", registers_sql.GEOLOCATED_PERSONS),
-    "school": ("ano::VARCHAR", registers_sql.GEOLOCATED_SCHOOLS),
-    "census_address": ("ano || '/' || uf", registers_sql.GEOLOCATED_CENSUS_ADDRESSES),
+_REGISTERS = {
+    "family": ("ano", "id_familia", registers_sql.GEOLOCATED_FAMILIES),
+    "establishment": ("ano", "id_estab", registers_sql.GEOLOCATED_ESTABLISHMENTS),
+    "person": ("lote", "cpf", registers_sql.GEOLOCATED_PERSONS),
+    "school": ("ano", "co_entidade", registers_sql.GEOLOCATED_SCHOOLS),
+    "census_address": (
+        "ano || '/' || uf",
+        "code_address",
+        registers_sql.GEOLOCATED_CENSUS_ADDRESSES,
+    ),
 }
-_ALL_ROWS = " UNION ALL ".join(
-    f"SELECT '{register}' AS register, {branch} AS branch, lon FROM ({rows})"
-    for register, (branch, rows) in _BRANCHES.items()
+
+ALL_GEOLOCATED = " UNION ALL ".join(
+    f"""SELECT '{register}' AS register, ({branch})::VARCHAR AS branch, {row_id}::VARCHAR AS id,
+        nivel, lon, lat FROM ({rows})"""
+    for register, (branch, row_id, rows) in _REGISTERS.items()
 )
 
 MANIFEST = f"""
 SELECT register, unnest(['treated', 'geolocated']) AS stage, branch, n_rows,
     unnest([NULL, n_points]) AS n_located
 FROM (SELECT register, branch, count(*) AS n_rows, count(lon) AS n_points
-    FROM ({_ALL_ROWS}) GROUP BY ALL)"""
+    FROM ({ALL_GEOLOCATED}) GROUP BY ALL)"""

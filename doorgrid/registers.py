@@ -1,6 +1,7 @@
 """The five registers: their years, ids, address columns and the way their outputs are divided."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from doorgrid.functions.text import as_text
 
 PERSON_BATCHES = 50
 
+EQUAL_AREA, H3, BOTH_GRIDS = GRIDS = ("equal-area", "h3", "both")
+
 # The employer register changed its file format and its columns over the years.
 ESTABLISHMENT_EARLY_CSV_YEAR = 2008
 ESTABLISHMENT_FIRST_BAIRRO_YEAR = 2011
@@ -38,11 +41,11 @@ class AddressColumns(NamedTuple):
 
     def values(self, prefix: str = "") -> dict[str, Column]:
         """The five fields as text, keyed by ``prefix`` and their usual names."""
-        return {prefix + field: as_text(source) for field, source in self._asdict().items()}
+        return {prefix + name: as_text(source) for name, source in self._asdict().items()}
 
     def renamed(self) -> list[Column]:
         """The five fields under their usual names."""
-        return [value.alias(field) for field, value in self.values().items()]
+        return [value.alias(name) for name, value in self.values().items()]
 
 
 ADDRESS = AddressColumns()
@@ -53,6 +56,7 @@ class Register:
     """A register. A branch is one partition of its outputs, such as a year or a batch.
 
     ``is_standard`` tells that treating standardizes all address fields but the street line.
+    Unless a run says otherwise, it is geolocated on ``grid``, ``per_step`` branches at a time.
     """
 
     name: str
@@ -63,19 +67,23 @@ class Register:
     address: AddressColumns = ADDRESS
     is_standard: bool = True
     cache: str | None = None
+    grid: str = EQUAL_AREA
+    per_step: int | None = None
 
     def year(self) -> Column:
         """A row's ``ano``; null in a register that has no years."""
         return F.col("ano") if self.years else F.lit(None).cast("int")
 
-    def in_years(self) -> Column:
-        return F.col("ano").between(self.years[0], self.years[-1])
+    def in_years(self, years: range | None = None) -> Column:
+        """Whether a row is of the given years, by default the register's usual ones."""
+        years = years or self.years
+        return F.col("ano").between(years[0], years[-1])
 
     def in_latest_year(self) -> Column:
         return F.col("ano") == self.years[-1]
 
 
-FAMILY = Register("family", "families", "id_familia", range(2011, 2023))
+FAMILY = Register("family", "families", "id_familia", range(2011, 2023), grid=BOTH_GRIDS)
 ESTABLISHMENT = Register(
     "establishment",
     "establishments",
@@ -83,7 +91,7 @@ ESTABLISHMENT = Register(
     range(2002, 2022),
     address=AddressColumns("logradouro"),
 )
-PERSON = Register("person", "persons", "cpf", partition_by=("lote",))
+PERSON = Register("person", "persons", "cpf", partition_by=("lote",), per_step=10)
 SCHOOL = Register("school", "school_lines", "co_entidade", range(2007, 2024), cache=SCHOOL_CACHE)
 CENSUS_ADDRESS = Register(
     "census_address",
@@ -98,3 +106,24 @@ CENSUS_ADDRESS = Register(
 REGISTERS = {
     register.name: register for register in (FAMILY, ESTABLISHMENT, PERSON, SCHOOL, CENSUS_ADDRESS)
 }
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The number of person ``batches``, and by register name any other first and last ``years``."""
+
+    years: Mapping[str, Sequence[int]] = field(default_factory=dict)
+    batches: int = PERSON_BATCHES
+
+    def __post_init__(self):
+        if self.batches < 1:
+            raise ValueError("there must be at least one batch")
+        for name, (first, last) in self.years.items():
+            if name not in REGISTERS or not REGISTERS[name].years or first > last:
+                raise ValueError(f"{name!r} can't have the years {first} to {last}")
+
+    def years_of(self, register: Register) -> range:
+        if register.name not in self.years:
+            return register.years
+        first, last = self.years[register.name]
+        return range(first, last + 1)

@@ -13,11 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Split a hot join key even where the next operator must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The change feed's state has an entry per person, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Run a stage operator by operator if its fused method is too long for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A run over all registers generates more classes than the default cache of 100 holds.

@@ -17,6 +17,7 @@ from doorgrid.registers import (
     FAMILY,
     PERSON,
     SCHOOL,
+    Scope,
 )
 
 # Where each register's files lie in a delivery folder, by year and state.
@@ -44,19 +45,19 @@ def establishment_source(ano: int) -> Source:
     return Source(ESTABLISHMENT_PATH % ano + (".csv" if is_csv else ""), ESTABLISHMENT.name, ano)
 
 
-def national_sources() -> list[Source]:
+def national_sources(scope: Scope = Scope()) -> list[Source]:
     """The sources that aren't divided by state."""
     return [
-        *(Source(FAMILY_PATH % ano, FAMILY.name, ano) for ano in FAMILY.years),
-        *(Source(SCHOOL_PATH % ano, SCHOOL.name, ano) for ano in SCHOOL.years),
-        *map(establishment_source, ESTABLISHMENT.years),
+        *(Source(FAMILY_PATH % ano, FAMILY.name, ano) for ano in scope.years_of(FAMILY)),
+        *(Source(SCHOOL_PATH % ano, SCHOOL.name, ano) for ano in scope.years_of(SCHOOL)),
+        *map(establishment_source, scope.years_of(ESTABLISHMENT)),
         Source(PERSON_PATH, PERSON.name),
     ]
 
 
-def catalog(states: DataFrame) -> DataFrame:
+def catalog(states: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """Every expected source with its year, state, format and encoding, present or not."""
-    values = [F.lit(value) for source in national_sources() for value in source[:3]]
+    values = [F.lit(value) for source in national_sources(scope) for value in source[:3]]
     national = states.sparkSession.range(1, numPartitions=1).select(
         F.stack(F.lit(len(values) // 3), *values).alias(*Source._fields[:3]),
         null_text().alias("uf"),
@@ -68,7 +69,7 @@ def catalog(states: DataFrame) -> DataFrame:
             F.lit(ano).alias("ano"),
             state_label().alias("uf"),
         )
-        for ano in CENSUS_ADDRESS.years
+        for ano in scope.years_of(CENSUS_ADDRESS)
     ]
     is_csv, is_school = F.col("path").endswith(".csv"), F.col("register") == SCHOOL.name
     return union_all([national, *by_state]).select(

@@ -19,7 +19,7 @@ from doorgrid.registers import (
 from doorgrid.sources.catalog import Source
 from doorgrid.sources.columns import read_parquet_columns
 from doorgrid.sources.schemas import column_names, typed_columns
-from doorgrid.sources.text_files import read_csv, read_lines, read_numbered_csv
+from doorgrid.sources.text_files import read_csv, read_csv_lines, read_lines, read_numbered_csv
 
 PERSON_CSV_COLUMNS = column_names(PERSON.table, without="file_offset")
 
@@ -32,7 +32,7 @@ def read_families(spark: SparkSession, root: str, sources: Sequence[Source]) ->
 
 
 def read_census_addresses(spark: SparkSession, root: str, sources: Sequence[Source]) -> DataFrame:
-    """One Parquet file per year and state."""
+    """One Parquet file per year and state. Each row names its file's path as ``source``."""
     return _read_yearly_parquet(spark, root, sources, CENSUS_ADDRESS.table)
 
 
@@ -60,10 +60,23 @@ def read_establishments(spark: SparkSession, root: str, sources: Sequence[Source
 
 
 def read_persons(spark: SparkSession, root: str, sources: Sequence[Source]) -> DataFrame:
-    """One very large CSV file. The line's number serves as its ``file_offset``."""
+    """One very large CSV file. A row's number, of ``n_rows``, serves as its ``file_offset``."""
     (source,) = sources
     rows = read_numbered_csv(spark, f"{root}/{source.path}", PERSON_CSV_COLUMNS)
-    return rows.select(F.col("row_no").alias("file_offset"), *PERSON_CSV_COLUMNS)
+    return rows.withColumnRenamed("row_no", "file_offset")
+
+
+def is_checked_csv(source: Source) -> bool:
+    """True for the person and employer files that ``read_checked_lines`` takes."""
+    return source.path.endswith(".csv") and source.register in (PERSON.name, ESTABLISHMENT.name)
+
+
+def read_checked_lines(spark: SparkSession, root: str, source: Source) -> DataFrame:
+    """All lines of a CSV source with their ``register``, ``ano`` and the ``reason`` of bad ones."""
+    is_person = source.register == PERSON.name
+    columns = PERSON_CSV_COLUMNS if is_person else establishment_columns(source.ano)
+    origin = {"register": F.lit(source.register), "ano": F.lit(source.ano).cast("int")}
+    return read_csv_lines(spark, f"{root}/{source.path}", columns).withColumns(origin)
 
 
 def read_school_lines(spark: SparkSession, root: str, sources: Sequence[Source]) -> DataFrame:
@@ -84,7 +97,7 @@ def _read_yearly_parquet(
     return union_all(
         read_parquet_columns(spark, f"{root}/{source.path}", columns)
         .withColumn("ano", F.lit(source.ano))
-        .select(*typed)
+        .select(*typed, F.lit(source.path).alias("source"))
         for source in sources
     )
 

@@ -1,17 +1,18 @@
 """An input folder, whichever of the two layouts its registers come in."""
 
+import posixpath
 from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorgrid.registers import Register
+from doorgrid.registers import Register, Scope
 from doorgrid.sources.catalog import Source, catalog
 from doorgrid.sources.columns import read_parquet_columns
 from doorgrid.sources.delivery import READERS
 from doorgrid.sources.schemas import column_names
 from doorgrid.sources.workbooks import read_workbooks
-from doorgrid.storage.files import FileInfo, Folder
+from doorgrid.storage.files import Folder, Version
 from doorgrid.storage.partitioned import stored_bytes
 from doorgrid.storage.scratch import materialize
 
@@ -26,11 +27,13 @@ class Inputs:
     paths that ``sources.catalog`` lists. Both ways give the same columns.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, scope: Scope = Scope()):
         self.spark = spark
+        self.scope = scope
         self.folder = Folder(spark, data_dir)
         self._tables: dict[tuple, DataFrame] = {}
-        self._listings: dict[Register, dict[Source, list[FileInfo]]] = {}
+        self._listings: dict[Register, dict[Source, Version]] = {}
+        self._versions: dict[str, Version | None] = {}
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """The given columns of a table, or all its usual ones. Fails if one is missing."""
@@ -49,8 +52,12 @@ class Inputs:
         """
         if self.has_table(register.table):
             rows = self.table(register.table)
-            return self._spread(rows, register.table) if spread else rows
-        key = tuple(self.sources(register) if sources is None else sources)
+            return self.spread(rows, register) if spread else rows
+        return self.delivered(register, sources).select(*column_names(register.table))
+
+    def delivered(self, register: Register, sources: Collection[Source] | None = None) -> DataFrame:
+        """The rows of a register's files, with any further columns that their reader adds."""
+        key = tuple(sources or self.sources(register))
         if not key:
             raise self.not_found(register)
         if key not in self._tables:
@@ -69,16 +76,28 @@ class Inputs:
         if not self.has_table(register.table):
             return needed
         whole = self.spark.read.parquet(self._table_path(register.table))
-        return self._spread(whole, register.table)
+        return self.spread(whole, register)
 
-    def sources(self, register: Register) -> dict[Source, list[FileInfo]]:
-        """The sources of a register that are present, with their files, as first listed."""
+    def sources(self, register: Register) -> dict[Source, Version]:
+        """The sources of a register that are present, with their versions, as first listed."""
         if register not in self._listings:
             self._listings[register] = self._list(register)
         return self._listings[register]
 
-    def table_files(self, *names: str) -> list[FileInfo]:
-        return [file for name in names for file in self.folder.files(f"{name}.parquet")]
+    def unexpected(self, register: Register) -> list[str]:
+        """The files and folders of a delivered register that belong to none of its sources."""
+        if self.has_table(register.table):
+            return []
+        expected = {source.path for source in self._expected(register)}
+        folders = {register.name, *map(posixpath.dirname, expected)}
+        present = {f"{folder}/{name}" for folder in folders for name in self.folder.names(folder)}
+        return sorted(present - expected - folders)
+
+    def table_versions(self, *names: str) -> dict[str, Version | None]:
+        """The versions of some tables as first listed; None for one that is absent."""
+        for name in set(names) - self._versions.keys():
+            self._versions[name] = self.folder.version(f"{name}.parquet")
+        return {name: self._versions[name] for name in names}
 
     def has_table(self, name: str) -> bool:
         return self.folder.exists(f"{name}.parquet")
@@ -89,34 +108,36 @@ class Inputs:
             f"nor delivered files under {register.name}/"
         )
 
-    def _list(self, register: Register) -> dict[Source, list[FileInfo]]:
-        if self.has_table(register.table):
-            expected = [Source(f"{register.table}.parquet", register.name)]
-        else:
-            expected = [source for source in self._catalog if source.register == register.name]
-        listed = {source: self.folder.files(source.path) for source in expected}
-        return {source: files for source, files in listed.items() if files}
-
-    def _table_path(self, name: str) -> str:
-        return self.folder.path(f"{name}.parquet")
-
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+    def spread(self, rows: DataFrame, register: Register, *keys: str) -> DataFrame:
         """Deal out a table that has fewer row groups than the session has cores.
 
         A row group can't be split, so all its text would be cleaned by one task. Large tables
         have row groups enough, and are not shuffled.
         """
-        size, cores = stored_bytes(rows), self.spark.sparkContext.defaultParallelism
+        size = stored_bytes(self.table(register.table))
+        cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _MIN_BYTES_PER_TASK)
         if tasks < 2 or size > cores * _MAX_BYTES_PER_TASK:
             return rows
-        files = self.table_files(name)
+        files = self.folder.files(f"{register.table}.parquet")
         if len(files) >= tasks or sum(self.folder.row_groups(f.path) for f in files) >= tasks:
             return rows
-        return rows.repartition(tasks, "_metadata.row_index")
+        return rows.repartition(tasks, *(keys or ["_metadata.row_index"]))
+
+    def _expected(self, register: Register) -> list[Source]:
+        if self.has_table(register.table):
+            return [Source(f"{register.table}.parquet", register.name)]
+        return [source for source in self._catalog if source.register == register.name]
+
+    def _list(self, register: Register) -> dict[Source, Version]:
+        listed = {source: self.folder.version(source.path) for source in self._expected(register)}
+        return {source: version for source, version in listed.items() if version}
+
+    def _table_path(self, name: str) -> str:
+        return self.folder.path(f"{name}.parquet")
 
     @cached_property
     def _catalog(self) -> list[Source]:
         """One entry per register year and state: about eighty."""
-        expected = catalog(self.table("states")).select(*Source._fields)
+        expected = catalog(self.table("states"), self.scope).select(*Source._fields)
         return [Source(*row) for row in expected.collect()]

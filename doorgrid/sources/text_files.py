@@ -7,8 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from doorgrid.functions.delimited import raw_fields, unquote
+from doorgrid.functions.reuse import computed_once
 from doorgrid.operators.joins import union_all
 from doorgrid.operators.ordering import number_slices
 from doorgrid.sources.columns import require_columns
@@ -26,36 +27,75 @@ _EXACT_VALUES = {
 }
 
 
-def read_csv(
+def read_csv_lines(
     spark: SparkSession, path: str, columns: Sequence[str], encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Read the named columns of an uncompressed CSV file, or a folder of them, as text.
+    """Every line but the headers of an uncompressed CSV file, or of a folder of them.
+
+    A line has its ``file_path``, its text ``raw_line``, a ``reason`` and the named columns as
+    text. Columns and separator are taken from each file's own header. Empty fields are null, and
+    all other values come back exactly.
 
-    Columns and separator are taken from each file's own header. Empty fields are null, and all
-    other values come back exactly. A value must not hold a line break.
+    Each line is judged alone, so that files can be split and damage never spreads. The reason is
+    'bad_quoting' for a stray or unclosed quote, and 'field_count' for another number of fields
+    than the header has. The columns of such a line are null; so is the reason of a good one.
     """
-    return _read_by_header(spark, path, columns, encoding).select(*columns)
+
+    def scan(header: str, paths: list[str]) -> DataFrame:
+        separator = max(SEPARATORS, key=header.count)
+        names = [name.strip().lower() for name in next(csv.reader([header], delimiter=separator))]
+        require_columns(names, columns, paths[0])
+        is_utf8 = encoding.upper() == "UTF-8"
+        line = F.make_valid_utf8("value") if is_utf8 else F.decode("value", encoding)
+        fields, is_good = F.col("_fields"), F.size("_fields") == len(names)
+        reason = F.when(fields.isNull(), "bad_quoting").when(~is_good, "field_count")
+        values = {name: unquote(F.get(fields, names.index(name.lower()))) for name in columns}
+        return (
+            spark.read.text(paths)
+            .select(line.alias("raw_line"), *_place_in_file())
+            .where(F.col("raw_line") != header)
+            .withColumn("_fields", computed_once(raw_fields(F.col("raw_line"), separator)))
+            .select(
+                *("file_path", "_split", "raw_line"),
+                reason.alias("reason"),
+                *(F.when(is_good, value).alias(name) for name, value in values.items()),
+            )
+        )
+
+    return union_all(scan(*group) for group in _files_by_header(spark, path, encoding).items())
+
+
+def read_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], encoding: str = "UTF-8"
+) -> DataFrame:
+    """The named columns of the good lines that ``read_csv_lines`` finds."""
+    return read_csv_lines(spark, path, columns, encoding).where(F.isnull("reason")).select(*columns)
 
 
 def read_numbered_csv(
     spark: SparkSession, path: str, columns: Sequence[str], encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Like ``read_csv``, with ``row_no`` counting through all files and their total ``n_rows``.
+    """Like ``read_csv``, with each row's ``row_no`` among the good lines and their ``n_rows``."""
+    good = read_csv_lines(spark, path, columns, encoding).where(F.isnull("reason"))
+    return number_lines(good.drop("raw_line", "reason")).select("row_no", "n_rows", *columns)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``row_no``, counting through all files, and ``n_rows`` to lines fresh from a scan.
 
     Files follow each other by name, with numbers in natural order. The text is parsed once, and
     rows are numbered from the sizes of the splits, without being sorted.
     """
-    parsed = materialize(_read_by_header(spark, path, columns, encoding))
     order = [_natural_order(F.col("file_path")), "file_path", "_split"]
-    numbered = number_slices(parsed, [], ["file_path", "_split"], order)
-    return numbered.select("row_no", "n_rows", *columns)
+    return number_slices(_stored_in_order(lines), [], ["file_path", "_split"], order)
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every line of the files as undecoded bytes: ``file_path``, ``line_no`` and ``raw_line``."""
     raw_line = F.col("value").cast("binary").alias("raw_line")
-    lines = spark.read.text(list(paths)).select(raw_line, *_place_in_file())
-    numbered = number_slices(materialize(lines), ["file_path"], ["_split"])
+    text = spark.read.text(list(paths), recursiveFileLookup=True)
+    lines = _stored_in_order(text.select(raw_line, *_place_in_file()))
+    numbered = number_slices(lines, ["file_path"], ["_split"])
     return numbered.select("file_path", F.col("row_no").alias("line_no"), "raw_line")
 
 
@@ -67,10 +107,7 @@ def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     rows.write.options(**_EXACT_VALUES, encoding=encoding).csv(path)
 
 
-def _read_by_header(
-    spark: SparkSession, path: str, columns: Sequence[str], encoding: str
-) -> DataFrame:
-    """One scan per distinct header, since Spark binds all files of a scan by position."""
+def _files_by_header(spark: SparkSession, path: str, encoding: str) -> dict[str, list[str]]:
     parent, _, name = path.rstrip("/").rpartition("/")
     folder = Folder(spark, parent or ".")
     files = [file.path for file in folder.files(name) if file.size_bytes]
@@ -81,26 +118,15 @@ def _read_by_header(
         headers = pool.map(lambda file: folder.first_line(file, encoding), files)
         for file, header in zip(files, headers):
             by_header[header.removeprefix(_BYTE_ORDER_MARK)].append(folder.path(file))
+    return by_header
 
-    def scan(header: str, paths: list[str]) -> DataFrame:
-        separator = max(SEPARATORS, key=header.count)
-        names = [name.strip().lower() for name in next(csv.reader([header], delimiter=separator))]
-        require_columns(names, columns, paths[0])
-        # Of equally named columns the first counts.
-        unique = (f"{name}#{n}" if name in names[:n] else name for n, name in enumerate(names))
-        schema = StructType([StructField(name, StringType()) for name in unique])
-        reader = spark.read.options(**_EXACT_VALUES, sep=separator, encoding=encoding)
-        return reader.csv(paths, schema).select(*columns, *_place_in_file())
 
-    return union_all(scan(header, paths) for header, paths in by_header.items())
+def _place_in_file() -> list[Column]:
+    return [F.col("_metadata.file_path"), F.col("_metadata.file_block_start").alias("_split")]
 
 
-def _place_in_file() -> list[Column]:
-    return [
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_position"),
-    ]
+def _stored_in_order(lines: DataFrame) -> DataFrame:
+    return materialize(lines.withColumn("_position", F.monotonically_increasing_id()))
 
 
 def _natural_order(name: Column) -> Column:

@@ -1,8 +1,6 @@
 """A partitioned table with a run log, so that a job rebuilds only what is missing or outdated."""
 
-import hashlib
 import json
-import logging
 import time
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -13,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorgrid.concurrency import raise_together
-from doorgrid.storage.files import Folder
-from doorgrid.storage.partitioned import read_partitions, write_partitions
+from doorgrid.storage.files import Folder, fingerprint
+from doorgrid.storage.partitioned import read_partitions, write_empty_partition, write_partitions
 
 LOG_FOLDER = "_log"
 STARTED, FINISHED, FAILED = "started", "finished", "failed"
@@ -26,8 +24,6 @@ _LOG_SCHEMA = """
 
 RowsOf = Callable[[Sequence[str]], DataFrame]
 
-logger = logging.getLogger(__name__)
-
 
 class LogEntry(NamedTuple):
     """What happened to a branch. Branches written together share their ``seconds``."""
@@ -41,9 +37,8 @@ class LogEntry(NamedTuple):
     error: str | None
 
 
-def fingerprint(inputs: object) -> str:
-    """A short digest of anything that JSON can hold."""
-    return hashlib.sha256(json.dumps(inputs, sort_keys=True).encode()).hexdigest()[:24]
+class ChangedColumnsError(ValueError):
+    """Some branches of a table would get other columns than the rest."""
 
 
 class BranchTable:
@@ -79,14 +74,26 @@ class BranchTable:
         return F.concat_ws("/", *self._partition_by)
 
     def finished(self) -> dict[str, LogEntry]:
-        """The branches whose last attempt ended well, with the columns that the table has now."""
+        """The branches whose last write ended well, with the columns that the table has now.
+
+        An attempt that failed before it began to write leaves a branch as it was.
+        """
         columns, latest = self._schema().names, {}
         for step in self._steps:
             is_current = step["schema"] and StructType.fromJson(step["schema"]).names == columns
             for entry in step["entries"]:
-                latest[entry["branch"]] = LogEntry(**entry) if is_current else None
+                if entry["status"] != FAILED:
+                    latest[entry["branch"]] = LogEntry(**entry) if is_current else None
         return {branch: entry for branch, entry in latest.items() if entry}
 
+    def recorded_inputs(self) -> dict[str, object]:
+        """What each branch was last built from or tried with."""
+        return {
+            entry["branch"]: step["inputs"][entry["built_from"]]
+            for step in self._steps
+            for entry in step["entries"]
+        }
+
     def read(self, branches: Collection[str] | None = None) -> DataFrame:
         """The rows of all finished branches, or of those among them that are named."""
         if self._stored is None:
@@ -117,18 +124,21 @@ class BranchTable:
 
         ``rows_of`` gives the rows of some branches. One Spark job writes all of them, or
         ``per_step`` at a time so that a stop loses less. If a job fails, branches with different
-        inputs are tried apart, and the errors are raised once all others are done.
+        inputs are tried apart, and the errors are raised once all others are done. The columns
+        can change only if all finished branches are written again.
         """
         run, stale = self.next_run, sorted(inputs) if force else self.stale(inputs)
         size = per_step or len(stale) or 1
         pending = [stale[start : start + size] for start in range(0, len(stale), size)]
         if not pending and not self._steps:
             pending = [[]]  # an empty table still records its columns
-        errors = []
+        errors, spared = [], sorted(self.finished().keys() - stale)
         while pending:
             branches = pending.pop(0)
             try:
-                self._write(run, {branch: inputs[branch] for branch in branches}, rows_of)
+                self._write(run, {branch: inputs[branch] for branch in branches}, rows_of, spared)
+            except ChangedColumnsError:
+                raise
             except Exception as error:
                 by_input = defaultdict(list)
                 for branch in branches:
@@ -141,7 +151,9 @@ class BranchTable:
         raise_together(errors)
         return stale
 
-    def _write(self, run: int, inputs: Mapping[str, object], rows_of: RowsOf) -> None:
+    def _write(
+        self, run: int, inputs: Mapping[str, object], rows_of: RowsOf, spared: Sequence[str]
+    ) -> None:
         began, self._stored = time.monotonic(), None
 
         def entries(status: str, sizes: Mapping[str, int], error: str | None = None) -> list:
@@ -151,9 +163,14 @@ class BranchTable:
                 for b, used in inputs.items()
             ]
 
-        self._record(run, inputs, entries(STARTED, {}))
         try:
             rows = self._only(rows_of(list(inputs)), inputs)
+            if spared and rows.columns != self._schema().names:
+                raise ChangedColumnsError(
+                    f"{self.path} can get the columns {rows.columns} only if the branches "
+                    f"{spared} are rewritten too"
+                )
+            self._record(run, inputs, entries(STARTED, {}))
             sizes = self._replace(inputs, rows)
         except Exception as error:
             self._record(run, inputs, entries(FAILED, {}, repr(error)))
@@ -168,7 +185,7 @@ class BranchTable:
         sizes = {branch: self._folder.size_bytes(self._partition(branch)) for branch in branches}
         for branch, files in old_files.items():
             if files and files == self._folder.names(self._partition(branch)):
-                logger.warning("%s has no rows now; its old files are ignored", self._path(branch))
+                write_empty_partition(rows, self._path(branch), self._partition_by)
                 sizes[branch] = 0
         return sizes
 

@@ -1,11 +1,16 @@
 """File metadata and small text files, on whichever file system the cluster uses."""
 
+import hashlib
+import json
 import posixpath
 import uuid
 from contextlib import closing
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+MAX_FILES_LISTED_DIRECTLY = 256
 
 
 class FileInfo(NamedTuple):
@@ -16,12 +21,38 @@ class FileInfo(NamedTuple):
     modified_micros: int
 
 
+class Version(NamedTuple):
+    """The sizes and times of any number of files, summed up. It changes whenever one does."""
+
+    n_files: int
+    size_bytes: int
+    modified_micros: int
+    digest: str
+
+
+def fingerprint(inputs: object) -> str:
+    """A short digest of anything that JSON can hold."""
+    return hashlib.sha256(json.dumps(inputs, sort_keys=True).encode()).hexdigest()[:24]
+
+
+def digest_of_rows(*columns: Column | str) -> Column:
+    """An aggregate that depends on every value and on where the nulls are, but not on row order."""
+    hashes = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)")
+    return F.zeroifnull(F.sum(hashes)).cast("string")
+
+
+def version_of_files(path: Column | str, size: str, modified_at: str) -> list[Column]:
+    """The aggregates that make a ``Version`` of a table with one row per file."""
+    micros = F.unix_micros(modified_at)
+    return [F.count("*"), F.sum(size), F.max(micros), digest_of_rows(path, size, micros)]
+
+
 class Folder:
     """A folder reached through Hadoop. Method arguments are paths relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._jvm = spark._jvm
+        self._spark = spark
         self._path_class = self._class("org.apache.hadoop.fs.Path")
         self._fs = self._locate("").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -38,14 +69,6 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._locate(""))
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a subfolder with a new name, which is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        made = self._locate(name)
-        self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
-        return self.path(name)
-
     def names(self, name: str = "") -> list[str]:
         """Sorted names of the visible entries of a subfolder; none if it is absent."""
         return sorted(child for child, _ in self._children(name))
@@ -63,6 +86,20 @@ class Folder:
                 found.append(FileInfo(path, status.getLen(), status.getModificationTime() * 1000))
         return sorted(found)
 
+    def version(self, name: str) -> Version | None:
+        """The version of ``files(name)``, or None without any. Spark sums up a large folder."""
+        if not self.exists(name):
+            return None
+        n_files = self._fs.getContentSummary(self._locate(name)).getFileCount()
+        if n_files > MAX_FILES_LISTED_DIRECTLY:
+            listed = self._spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
+            summed = listed.agg(*version_of_files("path", "length", "modificationTime")).first()
+            return Version(*summed) if summed[0] else None
+        if not (files := self.files(name)):
+            return None
+        _, sizes, times = zip(*files)
+        return Version(len(files), sum(sizes), max(times), fingerprint(files))
+
     def size_bytes(self, name: str) -> int:
         """The size of a file or of everything in a subfolder; 0 if it is absent."""
         path = self._locate(name)
@@ -105,4 +142,18 @@ class Folder:
         return self._path_class(self.path(name))
 
     def _class(self, name: str):
-        return getattr(self._jvm, name)
+        return getattr(self._spark._jvm, name)
+
+
+class TemporaryFolder(Folder):
+    """A subfolder made under a new name, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._locate(""))
+
+    def discard(self) -> None:
+        """Remove it now."""
+        self._fs.delete(self._locate(""), True)
+        self._fs.cancelDeleteOnExit(self._locate(""))

@@ -20,6 +20,11 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) ->
     writer.partitionBy(*partition_by).parquet(path)
 
 
+def write_empty_partition(rows: DataFrame, partition: str, partition_by: Sequence[str]) -> None:
+    """Replace one partition by one without rows, which ``write_partitions`` can't do."""
+    rows.drop(*partition_by).limit(0).write.mode("overwrite").parquet(partition)
+
+
 def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table to a folder that must not exist yet."""
     arranged = gathered_by(rows, partition_by) if partition_by else rows

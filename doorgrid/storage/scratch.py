@@ -1,15 +1,21 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorgrid.storage.files import Folder
+from doorgrid.storage.files import TemporaryFolder
 from doorgrid.storage.partitioned import read_partitions, write_new
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[DataFrame]] = ContextVar("scratch tables")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may go without one."""
@@ -24,21 +30,48 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts until the application ends."""
-    return Folder(spark, shared_root(spark)).create_temporary("doorgrid")
+    return _new_folder(spark).root
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read it back.
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None
+) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, and read it back in their session or another.
 
     This cuts the lineage, fixes values that a recomputation might change, and tells the
     optimizer the true size of the data.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    write_new(rows, path, partition_by)
-    return read_partitions(rows.sparkSession, path, rows.schema)
+    folder = _new_folder(rows.sparkSession)
+    write_new(rows, folder.path("rows"), partition_by)
+    stored = read_partitions(session or rows.sparkSession, folder.path("rows"), rows.schema)
+    _folders[stored] = folder
+    _made_in_scope.get([]).append(stored)
+    return stored
 
 
 def materialize_if_any(rows: DataFrame) -> DataFrame | None:
     """Like ``materialize``, but None if there are no rows, which is how iterations end."""
     stored = materialize(rows)
     return None if stored.isEmpty() else stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of results of ``materialize`` that nothing will read again; ignore others."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.discard()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, release the tables that this thread has materialized meanwhile."""
+    token = _made_in_scope.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        release(*made)
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_root(spark), "doorgrid")

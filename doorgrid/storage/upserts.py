@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.operators.joins import lookup
+from doorgrid.operators.joins import lookup, summary
 from doorgrid.operators.ordering import top_per_group
-from doorgrid.storage.versioned import VersionedTable
+from doorgrid.storage.versioned import VersionedTable, Write
 
 MAX_PENDING_WRITES = 16
 
@@ -29,9 +29,17 @@ class UpsertTable:
     def exists(self) -> bool:
         return self._table.exists
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest row of each key, now or just before a version."""
-        return self._latest(before).drop("_version")
+    def existed_before(self, version: int | None) -> bool:
+        return bool(self._table.live_writes(version))
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The latest row of each key, now or just before a version.
+
+        ``among`` limits them to rows that equal one of its own, in columns that never change for
+        a key. If it proves small, the stored rows are filtered as they are scanned, and only
+        those that pass are shuffled.
+        """
+        return self._latest(before, among).drop("_version")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, which must have distinct keys, and return them as stored."""
@@ -43,13 +51,19 @@ class UpsertTable:
             stored = self._table.replace(self._overlay(self._latest(version), changes), version)
         return stored.where(F.col("_version") == version).drop("_version")
 
-    def _latest(self, before: int | None) -> DataFrame:
+    def _latest(self, before: int | None, among: DataFrame | None = None) -> DataFrame:
         """The changes are read apart from the base, so that Spark knows when they are small."""
         writes = self._table.live_writes(before)
-        base = self._table.read_writes(writes[:1])
+        wanted = None if among is None else summary(among.distinct())
+
+        def rows_of(some_writes: Sequence[Write]) -> DataFrame:
+            rows = self._table.read_writes(some_writes)
+            return rows if wanted is None else lookup(rows, wanted, wanted.columns, "left_semi")
+
+        base = rows_of(writes[:1])
         if len(writes) == 1:
             return base
-        changes = self._table.read_writes(writes[1:])
+        changes = rows_of(writes[1:])
         latest = top_per_group(changes, self._key, [F.desc("_version")], 1)
         return self._overlay(base, latest.drop("place"))
 

@@ -2,7 +2,8 @@
 
 import json
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +13,21 @@ from doorgrid.storage.files import Folder
 from doorgrid.storage.partitioned import read_partitions, write_new
 
 MARKER = "_complete.json"
+APPENDS_PER_FOLD = 16
 
 
 class Write(NamedTuple):
-    """A complete write, as its marker file describes it."""
+    """A complete write, as its marker file describes it.
+
+    A fold stands for all additions from the version ``since`` up to its own.
+    """
 
     version: int
     folder: str
     replaces: bool
     schema: dict
     built_from: str | None
+    since: int | None = None
 
 
 class VersionedTable:
@@ -29,25 +35,24 @@ class VersionedTable:
 
     The table consists of the last replacement and the additions after it. A streaming job
     numbers its writes by batch; only the first complete write of a number counts, which makes a
-    replayed batch harmless. Superseded folders are kept. There is one writer at a time.
+    replayed batch harmless. Runs of additions are folded into one, and those runs again, so a
+    table has few live folders however old it is. Superseded folders are kept, but not opened.
+    There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._writes: dict[int, Write] = {}
-        for name in self._folder.names():
-            if self._folder.exists(f"{name}/{MARKER}"):
-                write = Write(**json.loads(self._folder.read_text(f"{name}/{MARKER}")))
-                self._writes.setdefault(write.version, write)
+        self._names = self._folder.names()
+        self._marker = cache(self._read_marker)
 
     @property
     def exists(self) -> bool:
-        return bool(self._writes)
+        return self.next_version > 0
 
     @property
     def next_version(self) -> int:
-        return max(self._writes, default=-1) + 1
+        return next((write.version + 1 for write in self._newest_first()), 0)
 
     @property
     def built_from(self) -> str | None:
@@ -57,9 +62,11 @@ class VersionedTable:
     def live_writes(self, before: int | None = None) -> list[Write]:
         """The writes that make up the table, now or just before a version."""
         live = []
-        for version, write in sorted(self._writes.items()):
-            if before is None or version < before:
-                live = [write] if write.replaces else [*live, write]
+        while write := next(self._newest_first(before), None):
+            live.insert(0, write)
+            if write.replaces:
+                break
+            before = write.version if write.since is None else write.since
         return live
 
     def live_paths(self, before: int | None = None) -> list[str]:
@@ -92,8 +99,20 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` to an unpartitioned table and return them as stored."""
+        self._fold(self.live_writes(version)[1:])
         return self._write(rows, version, replaces=False)
 
+    def _fold(self, additions: Sequence[Write]) -> None:
+        """After every 16th version merge the last 16, after every 256th the last 256, and so on."""
+        if not additions:
+            return
+        last, span = additions[-1].version, 1
+        while last % (span * APPENDS_PER_FOLD) == 0:
+            span *= APPENDS_PER_FOLD
+        run = [write for write in additions if write.version > last - span]
+        if len(run) > 1:
+            self._publish(self.read_writes(run), last, False, since=run[0].since or run[0].version)
+
     def _write(
         self,
         rows: DataFrame,
@@ -103,11 +122,37 @@ class VersionedTable:
         built_from: str | None = None,
     ) -> DataFrame:
         version = self.next_version if version is None else version
-        if version not in self._writes:
-            name = f"v{version:08d}-{time.time_ns()}"
-            write_new(rows, self._folder.path(name), partition_by)
-            write = Write(version, name, replaces, rows.schema.jsonValue(), built_from)
-            self._folder.write_text(f"{name}/{MARKER}", json.dumps(write._asdict()))
-            self._writes[version] = write
-        path = self._folder.path(self._writes[version].folder)
-        return read_partitions(self._spark, path, rows.schema)
+        write = next(self._newest_first(version + 1), None)
+        if write is None or write.version != version:
+            write = self._publish(rows, version, replaces, partition_by, built_from)
+        return read_partitions(self._spark, self._folder.path(write.folder), rows.schema)
+
+    def _publish(
+        self,
+        rows: DataFrame,
+        version: int,
+        replaces: bool,
+        partition_by: Sequence[str] = (),
+        built_from: str | None = None,
+        since: int | None = None,
+    ) -> Write:
+        name = f"{_prefix(version)}{time.time_ns()}"
+        write_new(rows, self._folder.path(name), partition_by)
+        write = Write(version, name, replaces, rows.schema.jsonValue(), built_from, since)
+        self._folder.write_text(f"{name}/{MARKER}", json.dumps(write._asdict()))
+        self._names = sorted([*self._names, name])
+        return write
+
+    def _newest_first(self, before: int | None = None) -> Iterator[Write]:
+        for name in reversed(self._names):
+            if (before is None or name < _prefix(before)) and (write := self._marker(name)):
+                yield write
+
+    def _read_marker(self, name: str) -> Write | None:
+        if not self._folder.exists(f"{name}/{MARKER}"):
+            return None
+        return Write(**json.loads(self._folder.read_text(f"{name}/{MARKER}")))
+
+
+def _prefix(version: int) -> str:
+    return f"v{version:08d}-"

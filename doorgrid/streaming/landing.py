@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from doorgrid.sources.schemas import SCHEMAS
-from doorgrid.storage.partitioned import read_partitions, write_new
-from doorgrid.storage.scratch import scratch_folder
+from doorgrid.storage.scratch import materialize, scratch_scope
 
 MAX_FILES_PER_BATCH = 10_000
 # Version 0 is left for what a table holds before the stream starts.
@@ -29,21 +28,17 @@ def drain(writer: DataStreamWriter, progress_dir: str) -> None:
 
 
 def drain_in_batches(
-    stream: DataFrame,
-    progress_dir: str,
-    handle: Callable[[DataFrame, int], object],
-    output_mode: str = "append",
+    stream: DataFrame, progress_dir: str, handle: Callable[[DataFrame, int], object]
 ) -> None:
     """Call ``handle`` with each new batch and its version number.
 
     A batch that was cut short comes again with the same number. It is handed over as a stored
     table in the caller's session, so it can be read more than once, with adaptive execution.
+    That table, and the scratch tables that ``handle`` makes, are freed when the batch is done.
     """
-    spark = stream.sparkSession
 
     def store_and_handle(batch: DataFrame, batch_id: int) -> None:
-        path = f"{scratch_folder(spark)}/batch"
-        write_new(batch, path)
-        handle(read_partitions(spark, path, stream.schema), FIRST_VERSION + batch_id)
+        with scratch_scope():
+            handle(materialize(batch, session=stream.sparkSession), FIRST_VERSION + batch_id)
 
-    drain(stream.writeStream.outputMode(output_mode).foreachBatch(store_and_handle), progress_dir)
+    drain(stream.writeStream.foreachBatch(store_and_handle), progress_dir)

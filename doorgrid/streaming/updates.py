@@ -3,10 +3,11 @@
 Each job consumes the files that have arrived in ``person_updates.parquet`` since its last run
 into the same ``out_dir``, updates its stored table, and returns that table. Updates may come
 again, out of order or arbitrarily late, so no job uses a watermark. Writes are numbered by
-batch, which makes a batch that is replayed after a stop change nothing.
+batch, which makes a batch that is replayed after a stop change nothing. Until a file has
+arrived, a job's table is as it would be after an empty one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,11 @@ from doorgrid.functions.hexgrid import cell_columns
 from doorgrid.operators.gazetteer import STREET_OR_FINER
 from doorgrid.operators.geocode import LOCATION
 from doorgrid.operators.joins import absent_from, union_all
-from doorgrid.operators.merge import UPDATE_ORDER, treat_updates
+from doorgrid.operators.merge import UPDATE_ORDER, newer_updates, treat_updates
 from doorgrid.operators.ordering import with_adjacent
 from doorgrid.operators.treat import treat_persons
 from doorgrid.registers import ADDRESS, PERSON
+from doorgrid.storage.scratch import materialize
 from doorgrid.storage.upserts import UpsertTable
 from doorgrid.storage.versioned import VersionedTable
 from doorgrid.streaming.landing import FIRST_VERSION, arriving, drain_in_batches
@@ -48,7 +50,7 @@ def stream_geolocate_updates(
         table.append(_located(work, new, kept).withColumns(cell_columns()), version)
 
     changes = _address_changes(spark, data_dir)
-    drain_in_batches(changes, work.path("geolocated_updates/progress"), geolocate)
+    _consume(changes, work.path("geolocated_updates/progress"), geolocate, table)
     return table.read()
 
 
@@ -58,14 +60,11 @@ def stream_current_address(
     """Keep each person's latest treated address. A removal stays as a row without an address."""
     work = Workspace(spark, data_dir, out_dir)
     table = UpsertTable(work.versioned("current_address/table"), ["cpf"])
-    feed = arriving(spark, data_dir, FEED)
-    latest = F.max_by(F.struct(*feed.columns), F.struct(*UPDATE_ORDER)).alias("latest")
 
-    def upsert(changed: DataFrame, version: int) -> None:
-        table.upsert(treat_updates(changed.select("latest.*"), work.places), version)
+    def upsert(updates: DataFrame, version: int) -> None:
+        table.upsert(treat_updates(newer_updates(updates, table, version), work.places), version)
 
-    per_person = feed.groupBy("cpf").agg(latest)
-    drain_in_batches(per_person, work.path("current_address/progress"), upsert, "update")
+    _consume(arriving(spark, data_dir, FEED), work.path("current_address/progress"), upsert, table)
     return table.read()
 
 
@@ -92,7 +91,7 @@ def stream_daily_match_rate(
         counts.append(days.agg(*(value.alias(name) for name, value in measures.items())), version)
 
     changes = _address_changes(spark, data_dir)
-    drain_in_batches(changes, work.path("daily_match_rate/progress"), count)
+    _consume(changes, work.path("daily_match_rate/progress"), count, counts)
     sums = (F.sum(name).alias(name) for name in measures)
     totals = counts.read().groupBy("change_day").agg(*sums)
     return totals.withColumn("precise_share", F.col("n_precise") / F.col("n_updates"))
@@ -117,7 +116,7 @@ def stream_new_addresses(
         cache.append(located.select(*ADDRESS, *LOCATION), version)
 
     changes = _address_changes(spark, data_dir)
-    drain_in_batches(changes, work.path("new_addresses/progress"), add_unknown)
+    _consume(changes, work.path("new_addresses/progress"), add_unknown, cache)
     return cache.read()
 
 
@@ -134,24 +133,24 @@ def stream_municipality_moves(
     table = UpsertTable(work.versioned("municipality_moves/table"), ["update_id"])
 
     def revise(changes: DataFrame, version: int) -> None:
-        new = _first_deliveries(changes, table, version)
         history = (
-            work.places.with_place(new, "uf_dom", "codmun_dom")
+            work.places.with_place(changes.distinct(), "uf_dom", "codmun_dom")
             .select("update_id", "cpf", "changed_at", F.col("muni.code").alias("to_muni"))
             .where(F.col("to_muni").isNotNull())
         )
         columns = [*history.columns, "previous"]
         history = history.withColumn("stored_previous", F.lit(None))
-        if version > FIRST_VERSION:
-            stored = table.read(version).join(changes, "cpf", "left_semi")
-            history = history.unionByName(stored.withColumnRenamed("previous", "stored_previous"))
+        if table.existed_before(version):
+            stored = materialize(table.read(version, among=changes.select("cpf")))
+            new = history.join(stored, "update_id", "left_anti")
+            history = new.unionByName(stored.withColumnRenamed("previous", "stored_previous"))
         stay = F.struct(*UPDATE_ORDER, "to_muni")
         ordered = with_adjacent(history.withColumn("stay", stay), ["cpf"], UPDATE_ORDER, "stay")
         is_unchanged = (F.col("previous") == F.col("stored_previous")).eqNullSafe(True)
         table.upsert(ordered.where(~is_unchanged).select(*columns), version)
 
     changes = _address_changes(spark, data_dir)
-    drain_in_batches(changes, work.path("municipality_moves/progress"), revise)
+    _consume(changes, work.path("municipality_moves/progress"), revise, table)
     gap = F.expr("(unix_micros(changed_at) - unix_micros(previous.changed_at)) div 1000000")
     moves = table.read().where(F.col("previous.to_muni") != F.col("to_muni"))
     return moves.select(
@@ -186,7 +185,7 @@ def stream_cell_population(
 
     def recount(updates: DataFrame, version: int) -> None:
         arrived = persons.merge(updates, version)
-        left = persons.read(before=version).join(arrived, "cpf", "left_semi")
+        left = persons.read(before=version, among=arrived.select("cpf"))
         store_sum([counts.read(before=version), tally(arrived, 0, 1), tally(left, 0, -1)], version)
 
     store_sum([tally(persons.read(before=FIRST_VERSION), 1, 1)], version=0)
@@ -195,6 +194,18 @@ def stream_cell_population(
     return counts.read()
 
 
+def _consume(
+    feed: DataFrame,
+    progress_dir: str,
+    handle: Callable[[DataFrame, int], None],
+    table: VersionedTable | UpsertTable,
+) -> None:
+    """Handle what has arrived. If nothing ever has, start the table with a batch without rows."""
+    drain_in_batches(feed, progress_dir, handle)
+    if not table.exists:
+        handle(feed.sparkSession.createDataFrame([], feed.schema).limit(0), 0)
+
+
 def _address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return arriving(spark, data_dir, FEED).where(~F.col("is_removal"))
 
@@ -204,15 +215,13 @@ def _located(work: Workspace, updates: DataFrame, keep: Sequence[str]) -> DataFr
     return work.geocoder.geocode_few(treated, is_standard=True).select(*keep, *LOCATION)
 
 
-def _first_deliveries(
-    updates: DataFrame, table: VersionedTable | UpsertTable, version: int
-) -> DataFrame:
+def _first_deliveries(updates: DataFrame, table: VersionedTable, version: int) -> DataFrame:
     """Once each, the updates whose id the table didn't have before this batch.
 
     Unlike ``dropDuplicates`` on the stream, this merges copies before they are shuffled, and
     needs no state that grows without end beside the table.
     """
     distinct = updates.distinct()
-    if version == FIRST_VERSION:
+    if not table.live_writes(version):
         return distinct
     return absent_from(distinct, table.read(before=version), ["update_id"])

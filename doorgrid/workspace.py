@@ -1,20 +1,20 @@
 """The inputs and the output folder of a job, and the tables that many jobs share."""
 
 from collections.abc import Collection, Sequence
-from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorgrid.concurrency import side_by_side
+from doorgrid.analysis.postal import cep_homes
+from doorgrid.concurrency import computed_by_one_thread, raise_together, side_by_side
 from doorgrid.functions.reuse import computed_once
-from doorgrid.lineage import GEOLOCATED, TREATED, geolocated_inputs, treated_inputs
+from doorgrid.lineage import TREATED, Lineage, geolocated_stage
 from doorgrid.operators import treat
-from doorgrid.operators.batches import batch_by_position
-from doorgrid.operators.cache import GeocodeCache, initial_entries
-from doorgrid.operators.cells import EQUAL_AREA, GRIDS, with_cells
-from doorgrid.operators.gazetteer import TIERS, build_gazetteer, usable_addresses
+from doorgrid.operators.batches import batch_by_position, batch_of_row
+from doorgrid.operators.cache import GeocodeCache, entries_from
+from doorgrid.operators.cells import with_cells
+from doorgrid.operators.gazetteer import build_gazetteer, usable_addresses
 from doorgrid.operators.geocode import LOCATION, Geocoder, match_fields
 from doorgrid.operators.joins import union_all
 from doorgrid.operators.merge import PersonLocations
@@ -22,13 +22,16 @@ from doorgrid.operators.places import Places
 from doorgrid.registers import (
     ADDRESS,
     CENSUS_ADDRESS,
+    EQUAL_AREA,
     ESTABLISHMENT,
     FACILITY_CACHE,
     FAMILY,
+    GRIDS,
     PERSON,
     SCHOOL,
     AddressColumns,
     Register,
+    Scope,
 )
 from doorgrid.sources.catalog import Source
 from doorgrid.sources.columns import require_columns
@@ -36,9 +39,8 @@ from doorgrid.sources.facilities import FACILITY_ADDRESS, facility_addresses
 from doorgrid.sources.inputs import Inputs
 from doorgrid.sources.schemas import SCHEMAS
 from doorgrid.sources.schools import parse_school_lines
-from doorgrid.storage.branches import BranchTable, fingerprint
-from doorgrid.storage.files import Folder
-from doorgrid.storage.partitioned import gathered_by
+from doorgrid.storage.branches import BranchTable
+from doorgrid.storage.files import Folder, fingerprint
 from doorgrid.storage.scratch import materialize, scratch_folder
 from doorgrid.storage.upserts import UpsertTable
 from doorgrid.storage.versioned import VersionedTable
@@ -51,11 +53,23 @@ class Workspace:
 
     Later jobs reuse the gazetteer, the geocode cache and the registers' stages that they find in
     the output folder. Without an output folder everything goes to scratch space.
+
+    A broken census file fails every job that needs the gazetteer. A run that reports that file
+    itself may ask to ``spare_broken_census``: the gazetteer then stays as it is stored, or else is
+    built from the other files.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None = None,
+        scope: Scope = Scope(),
+        spare_broken_census: bool = False,
+    ):
         self.spark = spark
-        self.inputs = Inputs(spark, data_dir)
+        self.inputs = Inputs(spark, data_dir, scope)
+        self._spare_broken_census = spare_broken_census
         self._out_dir = out_dir
         self._out_dir_lock = Lock()
         self._stages: dict[str, BranchTable] = {}
@@ -75,42 +89,58 @@ class Workspace:
             self._stages[name] = BranchTable(self.spark, self.path(name), register.partition_by)
         return self._stages[name]
 
-    @cached_property
+    @computed_by_one_thread
     def places(self) -> Places:
         return Places(self.inputs.table("states"), self.inputs.table("municipalities"))
 
+    @computed_by_one_thread
+    def lineage(self) -> Lineage:
+        records = Folder(self.spark, self.path(f"{CENSUS_ADDRESS.name}/_contents"))
+        return Lineage(self.inputs, self.places, records)
+
     def boundaries(self) -> DataFrame:
         return self.inputs.table("municipalities", "code_muni", "boundary")
 
     def usable_addresses(self) -> DataFrame:
-        census = self.inputs.register(CENSUS_ADDRESS)
+        sources = self.lineage.readable_census() if self._spare_broken_census else None
+        census = self.inputs.register(CENSUS_ADDRESS, sources)
         return usable_addresses(census, self.inputs.table("municipalities"))
 
-    @cached_property
-    def gazetteer_version(self) -> str:
-        """Changes whenever a file that the gazetteer is built from does."""
-        census_files = list(self.inputs.sources(CENSUS_ADDRESS).values())
-        return fingerprint([census_files, self.inputs.table_files("municipalities")])
-
-    @cached_property
-    def gazetteer(self) -> DataFrame:
-        """The stored gazetteer, built first if it is absent or outdated."""
-        table, version = self._gazetteer_table, self.gazetteer_version
+    @computed_by_one_thread
+    def cep_homes(self) -> DataFrame:
+        """Each postal code's municipality, stored beside the gazetteer."""
+        table, version = self.versioned("cep_homes"), self.gazetteer_version
         if table.built_from == version:
             return table.read()
-        built = build_gazetteer(self.usable_addresses())
-        return table.replace(built, partition_by=["tier"], built_from=version)
+        found = cep_homes(self.usable_addresses())
+        return table.replace(found, built_from=self.lineage.gazetteer_version())
 
-    @cached_property
+    @computed_by_one_thread
+    def gazetteer_version(self) -> str:
+        """Changes whenever the gazetteer must be built again."""
+        errors = self.lineage.census_errors()
+        if not self._spare_broken_census:
+            raise_together(errors)
+        if errors and self._gazetteer_table.exists:
+            return self._gazetteer_table.built_from
+        return self.lineage.gazetteer_version()
+
+    @computed_by_one_thread
     def geocoder(self) -> Geocoder:
-        gazetteer = self.gazetteer
-        stored = Folder(self.spark, *self._gazetteer_table.live_paths())
-        tier_bytes = [stored.size_bytes(f"tier={tier}") for tier in range(len(TIERS))]
-        return Geocoder(gazetteer, self.places, tier_bytes)
+        """The geocoder of the stored gazetteer, which is built first if absent or outdated."""
+        table, version = self._gazetteer_table, self.gazetteer_version
+        if table.built_from != version:
+            built = build_gazetteer(self.usable_addresses())
+            table.replace(built, partition_by=["tier"], built_from=version)
+        return Geocoder.from_table(table, self.places)
 
-    @cached_property
+    @property
+    def gazetteer(self) -> DataFrame:
+        return self.geocoder.gazetteer
+
+    @computed_by_one_thread
     def cache(self) -> GeocodeCache:
-        """The stored cache. It starts as a copy of the input's cache, or empty without one."""
+        """The stored cache. It takes over the input's cache, and again whenever that changes."""
         return GeocodeCache(*side_by_side(self.spark, self._cache_table, lambda: self.geocoder))
 
     def geolocate(
@@ -142,7 +172,7 @@ class Workspace:
         return persons
 
     def prepare_geocoding(self, *registers: Register) -> None:
-        """Store what locating the registers needs, before several threads ask for it."""
+        """Store the gazetteer, and the cache if one of the registers uses it."""
         for register in registers:
             getattr(self, "cache" if register.cache else "geocoder")
 
@@ -161,15 +191,27 @@ class Workspace:
     def treated(self, register: Register, sources: Collection[Source] | None = None) -> DataFrame:
         """A register's rows treated afresh for storing: by branch, and persons with their batch.
 
-        Delivered files already keep the branches apart. The rows of a table are gathered first.
+        Nothing is shuffled, unless a table is too small to keep all cores busy.
         """
-        raw = self.inputs.register(register, sources, spread=False)
+        batches, keys = self.inputs.scope.batches, ["cpf", "lote"]
+        if not self.inputs.has_table(register.table):
+            raw = self.inputs.delivered(register, sources)
+            if register == PERSON:
+                raw = raw.withColumn("lote", computed_once(batch_of_row(batches, "file_offset")))
+            return self._treat(register, raw, keys)
+        raw = self.inputs.table(register.table)
         if register == PERSON:
             raw = raw.withColumn("lote", computed_once(self._person_batch))
-        if self.inputs.has_table(register.table):
-            by_state = register == CENSUS_ADDRESS
-            raw = gathered_by(raw, ("ano", "code_state") if by_state else register.partition_by)
-        return self._treat(register, raw, ["cpf", "lote"])
+        branch = ("ano", "code_state") if register == CENSUS_ADDRESS else register.partition_by
+        return self._treat(register, self.inputs.spread(raw, register, *branch), keys)
+
+    def geolocated_inputs(self, register: Register, grid: str, **more: object) -> dict[str, dict]:
+        """For each finished treated branch, all that its geolocated rows depend on."""
+        shared = {"gazetteer": self.gazetteer_version, "grid": grid, **more}
+        if register.cache:
+            shared |= self.inputs.table_versions(CACHE_TABLE)
+        finished = self.stage(register, TREATED).finished()
+        return {branch: {"treated": finished[branch].built_from, **shared} for branch in finished}
 
     def stacked(self, *registers: Register) -> DataFrame:
         """The treated addresses of several registers, with ``register``, ``id`` and ``ano``."""
@@ -208,14 +250,17 @@ class Workspace:
 
     def points(self, register: Register) -> DataFrame:
         """Each row's id, ``ano`` and location: as stored if that is up to date, else computed."""
-        columns = (register.id, register.year().alias("ano"), *LOCATION)
-        branches = self._current_branches(register)
-        if branches:
-            treated, geolocated = self.stage(register, TREATED), self.stage(register, GEOLOCATED)
+        stored = self.stored_points(register)
+        return _as_points(register, self.located(register)) if stored is None else stored
+
+    def stored_points(self, register: Register) -> DataFrame | None:
+        """The ``points`` in the geolocated table of any grid, or None if none is up to date."""
+        if branches := self._current_branches(register):
             for grid in GRIDS:
-                if not geolocated.stale(geolocated_inputs(treated, self.gazetteer_version, grid)):
-                    return geolocated.read(branches).select(*columns)
-        return self.located(register).select(*columns)
+                table = self.stage(register, geolocated_stage(register, grid))
+                if not table.stale(self.geolocated_inputs(register, grid)):
+                    return _as_points(register, table.read(branches))
+        return None
 
     def facilities(self) -> DataFrame:
         return facility_addresses(self.inputs.facility_rows())
@@ -227,36 +272,45 @@ class Workspace:
         """The input's branches, if the stored treated table is up to date in all of them."""
         if self._out_dir is None or not self.stage(register, TREATED).exists:
             return None
-        inputs = treated_inputs(self.inputs, self.places, register)
-        return None if self.stage(register, TREATED).stale(inputs) else list(inputs)
+        table = self.stage(register, TREATED)
+        inputs = self.lineage.treated_inputs(register, self.lineage.feeding(register, table))
+        return None if table.stale(inputs) else list(inputs)
 
     def _treat(self, register: Register, raw: DataFrame, person_keys: Sequence[str]) -> DataFrame:
         if register == PERSON:
             return treat.treat_persons(raw, self.places, person_keys)
-        if register == SCHOOL:
-            return treat.treat_schools(parse_school_lines(raw), self.places)
+        if register == CENSUS_ADDRESS:
+            return treat.treat_census_addresses(raw, self.places)
         rules = {
             FAMILY: treat.treat_families,
             ESTABLISHMENT: treat.treat_establishments,
-            CENSUS_ADDRESS: treat.treat_census_addresses,
+            SCHOOL: treat.treat_schools,
         }
-        return rules[register](raw, self.places)
+        rows = parse_school_lines(raw) if register == SCHOOL else raw
+        return rules[register](rows, self.places, self.inputs.scope.years_of(register))
 
     def _cache_table(self) -> VersionedTable:
         table = self.versioned(CACHE_TABLE)
-        if table.exists:
+        version = fingerprint(self.inputs.table_versions(CACHE_TABLE))
+        if table.built_from == version:
             return table
         if self.inputs.has_table(CACHE_TABLE):
             history = self.inputs.table(CACHE_TABLE)
         else:
             history = self.spark.createDataFrame([], SCHEMAS[CACHE_TABLE])
-        table.replace(initial_entries(history))
+        entries = entries_from(history, table.read() if table.exists else None)
+        table.replace(entries, built_from=version)
         return table
 
-    @cached_property
+    @computed_by_one_thread
     def _gazetteer_table(self) -> VersionedTable:
         return self.versioned("gazetteer")
 
-    @cached_property
+    @computed_by_one_thread
     def _person_batch(self) -> Column:
-        return batch_by_position(self.inputs.register(PERSON, spread=False))
+        persons = self.inputs.table(PERSON.table)
+        return batch_by_position(persons, n_batches=self.inputs.scope.batches)
+
+
+def _as_points(register: Register, located: DataFrame) -> DataFrame:
+    return located.select(register.id, register.year().alias("ano"), *LOCATION)

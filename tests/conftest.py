@@ -4,6 +4,7 @@ from contextlib import ExitStack
 
 import pytest
 
+from doorgrid.operators import joins
 from doorgrid.session import build_session
 from doorgrid.workspace import Workspace
 from tests import village
@@ -44,6 +45,13 @@ def many_partitions(set_conf):
     set_conf("spark.sql.shuffle.partitions", "7")
 
 
+@pytest.fixture
+def nothing_broadcast(set_conf, monkeypatch):
+    """Take the ways that are meant for tables too large to broadcast."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture(scope="session")
 def village_dir(tmp_path_factory) -> str:
     return village.write(tmp_path_factory.mktemp("village"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from doorgrid.operators.h3 import with_h3_cells
 from doorgrid.sources.schemas import SCHEMAS
 
 
@@ -53,6 +54,29 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows all the shuffles of a query write when it runs."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def without_h3(result: DataFrame) -> DataFrame:
+    """The result without its H3 ids, which SQL can't state, once they prove to fit its points."""
+    rest = result.drop("h3_res9", "h3_res8", "h3_res7")
+    if rest.columns != result.columns:
+        cells = result.select("lon", "lat", "h3_res9", "h3_res8", "h3_res7")
+        assert_same_rows(cells, with_h3_cells(rest.select("lon", "lat")))
+    return rest
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """A result as sorted tuples. Floats sort last, so that their last digits can't reorder it."""
     if isinstance(result, DataFrame):

@@ -13,7 +13,7 @@ from doorgrid.functions.geo import EARTH_RADIUS_M
 from doorgrid.operators.h3 import with_h3_cells
 from doorgrid.operators.polygons import covering_cells, with_containing_area
 from doorgrid.plans import registers, spatial
-from tests.support import assert_same_rows, evaluate, frame, rows_of
+from tests.support import assert_same_rows, evaluate, frame, rows_of, without_h3
 
 POINT_SCHEMA = "lon double, lat double"
 AREA_SCHEMA = "id int, boundary array<struct<lon: double, lat: double>>"
@@ -93,7 +93,8 @@ def test_census_addresses_keep_their_rows_on_the_h3_grid(spark, village_dir):
 
 
 def test_families_get_the_same_points_on_either_grid(spark, village_dir):
-    points = registers.geolocate_family(spark, village_dir).drop(*hexgrid.cell_columns())
+    on_both = without_h3(registers.geolocate_family(spark, village_dir))
+    points = on_both.drop(*hexgrid.cell_columns())
     assert_same_rows(registers.geolocate_family_h3(spark, village_dir), with_h3_cells(points))
 
 

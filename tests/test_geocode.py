@@ -1,17 +1,21 @@
 """Tiered matching, caches and the refinements of a match."""
 
+from itertools import permutations
+
 import pytest
 from pyspark.sql import functions as F
 
 from doorgrid.analysis.postal import cep_homes
-from doorgrid.operators import joins, refine
-from doorgrid.operators.candidates import scored_candidates
-from doorgrid.operators.gazetteer import TIERS
+from doorgrid.operators import editions, joins, refine
+from doorgrid.operators.candidates import MIN_LIKENESS, likeness, scored_candidates
+from doorgrid.operators.gazetteer import ANY_STREET, TIERS, tier_rows
 from doorgrid.operators.geocode import Geocoder, match_fields
-from doorgrid.plans import geocoding
+from doorgrid.plans import geocoding, geocoding_sql, quality, registers
+from doorgrid.plans.models import SPELLING_RULES
 from doorgrid.registers import ADDRESS, SCHOOL, AddressColumns
 from doorgrid.workspace import Workspace
-from tests.support import assert_same_rows, data_set, frame, rows_of
+from tests import village
+from tests.support import assert_same_rows, data_files, data_set, frame, rows_of, run_sql
 
 ADDRESS_SCHEMA = ", ".join(f"{field} string" for field in ADDRESS)
 IN_ALTA = ("Serra Alta", "NO")
@@ -29,6 +33,23 @@ MATCHES = {
     (None, None, None, None, None): (None, None),
 }
 
+# Made-up streets of one town, each with the house numbers 1 and 97.
+STREETS = (
+    *("RUA 1", "RUA 97", "AVENIDA PROJETADA", "AVENIDA PROJETADA 1", "RUA 25 DE MARCO"),
+    *("RUA CECIGA", "RUA E", "RUA BOLA", "RUA COLA", "RUA MARIA XU BENEDITA", "RUA MARIA BENEDITO"),
+    *("TRAVESSA MARIA", "PRACA BENEDITA"),
+)
+
+
+@pytest.fixture(scope="module")
+def town(spark, tmp_path_factory) -> Workspace:
+    doors = [(*street.split(" ", 1), number) for street in STREETS for number in (1, 97)]
+    census = [
+        (n, 2022, 11, village.ALTA, "CENTRO", kind, "", name, number, None, 1, -50.5, -10 - n / 99)
+        for n, (kind, name, number) in enumerate(doors)
+    ]
+    return Workspace(spark, village.write(tmp_path_factory.mktemp("town"), census_addresses=census))
+
 
 @pytest.mark.parametrize("max_broadcast", [joins.MAX_BROADCAST_BYTES, 0], ids=["small", "large"])
 def test_tiers_keep_every_row_once(spark, work, monkeypatch, max_broadcast):
@@ -91,6 +112,59 @@ def test_streets_are_corrected_only_where_needed(spark, work):
     assert_same_rows(corrected.select("logr_completo", "rua", "correction"), expected)
 
 
+def test_short_streets_are_mended_unless_the_evidence_is_thin(spark, town):
+    cases = {"R CECCIGA": "RUA CECIGA", "RUA A": "RUA A", "RUA MOLA": "RUA MOLA"}
+    rows = frame(spark, ADDRESS_SCHEMA, [(line, None, None, *IN_ALTA) for line in cases])
+    fields = match_fields(rows, town.places, keep=["logr_completo"])
+    corrected = refine.with_corrected_streets(fields, town.gazetteer)
+    assert_same_rows(corrected.select("logr_completo", "rua"), cases.items())
+
+
+def test_tolerant_matching_finds_more_doors_and_few_false_ones(spark):
+    scores = quality.geocode_review_accuracy(spark, data_set("sf0.01")).where("nivel = 'numero'")
+    exact, tolerant = sorted(scores.collect())
+    gained = tolerant.n_cases - exact.n_cases
+    assert gained > 0.5 * exact.n_cases
+    assert tolerant.n_right_door - exact.n_right_door > 0.9 * gained
+
+
+def test_learned_rules_are_a_further_option_of_a_stored_register(spark, tmp_path):
+    employers = [("1", 2020, "11", "110001", None, "LOGR DAS FLORES 10", "VL NOVA", None)]
+    data_dir = village.write(tmp_path / "in", establishments=employers)
+    folders = (spark, data_dir, str(tmp_path / "out"))
+    with pytest.raises(FileNotFoundError, match="learn_spelling_rules"):
+        registers.geolocate_establishment(*folders, matching="learned")
+    rules = [("rua", "LOGR", "RUA", "stray_code"), ("bairro", "VL", "VILA", "abbreviation")]
+    stored = frame(spark, "field string, word string, meaning string, kind string", rules)
+    named = stored.withColumn("register", F.lit("establishment"))
+    Workspace(*folders).versioned(SPELLING_RULES).replace(named)
+    for matching, answer in (("tolerant", ("municipio", 1)), ("learned", ("numero", 4))):
+        located = registers.geolocate_establishment(*folders, matching=matching)
+        assert rows_of(located.select("nivel", "matched_address")) == [answer]
+
+
+def test_a_new_census_edition_redoes_only_what_it_can_affect(spark, work, tmp_path, monkeypatch):
+    folders = (spark, work.inputs.folder.root, str(tmp_path))
+    census, redone, affected = work.inputs.table("census_addresses"), [], editions.affected
+
+    def noting(*args):
+        redone.extend(rows_of(affected(*args).select("row.bairro", "row.municipio")))
+        return affected(*args)
+
+    monkeypatch.setattr(editions, "affected", noting)
+    first = geocoding.follow_census_edition(*folders, census.where("code_address != 4"))
+    assert first.where("changed or shift_m != 0").isEmpty()
+    second = geocoding.follow_census_edition(*folders)
+    fresh = run_sql(folders[1], geocoding_sql.ADDRESS_BOOK).select([*ADDRESS, "nivel", "lon"])
+    assert_same_rows(second.select(*ADDRESS, "nivel", "lon"), fresh)
+    (moved,) = second.where("changed").collect()
+    assert redone == [(moved.bairro, moved.municipio)] and 15_000 < moved.shift_m < 16_000
+
+    files = data_files(tmp_path)
+    assert_same_rows(geocoding.follow_census_edition(*folders), second)
+    assert data_files(tmp_path) == files
+
+
 def test_a_table_that_cannot_be_geolocated_is_refused(spark, work):
     rows = frame(spark, "zip string, LON double", [("2000000", 1.0)])
     with pytest.raises(ValueError, match="lacks the columns.*logr_completo"):
@@ -129,6 +203,51 @@ def test_candidates_for_misplaced_and_missing_parts(spark, work):
     assert_same_rows(best, [address + answer for address, answer in cases.items()])
 
 
+def test_street_numbers_and_house_numbers_are_told_apart(spark, town):
+    cases = {
+        "AVENIDA PROJETADA 1, 97": ("matched", "AVENIDA PROJETADA 1", 7),
+        "AVENIDA PROJETADA 97": ("matched", "AVENIDA PROJETADA", 5),
+        "RUA 1 N 97 APTO 1": ("matched", "RUA 1", 1),
+        "RUA 97, 1": ("matched", "RUA 97", 2),
+        "97 RUA 25 DE MARCO": ("matched", "RUA 25 DE MARCO", 9),
+        "RUA INEXISTENTE 1": ("unmatched", None, 0),
+        "TRAVESSA 1, 97": ("unmatched", None, 0),
+    }
+    rows = frame(spark, ADDRESS_SCHEMA, [(line, "CENTRO", None, *IN_ALTA) for line in cases])
+    best = scored_candidates(rows, town.geocoder, town.cep_homes).where("place = 1")
+    found = best.select("logr_completo", "status", "matched_rua", "code_address")
+    assert_same_rows(found, [(line, *answer) for line, answer in cases.items()])
+
+
+def test_no_street_that_is_alike_enough_is_missed_even_without_a_town(spark, town, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_TILE_SIDE", 2)
+    words = ("RUA", "MARIA", "XU", "BENEDITA", "BOLA")
+    lines = [" ".join(chosen) for n in (1, 2, 3, 4) for chosen in permutations(words, n)]
+    rows = frame(spark, ADDRESS_SCHEMA, [(line, None, None, None, "NO") for line in lines])
+    ranked = scored_candidates(rows, town.geocoder, town.cep_homes, top=len(STREETS))
+    found = rows_of(ranked.select("logr_completo", "matched_rua").dropna())
+    every_pair = rows.crossJoin(tier_rows(town.gazetteer, ANY_STREET))
+    alike = every_pair.where(likeness(F.col("logr_completo"), F.col("rua")) >= MIN_LIKENESS)
+    assert_same_rows(found, alike.select("logr_completo", "rua"))
+    assert ("MARIA BENEDITA", "RUA MARIA XU BENEDITA") in found
+
+
+def test_census_addresses_get_their_own_door_and_invented_streets_none(spark):
+    work = Workspace(spark, data_set("sf0.01"))
+    doors = work.usable_addresses().dropna(subset=["rua", "numero"])
+    # Beside each true line stands one on a street that is made up for the test.
+    addresses = doors.withColumn("truth", F.explode(F.array("rua", F.lit(None)))).selectExpr(
+        "concat(coalesce(truth, 'RUA INEXISTENTE'), ', ', numero) as logr_completo",
+        *("bairro", "cep", "code_muni as municipio", "'' as estado", "truth"),
+    )
+    best = scored_candidates(addresses.distinct(), work.geocoder, work.cep_homes).where("place = 1")
+    for row in best.collect():
+        if row.truth:
+            assert (row.status, row.matched_rua, row.nivel) == ("matched", row.truth, "numero")
+        else:
+            assert row.status == "unmatched"
+
+
 def test_every_employer_row_has_a_best_candidate(spark, village_dir):
     best = geocoding.geocode_scored_candidates(spark, village_dir).where("place = 1")
     assert_same_rows(best.groupBy("status").sum("n_rows"), [("matched", 3), ("unmatched", 1)])

@@ -6,29 +6,34 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
+from doorgrid.learning import municipality
 from doorgrid.operators import joins
-from doorgrid.operators.cells import GRIDS, with_cells
+from doorgrid.operators.cells import with_cells
+from doorgrid.operators.gazetteer import LOOKUP_TIERS
 from doorgrid.operators.geocode import Geocoder
+from doorgrid.operators.merge import newer_updates
 from doorgrid.operators.ordering import top_per_group
 from doorgrid.plans.stages import geolocated_rows, store_treated
 from doorgrid.registers import (
     CENSUS_ADDRESS,
     ESTABLISHMENT,
     FAMILY,
+    GRIDS,
     PERSON,
     REGISTERS,
     AddressColumns,
 )
+from doorgrid.storage.scratch import materialize
+from doorgrid.storage.upserts import UpsertTable
+from doorgrid.storage.versioned import VersionedTable
 from doorgrid.workspace import Workspace
 from tests import village
-from tests.support import assert_same_rows, executed_plan, frame
+from tests.support import assert_same_rows, executed_plan, frame, shuffled_rows
 
 
 @pytest.fixture
-def like_large_data(set_conf, monkeypatch):
+def like_large_data(set_conf, nothing_broadcast):
     """Nothing is small enough to broadcast, and a few kilobytes make a partition skewed."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.shuffle.partitions", "32")
     set_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
@@ -44,7 +49,8 @@ def hot_rows(spark):
 
 @pytest.mark.parametrize("register", [FAMILY, ESTABLISHMENT, PERSON, CENSUS_ADDRESS])
 def test_treating_needs_no_shuffle(work, register):
-    assert "ShuffleQueryStage" not in executed_plan(work.addresses(register))
+    for rows in (work.addresses(register), work.treated(register)):
+        assert "ShuffleQueryStage" not in executed_plan(rows)
 
 
 def test_delivered_files_pass_through_both_stages_without_a_shuffle(spark, tmp_path):
@@ -58,7 +64,7 @@ def test_delivered_files_pass_through_both_stages_without_a_shuffle(spark, tmp_p
 def test_geolocating_stays_in_the_jvm_and_reads_each_tier_alone(work, grid):
     plan = executed_plan(with_cells(work.located(FAMILY), grid))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|ShuffleQueryStage", plan)
-    assert len(re.findall(r"PartitionFilters: \[isnotnull\(tier", plan)) == 7
+    assert len(re.findall(r"PartitionFilters: \[isnotnull\(tier", plan)) == len(LOOKUP_TIERS)
 
 
 @pytest.mark.parametrize("register, grid", list(zip(REGISTERS.values(), cycle(GRIDS))))
@@ -70,11 +76,12 @@ def test_generated_methods_are_short_enough_to_be_compiled(work, capsys, registe
     assert sizes and all(0 < int(size) < 8000 for size in sizes)
 
 
-def test_only_the_large_tiers_are_shuffled(work, set_conf):
+def test_four_large_tiers_take_two_shuffled_joins(work, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    tier_bytes = [joins.MAX_BROADCAST_BYTES + 1] * 2 + [joins.MAX_BROADCAST_BYTES] * 5
+    tier_bytes = [joins.MAX_BROADCAST_BYTES + 1] * 4 + [joins.MAX_BROADCAST_BYTES] * 3
     located = Geocoder(work.gazetteer, work.places, tier_bytes).geocode(work.addresses(FAMILY))
-    assert executed_plan(located).count("SortMergeJoin") == 2
+    plan = executed_plan(located)
+    assert plan.count("SortMergeJoin") == 2 and plan.count("Exchange hashpartitioning") == 4
     assert_same_rows(located, work.geocoder.geocode(work.addresses(FAMILY)))
 
 
@@ -98,10 +105,10 @@ def test_a_hot_address_is_geocoded_once_and_split_on_the_way_back(work, like_lar
 
 def test_a_hot_door_is_split_in_each_shuffled_tier(work, like_large_data, hot_rows):
     rows = hot_rows.selectExpr("*", "concat('RUA A ', key + 1) as line", f"{village.ALTA} as town")
-    geocoder = Geocoder(work.gazetteer, work.places, tier_bytes=[1, 1, 0, 0, 0, 0, 0])
+    geocoder = Geocoder(work.gazetteer, work.places, tier_bytes=[1, 1, 1, 1, 0, 0, 0])
     located = geocoder.geocode(rows, AddressColumns("line", "key", None, "town", None))
     plan = executed_plan(located.select(F.count("nivel") + F.sum("id")))
-    assert len(re.findall(r"SortMergeJoin\(skew=true\) \[numero", plan)) == 2
+    assert len(re.findall(r"SortMergeJoin\(skew=true\) \[(numero|rua)", plan)) == 2
 
 
 def test_a_small_summary_of_a_large_table_is_broadcast(set_conf, monkeypatch, hot_rows):
@@ -123,3 +130,37 @@ def test_a_few_keys_are_broadcast_to_find_them_in_a_large_table(spark, monkeypat
 def test_top_rows_are_chosen_before_the_shuffle(hot_rows):
     plan = executed_plan(top_per_group(hot_rows, ["key"], ["id"], 3).select(F.sum("id")))
     assert re.search(r"WindowGroupLimit.*Partial", plan)
+
+
+def test_a_small_batch_shuffles_none_of_the_other_stored_persons(
+    spark, tmp_path, set_conf, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = UpsertTable(VersionedTable(spark, str(tmp_path)), ["cpf"])
+    persons = spark.range(20_000).selectExpr("string(id) as cpf", "id as update_id")
+    for changed_at in range(3):
+        table.upsert(persons.withColumn("changed_at", F.lit(changed_at)))
+    batch = frame(spark, "cpf string, update_id long, changed_at int", [("7", 1, 3), ("8", 1, 1)])
+    stored, newer = table.read(among=batch.select("cpf")), newer_updates(batch, table, None)
+    assert 0 < shuffled_rows(stored) < 20 and shuffled_rows(newer) < 20
+    assert_same_rows(stored, [("7", 7, 2), ("8", 8, 2)])
+    assert_same_rows(newer.select("cpf"), [("7",)])
+
+
+def test_the_pairs_of_a_crowded_key_are_spread_over_tasks(spark, like_large_data, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_TILE_SIDE", 20)
+    rows = spark.range(600).selectExpr("id", "if(id % 3 = 0, 0, nullif(id, 1)) as key")
+    left, right = rows.toDF("a", "key"), rows.where("id < 450").toDF("b", "key")
+    pairs = joins.tiled_join(left, right, ["key"])
+    assert_same_rows(pairs, left.join(right, "key"))
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.1 * sum(per_task)
+
+
+def test_clues_that_many_persons_share_are_not_shuffled(spark, like_large_data):
+    blank = [f"string(null) as {name}" for name in ("cep", "bairro", "street")]
+    persons = spark.range(3_000).selectExpr("id", "1L as known_muni", "1L as state", *blank)
+    model = materialize(municipality.train(persons))
+    plan = executed_plan(municipality.with_prediction(persons, "id", model))
+    assert re.search(r"BroadcastHashJoin \[clue", plan) and "skew=true" not in plan

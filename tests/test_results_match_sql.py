@@ -26,7 +26,7 @@ from doorgrid.plans import (
     stages_sql,
 )
 from doorgrid.streaming import updates, updates_sql
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, without_h3
 
 STATEMENTS = {
     curation.cep_directory: curation_sql.CEP_DIRECTORY,
@@ -74,6 +74,7 @@ STATEMENTS = {
     quality.unmatched_street_ranking: quality_sql.TOP_UNKNOWN_STREETS,
     quality.geocode_position_error: quality_sql.POSITION_ERRORS,
     quality.cell_accuracy: quality_sql.CELL_AGREEMENT,
+    quality.geocode_review_accuracy: quality_sql.REVIEW_SCORES,
     quality.geocode_cache_drift: quality_sql.CACHE_DRIFT,
     quality.point_in_municipality: quality_sql.CONTAINING_MUNICIPALITIES,
     quality.census_point_outliers: quality_sql.POINT_OUTLIERS,
@@ -87,6 +88,7 @@ STATEMENTS = {
     registers.geolocate_person: registers_sql.GEOLOCATED_PERSONS,
     registers.geolocate_school: registers_sql.GEOLOCATED_SCHOOLS,
     registers.geolocate_census_address: registers_sql.GEOLOCATED_CENSUS_ADDRESSES,
+    registers.geolocate_registers_tolerant: geocoding_sql.TOLERANT_LOCATIONS,
     spatial.cell_ids: spatial_sql.CENSUS_CELLS,
     spatial.opportunity_grid: spatial_sql.OPPORTUNITIES,
     spatial.nearest_school: spatial_sql.NEAREST_SCHOOLS,
@@ -115,7 +117,7 @@ def results(spark, data_dir, request):
     selected = dict.fromkeys(item.callspec.params["job"] for item in items)
 
     def run(job):
-        return job(spark, data_dir).toArrow()
+        return without_h3(job(spark, data_dir)).toArrow()
 
     pool = ThreadPoolExecutor(4)
     yield {job: pool.submit(run, job) for job in selected}

@@ -1,16 +1,33 @@
 """Whole runs over a delivery: repeating, refreshing, failing and resuming them."""
 
+import json
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from doorgrid import cli
-from doorgrid.plans.stages import RunOptions, resume, run_all_registers
-from doorgrid.registers import FAMILY, PERSON
-from doorgrid.sources.columns import MissingColumnsError
+from doorgrid.operators.geocode import Geocoder
+from doorgrid.plans import registers, registers_sql, spatial, stages
+from doorgrid.plans.stages import RunOptions, refresh_from_listing, resume, run_all_registers
+from doorgrid.registers import ESTABLISHMENT, FAMILY, PERSON, Scope
+from doorgrid.sources import delivery
+from doorgrid.sources.catalog import catalog
+from doorgrid.sources.columns import MissingColumnsError, read_parquet_columns
 from doorgrid.workspace import Workspace
 from tests import village
-from tests.support import assert_same_rows, data_files, frame, rows_of
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    data_files,
+    frame,
+    rows_of,
+    run_sql,
+    without_h3,
+)
 
 EMPLOYER_HEADER = "id_estab,uf,codemun,cep,logradouro,bairro"
+SOUTHERN_FILE = "census_address/2022/22_SU.parquet"
 
 
 def rewritten(before: dict, after: dict) -> set[str]:
@@ -18,6 +35,13 @@ def rewritten(before: dict, after: dict) -> set[str]:
     return {path.rpartition("/")[0] for path, _ in before.items() ^ after.items()}
 
 
+def southern_census(*points: tuple) -> pa.Table:
+    """Made-up census rows, each given as its state and longitude."""
+    street = (village.OTHER_ALTA, "CENTRO", "RUA", "", "DO SUL", 1, None, 1)
+    rows = [(50 + n, 2022, state, *street, lon, -20.5) for n, (state, lon) in enumerate(points)]
+    return village.as_arrow("census_addresses", rows)
+
+
 def test_a_run_rewrites_only_what_its_input_changed(spark, tmp_path, caplog):
     data_dir, out_dir = village.deliver(tmp_path / "in"), str(tmp_path / "out")
     manifest = rows_of(run_all_registers(spark, data_dir, out_dir))
@@ -89,11 +113,141 @@ def test_resuming_redoes_only_unfinished_batches(spark, village_dir, tmp_path):
     assert_same_rows(stored, [(1, 1), (2, 1), (3, 2), (4, 2)])
 
 
+def test_another_grid_for_some_years_leaves_the_usual_table_whole(spark, village_dir, tmp_path):
+    folders = (spark, village_dir, str(tmp_path))
+    usual, files = rows_of(registers.geolocate_family(*folders)), data_files(tmp_path)
+    assert without_h3(registers.geolocate_family_h3(*folders, branches=["2012"])).count() == 2
+    assert_same_rows(registers.geolocate_family(*folders), usual)
+    assert rewritten(files, data_files(tmp_path)) == {"family/geolocated_h3/ano=2012"}
+
+
+def test_years_and_batches_are_settings_and_emptied_batches_keep_no_rows(spark, tmp_path, caplog):
+    data_dir, out_dir = village.deliver(tmp_path / "in"), tmp_path / "out"
+    further = "family/cad_familia_122023.parquet"
+    families = village.as_arrow("families", village.TABLES["families"][:1])
+    village.write_file(tmp_path / "in" / further, families)
+    choice = (data_dir, str(out_dir), ["family", "person"], ["treated"])
+    assert run_all_registers(spark, *choice).where("branch = '2023'").isEmpty()
+    record = json.loads((out_dir / "_runs/00000001.json").read_text())
+    assert record["unexpected_files"] == [further] and further in caplog.text
+
+    options = RunOptions(scope=Scope({"family": (2012, 2023)}, batches=2))
+    manifest = rows_of(run_all_registers(spark, *choice, options).select("branch", "n_rows"))
+    assert manifest == [("01", 2), ("02", 2), ("2011", 2), ("2012", 2), ("2023", 1)]
+    assert spark.read.parquet(f"{out_dir}/person/treated").count() == 4
+    assert_same_rows(resume(spark, str(out_dir)).select("branch", "n_rows"), manifest)
+
+
+def test_a_replaced_state_file_is_read_and_rewritten_alone(spark, tmp_path, monkeypatch):
+    data_dir, out_dir = village.deliver(tmp_path / "in"), str(tmp_path / "out")
+    choice, opened = (data_dir, out_dir, ["census_address", "family"]), set()
+    village.write_file(tmp_path / "in" / SOUTHERN_FILE, southern_census((22, -40.5)))
+    run_all_registers(spark, *choice)
+    files = data_files(out_dir)
+
+    def noting(session, path, columns):
+        opened.add(path)
+        return read_parquet_columns(session, path, columns)
+
+    monkeypatch.setattr(delivery, "read_parquet_columns", noting)
+    village.write_file(tmp_path / "in" / SOUTHERN_FILE, southern_census((22, -40.5), (22, None)))
+    manifest = rows_of(run_all_registers(spark, *choice))
+    assert ("census_address", "geolocated", "2022/22_SU", 2, 2) in manifest
+    assert opened == {f"{data_dir}/{SOUTHERN_FILE}"}
+    expected = {f"census_address/{stage}/ano=2022/uf=22_SU" for stage in stages.STAGES}
+    assert rewritten(files, data_files(out_dir)) == expected
+
+
+def test_rows_in_another_state_s_file_come_and_go_with_it(spark, tmp_path):
+    folders = (spark, village.deliver(tmp_path / "in"), str(tmp_path / "out"))
+    for points, northern in (([(22, -40.5), (11, None)], 9), ([(22, -40.5)], 8)):
+        village.write_file(tmp_path / "in" / SOUTHERN_FILE, southern_census(*points))
+        counts = registers.treat_census_address(*folders).groupBy("uf").count()
+        assert rows_of(counts) == [("11_NO", northern), ("22_SU", 1), ("unknown", 1)]
+
+
+def test_a_broken_state_file_is_logged_while_the_others_finish(spark, tmp_path):
+    data_dir, out_dir = village.deliver(tmp_path / "in"), str(tmp_path / "out")
+    village.write_file(tmp_path / "in" / SOUTHERN_FILE, southern_census().drop_columns("cep"))
+    with pytest.raises(MissingColumnsError, match="22_SU"):
+        run_all_registers(spark, data_dir, out_dir, ["census_address"])
+    log = stages.run_log(Workspace(spark, data_dir, out_dir)).orderBy("step").collect()
+    latest = {(entry.stage, entry.branch): entry for entry in log}
+    assert "cep" in latest.pop(("treated", "2022/22_SU")).error
+    assert [entry.status for entry in latest.values()] == ["finished"] * 4
+    with pytest.raises(MissingColumnsError, match="22_SU"):
+        registers.geolocate_family(spark, data_dir)
+
+
+def test_a_failure_in_mid_run_spares_finished_batches_and_the_gazetteer_is_joined_once(
+    spark, tmp_path, monkeypatch, nothing_broadcast
+):
+    persons = [(n, str(n), *village.TABLES["persons"][n % 4][2:]) for n in range(25)]
+    folders = (spark, village.write(tmp_path / "in", persons=persons), str(tmp_path / "out"))
+    with_cells, match, matches = stages.with_cells, Geocoder.match, []
+
+    def failing_in_one_task(points, grid):
+        cpf = F.when(F.col("lote") == "13", F.raise_error("lost")).otherwise(F.col("cpf"))
+        return with_cells(points.withColumn("cpf", cpf), grid)
+
+    monkeypatch.setattr(Geocoder, "match", lambda *args: matches.append(1) or match(*args))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(stages, "with_cells", failing_in_one_task)
+        registers.geolocate_person(*folders)
+    finished = data_files(tmp_path / "out/person/geolocated")
+    assert len(matches) == 1
+    assert {path[:7] for path in finished} >= {"lote=01", "lote=10", "lote=21", "lote=25"}
+
+    resumed = registers.geolocate_person(*folders)
+    assert_same_table(resumed, run_sql(folders[1], registers_sql.GEOLOCATED_PERSONS))
+    redone = rewritten(finished, data_files(tmp_path / "out/person/geolocated"))
+    assert redone == {f"lote={n}" for n in range(11, 21)}
+
+
+def test_a_changed_input_cache_gives_the_points_of_a_fresh_run(spark, tmp_path):
+    data_dir, out_dir = village.write(tmp_path / "in"), str(tmp_path / "out")
+    before = rows_of(registers.geolocate_school(spark, data_dir, out_dir))
+    for entries in (village.TABLES["geocode_cache"][:1], []):
+        changed = village.as_arrow("geocode_cache", entries)
+        village.write_file(tmp_path / "in/geocode_cache.parquet", changed)
+        again = registers.geolocate_school(spark, data_dir, out_dir)
+        assert_same_table(again, run_sql(data_dir, registers_sql.GEOLOCATED_SCHOOLS))
+        assert rows_of(again) != before
+
+
+def test_the_opportunity_grid_reads_stored_points(spark, village_dir, tmp_path):
+    run_all_registers(spark, village_dir, str(tmp_path), ["person", "school"])
+    reused = spatial.opportunity_grid(spark, village_dir, str(tmp_path))
+    assert any("person/geolocated" in path for path in reused.inputFiles())
+    assert_same_rows(reused, spatial.opportunity_grid(spark, village_dir))
+
+
+def test_a_listing_refreshes_changed_years_and_reports_vanished_ones(spark, village_dir, tmp_path):
+    work = Workspace(spark, village_dir, str(tmp_path))
+    table, sources = work.stage(ESTABLISHMENT, "treated"), catalog(work.inputs.table("states"))
+
+    def refresh(sizes: dict[str, int]):
+        files = [(f"establishment/estab{name}", n, village.moment(0)) for name, n in sizes.items()]
+        listing = frame(spark, "file_path string, size_bytes long, modified_at timestamp", files)
+        return refresh_from_listing(table, work.treated(ESTABLISHMENT), sources, listing)
+
+    assert refresh({"2002/a": 1, "2002/b": 2, "2008.csv": 1}) == (["2002", "2008"], [])
+    assert refresh({"2002/a": 2, "2002/b": 1, "2011/a": 1}) == (["2002", "2011"], ["2008"])
+    assert refresh({"2002/b": 1, "2002/a": 2, "2011/a": 1}) == ([], ["2008"])
+    assert_same_rows(table.read().select("ano"), [(2002,), (2008,), (2011,)])
+
+
+def test_a_long_report_is_printed_whole(spark, capsys, monkeypatch, tmp_path):
+    monkeypatch.setattr(stages, "run_log", lambda work: spark.range(10_050))
+    cli.main(["log", "--output", str(tmp_path)])
+    assert capsys.readouterr().out.split() == ["id", *map(str, range(10_050))]
+
+
 def test_the_command_line(spark, village_dir, tmp_path, capsys):
     output = ["--output", str(tmp_path / "out")]
     folders = ["--input", village_dir, *output]
     cli.main(["run", *folders, "--registers", "family", "--branches", "2011", "--grid", "h3"])
-    stored = spark.read.parquet(f"{tmp_path}/out/family/geolocated")
+    stored = spark.read.parquet(f"{tmp_path}/out/family/geolocated_h3")
     assert [(row.ano, row.h3_res9[:2]) for row in stored.collect()] == [(2011, "89")] * 2
 
     frame(spark, "zip string", [("2000-000",)]).write.parquet(f"{tmp_path}/own")
@@ -107,4 +261,4 @@ def test_the_command_line(spark, village_dir, tmp_path, capsys):
     cli.main(["log", *output])
     cli.main(["list"])
     printed = capsys.readouterr().out
-    assert "family/geolocated/ano=2011" in printed and "stream_current_address" in printed
+    assert "family/geolocated_h3/ano=2011" in printed and "stream_current_address" in printed

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from doorgrid.plans import ingest
+from doorgrid.plans import ingest, registers
 from doorgrid.registers import CENSUS_ADDRESS, ESTABLISHMENT, FAMILY, PERSON, SCHOOL
 from doorgrid.sources.columns import MissingColumnsError
 from doorgrid.sources.schemas import SCHEMAS
@@ -43,6 +43,57 @@ def test_rows_are_numbered_through_splits_and_files_with_their_own_headers(
     assert_same_rows(read_numbered_csv(spark, str(tmp_path), ["id", "name"]), expected)
 
 
+def test_bad_lines_are_set_aside_and_no_row_is_invented_or_shifted(spark, tmp_path, caplog):
+    data_dir, out_dir = village.deliver(tmp_path / "in"), str(tmp_path / "out")
+    lines = {
+        '1,NO,,,,RUA,"A, ""B""",10': None,
+        '2,NO,,,,RUA,"DO': "bad_quoting",
+        'NOVO",20': "bad_quoting",
+        "3,NO,,,,RUA,A, FUNDOS,30": "field_count",
+        "": "field_count",
+        '4,NO,,,,RUA,D"AGUA,40': "bad_quoting",
+        "5,NO,,,,RUA,C,50": None,
+    }
+    header = "cpf,uf_dom,codmun_dom,cep,bairro,tipologradouro,logradouro,nrologradouro"
+    (tmp_path / "in/person/cpf.csv").write_text("\n".join([header, *lines, ""]))
+    with (tmp_path / "in/establishment/estab2019.csv").open("a") as file:
+        file.write("cut,short\n")
+    bad_persons = [(line, reason) for line, reason in lines.items() if reason]
+    bad = {"person": bad_persons, "establishment": [("cut,short", "field_count")]}
+
+    rows = ingest.person_file_rows(spark, f"{data_dir}/person/cpf.csv")
+    expected = [(1, "01", "1", 'A, "B"', "10"), (2, "02", "5", "C", "50")]
+    assert_same_rows(rows.select("row_no", "lote", "cpf", "logradouro", "nrologradouro"), expected)
+
+    checked = ingest.checked_csv_lines(spark, data_dir, out_dir)
+    good = checked.where("status = 'ok'").select("ano", "line_no", "id")
+    employers = [(2008, None, "007"), (2019, None, None)]
+    assert_same_rows(good, [(None, 1, "1"), (None, 7, "5"), *employers])
+    quarantine = Workspace(spark, data_dir, out_dir).versioned("csv_quarantine").read()
+    assert_same_rows(quarantine.select("raw_line", "reason"), sum(bad.values(), []))
+    assert checked.count() == good.count() + quarantine.count()
+
+    assert registers.treat_person(spark, data_dir, out_dir).count() == 2
+    assert registers.treat_establishment(spark, data_dir, out_dir).count() == 4
+    for register, set_aside in bad.items():
+        stored = spark.read.parquet(f"{out_dir}/{register}/malformed_lines")
+        assert_same_rows(stored.select("raw_line", "reason"), set_aside)
+    assert "5 malformed lines" in caplog.text
+
+
+def test_every_employer_year_is_read_in_its_own_format_and_columns(spark, tmp_path):
+    expected = []
+    for ano in ESTABLISHMENT.years:
+        row = {"cep": "001", "endereco": "old", "logradouro": "new", "bairro": "b", "codemun": ""}
+        is_csv = ano == 2008 or ano >= 2016
+        path = tmp_path / f"establishment/estab{ano}{'.csv' if is_csv else '/0.parquet'}"
+        village.write_file(path, pa.Table.from_pylist([row | {"uf": " 1", "id_estab": "07"}]))
+        street = "new" if is_csv or ano >= 2011 else "old"
+        bairro = "b" if ano >= 2011 else None
+        expected.append(("07", ano, " 1", None if is_csv else "", street, bairro, "001"))
+    assert_same_rows(ingest.establishment_file_rows(spark, str(tmp_path)), expected)
+
+
 def test_latin1_csv(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("município;n\nSão João;1".encode("latin-1"))
     rows = read_csv(spark, f"{tmp_path}/a.csv", ["MUNICÍPIO"], "ISO-8859-1")

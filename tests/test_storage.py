@@ -1,14 +1,17 @@
 """Stored tables survive stops, replays and reruns."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from doorgrid.storage.branches import BranchTable
-from doorgrid.storage.scratch import materialize, shared_root
+from doorgrid.storage import files, versioned
+from doorgrid.storage.branches import BranchTable, ChangedColumnsError
+from doorgrid.storage.scratch import materialize, release, scratch_scope, shared_root
 from doorgrid.storage.upserts import UpsertTable
 from doorgrid.storage.versioned import VersionedTable
+from tests import village
 from tests.support import assert_same_rows, data_files, frame
 
 
@@ -17,6 +20,28 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, earlier = spark.read.parquet(f"{tmp_path}/given"), materialize(spark.range(3))
+    with scratch_scope():
+        own = materialize(given.union(earlier))
+        release(given)
+    assert not any(Path(path.removeprefix("file:")).exists() for path in own.inputFiles())
+    assert given.union(earlier).count() == 6
+
+
+@pytest.mark.parametrize("max_listed", [0, 100], ids=["summed_by_spark", "listed_directly"])
+def test_a_version_changes_with_any_visible_file(spark, tmp_path, monkeypatch, max_listed):
+    monkeypatch.setattr(files, "MAX_FILES_LISTED_DIRECTLY", max_listed)
+    folder, versions = files.Folder(spark, str(tmp_path)), []
+    for name, data in [("a", b"1"), ("deep/b", b"22"), ("a", b"333"), ("_SUCCESS", b"x")]:
+        village.write_file(tmp_path / "source" / name, data)
+        versions.append(folder.version("source"))
+    assert [version[:2] for version in versions[:3]] == [(1, 1), (2, 3), (2, 5)]
+    assert len({version.digest for version in versions}) == 3 and versions[2] == versions[3]
+    assert folder.version("absent") is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -40,6 +65,16 @@ def test_a_replayed_version_changes_nothing(spark, tmp_path):
     assert_same_rows(table.read(), [(0,)])
 
 
+def test_additions_are_folded_without_losing_or_doubling_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "APPENDS_PER_FOLD", 3)
+    for version in (*range(11), 10):
+        table = VersionedTable(spark, str(tmp_path))
+        assert_same_rows(table.append(spark.range(version, version + 1), version), [(version,)])
+    assert [write.version for write in table.live_writes()] == [0, 9, 10]
+    for before in (5, 9, 10, 11):
+        assert_same_rows(table.read(before), zip(range(before)))
+
+
 def test_upserts_read_the_same_before_and_after_folding(spark, tmp_path):
     versions = VersionedTable(spark, str(tmp_path))
     table, states = UpsertTable(versions, ["key"], max_pending=1), [{}]
@@ -69,7 +104,7 @@ class Batches:
         return self.table().build(inputs, rows_of, per_step)
 
 
-def test_only_changed_branches_are_rewritten(spark, tmp_path, caplog):
+def test_only_changed_branches_are_rewritten(spark, tmp_path):
     batches = Batches(spark, tmp_path / "lote=99")
     assert batches.build({"01": 1, "02": 2, "03": 1}, per_step=2) == ["01", "02", "03"]
     untouched = data_files(f"{batches.path}/lote=01")
@@ -77,15 +112,17 @@ def test_only_changed_branches_are_rewritten(spark, tmp_path, caplog):
     assert batches.build({"01": 1, "02": 1, "03": 0}) == []
     assert data_files(f"{batches.path}/lote=01") == untouched
     assert_same_rows(batches.table().read(), [(0, "01"), (0, "02")])
-    assert "lote=03 has no rows now" in caplog.text
+    assert_same_rows(spark.read.parquet(batches.path), [(0, 1), (0, 2)])
 
 
-def test_branches_with_outdated_columns_count_as_unfinished(spark, tmp_path):
-    batches = Batches(spark, tmp_path)
+def test_the_columns_change_for_all_branches_or_for_none(spark, tmp_path):
+    batches, new_rows = Batches(spark, tmp_path), frame(spark, "m int, lote string", [(5, "01")])
     batches.build({"01": 1, "02": 1})
-    batches.table().build({"01": "new"}, lambda _: frame(spark, "m int, lote string", [(5, "01")]))
-    assert_same_rows(batches.table().read(), [(5, "01")])
-    assert list(batches.table().finished()) == ["01"]
+    with pytest.raises(ChangedColumnsError, match="02"):
+        batches.table().build({"01": "new"}, lambda _: new_rows)
+    assert_same_rows(batches.table().read(), [(0, "01"), (0, "02")])
+    batches.table().build({"01": "new", "02": "new"}, lambda _: new_rows, per_step=1)
+    assert_same_rows(spark.read.parquet(batches.path), [(5, 1)])
 
 
 def test_a_failed_branch_is_logged_and_spares_the_others(spark, tmp_path):

@@ -45,17 +45,20 @@ def land(data_dir: str, table: str, number: int, rows: list[tuple]) -> None:
     village.write_file(path, village.as_arrow(table, rows))
 
 
-def stop_before_saving_progress(stream, progress_dir, handle, *args) -> None:
+def stop_before_saving_progress(stream, progress_dir, handle) -> None:
     def handle_and_stop(batch, version):
         handle(batch, version)
         raise InterruptedError("stopped by the test")
 
-    landing.drain_in_batches(stream, progress_dir, handle_and_stop, *args)
+    landing.drain_in_batches(stream, progress_dir, handle_and_stop)
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_tables_are_current_after_each_delivery(spark, tmp_path, monkeypatch, job):
+def test_tables_are_current_before_and_after_each_delivery(spark, tmp_path, monkeypatch, job):
     data_dir, out_dir = village.write(tmp_path / "in", person_updates=None), str(tmp_path / "out")
+    (tmp_path / "in" / f"{updates.FEED}.parquet").mkdir()
+    no_updates = village.write(tmp_path / "empty", person_updates=[])
+    assert_same_table(job(spark, data_dir, out_dir), run_sql(no_updates, STATEMENTS[job]))
     for number, rows in enumerate(DELIVERIES):
         land(data_dir, updates.FEED, number, rows)
         if number == 1:
@@ -75,6 +78,8 @@ def test_late_updates_go_to_a_side_table(spark, tmp_path):
 def test_family_files_are_processed_once(spark, tmp_path):
     data_dir, out_dir = village.write(tmp_path / "in", families=None), str(tmp_path / "out")
     rows = village.TABLES["families"]
+    (tmp_path / "in" / "families.parquet").mkdir()
+    assert geolocate_arriving_families(spark, data_dir, out_dir).isEmpty()
     for number, part in enumerate([rows[1:], rows[:1]]):
         land(data_dir, "families", number, part)
         geolocate_arriving_families(spark, data_dir, out_dir)
