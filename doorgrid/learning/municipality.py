@@ -12,14 +12,18 @@ from doorgrid.operators.joins import lookup
 from doorgrid.operators.ordering import top_per_group
 from doorgrid.operators.places import Places
 
-# The parts that make up each kind of clue. The empty clue fits every address.
-_CLUES = (
+# The parts that make up each kind of clue. The empty clue fits every address. The first kinds
+# are made of the state and at most five digits, so they have about 140,000 values in all.
+_BROAD_CLUES = (
     (),
     ("state",),
     ("left(cep, 3)",),
     ("left(cep, 4)",),
     ("left(cep, 5)",),
     ("state", "left(cep, 3)"),
+)
+_CLUES = (
+    *_BROAD_CLUES,
     ("state", "cep"),
     ("state", "bairro"),
     ("state", "street"),
@@ -40,14 +44,14 @@ def clue_fields(persons: DataFrame, places: Places, *keep: str) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> DataFrame:
-    """One row per ``clue``, with the ``code_muni`` it votes for and the vote's ``weight``."""
+    """One row per ``clue``, with its ``kind``, the ``code_muni`` it votes for and a ``weight``."""
     n = F.col("count")
     error_rate = (F.sum(n) - F.max(n) + 1) / (F.sum(n) + 1)
     return (
         _clues(labelled)
-        .groupBy("clue", "known_muni")
+        .groupBy("kind", "clue", "known_muni")
         .count()
-        .groupBy("clue")
+        .groupBy("kind", "clue")
         .agg(
             F.min_by("known_muni", F.struct(-n, "known_muni")).alias("code_muni"),
             # Whole numbers add up to the same in any order.
@@ -57,8 +61,14 @@ def train(labelled: DataFrame) -> DataFrame:
 
 
 def with_prediction(rows: DataFrame, row_id: str, model: DataFrame) -> DataFrame:
-    """Add ``predicted_muni``, the municipality with the weightiest votes."""
-    votes = lookup(_clues(rows).select(row_id, "clue"), model, ["clue"], "inner")
+    """Add ``predicted_muni``, the municipality with the weightiest votes.
+
+    Broad clues are shared by very many rows. They are broadcast, and only the others shuffled.
+    """
+    clues, is_broad = _clues(rows).select(row_id, "kind", "clue"), F.col("kind") < len(_BROAD_CLUES)
+    broad = clues.where(is_broad).join(F.broadcast(model.where(is_broad)), ["clue", "kind"])
+    narrow = lookup(clues.where(~is_broad), model.where(~is_broad), ["clue", "kind"], "inner")
+    votes = broad.unionByName(narrow)
     totals = votes.groupBy(row_id, "code_muni").agg(F.sum("weight").alias("weight"))
     winners = top_per_group(totals, [row_id], [F.desc("weight"), "code_muni"], 1)
     predictions = winners.select(row_id, F.col("code_muni").alias("predicted_muni"))
@@ -73,4 +83,5 @@ def _clues(rows: DataFrame) -> DataFrame:
         return f"if({complete}, xxhash64({', '.join([str(kind), *parts])}), null)"
 
     clues = ", ".join(clue(kind, parts) for kind, parts in enumerate(_CLUES))
-    return rows.withColumn("clue", F.expr(f"explode(array({clues}))")).where("clue is not null")
+    each = rows.selectExpr("*", f"posexplode(array({clues})) as (kind, clue)")
+    return each.where("clue is not null")

@@ -18,7 +18,8 @@ MIN_CONFIDENCE = 0.75
 # A filler has no such meaning, yet is in these shares of a register's rows and municipalities.
 MIN_FILLER_ROW_SHARE = 0.002
 MIN_FILLER_MUNI_SHARE = 0.2
-# The census has typing errors too. A word is foreign to it if it is this much rarer there.
+# The census has typing errors too. A word is foreign to it if its share of the rows is this much
+# smaller there.
 MIN_RATIO_TO_CENSUS = 10
 
 _NAME = ["field", "code_muni", "name"]
@@ -42,11 +43,16 @@ def learn_rules(typed: DataFrame, known: DataFrame) -> DataFrame:
     usage = F.sum("n_rows").alias("n_rows"), F.count_distinct("code_muni").alias("n_munis")
     known_words = _each_word(known)
     typed_words = materialize(_each_word(typed.join(known, _NAME, "left_anti")))
-    in_census = known_words.groupBy("field", "word").agg(F.struct(*usage).alias("census"))
+    in_census = known_words.groupBy("field", "word").agg(F.sum("n_rows").alias("census_rows"))
     in_register = typed.groupBy("register", "field").agg(F.struct(*usage).alias("total"))
+    census_sizes = known.groupBy("field").agg(F.sum("n_rows").alias("census_size"))
     words = lookup(typed_words.groupBy(*_RULE).agg(*usage), in_census, ["field", "word"])
-    needed_munis = F.greatest(F.lit(MIN_MUNIS), MIN_RATIO_TO_CENSUS * F.col("census.n_munis"))
-    foreign = words.where(F.col("n_munis") >= needed_munis)
+    # Both totals have one row for each register and field at most.
+    words = lookup(words, F.broadcast(in_register), ["register", "field"])
+    words = lookup(words, F.broadcast(census_sizes), ["field"])
+    census_share = F.zeroifnull(F.col("census_rows") / F.col("census_size"))
+    is_foreign = F.col("n_rows") / F.col("total.n_rows") >= MIN_RATIO_TO_CENSUS * census_share
+    foreign = words.where(is_foreign & (F.col("n_munis") >= MIN_MUNIS))
 
     word, meaning = F.col("word"), F.col("meaning")
     is_common = F.col("n_rows") >= MIN_FILLER_ROW_SHARE * F.col("total.n_rows")
@@ -58,8 +64,7 @@ def learn_rules(typed: DataFrame, known: DataFrame) -> DataFrame:
         .when(is_common & is_widespread, "filler")
     )
     return (
-        lookup(foreign, in_register, ["register", "field"])
-        .join(_steady_meanings(typed_words, known_words, known), _RULE, "left")
+        foreign.join(_steady_meanings(typed_words, known_words, known), _RULE, "left")
         .select(*_RULE, "meaning", kind.alias("kind"), "n_rows", "n_munis", "confidence")
         .where(F.col("kind").isNotNull())
     )

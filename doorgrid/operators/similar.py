@@ -2,6 +2,7 @@
 
 With all trigrams in one order, two lines of similarity t have one in common among the first
 1 - t of each (the prefix filter). Rare trigrams come first, so words like 'RUA' pair nothing.
+The lines of a crowded trigram meet in tiles, which spreads their pairs over many tasks.
 """
 
 import math
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from doorgrid.functions.reuse import computed_once, table_entry
 from doorgrid.operators import kernels
-from doorgrid.operators.joins import dealt_out
+from doorgrid.operators.joins import dealt_out, tiled_join
+from doorgrid.storage.scratch import materialize
 
 _FREQUENCY_BUCKETS = 2**14
 _BITMAP_WORDS = 2
@@ -33,9 +35,8 @@ def similar_lines(
         for rows, side in ((left, "left"), (right, "right"))
     )
     jaccard = F.arrow_udf(kernels.trigram_similarities, "double")
-    # The optimizer doesn't count exploded rows, and would broadcast a side that isn't small.
     return (
-        first.join(second.hint("merge"), ["_trigram", *keys])
+        tiled_join(first, second, ["_trigram", *keys])
         .where(_may_be_similar(min_similarity))
         .select(*keys, "left", "right")
         .distinct()
@@ -64,7 +65,7 @@ def _by_rare_trigram(
     common = table_entry(commonness, f"int(pmod(h, {_FREQUENCY_BUCKETS}))", "bigint")
     ordered = f"sort_array(transform(_hashes, h -> shiftleft({common}, 54) | h >>> 10))"
     spare = f"int(size(_hashes) * {1 - min_similarity + _ROUNDING}d)"
-    prefix = F.posexplode_outer(F.expr(f"slice({ordered}, 1, {spare} + 1)"))
+    prefix = F.expr(f"slice({ordered}, 1, {spare} + 1)")
     bitmap = {
         f"{side}_bits{word}": F.expr(
             f"""aggregate(filter(_hashes, h -> pmod(h >> 6, {_BITMAP_WORDS}) = {word}), 0L,
@@ -72,12 +73,14 @@ def _by_rare_trigram(
         )
         for word in range(_BITMAP_WORDS)
     }
-    return (
+    sketched = materialize(
         dealt_out(lines.where(F.length(side) >= 3), *keys, side)
         .withColumn("_hashes", computed_once(hashes))
-        .withColumns({f"{side}_size": F.size("_hashes"), **bitmap})
-        .select("*", prefix.alias(f"{side}_place", "_trigram"))
+        .withColumns({f"{side}_size": F.size("_hashes"), **bitmap, "_prefix": prefix})
+        .drop("_hashes")
     )
+    each = F.posexplode("_prefix").alias(f"{side}_place", "_trigram")
+    return sketched.select("*", each).drop("_prefix")
 
 
 def _may_be_similar(min_similarity: float) -> str:

@@ -130,3 +130,12 @@ def test_spelling_rules_rediscover_the_hand_made_fixes_and_raise_the_match_rate(
         for names in (typed, spelling.apply_rules(typed, "rua", rules))
     )
     assert after > 1.03 * before
+
+
+def test_a_rule_survives_a_census_with_the_same_rare_slip_in_every_town(spark):
+    schema, towns = "field string, code_muni long, name string, n_rows long", range(20)
+    census = [("AVENIDA NOVA", 500), ("AV. VELHA", 1)]
+    known = frame(spark, schema, [("rua", town, *name) for town in towns for name in census])
+    typed = frame(spark, schema, [("rua", town, "AV. NOVA", 10) for town in towns])
+    rules = spelling.learn_rules(typed.withColumn("register", F.lit("person")), known)
+    assert_same_rows(rules.select("word", "meaning", "kind"), [("AV.", "AVENIDA", "abbreviation")])

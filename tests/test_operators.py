@@ -133,8 +133,10 @@ def test_no_pair_within_the_edit_distance_is_missed(spark, monkeypatch, max_edit
     assert_same_rows(found.select("left.name", "right.name", "edits"), expected)
 
 
-@pytest.mark.parametrize("threshold", [0.4, 0.75])
-def test_similar_lines_are_exact_and_complete(spark, threshold):
+@pytest.mark.parametrize(("threshold", "tile_side"), [(0.4, 1_000), (0.75, 1_000), (0.75, 2)])
+def test_similar_lines_are_exact_and_complete(spark, monkeypatch, threshold, tile_side):
+    monkeypatch.setattr("doorgrid.operators.joins.MAX_TILE_SIDE", tile_side)
+
     def likeness(first: str, second: str) -> float:
         a, b = ({text[n : n + 3] for n in range(len(text) - 2)} for text in (first, second))
         return len(a & b) / len(a | b) if a and b else 0
