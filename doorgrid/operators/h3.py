@@ -46,10 +46,12 @@ FACES = (
 )
 
 # For each base cell that lies on several faces, the face whose axes orient its children.
-HOME_FACES = """
-    1:2 4:0 5:1 11:1 13:3 14:11 19:2 22:0 24:10 28:4 30:0 35:11 38:12 39:6 40:7 43:3 49:14 52:10
-    53:4 54:12 58:13 63:6 67:5 68:16 69:8 72:7 78:15 81:14 82:13 83:5 86:9 91:17 93:16 97:8
-    99:17 102:19 107:9 108:15 110:18 116:18 117:19 120:19"""
+HOME_FACES = {
+    1: 2, 4: 0, 5: 1, 11: 1, 13: 3, 14: 11, 19: 2, 22: 0, 24: 10, 28: 4, 30: 0,
+    35: 11, 38: 12, 39: 6, 40: 7, 43: 3, 49: 14, 52: 10, 53: 4, 54: 12, 58: 13, 63: 6,
+    67: 5, 68: 16, 69: 8, 72: 7, 78: 15, 81: 14, 82: 13, 83: 5, 86: 9, 91: 17, 93: 16,
+    97: 8, 99: 17, 102: 19, 107: 9, 108: 15, 110: 18, 116: 18, 117: 19, 120: 19,
+}
 
 # The index digit of the child in each direction, in sixths of a turn from the first axis.
 DIGITS = (4, 6, 2, 3, 1, 5)
@@ -202,8 +204,7 @@ def _base_table() -> list[int]:
                 cells.append((point, face))
     cells.sort(key=lambda cell: -cell[0][2])
     points = np.array([point for point, _ in cells])
-    homes = dict(enumerate(face for _, face in cells))
-    homes.update(map(int, pair.split(":")) for pair in HOME_FACES.split())
+    homes = dict(enumerate(face for _, face in cells)) | HOME_FACES
 
     def turn(face: int, cell: int, leading: int) -> int:
         home, point = homes[cell], points[cell]
