@@ -11,6 +11,8 @@ from doorgrid.storage.scratch import materialize, materialize_if_any
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_TILE_SIDE = 1_000
+ROWS_PER_SALT = 250_000
+MAX_SALTED_KEYS = 10_000
 
 
 def fits_broadcast(size_bytes: int) -> bool:
@@ -44,6 +46,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def lookup_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "left"
+) -> DataFrame:
+    """``lookup`` in a stored table that tells in the column ``size`` how many rows a key has.
+
+    A small table is broadcast. Otherwise the rows of the largest keys, ``MAX_SALTED_KEYS`` at
+    most, are dealt to one salt per ``ROWS_PER_SALT``, and their entries repeated for each salt.
+    """
+    if fits_broadcast(stored_bytes(groups)):
+        return lookup(rows, F.broadcast(groups), keys, how)
+    salts = groups.select(*keys, F.ceil(F.col(size) / ROWS_PER_SALT).alias("_salts"))
+    hot = materialize(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))
+    n_salts = F.coalesce("_salts", F.lit(1))
+    own = F.pmod(F.xxhash64(*rows.columns), n_salts)
+    every = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    salted = (
+        lookup(side, F.broadcast(hot), keys).withColumn("_salt", salt).drop("_salts")
+        for side, salt in ((rows, own), (groups, every))
+    )
+    return lookup(*salted, [*keys, "_salt"], how).drop("_salt")
+
+
 def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, usually few, whose key a stored table lacks; null equals null.
 

@@ -96,6 +96,16 @@ def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(like_large_data, ho
     assert "skew=true" in executed_plan(joined.select(F.sum(F.col("count") + F.col("id"))))
 
 
+def test_a_key_that_is_known_to_be_hot_is_salted(like_large_data, set_conf, monkeypatch, hot_rows):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+    groups = hot_rows.groupBy("key").agg(F.count("*").alias("size"))
+    joined = joins.lookup_groups(hot_rows, groups, ["key"], "size")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("id"), F.sum("size")).collect()
+    _, n_rows, sizes = zip(*per_task)
+    assert (sum(n_rows), sum(sizes)) == (90_000, 30_000**2 + 60_000) and max(n_rows) < 9_000
+
+
 def test_a_hot_address_is_geocoded_once_and_split_on_the_way_back(work, like_large_data, hot_rows):
     address = AddressColumns(None, None, "key", None, None)
     located = Geocoder(work.gazetteer, work.places).geocode(hot_rows, address)
