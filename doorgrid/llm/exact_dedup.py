@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from doorgrid.functions.text import ColumnOrName
 from doorgrid.llm.documents import apply_verdicts, text_hash
-from doorgrid.operators.joins import broadcast_if_small, lookup
+from doorgrid.operators.joins import lookup_groups
 from doorgrid.storage.scratch import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -58,8 +58,8 @@ def exact_duplicates(
             F.xxhash64(F.substring("content", 1, PREFIX_CHARS)).alias("prefix"),
         )
     )
-    suspects = _with_company(_with_company(outlines, ["length"]), ["length", "prefix"])
-    sieve = _IdSieve(suspects, sieve_words)
+    same_length = _with_company(outlines.drop(*names), ["length"])
+    sieve = _IdSieve(_with_company(same_length, ["length", "prefix"]), sieve_words)
     hashed = materialize(
         sieve.select(rows, True).select(
             "doc_id",
@@ -78,7 +78,7 @@ def exact_duplicates(
     groups = materialize(
         hashed.groupBy("digest").agg(F.min("claim").alias("best"), F.count("*").alias("group_size"))
     )
-    compared = lookup(hashed, broadcast_if_small(groups), ["digest"]).select(
+    compared = lookup_groups(hashed, groups, ["digest"], "group_size").select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",
@@ -102,8 +102,8 @@ def drop_exact_duplicates(
 
 def _with_company(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that share their keys with another."""
-    shared = materialize(rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys))
-    return lookup(rows, broadcast_if_small(shared), keys, "left_semi")
+    shared = materialize(rows.groupBy(*keys).count().where(F.col("count") > 1))
+    return lookup_groups(rows, shared, keys, "count", "left_semi")
 
 
 class _IdSieve:

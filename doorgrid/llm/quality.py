@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.functions.text import ColumnOrName
+from doorgrid.functions.text import ColumnOrName, column
 from doorgrid.llm.batches import text_slices
 from doorgrid.llm.documents import apply_verdicts, id_and_text, text_hash
 from doorgrid.llm.url_filter import url_host, url_path
-from doorgrid.operators.joins import broadcast_if_small, lookup
+from doorgrid.operators.joins import lookup, lookup_groups
 from doorgrid.storage.scratch import materialize
 
 FEATURES = (
@@ -75,7 +75,7 @@ def quality_scores(
     nothing of its site. Repeated rows get equal results, and other columns are ignored.
     """
     sites = [f"level_{n}" for n in range(len(levels))]
-    named = [F.coalesce(level).cast("string").alias(name) for level, name in zip(levels, sites)]
+    named = [column(level).cast("string").alias(name) for level, name in zip(levels, sites)]
     texts = id_and_text(docs, id_col, text_col, text_hash(text_col), *named)
     schema = ", ".join(f"{name} {kind}" for name, kind in texts.drop("text").dtypes)
     verdicts = (
@@ -130,7 +130,7 @@ def with_site_priors(rows: DataFrame, sites: Sequence[str]) -> DataFrame:
     )
     n, good = finest.agg(F.sum("n"), F.sum("s")).first()
     priors = [F.lit(((good or 0) + 1) / ((n or 0) + 2))]
-    totals = finest.select(*sites)
+    totals = finest.select(*sites, F.col("n").alias("site_rows"))
     for depth, site in enumerate(sites, 1):
         level = finest.groupBy(*sites[:depth]).agg(*(F.sum(name).alias(name) for name in "nsq"))
         strength = prior_strength(level, sites[: depth - 1])
@@ -139,7 +139,7 @@ def with_site_priors(rows: DataFrame, sites: Sequence[str]) -> DataFrame:
         n = F.zeroifnull(f"{site}_sums.n") - outcome.isNotNull().cast("int")
         good = F.greatest(F.zeroifnull(f"{site}_sums.s") - F.zeroifnull(outcome), F.lit(0.0))
         priors.append((F.least(good, n) + strength * priors[-1]) / (n + strength))
-    joined = lookup(rows, broadcast_if_small(materialize(totals)), sites) if sites else rows
+    joined = lookup_groups(rows, materialize(totals), sites, "site_rows") if sites else rows
     return joined.select(*rows.columns, F.array(*priors).alias("site_priors"))
 
 

@@ -21,11 +21,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.functions.text import ColumnOrName
+from doorgrid.functions.text import ColumnOrName, column
 from doorgrid.llm.batches import spans
 from doorgrid.llm.documents import apply_verdicts, text_hash
 from doorgrid.operators.graph import with_component
-from doorgrid.operators.joins import broadcast_if_small, dealt_out, lookup, union_all
+from doorgrid.operators.joins import dealt_out, lookup_groups, union_all
 from doorgrid.storage.scratch import materialize
 
 BITS = 64
@@ -50,7 +50,7 @@ def fingerprint(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Colum
         values = (_fingerprint(text.as_py() or b"", shingle_words) for text in texts)
         return pa.array(np.fromiter(values, np.int64, len(texts)))
 
-    return simhash(F.coalesce(text).cast("binary"))
+    return simhash(column(text).cast("binary"))
 
 
 def near_duplicates(
@@ -78,15 +78,15 @@ def near_duplicates(
     distinct = materialize(rows.groupBy("fingerprint").agg(best, F.count("*").alias("n")))
     links = spanning_links(distinct, max_distance)
     labelled = materialize(with_component(distinct, "fingerprint", links))
-    groups = (
+    groups = materialize(
         labelled.groupBy("component")
         .agg(F.min("claim").alias("best"), F.sum("n").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    members = labelled.select("fingerprint", "component")
-    shared = materialize(lookup(members, groups, ["component"], "inner").drop("component"))
+    members = labelled.select("fingerprint", "n", "component")
+    shared = materialize(lookup_groups(members, groups, ["component"], "group_size", "inner"))
     best = F.coalesce("best", "claim")
-    return lookup(rows, broadcast_if_small(shared), ["fingerprint"]).select(
+    return lookup_groups(rows, shared, ["fingerprint"], "n").select(
         "doc_id",
         "fingerprint",
         best["doc_id"].alias("component_id"),
@@ -111,10 +111,10 @@ def drop_near_duplicates(
 def embed(fingerprints: ColumnOrName, segments: int) -> Column:
     """The point of a fingerprint: in each segment, as many low bits set as it has set bits."""
     width = BITS // segments
-    value, mask = F.coalesce(fingerprints), F.lit((1 << width) - 1).cast("long")
+    mask = F.lit((1 << width) - 1).cast("long")
 
     def unary(start: int) -> Column:
-        zeros = width - F.bit_count(F.shiftrightunsigned(value, start).bitwiseAND(mask))
+        zeros = width - F.bit_count(F.shiftrightunsigned(fingerprints, start).bitwiseAND(mask))
         return F.shiftleft(F.call_function("shiftright", mask, zeros), start)
 
     return reduce(Column.bitwiseOR, map(unary, range(0, BITS, width)))
@@ -153,7 +153,7 @@ def spanning_links(
         if crowded.isEmpty():
             settled.append(members.withColumn("tile", F.lit(0)))
             break
-        marked = lookup(members, broadcast_if_small(crowded), keys)
+        marked = lookup_groups(members, crowded, keys, "count")
         settled.append(marked.where(F.isnull("count")).withColumn("tile", F.lit(-len(grids))))
         members = marked.where(F.isnotnull("count"))
         if shifts == 1 or len(grids) * shifts > max_grids:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.functions.text import ColumnOrName
-from doorgrid.operators.joins import broadcast_if_small, lookup
+from doorgrid.operators.joins import broadcast_if_small, lookup, lookup_groups
 from doorgrid.storage.scratch import materialize
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
@@ -74,8 +74,8 @@ def judge_urls(
     """
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"))
     distinct = materialize(
-        rows.select("url")
-        .distinct()
+        rows.groupBy("url")
+        .count()
         .withColumns({"host": url_host("url"), "path": url_path("url")})
         .withColumn("serial", F.monotonically_increasing_id())
     )
@@ -84,12 +84,12 @@ def judge_urls(
     probability = 1 / (1 + F.exp(-model.slope * (F.col("log_ratio") - model.midpoint)))
     learned = F.when(probability > threshold, BLOCK).otherwise(ALLOW)
     judged = urls.join(log_ratios(urls, model), "serial").select(
-        *("url", "host", "path", "rule"),
+        *("url", "count", "host", "path", "rule"),
         F.coalesce("verdict", learned).alias("verdict"),
         "log_ratio",
         probability.alias("block_probability"),
     )
-    return lookup(rows, judged, ["url"])
+    return lookup_groups(rows, materialize(judged), ["url"], "count").drop("count")
 
 
 def fit_url_model(examples: DataFrame, order: int = 4, min_context_count: int = 2) -> UrlModel:
@@ -126,16 +126,16 @@ def log_ratios(urls: DataFrame, model: UrlModel) -> DataFrame:
     """Per ``serial``, the mean over its ``url`` of log P(character | block) / P(… | allow)."""
     windows = urls.select("serial", F.explode(_windows("url", model.order)).alias("window"))
     steps = (
-        windows.select("window")
-        .distinct()
-        .select("window", F.posexplode(_suffixes("window", model.order)).alias("depth", "gram"))
+        windows.groupBy("window")
+        .count()
+        .select("*", F.posexplode(_suffixes("window", model.order)).alias("depth", "gram"))
         .select("*", _context_of("gram"))
     )
     steps = lookup(steps, broadcast_if_small(model.grams), ["gram"])
     steps = lookup(steps, broadcast_if_small(model.contexts), ["context"])
     ratio = F.log(_probability(BLOCK, model) / _probability(ALLOW, model))
-    ratios = materialize(steps.groupBy("window").agg(ratio.alias("log_ratio")))
-    scored = lookup(windows, broadcast_if_small(ratios), ["window"])
+    ratios = materialize(steps.groupBy("window", "count").agg(ratio.alias("log_ratio")))
+    scored = lookup_groups(windows, ratios, ["window"], "count")
     return scored.groupBy("serial").agg(F.avg("log_ratio").alias("log_ratio"))
 
 
