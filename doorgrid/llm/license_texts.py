@@ -44,6 +44,7 @@ theory of liability, whether in contract, strict liability, or tort (including n
 otherwise) arising in any way out of the use of this software, even if advised of the possibility
 of such damage."""
 
+_APACHE_TITLE = "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"
 _APACHE_GRANT = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at"""
 _APACHE_REST = """http://www.apache.org/licenses/LICENSE-2.0
@@ -100,6 +101,7 @@ KNOWN_TEXTS = (
         for key, (parts, titles) in _FULL_TEXTS.items()
         for title in ("", *titles)
     ),
+    ("Apache-2.0", _APACHE_TITLE),
     ("Apache-2.0", _APACHE_GRANT),
     ("Apache-2.0", f"{_APACHE_GRANT}\n{_APACHE_REST}"),
     ("MPL-2.0", _MOZILLA_HEADER),
