@@ -151,12 +151,19 @@ def keep_languages(
     model: LanguageModel,
     languages: Collection[str] | None = None,
     min_score: float = 0.65,
+    max_bits_per_byte: float = 6.0,
     text_col: str = "text",
 ) -> DataFrame:
-    """The unchanged rows that are surely in one of ``languages``, by default in any known one."""
+    """The unchanged rows that are surely in one of ``languages``, by default in any known one.
+
+    The score only compares the known languages. A text in none of them shows itself by a code of
+    over ``max_bits_per_byte``, not counting the first bytes, which have little context.
+    """
     predicted = _prediction(text_col, model)
     is_wanted = predicted["lang_pred"].isin(*(model.languages if languages is None else languages))
-    return docs.where(is_wanted & (predicted["score"] >= min_score))
+    allowed_bits = max_bits_per_byte * (F.octet_length(text_col) + model.order)
+    is_sure = (predicted["score"] >= min_score) & (predicted["code_bits"] <= allowed_bits)
+    return docs.where(is_wanted & is_sure)
 
 
 def _prediction(text: ColumnOrName, model: LanguageModel) -> dict[str, Column]:

@@ -20,7 +20,7 @@ def test_each_stage_drops_its_own_cases_and_clean_texts_stay(spark, sample_dir,
     original = max((sample[n]["text"] for n in good), key=len)
     planted = {
         "quality_classifier": [None, "", "BUY!!! NOW$$$ ### " * 200],
-        "language_id": ["1."],
+        "language_id": ["1.", "Этот текст написан на языке, которого нет в корпусе."],
         "exact_dedup": [original.replace("\n", "", 1)],
         "simhash_near_dedup": [f"{original} The end."],
     }

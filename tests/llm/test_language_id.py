@@ -101,10 +101,11 @@ def test_odd_rows_stay_and_texts_without_letters_are_undetermined(odd_docs, mode
 
 
 def test_the_filter_keeps_only_sure_and_wanted_rows_unchanged(spark, model):
-    texts = ["the dog sat", "die katze und der hund", "42", None]
+    texts = ["the dog sat", "die katze und der hund", "42", None, "это совсем другой язык"]
     docs = frame(spark, "text string, score string", [(text, "own") for text in texts])
     assert rows_of(keep_languages(docs, model)) == [(texts[1], "own"), (texts[0], "own")]
     assert rows_of(keep_languages(docs, model, ["de"])) == [(texts[1], "own")]
+    assert executed_plan(keep_languages(docs, model)).count("ArrowEvalPython") == 1
 
 
 def test_ties_go_to_the_first_language_and_are_too_unsure_to_keep(spark):
