@@ -21,7 +21,7 @@ from tokenizers import Regex, normalizers
 
 from doorgrid.llm.batches import SLICE_BYTES, cut_bytes, raw_bytes, spans, text_slices
 from doorgrid.llm.documents import id_and_text
-from doorgrid.llm.tokenizing import ID_TYPE, PieceMemory, encoding_tasks
+from doorgrid.llm.tokenizing import ID_TYPE, PieceMemory, once_per_worker
 
 # What the byte-level word pattern splits off after an apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -84,12 +84,13 @@ def encode(
     A null or empty text has no ids. Other columns are ignored. ``round_trip`` adds the text
     ``decoded`` from the ids, in the same pass.
     """
-    rows = id_and_text(docs, id_col, text_col).coalesce(encoding_tasks(docs))
+    rows = id_and_text(docs, id_col, text_col)
+    encode_new = partial(_encode_fragments, vocabulary=vocabulary)
+    memory = once_per_worker(docs.sparkSession, partial(PieceMemory, encode_new))
 
     def encode_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = PieceMemory(partial(_encode_fragments, vocabulary=vocabulary))
         for part in text_slices(batches):
-            data, offsets = raw_bytes(memory.concatenated(*fragments(part["text"], vocabulary)))
+            data, offsets = raw_bytes(memory().concatenated(*fragments(part["text"], vocabulary)))
             borders = (offsets // ID_TYPE.itemsize).astype(np.int32)
             ids = pa.ListArray.from_arrays(borders, data.view(np.int32))
             decoded = {"decoded": _decode(ids, vocabulary)} if round_trip else {}

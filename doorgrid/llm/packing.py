@@ -11,7 +11,6 @@ import uuid
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from itertools import count
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from doorgrid.llm.batches import cut_bytes, raw_bytes
 from doorgrid.llm.documents import id_and_text
-from doorgrid.llm.tokenizing import ID_TYPE, encoded_slices, encoding_tasks
+from doorgrid.llm.tokenizing import ID_TYPE, encoded_slices, shared_encoder
 from doorgrid.operators.joins import broadcast_if_small
 from doorgrid.operators.ordering import number_rows
 from doorgrid.storage.scratch import materialize
@@ -55,10 +54,10 @@ def cut_documents(
     ``length`` and its ``ids``, as a binary value of little-endian unsigned 32-bit integers. A null
     or empty text is just the end id. Repeated rows and null ids stay; other columns are ignored.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def cut_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, packed in encoded_slices(batches, definition, end_id):
+        for doc_ids, packed in encoded_slices(batches, encoder, end_id):
             data, offsets = raw_bytes(packed)
             offsets //= ID_TYPE.itemsize
             n_pieces = -(np.diff(offsets) // -capacity)
@@ -75,7 +74,7 @@ def cut_documents(
                 }
             )
 
-    rows = id_and_text(docs, id_col, text_col).coalesce(encoding_tasks(docs))
+    rows = id_and_text(docs, id_col, text_col)
     schema = f"doc_id {rows.dtypes[0][1]}, piece int, start long, length long, ids binary"
     return rows.mapInArrow(cut_task, schema)
 

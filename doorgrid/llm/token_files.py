@@ -32,13 +32,17 @@ from pyspark.sql import functions as F
 
 from doorgrid.llm.batches import SLICE_BYTES, cut_bytes, raw_bytes, spans
 from doorgrid.llm.documents import id_and_text
-from doorgrid.llm.tokenizing import ID_TYPE, encoded_slices, encoding_tasks
+from doorgrid.llm.tokenizing import ID_TYPE, encoded_slices, shared_encoder
 from doorgrid.storage.files import Folder
+from doorgrid.storage.partitioned import stored_bytes
 
 MAGIC = b"PLANES01"
 # Ids in all, ids per chunk, bits per plane, planes, the places of both indexes, and MAGIC.
 TRAILER = "<QIHHQQ8s"
 
+_STORED_BYTES_PER_TASK = 128 * 1024 * 1024
+_MAX_TASKS = 2**21
+
 
 @dataclass(frozen=True)
 class Planes:
@@ -84,8 +88,8 @@ def write_tokens(
     """
     if plane_bits not in (1, 8):
         raise ValueError("a plane has 1 or 8 bits")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    width = max(end_id, _largest_id(definition)).bit_length()
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
+    width = max(end_id, _largest_id(tokenizer_file)).bit_length()
     planes = Planes(chunk_ids, plane_bits, math.ceil(width / plane_bits))
     folder = Folder(docs.sparkSession, path)
     folder.create()
@@ -93,7 +97,7 @@ def write_tokens(
 
     def write_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _file_system(uri)
-        encoded = encoded_slices(batches, definition, end_id)
+        encoded = encoded_slices(batches, encoder, end_id)
         for number, first in enumerate(encoded):
             name = f"{TaskContext.get().partitionId():07}-{number:05}-{uuid.uuid4().hex}.planes"
             with files.open_output_stream(f"{root}/{name}") as stream:
@@ -109,7 +113,7 @@ def write_tokens(
     id_type = rows.dtypes[0][1]
     schema = f"shard string, first_id {id_type}, last_id {id_type}"
     (
-        rows.repartitionByRange(encoding_tasks(docs), *order)
+        rows.repartitionByRange(_writing_tasks(docs), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(write_task, f"{schema}, n_docs long, n_tokens long, n_bytes long")
         .write.parquet(folder.path("manifest"))
@@ -242,8 +246,15 @@ def _file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _largest_id(definition: str) -> int:
-    parsed = json.loads(definition)
+def _writing_tasks(docs: DataFrame) -> int:
+    """The session's shuffle partitions, or more if the documents' files are known to need them."""
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = stored_bytes(docs) // _STORED_BYTES_PER_TASK
+    return max(tasks, needed) if needed < _MAX_TASKS else tasks
+
+
+def _largest_id(tokenizer_file: str) -> int:
+    parsed = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
     vocabulary = parsed["model"]["vocab"]
     ids = vocabulary.values() if isinstance(vocabulary, dict) else [len(vocabulary) - 1]
     return max([*ids, *(token["id"] for token in parsed["added_tokens"])])

@@ -1,26 +1,26 @@
-"""Encoding texts so that a piece that recurs, such as a word, is encoded only once per task.
+"""Encoding texts so that a piece that recurs, such as a word, is seldom encoded twice.
 
 Ids travel *packed*: as one binary value per text, of little-endian unsigned 32-bit integers.
 """
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import batched
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from doorgrid.llm.batches import cut_bytes, raw_bytes, text_slices
-from doorgrid.storage.partitioned import stored_bytes
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_PIECES = 690_000
 
-_STORED_BYTES_PER_TASK = 128 * 1024 * 1024
-_MAX_TASKS = 2**21
+_MISSES_PER_REMEMBERED = 8
 _WORDS_PER_CALL = 512
 _SEPARATOR = "`"
 _PROBES = ("two  words", "It's 12\tO'clock,\n\nnaïve \u0301x", " a\r\n.\x0b.\x0c` ")
@@ -31,24 +31,37 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encoding_tasks(docs: DataFrame) -> int:
-    """Tasks enough for all cores, and large enough for most of their words to recur."""
-    session = docs.sparkSession
-    tasks = stored_bytes(docs) // _STORED_BYTES_PER_TASK
-    is_size_known = tasks < _MAX_TASKS
-    tasks = tasks if is_size_known else int(session.conf.get("spark.sql.shuffle.partitions"))
-    return max(tasks, session.sparkContext.defaultParallelism)
+def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks to get a value that each Python worker builds for itself, only once.
+
+    The value hangs on the worker's copy of an empty broadcast. So it lasts from one task of a job
+    to the next, and is dropped when the worker turns to another job.
+    """
+    holder = spark.sparkContext.broadcast([])
+
+    def value() -> T:
+        if not holder.value:
+            holder.value.append(build())
+        return holder.value[0]
+
+    return value
 
 
 class PieceMemory:
-    """Remembers the packed ids of the first pieces that it meets, which hold the common ones."""
+    """Remembers the packed ids of the first pieces that it meets, which hold the common ones.
+
+    After several times as many misses it starts afresh, in case the texts have changed in kind.
+    """
 
     def __init__(self, encode: Callable[[pa.Array], list[bytes]]):
         self._encode = encode
         self._known: dict[str | bytes, bytes] = {}
+        self._misses = 0
 
     def concatenated(self, pieces: pa.Array, borders: np.ndarray) -> pa.BinaryArray:
         """Packed ids for each run of pieces between two successive borders."""
+        if self._misses > _MISSES_PER_REMEMBERED * MAX_REMEMBERED_PIECES:
+            self._known, self._misses = {}, 0
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, distinct))
@@ -57,6 +70,7 @@ class PieceMemory:
                 packed[index] = ids
             room = MAX_REMEMBERED_PIECES - len(self._known)
             self._known.update((distinct[index], packed[index]) for index in new[:room])
+            self._misses += len(new)
         data, offsets = raw_bytes(pa.array(packed, pa.binary()).take(coded.indices))
         return cut_bytes(data, offsets[borders])
 
@@ -104,11 +118,16 @@ class LibraryEncoder:
         return packed
 
 
+def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], LibraryEncoder]:
+    """How tasks get the encoder of a file. The file is read here, and needn't be on their hosts."""
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    return once_per_worker(spark, partial(LibraryEncoder, definition))
+
+
 def encoded_slices(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
+    batches: Iterable[pa.RecordBatch], encoder: Callable[[], LibraryEncoder], end_id: int
 ) -> Iterator[tuple[pa.Array, pa.BinaryArray]]:
     """For slices of (doc_id, text): the ids of the rows, and their packed tokens and ``end_id``."""
-    encoder, end = None, np.array([end_id], ID_TYPE).tobytes()
+    end = np.array([end_id], ID_TYPE).tobytes()
     for rows in text_slices(batches):
-        encoder = encoder or LibraryEncoder(definition)
-        yield rows["doc_id"], pc.binary_join_element_wise(encoder.encode(rows["text"]), end, b"")
+        yield rows["doc_id"], pc.binary_join_element_wise(encoder().encode(rows["text"]), end, b"")
