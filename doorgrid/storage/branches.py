@@ -180,11 +180,11 @@ class BranchTable:
     def _replace(self, branches: Collection[str], rows: DataFrame) -> dict[str, int]:
         """Write the rows, and return the bytes written for each branch."""
         rewritten = branches if self._folder.names() else ()
-        old_files = {branch: self._folder.names(self._partition(branch)) for branch in rewritten}
+        witnesses = {branch: self._folder.any_name(self._partition(branch)) for branch in rewritten}
         write_partitions(rows, self.path, self._partition_by)
         sizes = {branch: self._folder.size_bytes(self._partition(branch)) for branch in branches}
-        for branch, files in old_files.items():
-            if files and files == self._folder.names(self._partition(branch)):
+        for branch, old_file in witnesses.items():
+            if old_file and self._folder.exists(f"{self._partition(branch)}/{old_file}"):
                 write_empty_partition(rows, self._path(branch), self._partition_by)
                 sizes[branch] = 0
         return sizes

@@ -4,6 +4,7 @@ import hashlib
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from typing import NamedTuple
 
@@ -73,6 +74,10 @@ class Folder:
         """Sorted names of the visible entries of a subfolder; none if it is absent."""
         return sorted(child for child, _ in self._children(name))
 
+    def any_name(self, name: str) -> str | None:
+        """The name of one visible entry of a subfolder, without fetching all the others."""
+        return next((child for child, _ in self._children(name)), None)
+
     def files(self, name: str) -> list[FileInfo]:
         """The file ``name``, or the visible files at any depth below it; none if it is absent."""
         if not self.exists(name):
@@ -131,12 +136,10 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._locate(name)):
             raise FileExistsError(f"cannot publish {self.path(name)}: is another run writing here?")
 
-    def _children(self, name: str) -> list[tuple]:
-        if not self.exists(name):
-            return []
-        statuses = self._fs.listStatus(self._locate(name))
-        named = [(status.getPath().getName(), status) for status in statuses]
-        return [entry for entry in named if not entry[0].startswith(("_", "."))]
+    def _children(self, name: str) -> Iterator[tuple]:
+        for status in self._fs.listStatus(self._locate(name)) if self.exists(name) else ():
+            if not (child := status.getPath().getName()).startswith(("_", ".")):
+                yield child, status
 
     def _locate(self, name: str):
         return self._path_class(self.path(name))

@@ -1,7 +1,7 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -55,6 +55,15 @@ def materialize_if_any(rows: DataFrame) -> DataFrame | None:
     return None if stored.isEmpty() else stored
 
 
+def materialize_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and release the tables that it made on the way."""
+    with scratch_scope():
+        materialize(compute())
+        stored = _made_in_scope.get().pop()
+    _made_in_scope.get([]).append(stored)
+    return stored
+
+
 def release(*tables: DataFrame) -> None:
     """Free the files of results of ``materialize`` that nothing will read again; ignore others."""
     for table in tables:
