@@ -1,11 +1,13 @@
 """Working on Arrow batches of texts in pieces of bounded size."""
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 * 1024 * 1024
+WORD_END = re.compile(rb"[!-~](?= )")
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,3 +39,12 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
             yield from (batch[span] for span in spans(raw_bytes(batch["text"])[1], SLICE_BYTES))
+
+
+def word_windows(text: bytes) -> Iterator[bytes]:
+    """All of a text in parts of about ``SLICE_BYTES``, cut only between a word and a space."""
+    start = 0
+    while word_end := WORD_END.search(text, start + SLICE_BYTES):
+        yield text[start : word_end.end()]
+        start = word_end.end()
+    yield text[start:]

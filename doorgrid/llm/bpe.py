@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from doorgrid.llm.batches import SLICE_BYTES, cut_bytes, raw_bytes, spans, text_slices
+from doorgrid.llm.batches import SLICE_BYTES, WORD_END, cut_bytes, raw_bytes, spans, text_slices
 from doorgrid.llm.documents import id_and_text
-from doorgrid.llm.tokenizing import ID_TYPE, PieceMemory, once_per_worker
+from doorgrid.llm.tokenizing import ID_TYPE, PieceMemory, in_windows, once_per_worker
 
 # What the byte-level word pattern splits off after an apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -88,9 +88,12 @@ def encode(
     encode_new = partial(_encode_fragments, vocabulary=vocabulary)
     memory = once_per_worker(docs.sparkSession, partial(PieceMemory, encode_new))
 
+    def encode_texts(texts: pa.Array) -> pa.BinaryArray:
+        return memory().concatenated(*fragments(texts, vocabulary))
+
     def encode_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            data, offsets = raw_bytes(memory().concatenated(*fragments(part["text"], vocabulary)))
+            data, offsets = raw_bytes(in_windows(encode_texts, part["text"]))
             borders = (offsets // ID_TYPE.itemsize).astype(np.int32)
             ids = pa.ListArray.from_arrays(borders, data.view(np.int32))
             decoded = {"decoded": _decode(ids, vocabulary)} if round_trip else {}
@@ -221,14 +224,15 @@ def _decode(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.StringArray:
 def _require_plain_byte_level(definition: dict, path: str) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    flags = ("single_word", "lstrip", "rstrip")
+    added, flags = definition["added_tokens"], ("single_word", "lstrip", "rstrip")
     is_plain = (
         model.get("type") == "BPE"
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (definition["normalizer"] or splitter.get("add_prefix_space"))
         and not any(map(model.get, options))
-        and not any(token[flag] for token in definition["added_tokens"] for flag in flags)
+        and not any(token[flag] for token in added for flag in flags)
+        and not any(WORD_END.search(token["content"].encode()) for token in added)
     )
     if not is_plain:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")

@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.text import ColumnOrName
-from doorgrid.llm.batches import SLICE_BYTES, raw_bytes, spans, text_slices
+from doorgrid.llm.batches import raw_bytes
 from doorgrid.llm.documents import whole_text
 from doorgrid.storage.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 MAX_LANGUAGES = 2_000
+BYTES_PER_PASS = 4 * 1024 * 1024
 
 
 class ContextTree:
@@ -79,18 +80,18 @@ class LanguageModel:
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Bits for each text (rows) under each language (columns)."""
         data, offsets = raw_bytes(texts)
-        coded = pa.array(_grams(data, offsets, self.order)).dictionary_encode()
-        distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        is_filled = np.diff(offsets) > 0
         lengths = np.zeros((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees):
-            per_byte = tree.bits(distinct, self.order)[which]
-            lengths[is_filled, column] = np.add.reduceat(per_byte, offsets[:-1][is_filled])
+        for grams, borders in _grams(data, offsets, self.order):
+            coded = pa.array(grams).dictionary_encode()
+            distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+            which, is_filled = ranks[coded.indices.to_numpy()], np.diff(borders) > 0
+            for column, tree in enumerate(self.trees):
+                per_byte = tree.bits(distinct, self.order)[which]
+                lengths[is_filled, column] += np.add.reduceat(per_byte, borders[:-1][is_filled])
         return lengths
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        parts = spans(raw_bytes(texts)[1], 2 * SLICE_BYTES)
-        bits = np.concatenate([self.code_lengths(texts[part]) for part in parts])
+        bits = self.code_lengths(texts)
         total = bits + self.prior_bits
         best = total.argmin(axis=1)
         score = 1 / np.exp2(total.min(axis=1, keepdims=True) - total).sum(axis=1)
@@ -204,20 +205,26 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
-            for rows in text_slices([batch.filter(pc.equal(batch["lang"], language))]):
-                grams, n = pc.value_counts(_grams(*raw_bytes(rows["text"]), order)).flatten()
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            for every_gram, _ in _grams(*raw_bytes(texts), order):
+                grams, n = pc.value_counts(every_gram).flatten()
                 yield pa.record_batch({"lang": pa.repeat(language, len(n)), "gram": grams, "n": n})
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
-    """The gram that ends at each byte. At the start of a text, the context is shorter."""
+def _grams(data: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[tuple]:
+    """For each stretch of the bytes: the gram that ends at each, and the texts' borders within it.
+
+    A text may span several stretches. Only at its start is the context shorter.
+    """
     padded = np.concatenate([np.zeros(7, np.uint8), data])
     last_eight = np.ndarray(len(data), ">i8", padded, strides=(1,))
-    grams = _suffix(last_eight, order + 1)
-    for place in range(order):
-        at = offsets[:-1][np.diff(offsets) > place] + place
-        grams[at] = _suffix(grams[at], place + 1)
-    return grams
+    for start in range(0, len(data), BYTES_PER_PASS):
+        grams = _suffix(last_eight[start : start + BYTES_PER_PASS], order + 1)
+        for place in range(order):
+            at = offsets[:-1][np.diff(offsets) > place] + place - start
+            at = at[(at >= 0) & (at < len(grams))]
+            grams[at] = _suffix(grams[at], place + 1)
+        yield grams, np.clip(offsets - start, 0, len(grams))
 
 
 def _suffix(grams: np.ndarray, length: int | np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.text import ColumnOrName, column
-from doorgrid.llm.batches import text_slices
+from doorgrid.llm.batches import text_slices, word_windows
 from doorgrid.llm.documents import apply_verdicts, id_and_text, text_hash
 from doorgrid.llm.url_filter import url_host, url_path
 from doorgrid.operators.joins import lookup, lookup_groups
@@ -200,31 +200,39 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
         if kinds is None:
             kinds = np.array([_kind(chr(code)) for code in range(1 << 16)], np.intp)
-        features = [_features(text, kinds) for text in rows["text"].to_pylist()]
+        features = [_features(text, kinds) for text in rows["text"].cast("binary").to_pylist()]
         measured = pa.array(features, pa.list_(pa.float32()))
         yield rows.drop_columns("text").append_column("features", measured)
 
 
-def _features(text: str, kinds: np.ndarray) -> list[float] | None:
-    """The values of ``FEATURES``. Characters beyond the table of kinds count as symbols."""
-    words = text.split()
+def _features(text: bytes, kinds: np.ndarray) -> list[float] | None:
+    """The values of ``FEATURES``, from the counts of all windows of a text."""
+    tallies = (_tally(window.decode(), kinds) for window in word_windows(text))
+    *counts, words, repeated, stuttered, in_repeated_lines = map(sum, zip(*tallies))
     if not words:
         return None
-    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    counts = np.bincount(kinds.take(codes, mode="clip"), minlength=_SYMBOL + 1).tolist()
-    lines = [line for line in text.splitlines() if line]
-    visible = len(text) - counts[_SPACE]
-    n_chars, n_words = visible + _PLAIN_CHARS, len(words) + _PLAIN_WORDS
+    length = sum(counts) + _PLAIN_CHARS
+    n_chars, n_words = length - counts[_SPACE], words + _PLAIN_WORDS
     return [
         math.log(n_words),
         math.log(n_chars / n_words),
-        counts[_CAPITAL] / n_chars,
-        counts[_DIGIT] / n_chars,
-        counts[_SYMBOL] / n_chars,
-        counts[_MARK] / n_chars,
-        (len(words) - len(set(words))) / n_words,
-        sum(map(operator.eq, words, words[1:])) / n_words,
-        (sum(map(len, lines)) - sum(map(len, set(lines)))) / (len(text) + _PLAIN_CHARS),
+        *(counts[kind] / n_chars for kind in (_CAPITAL, _DIGIT, _SYMBOL, _MARK)),
+        repeated / n_words,
+        stuttered / n_words,
+        in_repeated_lines / length,
+    ]
+
+
+def _tally(text: str, kinds: np.ndarray) -> list[int]:
+    """Characters of each kind, words, and repetitions. Those beyond the table are symbols."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    words, lines = text.split(), text.splitlines()
+    return [
+        *np.bincount(kinds.take(codes, mode="clip"), minlength=_SYMBOL + 1).tolist(),
+        len(words),
+        len(words) - len(set(words)),
+        sum(map(operator.eq, words, words[1:])),
+        sum(map(len, lines)) - sum(map(len, set(lines))),
     ]
 
 

@@ -11,9 +11,9 @@ way by the walls still unused, and at last into tiles. Within a cell, pairs that
 bound are verified on their fingerprints. No link is lost, and only a spanning forest is emitted.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.text import ColumnOrName, column
-from doorgrid.llm.batches import spans
+from doorgrid.llm.batches import spans, word_windows
 from doorgrid.llm.documents import apply_verdicts, text_hash
 from doorgrid.operators.graph import with_component
 from doorgrid.operators.joins import dealt_out, lookup_groups, union_all
-from doorgrid.storage.scratch import materialize
+from doorgrid.storage.scratch import materialize, materialize_alone
 
 BITS = 64
 SEED = 42
@@ -76,8 +76,9 @@ def near_duplicates(
     ).withColumn("claim", F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "serial"))
     best = F.min("claim").alias("claim")
     distinct = materialize(rows.groupBy("fingerprint").agg(best, F.count("*").alias("n")))
-    links = spanning_links(distinct, max_distance)
-    labelled = materialize(with_component(distinct, "fingerprint", links))
+    labelled = materialize_alone(
+        lambda: with_component(distinct, "fingerprint", spanning_links(distinct, max_distance))
+    )
     groups = materialize(
         labelled.groupBy("component")
         .agg(F.min("claim").alias("best"), F.sum("n").alias("group_size"))
@@ -221,13 +222,21 @@ def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    if not words:
-        return 0
-    shingles = map(b" ".join, zip(*(words[n:] for n in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    votes = np.zeros(BITS, np.int64)
-    for start in range(0, len(hashes), _HASHES_PER_PASS):
-        bits = np.unpackbits(hashes[start : start + _HASHES_PER_PASS].view(np.uint8))
-        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(hashes)).view("<i8")[0]
+    shingles = chain.from_iterable(_shingles(text, shingle_words))
+    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(SEED))
+    votes, n_shingles = np.zeros(BITS, np.int64), 0
+    while len(some := np.fromiter(islice(hashes, _HASHES_PER_PASS), "<u8")):
+        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(some)
+    return np.packbits(2 * votes > n_shingles).view("<i8")[0]
+
+
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """The shingles that end in each window of a text; all its words, if they are too few."""
+    words = []
+    for window in word_windows(text):
+        if more := window.lower().split():
+            words = words[max(len(words) - size + 1, 0) :] + more
+            yield map(b" ".join, zip(*(words[n:] for n in range(size))))
+    if 0 < len(words) < size:
+        yield [b" ".join(words)]

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from doorgrid.llm.batches import cut_bytes, raw_bytes, text_slices
+from doorgrid.llm.batches import cut_bytes, raw_bytes, text_slices, word_windows
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_PIECES = 690_000
@@ -47,6 +47,14 @@ def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[
     return value
 
 
+def in_windows(encode: Callable[[pa.Array], pa.BinaryArray], texts: pa.Array) -> pa.BinaryArray:
+    """Encode a slice of texts. A very long text is a slice of its own, and is encoded in parts."""
+    if len(texts) != 1:
+        return encode(texts)
+    parts = word_windows(raw_bytes(texts)[0].tobytes())
+    return pa.array([b"".join(encode(pa.array([part], pa.string()))[0].as_py() for part in parts)])
+
+
 class PieceMemory:
     """Remembers the packed ids of the first pieces that it meets, which hold the common ones.
 
@@ -96,6 +104,9 @@ class LibraryEncoder:
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         if not self._by_word:
             return pa.array([self._packed(text) for text in texts.to_pylist()], pa.binary())
+        return in_windows(self._encode_by_word, texts)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.BinaryArray:
         words = pc.ascii_split_whitespace(texts)
         return self._memory.concatenated(words.flatten(), words.offsets.to_numpy())
 

@@ -51,6 +51,15 @@ def test_awkward_texts_match_the_library_and_come_back(spark, vocabulary, jumble
     assert_same_rows(found, expected)
 
 
+def test_long_texts_are_encoded_in_windows_to_the_same_ids(spark, vocabulary, jumbles, monkeypatch):
+    monkeypatch.setattr("doorgrid.llm.batches.SLICE_BYTES", 50)
+    text = "".join(jumbles[:3_000])
+    (row,) = bpe.encode(documents(spark, [(1, text)]), vocabulary).collect()
+    assert row.ids == token_ids(BYTE_TOKENIZER, text)
+    encoder = LibraryEncoder(Path(tokenizer_path(WORD_TOKENIZER)).read_text(encoding="utf-8"))
+    assert encoder.encode(pa.array([text])).to_pylist() == [packed(token_ids(WORD_TOKENIZER, text))]
+
+
 def test_cuts_fall_inside_words_where_no_token_spans_them(vocabulary):
     pieces, borders = bpe.fragments(pa.array(["the qjword", "", "x"]), vocabulary)
     assert pieces.to_pylist() == [b"the", b" q", b"j", b"word", b"x"]

@@ -55,8 +55,9 @@ def plain_code_length(texts: list[str], text: str, order: int) -> float:
     return bits
 
 
-@pytest.mark.parametrize("order", [0, 2, 6])
-def test_code_lengths_are_exact(training, order):
+@pytest.mark.parametrize(("order", "bytes_per_pass"), [(0, 999), (2, 999), (4, 3), (6, 999)])
+def test_code_lengths_are_exact(training, monkeypatch, order, bytes_per_pass):
+    monkeypatch.setattr("doorgrid.llm.language_id.BYTES_PER_PASS", bytes_per_pass)
     model = fit_languages(training, order=order)
     texts = ["", "t", "the hund saß on the other cat", "", "漢字 😀\x00", "the the the", ""]
     assert model.languages == ("de", "en")

@@ -9,7 +9,13 @@ import pytest
 import xxhash
 
 from doorgrid.llm import jobs
-from doorgrid.llm.simhash import drop_near_duplicates, embed, near_duplicates, spanning_links
+from doorgrid.llm.simhash import (
+    drop_near_duplicates,
+    embed,
+    fingerprint,
+    near_duplicates,
+    spanning_links,
+)
 from tests.llm.corpus import ODD_DOCUMENTS
 from tests.support import assert_same_rows, evaluate, frame, rows_of
 
@@ -49,6 +55,14 @@ def test_the_job_matches_brute_force(spark, sample_dir, sample):
     assert_same_rows(found, [(n, f"{prints[n]:016x}", reached[n], reached[n] == n) for n in prints])
 
 
+def test_windows_of_a_long_text_lose_no_shingle(spark, monkeypatch):
+    monkeypatch.setattr("doorgrid.llm.batches.SLICE_BYTES", 3)
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("abcAé   \n", k=length)) for length in range(80)]
+    found = evaluate(spark, fingerprint("text"), "text string", texts)
+    assert found == [signed(plain_fingerprint(text)) for text in texts]
+
+
 @pytest.mark.parametrize("segments", [2, 8, 32])
 def test_points_differ_by_the_manhattan_distance_of_their_bit_counts(spark, segments):
     def counts(value):
