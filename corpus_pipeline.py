@@ -7,7 +7,7 @@ with their columns unchanged.
 from pyspark.sql import DataFrame, SparkSession
 
 from doorgrid.llm import exact_dedup, jobs, language_id, quality, simhash
-from doorgrid.storage.scratch import scratch_folder
+from doorgrid.storage.scratch import scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,11 +49,13 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply all stages to the folder's documents, and return the result of the last.
 
     Each result is written as Parquet to a new folder of the stage's name, in ``out_dir`` or else
-    in shared scratch space, and the next stage reads it from there.
+    in shared scratch space, and the next stage reads it from there. A stage's own scratch tables
+    are freed as soon as it ends.
     """
     folder = out_dir or scratch_folder(spark)
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
