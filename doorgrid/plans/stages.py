@@ -27,8 +27,8 @@ from doorgrid.lineage import (
     geolocated_stage,
 )
 from doorgrid.operators.cells import with_cells
-from doorgrid.operators.geocode import LOCATION, Matcher, with_answers
-from doorgrid.operators.joins import fits_broadcast, lookup, union_all
+from doorgrid.operators.geocode import LOCATION, with_answers
+from doorgrid.operators.joins import lookup, union_all
 from doorgrid.operators.tolerant import TolerantMatcher
 from doorgrid.plans.models import SPELLING_RULES
 from doorgrid.registers import CENSUS_ADDRESS, GRIDS, REGISTERS, Register, Scope
@@ -36,7 +36,7 @@ from doorgrid.sources.catalog import Source, files_by_source
 from doorgrid.sources.delivery import is_checked_csv, read_checked_lines
 from doorgrid.storage.branches import BranchTable
 from doorgrid.storage.files import Folder, Version, version_of_files
-from doorgrid.storage.partitioned import gathered_by, stored_bytes
+from doorgrid.storage.partitioned import gathered_by
 from doorgrid.storage.scratch import materialize, scratch_scope
 from doorgrid.workspace import Workspace
 
@@ -125,24 +125,32 @@ def prepare_matching(work: Workspace, registers: Sequence[Register], matching: s
 
 
 def geolocated_rows(
-    work: Workspace, register: Register, branches: Sequence[str], grid: str | None = None
+    work: Workspace, register: Register, branches: Sequence[str], options: RunOptions = RunOptions()
 ) -> DataFrame:
-    """Branches of the stored treated table, with a point and cell ids in place of the address."""
-    located = work.locate(register, work.stage(register, TREATED).read(branches))
-    points = located.select(register.id, *register.partition_by, *LOCATION)
-    if register.cache or work.geocoder.shuffles:
-        points = gathered_by(points, register.partition_by)
-    return with_cells(points, grid or register.grid)
+    """Branches of the stored treated table, with a point and cell ids in place of the address.
+
+    If they are to be written in several steps and matching them takes shuffles, their points are
+    stored by branch first. No step then shuffles the gazetteer again.
+    """
+    treated = work.stage(register, TREATED).read(branches)
+    if options.matching == EXACT:
+        located, answer = work.locate(register, treated), LOCATION
+    else:
+        matcher = _tolerant_matcher(work, register, options.matching)
+        addresses = treated.select(*register.address).distinct()
+        answers = with_answers(addresses, matcher, register.address, register.is_standard)
+        located, answer = lookup(treated, answers, register.address), matcher.answer
+    points = located.select(register.id, *register.partition_by, *answer)
+    if options.matching != EXACT or register.cache or work.geocoder.shuffles:
+        in_steps = len(branches) > (options.per_step or len(branches))
+        points = (materialize if in_steps else gathered_by)(points, register.partition_by)
+    return with_cells(points, options.grid or register.grid)
 
 
 def store_geolocated(
     work: Workspace, register: Register, options: RunOptions = RunOptions()
 ) -> BranchTable:
-    """Bring a register's geolocated table up to date with its finished treated branches.
-
-    If matching is tolerant, or several steps would each shuffle the gazetteer, the distinct
-    addresses of all outdated branches are matched first. A step then joins only its own answers.
-    """
+    """Bring a register's geolocated table up to date with its finished treated branches."""
     options = replace(options, per_step=options.per_step or register.per_step)
     table, grid = options.table_of(work, register, GEOLOCATED), options.grid or register.grid
     rules = work.versioned(SPELLING_RULES)
@@ -151,21 +159,9 @@ def store_geolocated(
     learned_from = {"rules": rules.next_version} if options.matching == LEARNED else {}
     inputs = options.chosen(work.geolocated_inputs(register, grid, **learned_from))
     outdated = list(inputs) if options.force else table.stale(inputs)
-    takes_steps = len(outdated) > (options.per_step or len(outdated))
-    shuffles_often = takes_steps and not register.cache and work.geocoder.shuffles
-
-    @cache
-    def answers() -> DataFrame:
-        return _answers(work, register, outdated, _matcher(work, register, options.matching))
-
-    def rows_of(branches: Sequence[str]) -> DataFrame:
-        if options.matching == EXACT and not shuffles_often:
-            return geolocated_rows(work, register, branches, grid)
-        columns = LOCATION if options.matching == EXACT else TolerantMatcher.answer
-        return with_cells(_answered(work, register, branches, answers(), columns), grid)
-
+    rows = cache(partial(geolocated_rows, work, register, outdated, options))
     with scratch_scope():
-        _build(table, inputs, rows_of, options)
+        _build(table, inputs, lambda _: rows(), options)
     return table
 
 
@@ -305,10 +301,7 @@ def _build(
     return table.build(options.chosen(inputs), stamped, options.per_step, options.force)
 
 
-def _matcher(work: Workspace, register: Register, matching: str) -> Matcher:
-    if matching == EXACT:
-        return work.geocoder
-
+def _tolerant_matcher(work: Workspace, register: Register, matching: str) -> TolerantMatcher:
     def respell(fields: DataFrame) -> DataFrame:
         rules = work.versioned(SPELLING_RULES).read()
         named = fields.withColumn("register", F.lit(register.name))
@@ -317,34 +310,6 @@ def _matcher(work: Workspace, register: Register, matching: str) -> Matcher:
     return TolerantMatcher(work.geocoder, work.cep_homes, respell if matching == LEARNED else None)
 
 
-def _answers(
-    work: Workspace, register: Register, branches: Sequence[str], matcher: Matcher
-) -> DataFrame:
-    """Match each address of the branches once, and store the answer under each of its branches."""
-    treated = work.stage(register, TREATED)
-    used_in = F.collect_set(treated.label()).alias("branch")
-    addresses = treated.read(branches).groupBy(*register.address).agg(used_in)
-    answered = with_answers(addresses, matcher, register.address, register.is_standard)
-    return materialize(answered.withColumn("branch", F.explode("branch")), partition_by=["branch"])
-
-
-def _answered(
-    work: Workspace,
-    register: Register,
-    branches: Sequence[str],
-    answers: DataFrame,
-    columns: Sequence[str],
-) -> DataFrame:
-    """Branches of the stored treated table, with ``columns`` of their answers for the address."""
-    treated = work.stage(register, TREATED)
-    rows = treated.read(branches).withColumn("branch", treated.label())
-    own = answers.where(F.col("branch").isin(list(branches)))
-    is_small = fits_broadcast(stored_bytes(own))
-    located = lookup(rows, F.broadcast(own) if is_small else own, [*register.address, "branch"])
-    points = located.select(register.id, *register.partition_by, *columns)
-    return points if is_small else gathered_by(points, register.partition_by)
-
-
 def _set_aside_malformed(work: Workspace, register: Register, sources: Sequence[Source]) -> None:
     """Keep one partition of bad lines for each CSV source, as of its latest version."""
     by_name = {source.path.rpartition("/")[2]: source for source in filter(is_checked_csv, sources)}

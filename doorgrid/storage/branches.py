@@ -122,7 +122,7 @@ class BranchTable:
     ) -> list[str]:
         """Write the stale branches of ``inputs``, or with ``force`` all of them, and name them.
 
-        ``rows_of`` gives the rows of some branches. One Spark job writes all of them, or
+        ``rows_of`` gives at least the rows of some branches. One Spark job writes them all, or
         ``per_step`` at a time so that a stop loses less. If a job fails, branches with different
         inputs are tried apart, and the errors are raised once all others are done. The columns
         can change only if all finished branches are written again.
