@@ -51,7 +51,7 @@ def build_index(
         placed = shard.take(order).append_column("position", [np.arange(len(order))])
         return placed.append_column("radius", [radius])
 
-    schema = f"{rows.schema.toDDL()}, position long, radius double".replace(" NOT NULL", "")
+    schema = rows.selectExpr("*", "0L as position", "0D as radius").schema
     nodes = rows.groupBy("dims", "shard").applyInArrow(plant, schema)
     return VantageIndex(materialize(nodes), shards, leaf_size)
 

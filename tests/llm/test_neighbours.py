@@ -76,6 +76,13 @@ def test_unusable_vectors_take_no_part_and_other_lengths_never_meet(spark):
     assert_same_rows(nearest(build_index(table), table), brute_force(usable, usable, 5))
 
 
+def test_vectors_may_be_computed_integers(spark):
+    table = spark.range(3).selectExpr("int(id) as key", "array(1, id) as point")
+    index = build_index(table, "key", "point")
+    expected = brute_force({n: [1, n] for n in range(3)}, range(3), 1)
+    assert_same_rows(nearest(index, table, 1, id_col="key", vector_col="point"), expected)
+
+
 def test_empty_tables(spark):
     table = frame(spark, SCHEMA, [(1, [1.0])])
     assert nearest(build_index(table.limit(0)), table).collect() == []
