@@ -174,17 +174,26 @@ def _calibrated(model: UrlModel, examples: DataFrame) -> UrlModel:
 
 
 def _winning_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``rule`` and ``verdict`` per ``serial``, by a join on the domains that a host lies in."""
+    """The ``rule`` and ``verdict`` per ``serial``, by equi-joins.
+
+    For each domain that its host lies in, a URL looks up only the beginnings of its path that are
+    as long as a rule's there. So it never meets all the rules of a much-listed domain.
+    """
     rules = rules.select(
         "verdict", F.col("host").alias("domain"), F.coalesce("path", F.lit("")).alias("prefix")
     ).where(F.col("verdict").isin(*VERDICTS))
     deepest = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array(*(F.substring_index("host", ".", -n) for n in range(1, deepest + 1)))
     rule = F.concat("domain", "prefix").alias("rule")
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    asked = urls.select("serial", "path", F.explode(F.array_distinct(domains)).alias("domain"))
+    beginnings = (
+        lookup(asked, broadcast_if_small(lengths), ["domain"], "inner")
+        .withColumn("length", F.explode("lengths"))
+        .select("serial", "domain", F.left("path", "length").alias("prefix"))
+    )
     return (
-        urls.select("serial", "path", F.explode(F.array_distinct(domains)).alias("domain"))
-        .join(broadcast_if_small(rules), "domain")
-        .where(F.startswith("path", "prefix"))
+        lookup(beginnings, broadcast_if_small(rules), ["domain", "prefix"], "inner")
         .groupBy("serial")
         .agg(F.max(F.struct(F.length(rule), F.length("domain"), "verdict", rule)).alias("best"))
         .select("serial", "best.rule", "best.verdict")
