@@ -168,13 +168,7 @@ def prior_strength(level: DataFrame, parents: Sequence[str]) -> float:
 
 def _fit_classifier(rows: DataFrame, max_rows: int) -> Column:
     """The log odds of a ridge logistic regression on standardized features, by Newton's method."""
-    sample = (
-        rows.dropna(subset=["label", "features"])
-        .orderBy(F.xxhash64("doc_id", "text_hash"))
-        .limit(max_rows)
-        .select("features", "label")
-        .toArrow()
-    )
+    sample = _sample(rows.dropna(subset=["label", "features"]), max_rows).toArrow()
     weights = np.zeros(len(FEATURES) + 1)
     mean, scale = np.zeros(len(FEATURES)), np.ones(len(FEATURES))
     if sample.num_rows:
@@ -195,6 +189,13 @@ def _fit_classifier(rows: DataFrame, max_rows: int) -> Column:
     return reduce(operator.add, terms) + float(weights[0] - slopes @ mean)
 
 
+def _sample(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """The rows with the lowest hashes. Only about twice as many as wanted meet to be ordered."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash"), 11) / 2.0**53
+    share = (2 * max_rows + 100) / max(labelled.count(), 1)
+    return labelled.where(draw < share).orderBy(draw).limit(max_rows).select("features", "label")
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = None
     for rows in text_slices(batches):
