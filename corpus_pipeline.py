@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the documents that the one before it kept. All but the last return documents,
-with their columns unchanged.
+with all their columns unchanged, whatever those are named. Every stage reads whole texts of any
+length, takes a null id like any other, and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,28 +12,46 @@ from doorgrid.storage.scratch import scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is more likely bad than good, by its text and its site; blank texts go too."""
+    """Drop what is more likely bad than good, by its text and its site.
+
+    Null and blank texts go. A null source or language is a site of its own, an even chance is
+    enough to stay, and repeated rows stay or go together.
+    """
     labels = jobs.read_table(spark, sf_dir, "labels")
     return quality.keep_good_documents(docs, labels, jobs.SITE_LEVELS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those not clearly in any language that documents declare."""
+    """Drop the texts that aren't clearly in one of the languages that documents declare.
+
+    Null texts, texts without letters and ties between languages go. A row whose own language is
+    null is judged like the others, and repeated rows stay or go together.
+    """
     return language_id.keep_languages(docs, language_id.fit_languages(docs))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of the texts that differ only in white space."""
+    """Keep the longest of the texts that differ only in white space.
+
+    Ties go to the smallest id, a null text counts as empty, and of repeated rows one stays.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose four-word SimHashes link within four bits."""
+    """Keep the smallest id of each group whose four-word SimHashes link within four bits.
+
+    Null and blank texts have the fingerprint 0, a null id comes last, and of repeated rows one
+    stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 4,096 tokens."""
+    """Place every piece of every document in a sequence of at most 4,096 tokens.
+
+    A null or empty text is one end token, a long one is cut, and repeated rows are each placed.
+    """
     return jobs.sequence_layout(docs)
 
 
