@@ -4,6 +4,7 @@ Ids travel *packed*: as one binary value per text, of little-endian unsigned 32-
 """
 
 import os
+import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import batched
@@ -23,7 +24,10 @@ MAX_REMEMBERED_PIECES = 690_000
 _MISSES_PER_REMEMBERED = 8
 _WORDS_PER_CALL = 512
 _SEPARATOR = "`"
-_PROBES = ("two  words", "It's 12\tO'clock,\n\nnaïve \u0301x", " a\r\n.\x0b.\x0c` ")
+_PROBES = ("two  words", "It's 12\tO'clock,\n\nnaïve \u0301x", " a\r\n.\x0b.\x0c` a. b; c: d! e?! ")
+_BLANK, _LETTER, _STOP = 1, 2, 3
+_KINDS = {_BLANK: string.whitespace, _LETTER: string.ascii_letters, _STOP: ".,;:!?"}
+_KIND_OF_BYTE = bytes(sum(kind for kind in _KINDS if chr(b) in _KINDS[kind]) for b in range(256))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -63,7 +67,7 @@ class PieceMemory:
 
     def __init__(self, encode: Callable[[pa.Array], list[bytes]]):
         self._encode = encode
-        self._known: dict[str | bytes, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
         self._misses = 0
 
     def concatenated(self, pieces: pa.Array, borders: np.ndarray) -> pa.BinaryArray:
@@ -86,8 +90,8 @@ class PieceMemory:
 class LibraryEncoder:
     """Encodes with the ``tokenizers`` library, without added tokens, truncation or padding.
 
-    A tokenizer that drops white space, as a few probe texts show, gets each distinct word once.
-    Any other gets whole texts.
+    A tokenizer that drops white space and splits stops from words, as a few probe texts show, gets
+    each distinct word once. Any other gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -97,8 +101,10 @@ class LibraryEncoder:
         self._tokenizer.no_padding()
         self._memory = PieceMemory(self._encode_words)
         self._separator = np.frombuffer(self._packed(_SEPARATOR), ID_TYPE)
-        self._by_word = len(self._separator) == 1 and all(
-            self._packed(probe) == b"".join(map(self._packed, probe.split())) for probe in _PROBES
+        self._by_word = (
+            len(self._separator) == 1
+            and not self._packed(string.whitespace)
+            and self._encode_by_word(pa.array(_PROBES)).to_pylist() == [*map(self._packed, _PROBES)]
         )
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
@@ -107,8 +113,14 @@ class LibraryEncoder:
         return in_windows(self._encode_by_word, texts)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.BinaryArray:
-        words = pc.ascii_split_whitespace(texts)
-        return self._memory.concatenated(words.flatten(), words.offsets.to_numpy())
+        """Cut before all ASCII white space, and between an ASCII letter and a stop."""
+        data, offsets = raw_bytes(texts)
+        kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+        is_cut = np.append(kinds == _BLANK, True)
+        is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return self._memory.concatenated(cut_bytes(data, cuts), np.searchsorted(cuts, offsets))
 
     def _packed(self, text: str) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -117,7 +129,7 @@ class LibraryEncoder:
     def _encode_words(self, words: pa.Array) -> list[bytes]:
         """One call encodes many words with a separator after each, unless a word yields it too."""
         packed = []
-        for group in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+        for group in batched(words.cast("string").to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
             joined = self._packed(f" {_SEPARATOR} ".join((*group, "")))
             ends = np.flatnonzero(np.frombuffer(joined, ID_TYPE) == self._separator)
             if len(ends) == len(group):
