@@ -48,7 +48,7 @@ BY_WORDS, BY_BEGINNING, ODD_NUMBER_PLACE, SWAPPED_FIELDS = 0.95, 0.8, 0.9, 0.85
 GENERIC_WORDS = (*STREET_TYPES.values(), *TITLES.values(), "DA", "DAS", "DE", "DO", "DOS")
 
 _CEP_IN_TEXT = r"(?:CEP:? ?)?\b([0-9]{2}\.?[0-9]{3}-?[0-9]{3})\b"
-_NUMBER_WORD = r"\A(?:[0-9]++[A-Z]?|S/?N)\z"
+_NUMBER_WORD = r"\A(?:[0-9]++(?:-[0-9]++|-?[A-Z])?|S/?N)\z"
 
 
 def scored_candidates(
@@ -194,7 +194,7 @@ def _parses(lines: DataFrame, most_numbers: int) -> DataFrame:
         .select(
             *("area", "line", "at"),
             F.concat_ws(" ", empty_to_null(before), after).alias("typed"),
-            empty_to_null(F.regexp_extract(F.get(words, at), "([1-9][0-9]*)", 1)).alias("numero"),
+            empty_to_null(F.regexp_extract(F.get(words, at), "^0*+([0-9]*)", 1)).alias("numero"),
             F.when((ends > at) | number_follows, ODD_NUMBER_PLACE).otherwise(1).alias("weight"),
         )
         .withColumn("digits", digits_of("typed"))

@@ -5,10 +5,15 @@ batches or year/state labels, and every register can be geolocated on any ``grid
 ``matching``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doorgrid.concurrency import side_by_side
-from doorgrid.lineage import TOLERANT
+from doorgrid.lineage import LEARNED, TOLERANT
+from doorgrid.operators.joins import union_all
+from doorgrid.plans.models import learn_spelling_rules
 from doorgrid.plans.stages import (
     RunOptions,
     all_geolocated,
@@ -121,6 +126,26 @@ def geolocate_registers_tolerant(
     return stored.withColumnRenamed("matched_address", "code_address")
 
 
+def learned_matching_gains(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Learn three registers' spelling rules, geolocate with them, and count the rows that gain.
+
+    There is one row per register, level of exact matching and level reached now.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    learn_spelling_rules(spark, data_dir, out_dir)
+    work, options = Workspace(spark, data_dir, out_dir), RunOptions(matching=LEARNED)
+
+    def levels(register: Register) -> DataFrame:
+        store_treated(work, register)
+        stored = store_geolocated(work, register, options).read()
+        return stored.select(F.lit(register.name).alias("register"), "exact_nivel", "nivel")
+
+    rows = side_by_side(spark, *(partial(levels, r) for r in (FAMILY, ESTABLISHMENT, PERSON)))
+    return union_all(rows).groupBy(*rows[0].columns).agg(F.count("*").alias("n_rows"))
+
+
 def _treat(
     spark: SparkSession, data_dir: str, out_dir: str | None, register: Register, options: RunOptions
 ) -> DataFrame:

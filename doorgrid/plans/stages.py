@@ -124,6 +124,17 @@ def prepare_matching(work: Workspace, registers: Sequence[Register], matching: s
         side_by_side(work.spark, lambda: work.geocoder, lambda: work.cep_homes)
 
 
+def tolerant_matcher(work: Workspace, register: Register, matching: str) -> TolerantMatcher:
+    """The tolerant matcher, with the register's stored spelling rules if matching is learned."""
+
+    def respell(fields: DataFrame) -> DataFrame:
+        rules = work.versioned(SPELLING_RULES).read()
+        named = fields.withColumn("register", F.lit(register.name))
+        return spelling.apply_rules(spelling.apply_rules(named, "rua", rules), "bairro", rules)
+
+    return TolerantMatcher(work.geocoder, work.cep_homes, respell if matching == LEARNED else None)
+
+
 def geolocated_rows(
     work: Workspace, register: Register, branches: Sequence[str], options: RunOptions = RunOptions()
 ) -> DataFrame:
@@ -136,7 +147,7 @@ def geolocated_rows(
     if options.matching == EXACT:
         located, answer = work.locate(register, treated), LOCATION
     else:
-        matcher = _tolerant_matcher(work, register, options.matching)
+        matcher = tolerant_matcher(work, register, options.matching)
         addresses = treated.select(*register.address).distinct()
         answers = with_answers(addresses, matcher, register.address, register.is_standard)
         located, answer = lookup(treated, answers, register.address), matcher.answer
@@ -301,15 +312,6 @@ def _build(
     return table.build(options.chosen(inputs), stamped, options.per_step, options.force)
 
 
-def _tolerant_matcher(work: Workspace, register: Register, matching: str) -> TolerantMatcher:
-    def respell(fields: DataFrame) -> DataFrame:
-        rules = work.versioned(SPELLING_RULES).read()
-        named = fields.withColumn("register", F.lit(register.name))
-        return spelling.apply_rules(spelling.apply_rules(named, "rua", rules), "bairro", rules)
-
-    return TolerantMatcher(work.geocoder, work.cep_homes, respell if matching == LEARNED else None)
-
-
 def _set_aside_malformed(work: Workspace, register: Register, sources: Sequence[Source]) -> None:
     """Keep one partition of bad lines for each CSV source, as of its latest version."""
     by_name = {source.path.rpartition("/")[2]: source for source in filter(is_checked_csv, sources)}

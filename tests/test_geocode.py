@@ -5,6 +5,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from doorgrid.analysis import accuracy
 from doorgrid.analysis.postal import cep_homes
 from doorgrid.operators import editions, joins, refine
 from doorgrid.operators.candidates import MIN_LIKENESS, likeness, scored_candidates
@@ -12,7 +13,8 @@ from doorgrid.operators.gazetteer import ANY_STREET, TIERS, tier_rows
 from doorgrid.operators.geocode import Geocoder, match_fields
 from doorgrid.plans import geocoding, geocoding_sql, quality, registers
 from doorgrid.plans.models import SPELLING_RULES
-from doorgrid.registers import ADDRESS, SCHOOL, AddressColumns
+from doorgrid.plans.stages import tolerant_matcher
+from doorgrid.registers import ADDRESS, ESTABLISHMENT, SCHOOL, AddressColumns
 from doorgrid.workspace import Workspace
 from tests import village
 from tests.support import assert_same_rows, data_files, data_set, frame, rows_of, run_sql
@@ -143,6 +145,22 @@ def test_learned_rules_are_a_further_option_of_a_stored_register(spark, tmp_path
         assert rows_of(located.select("nivel", "matched_address")) == [answer]
 
 
+def test_learned_matching_gains_doors_loses_none_and_seldom_errs(spark, tmp_path):
+    folders = (spark, data_set("sf0.01"), str(tmp_path))
+    gains = registers.learned_matching_gains(*folders).toPandas()
+    assert (gains.nivel[gains.exact_nivel == "numero"] == "numero").all()
+    for _, own in gains.groupby("register"):
+        before, after = (own.n_rows[own[level] == "numero"].sum() for level in own.columns[1:3])
+        assert after > before
+
+    work = Workspace(*folders)
+    reviews, addresses = work.inputs.table("match_reviews"), work.usable_addresses()
+    cases = accuracy.confirmed_cases(reviews, addresses, work.places)
+    matchers = {"learned": tolerant_matcher(work, ESTABLISHMENT, "learned")}
+    doors = accuracy.review_scores(cases, addresses, matchers).where("nivel = 'numero'").first()
+    assert doors.n_right_door > 0.95 * doors.n_cases
+
+
 def test_a_new_census_edition_redoes_only_what_it_can_affect(spark, work, tmp_path, monkeypatch):
     folders = (spark, work.inputs.folder.root, str(tmp_path))
     census, redone, affected = work.inputs.table("census_addresses"), [], editions.affected
@@ -208,7 +226,7 @@ def test_street_numbers_and_house_numbers_are_told_apart(spark, town):
         "AVENIDA PROJETADA 1, 97": ("matched", "AVENIDA PROJETADA 1", 7),
         "AVENIDA PROJETADA 97": ("matched", "AVENIDA PROJETADA", 5),
         "RUA 1 N 97 APTO 1": ("matched", "RUA 1", 1),
-        "RUA 97, 1": ("matched", "RUA 97", 2),
+        "RUA 97, 001-2": ("matched", "RUA 97", 2),
         "97 RUA 25 DE MARCO": ("matched", "RUA 25 DE MARCO", 9),
         "RUA INEXISTENTE 1": ("unmatched", None, 0),
         "TRAVESSA 1, 97": ("unmatched", None, 0),
