@@ -1,32 +1,35 @@
 """Nearest neighbours by cosine, with one vantage-point tree per shard.
 
 Vectors are dealt to shards by a hash of their id, so copies of one vector never crowd a task.
-Queries meet the shards in blocks, and only a query's best few of each shard are shuffled. The
-trees measure the chord between unit vectors, which ranks like the cosine and is a true metric.
+The stored index is scanned once for each block of queries, and is never shuffled: only a query's
+best few of each task are. The trees measure the chord between unit vectors, which ranks like the
+cosine and is a true metric.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.operators.ordering import top_per_group
-from doorgrid.storage.scratch import materialize
+from doorgrid.storage.scratch import materialize, scratch_folder
 
+_FOUND_SCHEMA = "query_id long, vec_id long, score double"
 _COSINE_ROUNDING = 1e-12
 _CHORD_ROUNDING = 1e-5
 
 
 @dataclass(frozen=True)
 class VantageIndex:
-    """A stored table of (dims, shard, vec_id, vector, position, radius), and how it was built."""
+    """A stored table with each shard's ``dims``, ``n_vectors`` and ``tree``, an Arrow stream."""
 
-    nodes: DataFrame
-    shards: int
+    shards: DataFrame
     leaf_size: int
 
 
@@ -34,26 +37,27 @@ def build_index(
     vectors: DataFrame,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    shard_rows: int = 16_384,
+    shard_values: int = 2**20,
     leaf_size: int = 64,
 ) -> VantageIndex:
-    """Index every usable vector, in shards of about ``shard_rows``.
+    """Index every usable vector, in shards of about ``shard_values`` components.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or hold a null or
     non-finite component. Of rows that share an id, the one with the smallest vector counts.
     """
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
-    rows = _usable(vectors, id_col, vector_col).withColumn("shard", _dealt_to(shards))
 
     def plant(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("vec_id")
-        order, radius = arrange_tree(Points(shard).unit, leaf_size)
-        placed = shard.take(order).append_column("position", [np.arange(len(order))])
-        return placed.append_column("radius", [radius])
+        nodes = shard.select(["vec_id", "vector"]).sort_by("vec_id")
+        order, radius = arrange_tree(Points(nodes).unit, leaf_size)
+        nodes, stream = nodes.take(order).append_column("radius", [radius]), pa.BufferOutputStream()
+        with pa.ipc.new_stream(stream, nodes.schema) as writer:
+            writer.write_table(nodes)
+        tree = stream.getvalue().to_pybytes()
+        return pa.table({"dims": shard["dims"][:1], "n_vectors": [len(order)], "tree": [tree]})
 
-    schema = rows.selectExpr("*", "0L as position", "0D as radius").schema
-    nodes = rows.groupBy("dims", "shard").applyInArrow(plant, schema)
-    return VantageIndex(materialize(nodes), shards, leaf_size)
+    shards = _in_parts(vectors, id_col, vector_col, shard_values).groupBy("dims", "part")
+    planted = shards.applyInArrow(plant, "dims int, n_vectors long, tree binary")
+    return VantageIndex(materialize(planted), leaf_size)
 
 
 def nearest(
@@ -63,7 +67,7 @@ def nearest(
     relax: float = 1.0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    block_rows: int = 16_384,
+    block_values: int = 2**20,
 ) -> DataFrame:
     """Each query's ``k`` nearest as (query_id, rank, vec_id, score), with ties to the smaller id.
 
@@ -71,32 +75,25 @@ def nearest(
     exceeds that of the k-th best so far. So 1 is an exact search, and more is faster. The score is
     always the true cosine. A query meets only vectors of its own length, and never its own id.
     Queries that ``build_index`` would leave out have no rows.
+
+    One block of about ``block_values`` components is broadcast at a time. Its result is stored
+    before the next begins, so neither memory nor shuffle files grow with the number of queries.
     """
     if relax < 1 or k < 1:
         raise ValueError("relax and k must be at least 1")
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-    asked = _usable(queries, id_col, vector_col).select(
-        "*", _each_of(index.shards).alias("shard"), _dealt_to(blocks).alias("block")
-    )
-    offered = index.nodes.withColumn("block", _each_of(blocks))
-    leaf_size = index.leaf_size
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (shard.num_rows and block.num_rows):
-            no_ids = np.empty(0, np.int64)
-            return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": np.empty(0)})
-        shard = shard.sort_by("position")
-        tree = VantageTree(Points(shard), shard["radius"].to_numpy(), leaf_size)
-        return TreeSearch(tree, Points(block), k, relax).run()
-
-    keys = ("dims", "shard", "block")
-    found = (
-        offered.groupBy(*keys)
-        .cogroup(asked.groupBy(*keys))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
-    ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    spark = queries.sparkSession
+    blocks = materialize(_in_parts(queries, id_col, vector_col, block_values), ["dims", "part"])
+    results = scratch_folder(spark)
+    for dims, part in blocks.select("dims", "part").distinct().collect():
+        block = blocks.where((F.col("dims") == dims) & (F.col("part") == part))
+        shared = spark.sparkContext.broadcast(block.toArrow())
+        search = partial(_search_shards, block=shared, k=k, relax=relax, leaf_size=index.leaf_size)
+        found = index.shards.where(F.col("dims") == dims).mapInArrow(search, _FOUND_SCHEMA)
+        ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        ranked.write.mode("append").parquet(results)
+        shared.destroy()
+    stored = spark.read.schema(f"{_FOUND_SCHEMA}, rank int").parquet(results)
+    return stored.select("query_id", "rank", "vec_id", "score")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -148,49 +145,54 @@ def arrange_tree(unit: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarr
 
 
 class TreeSearch:
-    """Walks a tree once for a whole block of queries, each of which enters only some branches."""
+    """The best ``k`` so far of a block of queries. Each of them enters only some branches."""
 
-    def __init__(self, tree: VantageTree, queries: Points, k: int, relax: float):
-        self._tree, self._queries, self._k, self._relax = tree, queries, k, relax
+    def __init__(self, queries: Points, k: int, relax: float):
+        self._queries, self._k, self._relax = queries, k, relax
         self._scores = np.full((len(queries.ids), k), -np.inf)
         self._ids = np.zeros(self._scores.shape, np.int64)
         self.comparisons = 0
 
-    def run(self) -> pa.Table:
-        """Visit each query's own leaf first, so that pruning starts from a good bound."""
-        everyone, root = np.arange(len(self._scores)), (0, len(self._tree.radius))
+    def visit(self, tree: VantageTree) -> None:
+        """Search a tree, each query's own leaf first, so that pruning starts from a good bound."""
+        everyone, root = np.arange(len(self._scores)), (0, len(tree.radius))
         visited = {}
-        for start, end, active in self._walk(*root, everyone, may_cross=False):
-            self._offer(start, end, active)
+        for start, end, active in self._walk(tree, *root, everyone, may_cross=False):
+            self._offer(tree.points, start, end, active)
             visited[start] = active
-        for start, end, active in self._walk(*root, everyone, may_cross=True):
-            self._offer(start, end, active[~np.isin(active, visited.get(start, everyone[:0]))])
+        for start, end, active in self._walk(tree, *root, everyone, may_cross=True):
+            is_new = ~np.isin(active, visited.get(start, everyone[:0]))
+            self._offer(tree.points, start, end, active[is_new])
+
+    def result(self) -> pa.RecordBatch:
         row, rank = np.nonzero(np.isfinite(self._scores))
         found = {"vec_id": self._ids[row, rank], "score": self._scores[row, rank]}
-        return pa.table({"query_id": self._queries.ids[row], **found})
+        return pa.record_batch({"query_id": self._queries.ids[row], **found})
 
-    def _walk(self, start: int, end: int, active: np.ndarray, may_cross: bool) -> Iterator[tuple]:
+    def _walk(
+        self, tree: VantageTree, start: int, end: int, active: np.ndarray, may_cross: bool
+    ) -> Iterator[tuple]:
         """The vantage points and leaves of a node, each with the queries that reach it."""
-        if end - start <= max(self._tree.leaf_size, 2):
+        if end - start <= max(tree.leaf_size, 2):
             yield start, end, active
             return
         yield start, start + 1, active
-        distance = _chord(self._queries.unit[active] @ self._tree.points.unit[start])
-        beyond = distance - self._tree.radius[start]
+        distance = _chord(self._queries.unit[active] @ tree.points.unit[start])
+        beyond = distance - tree.radius[start]
         for half, gap in zip(_halves(start, end), (beyond, -beyond)):
             enters = gap <= 0
             if may_cross:
                 enters = (gap - _CHORD_ROUNDING) * self._relax <= _chord(self._scores[active, -1])
             if enters.any():
-                yield from self._walk(*half, active[enters], may_cross)
+                yield from self._walk(tree, *half, active[enters], may_cross)
 
-    def _offer(self, start: int, end: int, active: np.ndarray) -> None:
+    def _offer(self, points: Points, start: int, end: int, active: np.ndarray) -> None:
         """Merge some points into the best of some queries.
 
         A matrix product rounds by position, so it only picks the pairs worth scoring. Those are
         scored one by one, which makes equal vectors tie exactly.
         """
-        points, queries = self._tree.points, self._queries
+        queries = self._queries
         self.comparisons += len(active) * (end - start)
         rough = queries.unit[active] @ points.unit[start:end].T
         is_close = rough >= self._scores[active, -1:] - _COSINE_ROUNDING
@@ -209,6 +211,17 @@ class TreeSearch:
         self._ids[active] = np.take_along_axis(ids, best, axis=1)
 
 
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], block: Broadcast, k: int, relax: float, leaf_size: int
+) -> Iterator[pa.RecordBatch]:
+    search = TreeSearch(Points(block.value), k, relax)
+    for batch in batches:
+        for stream in batch["tree"]:
+            nodes = pa.ipc.open_stream(stream.as_py()).read_all()
+            search.visit(VantageTree(Points(nodes), nodes["radius"].to_numpy(), leaf_size))
+    yield search.result()
+
+
 def _halves(start: int, end: int) -> tuple[tuple[int, int], tuple[int, int]]:
     middle = (start + 1 + end) // 2
     return (start + 1, middle), (middle, end)
@@ -218,22 +231,17 @@ def _chord(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
-def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+def _in_parts(vectors: DataFrame, id_col: str, vector_col: str, part_values: int) -> DataFrame:
+    """Each usable id's ``vector``, its ``dims``, and the ``part`` that its hash deals it to."""
     rows = vectors.select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector")
     )
+    n_values = rows.agg(F.sum(F.array_size("vector"))).first()[0] or 1
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(math.ceil(n_values / part_values)))
     is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     return (
         rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0))
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
-        .withColumn("dims", F.size("vector"))
+        .withColumns({"dims": F.size("vector"), "part": part})
     )
-
-
-def _dealt_to(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-
-
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))

@@ -38,9 +38,9 @@ def test_factor_one_is_exact_over_shards_and_blocks_with_a_third_of_copies(spark
     drawn[::3] = drawn[0]
     vectors = dict(enumerate(drawn.tolist()))
     table = frame(spark, SCHEMA, vectors.items())
-    index = build_index(table, shard_rows=200, leaf_size=3)
-    found = nearest(index, table.where("vec_id % 10 = 0"), k=7, block_rows=25)
-    assert index.nodes.count() == len(vectors)
+    index = build_index(table, shard_values=200, leaf_size=3)
+    found = nearest(index, table.where("vec_id % 10 = 0"), k=7, block_values=100)
+    assert rows_of(index.shards.selectExpr("count(*)", "sum(n_vectors)")) == [(12, len(vectors))]
     assert_same_rows(found, brute_force(vectors, range(0, 600, 10), 7))
 
 
@@ -51,8 +51,10 @@ def test_pruning_saves_work_and_a_larger_factor_saves_more():
     vectors = np.random.default_rng(1).normal(size=(4000, 5))
     order, radius = arrange_tree(points(np.arange(4000), vectors).unit, 8)
     tree, queries = VantageTree(points(order, vectors), radius, 8), points(np.arange(50), vectors)
-    exact, relaxed = (TreeSearch(tree, queries, 5, relax) for relax in (1, 2))
-    best, quick = ({row[:2] for row in rows_of(search.run())} for search in (exact, relaxed))
+    searches = exact, relaxed = [TreeSearch(queries, 5, relax) for relax in (1, 2)]
+    for search in searches:
+        search.visit(tree)
+    best, quick = ({row[:2] for row in rows_of(pa.table(search.result()))} for search in searches)
     assert relaxed.comparisons < exact.comparisons < 0.2 * 50 * 4000
     assert len(best & quick) >= 0.9 * len(best)
 
