@@ -1,12 +1,24 @@
 """What all operators share about a table of documents: its texts, folds and verdicts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.functions.text import ColumnOrName
 from doorgrid.operators.joins import broadcast_if_small
 from doorgrid.storage.scratch import materialize
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session names a size itself.
+
+    Spark's own 64 MB are held several times over by each task, all of it outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def whole_text(text: ColumnOrName) -> Column:
     """The text with null as empty, and bytes that aren't UTF-8 as the replacement character."""
@@ -14,7 +26,8 @@ def whole_text(text: ColumnOrName) -> Column:
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
-    """Just ``doc_id``, the whole ``text`` and ``more``, so that no other column can clash."""
+    """What a Python step is given: just ``doc_id``, the whole ``text`` and ``more``."""
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"), *more)
 
 

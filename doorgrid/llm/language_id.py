@@ -20,15 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.functions.text import ColumnOrName
 from doorgrid.llm.batches import raw_bytes
-from doorgrid.llm.documents import whole_text
+from doorgrid.llm.documents import use_small_batches, whole_text
 from doorgrid.storage.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 MAX_LANGUAGES = 2_000
-BYTES_PER_PASS = 4 * 1024 * 1024
+BYTES_PER_PASS = 1024 * 1024
 
 
 class ContextTree:
@@ -114,6 +113,7 @@ def fit_languages(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
+    use_small_batches(docs.sparkSession)
     labelled = docs.select(
         F.col(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text")
     ).where(F.col("lang").isNotNull())
@@ -144,7 +144,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     first language in alphabetical order. A text that is null or has no letter is 'und', with
     score 0 and no code length; so is every text if the model knows no language.
     """
-    return docs.withColumns(_prediction(text_col, model))
+    return docs.withColumns(_prediction(docs, text_col, model))
 
 
 def keep_languages(
@@ -160,14 +160,15 @@ def keep_languages(
     The score only compares the known languages. A text in none of them shows itself by a code of
     over ``max_bits_per_byte``, not counting the first bytes, which have little context.
     """
-    predicted = _prediction(text_col, model)
+    predicted = _prediction(docs, text_col, model)
     is_wanted = predicted["lang_pred"].isin(*(model.languages if languages is None else languages))
     allowed_bits = max_bits_per_byte * (F.octet_length(text_col) + model.order)
     is_sure = (predicted["score"] >= min_score) & (predicted["code_bits"] <= allowed_bits)
     return docs.where(is_wanted & is_sure)
 
 
-def _prediction(text: ColumnOrName, model: LanguageModel) -> dict[str, Column]:
+def _prediction(docs: DataFrame, text_col: str, model: LanguageModel) -> dict[str, Column]:
+    use_small_batches(docs.sparkSession)
     unknown = {
         "lang_pred": F.lit(UNDETERMINED),
         "score": F.lit(0.0),
@@ -181,7 +182,7 @@ def _prediction(text: ColumnOrName, model: LanguageModel) -> dict[str, Column]:
         has_letter = pc.match_substring_regex(texts, r"\p{L}")
         return pc.if_else(has_letter, model.predict(texts), None)
 
-    found = identify(whole_text(text))
+    found = identify(whole_text(text_col))
     return {name: F.coalesce(found[name], default) for name, default in unknown.items()}
 
 

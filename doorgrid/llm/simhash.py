@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from doorgrid.functions.text import ColumnOrName, column
 from doorgrid.llm.batches import spans, word_windows
-from doorgrid.llm.documents import apply_verdicts, text_hash
+from doorgrid.llm.documents import apply_verdicts, text_hash, use_small_batches
 from doorgrid.operators.graph import with_component
 from doorgrid.operators.joins import dealt_out, lookup_groups, union_all
 from doorgrid.storage.scratch import materialize, materialize_alone
@@ -66,6 +66,7 @@ def near_duplicates(
     without words are. ``component_id`` is the smallest id that a row reaches by links, and that
     one row is kept, even if it is repeated. A null id comes last. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     rows = materialize(
         docs.select(
             F.col(id_col).alias("doc_id"),
