@@ -131,6 +131,7 @@ def _streets_by_area(geocoder: Geocoder, readings: DataFrame) -> DataFrame:
     """Every street under its town and, if any reading needs that, under its state too."""
     streets = tier_rows(geocoder.gazetteer, ANY_STREET, digits_of("rua").alias("digits"))
     states = geocoder.places.municipalities.selectExpr("code_muni", "-code_state as area")
+    # One row per state at most.
     searched = readings.where(F.col("area") < 0).select("area").distinct()
     in_states = streets.join(broadcast_if_small(states), "code_muni")
     in_towns = streets.withColumn("area", F.col("code_muni"))
