@@ -39,6 +39,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
             yield from (batch[span] for span in spans(raw_bytes(batch["text"])[1], SLICE_BYTES))
+    # The worker outlives the task, and would keep what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def word_windows(text: bytes) -> Iterator[bytes]:

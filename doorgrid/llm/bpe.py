@@ -86,10 +86,10 @@ def encode(
     """
     rows = id_and_text(docs, id_col, text_col)
     encode_new = partial(_encode_fragments, vocabulary=vocabulary)
-    memory = once_per_worker(docs.sparkSession, partial(PieceMemory, encode_new))
+    memory = once_per_worker(docs.sparkSession, PieceMemory)
 
     def encode_texts(texts: pa.Array) -> pa.BinaryArray:
-        return memory().concatenated(*fragments(texts, vocabulary))
+        return memory().concatenated(*fragments(texts, vocabulary), encode_new)
 
     def encode_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -174,7 +174,7 @@ def _kinds(codes: np.ndarray) -> np.ndarray:
     return table[codes]
 
 
-def _encode_fragments(pieces: pa.BinaryArray, vocabulary: Vocabulary) -> list[bytes]:
+def _encode_fragments(pieces: pa.BinaryArray, vocabulary: Vocabulary) -> pa.BinaryArray:
     """Packed ids per fragment. Each pass applies the earliest possible merge of every fragment."""
     data, offsets = raw_bytes(pieces)
     ids = vocabulary.byte_ids[data]
@@ -199,10 +199,9 @@ def _encode_fragments(pieces: pa.BinaryArray, vocabulary: Vocabulary) -> list[by
     owner, ids = map(np.concatenate, zip(*finished))
     ids = ids[np.argsort(owner, kind="stable")].astype(ID_TYPE)
     borders = np.append(0, np.cumsum(np.bincount(owner))) * ID_TYPE.itemsize
-    packed = cut_bytes(ids, borders).to_numpy(zero_copy_only=False).tolist()
+    packed = cut_bytes(ids, borders)
     for token, number in vocabulary.special.items():
-        if (at := pc.index(pieces, token).as_py()) >= 0:
-            packed[at] = np.array([number], ID_TYPE).tobytes()
+        packed = pc.if_else(pc.equal(pieces, token), np.array([number], ID_TYPE).tobytes(), packed)
     return packed
 
 

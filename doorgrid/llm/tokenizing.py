@@ -29,6 +29,8 @@ _BLANK, _LETTER, _STOP = 1, 2, 3
 _KINDS = {_BLANK: string.whitespace, _LETTER: string.ascii_letters, _STOP: ".,;:!?"}
 _KIND_OF_BYTE = bytes(sum(kind for kind in _KINDS if chr(b) in _KINDS[kind]) for b in range(256))
 
+Encode = Callable[[pa.Array], pa.BinaryArray]
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -51,7 +53,7 @@ def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[
     return value
 
 
-def in_windows(encode: Callable[[pa.Array], pa.BinaryArray], texts: pa.Array) -> pa.BinaryArray:
+def in_windows(encode: Encode, texts: pa.Array) -> pa.BinaryArray:
     """Encode a slice of texts. A very long text is a slice of its own, and is encoded in parts."""
     if len(texts) != 1:
         return encode(texts)
@@ -65,27 +67,40 @@ class PieceMemory:
     After several times as many misses it starts afresh, in case the texts have changed in kind.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], list[bytes]]):
-        self._encode = encode
-        self._known: dict[bytes, bytes] = {}
-        self._misses = 0
+    def __init__(self):
+        self._forget()
 
-    def concatenated(self, pieces: pa.Array, borders: np.ndarray) -> pa.BinaryArray:
-        """Packed ids for each run of pieces between two successive borders."""
-        if self._misses > _MISSES_PER_REMEMBERED * MAX_REMEMBERED_PIECES:
-            self._known, self._misses = {}, 0
+    def concatenated(self, pieces: pa.Array, borders: np.ndarray, encode: Encode) -> pa.Array:
+        """Packed ids for each run of pieces between two borders; new pieces go to ``encode``."""
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        if new := [index for index, ids in enumerate(packed) if ids is None]:
-            for index, ids in zip(new, self._encode(coded.dictionary.take(new)), strict=True):
-                packed[index] = ids
-            room = MAX_REMEMBERED_PIECES - len(self._known)
-            self._known.update((distinct[index], packed[index]) for index in new[:room])
-            self._misses += len(new)
-        data, offsets = raw_bytes(pa.array(packed, pa.binary()).take(coded.indices))
+        data, offsets = raw_bytes(self._packed(coded.dictionary, encode).take(coded.indices))
         return cut_bytes(data, offsets[borders])
 
+    def _packed(self, distinct: pa.BinaryArray, encode: Encode) -> pa.BinaryArray:
+        """The known pieces are looked up among the asked ones, so they need no hash table."""
+        place = pc.index_in(self._known["piece"], distinct)
+        recalled = place.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(distinct)), recalled, assume_unique=True)
+        parts = self._known["ids"].filter(place.is_valid()).chunks
+        packed = pa.concat_arrays([*parts, self._learn(distinct.take(new), encode)])
+        return packed.take(np.argsort(np.concatenate([recalled, new])))
+
+    def _learn(self, pieces: pa.BinaryArray, encode: Encode) -> pa.BinaryArray:
+        if not len(pieces):
+            return pieces
+        ids = encode(pieces)
+        self._misses += len(pieces)
+        if self._misses > _MISSES_PER_REMEMBERED * MAX_REMEMBERED_PIECES:
+            self._forget()
+        if room := MAX_REMEMBERED_PIECES - len(self._known):
+            learned = pa.table({"piece": pieces, "ids": ids})
+            self._known = pa.concat_tables([self._known, learned[:room]])
+        return ids
+
+    def _forget(self) -> None:
+        self._known = pa.schema({"piece": pa.binary(), "ids": pa.binary()}).empty_table()
+        self._misses = 0
+
 
 class LibraryEncoder:
     """Encodes with the ``tokenizers`` library, without added tokens, truncation or padding.
@@ -99,7 +114,7 @@ class LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memory = PieceMemory(self._encode_words)
+        self._memory = PieceMemory()
         self._separator = np.frombuffer(self._packed(_SEPARATOR), ID_TYPE)
         self._by_word = (
             len(self._separator) == 1
@@ -120,13 +135,14 @@ class LibraryEncoder:
         is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        return self._memory.concatenated(cut_bytes(data, cuts), np.searchsorted(cuts, offsets))
+        words, borders = cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
+        return self._memory.concatenated(words, borders, self._encode_words)
 
     def _packed(self, text: str) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
-    def _encode_words(self, words: pa.Array) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
         """One call encodes many words with a separator after each, unless a word yields it too."""
         packed = []
         for group in batched(words.cast("string").to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
@@ -138,7 +154,7 @@ class LibraryEncoder:
                 packed += [joined[start:end] for start, end in zip(*borders)]
             else:
                 packed += map(self._packed, group)
-        return packed
+        return pa.array(packed, pa.binary())
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], LibraryEncoder]:
