@@ -1,4 +1,4 @@
-"""Short licences, standard file headers and one-line notices, by SPDX identifier."""
+"""Short licences, file headers, notices and the digests of long licences, by SPDX identifier."""
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -113,3 +113,27 @@ KNOWN_TEXTS = (
     *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
+
+# What ``licenses.catalog_of`` makes of the published texts of long licences.
+KNOWN_DIGESTS = (
+    ("Apache-2.0", "6ecbe486690fac3c8ebc22330cf773f93e73316ac41d8510cc06c51a64b77ab1"),
+    ("Artistic-1.0-Perl", "c4df15d5190c5ac02668a62aca82df087d640908de6578c8d4c6c95e3aa52d15"),
+    ("CC0-1.0", "465c73c151a8e3afe11310a0fd72acb065543590ee0202b20e7e5fbd83c01418"),
+    ("GFDL-1.2-only", "5178e06c7750f7761aeee00498d59c76e0a318f1097f84e5a56587a3a51edb1e"),
+    ("GFDL-1.3-only", "59297bceac8f1a6b5756c2be78fd42fcdfde20cffaa83cdbab6d9772228d7586"),
+    ("GPL-1.0-only", "8fcfaa62b5e3437cd593324c91eade8efddb5ad5fbdb933d1c11e54e15caa09c"),
+    ("GPL-2.0-only", "984abf6188b7636251fdafe9eed784601cd137d5d4e1cb9869abac5ed1b83b0f"),
+    ("GPL-3.0-only", "a7c6286d4d50656ac81a90c379e925be5db93452fbd1005d8452b4ec6c89cc50"),
+    ("LGPL-2.0-only", "a361a083ef3901d56caced056400bff25b88a4b7899ec8038373c058c0f6e7d9"),
+    ("LGPL-2.1-only", "4f72ad17f3c5e023122fe19147a74bc46aa99fb19cc3ae15637992c0b3d7172a"),
+    ("LGPL-3.0-only", "8f91c9b2e512423984d9200268225573b47540b85b2fb9c021a5a8a25d9333de"),
+    ("MPL-1.1", "2d80d52a1415ee4c64edcb89af0fecdcfede25cc99b77f683a0675da4dcccbed"),
+    ("MPL-2.0", "7eec3a469f0349c4486fb07c6855322ecc5f8864cdbb0bdc430f761df5a594cb"),
+    # The same without the advice that follows 'END OF TERMS AND CONDITIONS'.
+    ("Apache-2.0", "03cabbe885b9e3579b44789f9ae219461aa23ff31d1757e7e5171ca1bfdc973e"),
+    ("GPL-1.0-only", "4027ba588d45e4c8ad04dc87d48977d239d3475d000fdb1dad7e73f5e313fe7f"),
+    ("GPL-2.0-only", "b41733b29f7048278c694b11062ba4e7f605d966729ac7b082329e633dd5d660"),
+    ("GPL-3.0-only", "8120acab357415e2b14fdd1cc661902256d948880c8258a0de8ffa9bba2ae9d0"),
+    ("LGPL-2.0-only", "93f9cbfd7f96bd2f44ef10d398e1f89260150e847a4fd2dc634b728c8019107b"),
+    ("LGPL-2.1-only", "7e4eb4215b42497335ada69df24435ff53be0dc78f3885218eba68b19db54c6c"),
+)

@@ -1,8 +1,9 @@
 """Finding licences by the digest of a canonical form, with DataFrame functions only.
 
-The canonical form has no case, punctuation, layout or copyright lines, and one spelling for words
-that have two. A document as a whole, and each entire paragraph and line of it, is hashed in that
-form and joined to the digests of known licences and notices. One changed word is no match.
+The canonical form has no case, punctuation, layout, copyright lines or names of holders, and one
+spelling for words that have two. A document as a whole, and each entire passage, paragraph and line
+of it, is hashed in that form and joined to a *catalogue*: the ``license`` and ``digest`` of known
+licences and notices. One changed word is no match.
 """
 
 from collections.abc import Iterable
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from doorgrid.functions.reuse import computed_once
 from doorgrid.functions.text import ColumnOrName
-from doorgrid.llm.license_texts import KNOWN_TEXTS
+from doorgrid.llm.license_texts import KNOWN_DIGESTS, KNOWN_TEXTS
 from doorgrid.operators.joins import broadcast_if_small, lookup
 from doorgrid.storage.scratch import materialize
 
@@ -36,6 +37,35 @@ SPELLINGS = (
     ("z", "s"),
 )
 
+# Where licences that disclaim liability name their holder: the words before and after the name.
+HOLDER_PLACES = (
+    ("neither the name", "may be used to endorse"),
+    ("software is provided by", "as is and"),
+    ("as is and", "disclaims all warranties"),
+    ("in no event shall", "be liable"),
+)
+MAX_HOLDER_CHARS = 120
+
+# The first and last words of licences with several paragraphs. Cutting a text at lines that begin
+# or end so gives its passages, which sets such a licence apart from the code or prose around it.
+FIRST_WORDS = (
+    "permission is hereby granted free of charge",
+    "permission to use copy modify",
+    "redistribution and use in source",
+    "apache license version 2 0 january 2004",
+    "gnu general public license version",
+    "gnu lesser general public license version",
+    "gnu library general public license version",
+)
+LAST_WORDS = (
+    "other dealings in the software",
+    "performance of this software",
+    "possibility of such damage",
+    "end of terms and conditions",
+)
+
+SCOPES = ("document", "passage", "paragraph", "line")
+
 _DECORATION = r"[^\p{L}\p{N}\n(©]*+"
 _CLAIM = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*+\d{4})"
 _COPYRIGHT_LINE = rf"\n{_DECORATION}{_CLAIM}[^\n]*+(?:\n{_DECORATION}all rights reserved[^\n]*+)?"
@@ -50,13 +80,26 @@ def canonical_lines(text: ColumnOrName) -> Column:
     return F.regexp_replace(_replaced(stripped, [*SPELLINGS, (" ", "")]), r"[^\p{L}\p{N}\n]+", "")
 
 
-def license_catalog(
-    spark: SparkSession, texts: Iterable[tuple[str, str]] = KNOWN_TEXTS
-) -> DataFrame:
-    """A few (license, text) pairs, by default the built-in ones, as a table."""
-    listed = F.array(*(F.struct(F.lit(name), F.lit(text)) for name, text in texts))
-    typed = listed.cast("array<struct<license: string, text: string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(typed))
+def catalog_of(texts: DataFrame) -> DataFrame:
+    """The catalogue of a table of ``license`` and ``text``, without rows that lack either."""
+    return (
+        texts.select("license", _joined(canonical_lines("text")).alias("unit"))
+        .where(F.isnotnull("license") & (F.col("unit") != ""))
+        .select("license", _digest(F.col("unit")))
+    )
+
+
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue of a folder with one file per licence, named like ``MIT`` or ``MIT.txt``."""
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license")
+    files = spark.read.text(folder, wholetext=True)
+    return catalog_of(files.select(name, F.col("value").alias("text")))
+
+
+def license_catalog(spark: SparkSession) -> DataFrame:
+    """The built-in catalogue of common licences, file headers and one-line notices."""
+    short = catalog_of(_pair_table(spark, KNOWN_TEXTS).toDF("license", "text"))
+    return short.union(_pair_table(spark, KNOWN_DIGESTS))
 
 
 def license_matches(
@@ -64,23 +107,19 @@ def license_matches(
 ) -> DataFrame:
     """One row per match: ``doc_id``, ``license``, the ``scope`` that matched, and its ``digest``.
 
-    ``catalog`` has ``license`` and ``text``, and may be of any size. The scope is 'document',
-    'paragraph' or 'line', whichever is the widest that holds just the known text. A text that is
-    null or has no letters or digits matches nothing. If licences share a text, all match.
+    The ``catalog`` may be of any size. The scope is one of ``SCOPES``, and a text counts as a
+    passage only if it is none of the others. A text that is null or has no letters or digits
+    matches nothing. If licences share a text, all match.
     """
-    known = materialize(
-        catalog.select("license", _joined(canonical_lines("text")).alias("unit"))
-        .where(F.isnotnull("license") & (F.col("unit") != ""))
-        .select("license", F.sha2("unit", 256).alias("digest"))
-        .distinct()
-    )
+    known = materialize(catalog.select("license", "digest").dropna().distinct())
     units = (
         docs.select(
             F.col(id_col).alias("doc_id"), computed_once(canonical_lines(text_col)).alias("lines")
         )
         .select("doc_id", F.inline(_units(F.btrim("lines", F.lit("\n")))))
         .select("doc_id", "scope", F.explode("units").alias("unit"))
-        .select("doc_id", "scope", F.sha2(_joined(F.col("unit")), 256).alias("digest"))
+        .withColumn("unit", _joined(F.col("unit")))
+        .select("doc_id", "scope", _digest(F.col("unit")))
     )
     matched = lookup(units, broadcast_if_small(known), ["digest"], "inner")
     return matched.select("doc_id", "license", "scope", "digest")
@@ -95,7 +134,7 @@ def scan_licenses(
     ``licenses`` lists all names in order. Rows that share an id, or have none, share their
     findings. Other columns are ignored. Only ids and matches are shuffled.
     """
-    width = F.array_position(F.lit(["document", "paragraph", "line"]), F.col("scope"))
+    width = F.array_position(F.lit(list(SCOPES)), F.col("scope"))
     findings = (
         license_matches(docs, catalog, id_col, text_col)
         .groupBy("doc_id")
@@ -112,11 +151,13 @@ def scan_licenses(
 
 
 def _units(lines: Column) -> Column:
-    """Per scope, the parts of a text that aren't also whole parts of a wider scope."""
+    """Per scope, the parts of a text that no other scope has."""
     paragraphs = F.split(lines, "\n\n+")
     long_paragraphs = F.filter(paragraphs, lambda paragraph: paragraph.contains("\n"))
+    passages = F.array_except(_passages(lines), F.array_append(paragraphs, lines))
     scopes = {
         "document": F.array(lines),
+        "passage": F.when(lines.contains("warranties"), passages),
         "paragraph": F.when(lines.contains("\n\n"), paragraphs),
         "line": F.flatten(F.transform(long_paragraphs, lambda text: F.split(text, "\n"))),
     }
@@ -124,6 +165,35 @@ def _units(lines: Column) -> Column:
     return F.array(*(F.struct(*pair) for pair in named))
 
 
+def _passages(lines: Column) -> Column:
+    """The runs of several lines between the first and last words of licences, however wrapped."""
+    first, last = (
+        "|".join(r"\n?".join(_canonical_phrase(phrase)) for phrase in phrases)
+        for phrases in (FIRST_WORDS, LAST_WORDS)
+    )
+    marked = F.regexp_replace(lines, f"(?m)^(?={first})|(?:{last})$", "$0|")
+    return F.filter(F.split(marked, r"(?<!\n)\n*+\|[\n|]*"), lambda passage: passage.contains("\n"))
+
+
+def _digest(unit: Column) -> Column:
+    """The SHA-256 of a canonical text without line breaks, leaving out the names of holders."""
+    holder = "|".join(
+        f"(?<={_canonical_phrase(before)}).{{1,{MAX_HOLDER_CHARS}}}?(?={_canonical_phrase(after)})"
+        for before, after in HOLDER_PLACES
+    )
+    nameless = F.when(unit.contains("beliable"), F.regexp_replace(unit, holder, ""))
+    return F.sha2(nameless.otherwise(unit), 256).alias("digest")
+
+
+def _canonical_phrase(words: str) -> str:
+    return reduce(lambda rest, pair: rest.replace(*pair), SPELLINGS, words).replace(" ", "")
+
+
+def _pair_table(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    listed = F.array(*(F.struct(*map(F.lit, pair)) for pair in pairs))
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def _replaced(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
     return reduce(lambda rest, pair: F.replace(rest, *map(F.lit, pair)), pairs, text)
 

@@ -1,16 +1,25 @@
 """Licence digests on made-up files."""
 
+import re
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from doorgrid.llm import jobs
-from doorgrid.llm.license_texts import KNOWN_TEXTS
-from doorgrid.llm.licenses import license_catalog, license_matches, scan_licenses
+from doorgrid.llm.license_texts import KNOWN_DIGESTS, KNOWN_TEXTS
+from doorgrid.llm.licenses import (
+    catalog_of,
+    license_catalog,
+    license_matches,
+    read_catalog,
+    scan_licenses,
+)
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents
 from tests.support import assert_same_rows, executed_plan, frame, rows_of
 
 MIT, BSD = (next(text for key, text in KNOWN_TEXTS if key == k) for k in ("MIT", "BSD-3-Clause"))
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 SAMPLE_NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
@@ -63,6 +72,48 @@ def test_other_words_are_no_match(scan):
     assert scan(altered) == [(None, None)] * len(altered)
 
 
+def test_the_holder_may_have_any_name_but_no_clause_hides_there(scan):
+    def held_by(name):
+        text = " ".join(BSD.replace("\n1.", "").replace("\n2.", "").replace("\n3.", "").split())
+        for role in ("holders and contributors", "holder or contributors", "holder"):
+            text = text.replace(f"the copyright {role}", name)
+        return text
+
+    names = ["Example Oasis, Inc.", "the authors", "nobody, and all use must be paid for " * 6]
+    assert scan(map(held_by, names)) == [("BSD-3-Clause", "document")] * 2 + [(None, None)]
+
+
+def test_a_licence_of_several_paragraphs_is_found_amid_other_text(spark, scan):
+    def source_file(text, width):
+        paragraphs = (textwrap.fill(paragraph, width) for paragraph in re.split("[.:]\n", text))
+        header = textwrap.indent("\n\n".join(paragraphs), "# ", lambda line: True)
+        return f"# A module.\n# Copyright 2020 Some One\n{header}\nimport this\n\nprint(1)\n"
+
+    cases = [(*pair, n) for pair in (("MIT", MIT), ("BSD-3-Clause", BSD)) for n in range(20, 90)]
+    found = scan([source_file(text, width) for _, text, width in cases])
+    assert found == [(key, "passage") for key, _, _ in cases]
+    assert scan([source_file(MIT.replace("sell", "lend"), 80)]) == [(None, None)]
+    both = documents(spark, [(1, source_file(MIT, 80) + "\n" * 200_000 + source_file(BSD, 80))])
+    assert scan_licenses(both, license_catalog(spark)).first().licenses == ["BSD-3-Clause", "MIT"]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system ships no licence texts")
+def test_long_licences_are_known_by_their_digests(scan):
+    texts = {path.name: path.read_text(encoding="utf-8") for path in SYSTEM_LICENSES.iterdir()}
+    assert set(scan(texts.values())) >= {(key, "document") for key, _ in KNOWN_DIGESTS}
+    signed = texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Some One")
+    bundled = f"This program bundles another.\n\n{texts['GPL-3']}\nSee its manual."
+    assert scan([signed, bundled]) == [("Apache-2.0", "document"), ("GPL-3.0-only", "passage")]
+
+
+def test_a_folder_of_texts_is_a_catalogue(spark, tmp_path):
+    (tmp_path / "House-1.0.txt").write_text("Use it at home.\n\nNowhere else.")
+    (tmp_path / "Garden-2.0").write_text("Use it outside.")
+    docs = documents(spark, enumerate(["USE IT AT HOME; nowhere else!", "use it outside", "use"]))
+    found = scan_licenses(docs, read_catalog(spark, str(tmp_path))).select("doc_id", "license")
+    assert rows_of(found) == [(0, "House-1.0"), (1, "Garden-2.0"), (2, None)]
+
+
 def test_paragraphs_and_lines_are_found_anywhere_and_once(spark):
     text = f"{LONG_TEXT}\nLicensed under CC BY 4.0\nmore\n\n{MIT}\n\nAll rights reserved."
     docs, catalog = documents(spark, [(1, text)]), license_catalog(spark)
@@ -87,7 +138,7 @@ def test_the_job_finds_the_notices_of_the_sample_without_python(spark, sample_di
 def test_odd_rows_with_an_odd_catalogue_and_an_empty_table(spark, odd_docs, no_docs):
     line = "one plain line of text twice"
     entries = [("B", line), ("A", line), ("A", line), ("empty", "..."), ("null", None), (None, "x")]
-    catalog = frame(spark, "license string, text string", entries)
+    catalog = catalog_of(frame(spark, "license string, text string", entries))
     expected = [(n, "A", ["A", "B"]) if n in (4, 5) else (n, None, []) for n, _ in ODD_DOCUMENTS]
     assert_same_rows(scan_licenses(odd_docs, catalog).drop("scope", "digest"), expected)
     assert scan_licenses(no_docs, catalog).collect() == []
