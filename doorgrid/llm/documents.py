@@ -1,14 +1,18 @@
 """What all operators share about a table of documents: its texts, folds and verdicts."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.functions.text import ColumnOrName
-from doorgrid.operators.joins import broadcast_if_small
+from doorgrid.operators.joins import broadcast_if_small, fits_broadcast
+from doorgrid.storage.partitioned import stored_bytes
 from doorgrid.storage.scratch import materialize
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 1024 * 1024
+SIEVE_WORDS = 2**20
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -41,12 +45,39 @@ def is_held_out(id_col: str = "doc_id") -> Column:
     return (F.crc32(F.col(id_col).cast("string")) % 4).eqNullSafe(2)
 
 
+class IdSieve:
+    """A bitmap that holds every given ``doc_id``, even null, and by chance some others.
+
+    It has at most ``words`` rows of 64 bits, which bounds its broadcast.
+    """
+
+    def __init__(self, members: DataFrame, words: int = SIEVE_WORDS):
+        self._words = words
+        word, bit = self._place(members["doc_id"])
+        bitmap = members.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        self._bitmap = materialize(bitmap)
+
+    def select(self, rows: DataFrame, is_member: bool, id_col: str = "doc_id") -> DataFrame:
+        """The rows whose id the bitmap holds, or else the others. They aren't shuffled."""
+        word, bit = self._place(rows[id_col])
+        is_set = (self._bitmap["word"] == word) & (self._bitmap["bits"].bitwiseAND(bit) != 0)
+        return rows.join(F.broadcast(self._bitmap), is_set, "semi" if is_member else "anti")
+
+    def _place(self, doc_id: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(doc_id)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), F.lit(self._words)), bit
+
+
 def apply_verdicts(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns unchanged.
 
     ``verdicts`` has ``doc_id``, ``text_hash`` and ``kept``. If rows repeat both id and text and
-    only some of them are kept, one stays. Only the rows to drop are joined: they are broadcast if
-    their stored size allows, and the texts are then not shuffled.
+    only some of them are kept, one stays.
+
+    Only the rows to drop are joined. They are broadcast if their stored size allows, and no text
+    is then shuffled. Otherwise a sieve of their ids lets most other texts bypass the shuffle,
+    unless the ids are so many that they would fill it.
     """
     exceptions = materialize(
         verdicts.groupBy("doc_id", "text_hash")
@@ -54,12 +85,16 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col:
         .where(~F.col("all_stay"))
     )
 
-    def joined(listed: DataFrame, how: str) -> DataFrame:
-        same_id = docs[id_col].eqNullSafe(listed["doc_id"])
-        same_text = text_hash(docs[text_col]) == listed["text_hash"]
-        return docs.join(broadcast_if_small(listed), same_id & same_text, how)
-
-    untouched, repeated = joined(exceptions, "left_anti"), exceptions.where("one_stays")
-    if repeated.isEmpty():
-        return untouched
-    return untouched.union(joined(repeated, "left_semi").dropDuplicates([id_col, text_col]))
+    def joined(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+        same_id = rows[id_col].eqNullSafe(listed["doc_id"])
+        same_text = text_hash(rows[text_col]) == listed["text_hash"]
+        return rows.join(broadcast_if_small(listed), same_id & same_text, how)
+
+    suspects, staying = docs, []
+    if not fits_broadcast(stored_bytes(exceptions)) and exceptions.count() <= 64 * SIEVE_WORDS:
+        sieve = IdSieve(exceptions, SIEVE_WORDS)
+        suspects, staying = sieve.select(docs, True, id_col), [sieve.select(docs, False, id_col)]
+    staying.append(joined(suspects, exceptions, "anti"))
+    if not (repeated := exceptions.where("one_stays")).isEmpty():
+        staying.append(joined(suspects, repeated, "semi").dropDuplicates([id_col, text_col]))
+    return reduce(lambda some, more: some.union(more), staying)

@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.text import ColumnOrName
-from doorgrid.llm.documents import apply_verdicts, text_hash
+from doorgrid.llm.documents import SIEVE_WORDS, IdSieve, apply_verdicts, text_hash
 from doorgrid.operators.joins import lookup_groups
 from doorgrid.storage.scratch import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 PREFIX_CHARS = 64
-SIEVE_WORDS = 2**20
 
 
 def content(text: ColumnOrName) -> Column:
@@ -59,7 +58,7 @@ def exact_duplicates(
         )
     )
     same_length = _with_company(outlines.drop(*names), ["length"])
-    sieve = _IdSieve(_with_company(same_length, ["length", "prefix"]), sieve_words)
+    sieve = IdSieve(_with_company(same_length, ["length", "prefix"]), sieve_words)
     hashed = materialize(
         sieve.select(rows, True).select(
             "doc_id",
@@ -104,19 +103,3 @@ def _with_company(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that share their keys with another."""
     shared = materialize(rows.groupBy(*keys).count().where(F.col("count") > 1))
     return lookup_groups(rows, shared, keys, "count", "left_semi")
-
-
-class _IdSieve:
-    """A bitmap of bounded size that holds every given ``doc_id``, and by chance some others."""
-
-    def __init__(self, members: DataFrame, words: int):
-        self._word = F.pmod(F.shiftright(F.xxhash64("doc_id"), 6), F.lit(words))
-        self._bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
-        self._bitmap = materialize(
-            members.groupBy(self._word.alias("word")).agg(F.bit_or(self._bit).alias("bits"))
-        )
-
-    def select(self, rows: DataFrame, is_member: bool) -> DataFrame:
-        marked = rows.join(F.broadcast(self._bitmap), self._word == F.col("word"), "left")
-        is_set = F.coalesce("bits", F.lit(0)).bitwiseAND(self._bit) != 0
-        return marked.where(is_set == is_member).select(*rows.columns)

@@ -1,9 +1,19 @@
-"""How texts are handed to Python."""
+"""How texts are handed to Python, and how verdicts are applied to them."""
 
 import pyarrow as pa
 import pytest
 
-from doorgrid.llm.documents import BATCH_BYTES, BATCH_SETTING, id_and_text
+from doorgrid.llm import documents
+from doorgrid.llm.documents import (
+    BATCH_BYTES,
+    BATCH_SETTING,
+    SIEVE_WORDS,
+    apply_verdicts,
+    id_and_text,
+    text_hash,
+)
+from doorgrid.llm.exact_dedup import drop_exact_duplicates
+from tests.support import assert_same_rows, rows_of, shuffled_rows
 
 
 @pytest.mark.parametrize("own_size", [None, 3 * BATCH_BYTES])
@@ -18,3 +28,20 @@ def test_batches_are_small_unless_the_session_chooses_a_size(spark, own_size):
 
     (largest,) = max(id_and_text(docs, "id", "body").mapInArrow(sizes, "size long").collect())
     assert largest == pytest.approx(own_size or BATCH_BYTES, rel=0.1)
+
+
+def test_texts_that_stay_bypass_the_shuffle_of_a_long_drop_list(spark, nothing_broadcast):
+    docs = spark.range(10_000).selectExpr("id", "string(id) as body", "'own' as bits")
+    verdicts = docs.selectExpr("id as doc_id", "id % 10 != 0 as kept", "body")
+    kept = apply_verdicts(docs, verdicts.select("*", text_hash("body")), "id", "body")
+    assert shuffled_rows(kept) < 2_100
+    assert_same_rows(kept, docs.where("id % 10 != 0"))
+
+
+@pytest.mark.parametrize("words", [0, 1, SIEVE_WORDS])
+def test_the_size_of_the_sieve_changes_no_result(odd_docs, request, monkeypatch, words):
+    twice = odd_docs.union(odd_docs.where("doc_id != 8 or doc_id is null"))
+    expected = rows_of(drop_exact_duplicates(twice))
+    request.getfixturevalue("nothing_broadcast")
+    monkeypatch.setattr(documents, "SIEVE_WORDS", words)
+    assert_same_rows(drop_exact_duplicates(twice), expected)

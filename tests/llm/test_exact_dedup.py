@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorgrid.llm import jobs, jobs_sql
-from doorgrid.llm.exact_dedup import SIEVE_WORDS, drop_exact_duplicates, exact_duplicates
+from doorgrid.llm.documents import SIEVE_WORDS
+from doorgrid.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.llm.corpus import documents, run_on_table
 from tests.support import assert_same_rows, assert_same_table, executed_plan, rows_of
 
