@@ -5,10 +5,16 @@ with all their columns unchanged, whatever those are named. Every stage reads wh
 length, takes a null id like any other, and turns an empty table into an empty table.
 """
 
+import argparse
+from hashlib import sha256
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from doorgrid.llm import exact_dedup, jobs, language_id, quality, simhash
-from doorgrid.storage.scratch import scratch_folder, scratch_scope
+from doorgrid import __version__, build_session
+from doorgrid.llm import exact_dedup, jobs, language_id, quality, simhash, stages
+from doorgrid.llm.tokenizing import tokenizer_path
+from doorgrid.storage.files import Folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,14 +73,30 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and return the result of the last.
 
-    Each result is written as Parquet to a new folder of the stage's name, in ``out_dir`` or else
-    in shared scratch space, and the next stage reads it from there. A stage's own scratch tables
-    are freed as soon as it ends.
+    Each result is written as Parquet, and the next stage reads it from there. With ``out_dir``
+    all of them are kept, and another run goes on after the last finished stage, unless the
+    documents, the labels, the tokenizer or the version of this package have changed.
     """
-    folder = out_dir or scratch_folder(spark)
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    if out_dir is None:
+        return stages.apply_stages(STAGES, docs, sf_dir)
+    tables = [Folder(spark, sf_dir).version(f"{name}.parquet") for name in ("documents", "labels")]
+    tokenizer = sha256(Path(tokenizer_path(jobs.WORD_TOKENIZER)).read_bytes()).hexdigest()
+    inputs = [sf_dir, tables, tokenizer, __version__]
+    return stages.store_stages(STAGES, docs, sf_dir, out_dir, inputs)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage has stored, and where."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    options, spark = parser.parse_args(arguments), build_session()
+    run(spark, options.input, options.output)
+    for name, _ in STAGES:
+        table = stages.stage_table(spark, options.output, name)
+        print(name, table.read().count(), *table.live_paths(), sep="\t")
+
+
+if __name__ == "__main__":
+    main()
