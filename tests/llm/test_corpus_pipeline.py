@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tests.support import data_files
 
 
 def write_tables(folder, sample_dir, documents):
@@ -48,3 +49,17 @@ def test_each_stage_drops_its_own_cases_and_clean_texts_stay(spark, sample_dir,
 def test_a_corpus_without_text_gives_no_sequences(spark, sample_dir, tmp_path, documents):
     write_tables(tmp_path, sample_dir, documents)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_writes_again_only_if_the_documents_change(
+    spark, sample_dir, sample, tmp_path, capsys
+):
+    def counts():
+        corpus_pipeline.main(["--input", str(tmp_path), "--output", str(tmp_path / "out")])
+        return [int(line.split("\t")[1]) for line in capsys.readouterr().out.splitlines()]
+
+    write_tables(tmp_path, sample_dir, list(sample.values())[:100])
+    first, files = counts(), data_files(tmp_path / "out")
+    assert min(first) > 0 and counts() == first and data_files(tmp_path / "out") == files
+    write_tables(tmp_path, sample_dir, [])
+    assert counts() == [0] * len(corpus_pipeline.STAGES)
