@@ -1,70 +1,30 @@
 """Language identification by prediction by partial matching (PPM).
 
 Every language has a tree of byte contexts of varying length, counted over all its training texts.
-A text belongs to the language whose frozen tree would compress it into the fewest bits. The code
-lengths are those of PPM with escape method C and full exclusion.
-
-A *gram* is a context and the byte after it, stored as one integer: a 1, then its bytes with the
-oldest first. Shifting off the last byte gives its context, and the empty context is 1.
+A text belongs to the language whose frozen tree would compress it into the fewest bits. The trees
+and their code lengths are in ``context_trees``.
 """
 
 import math
-from collections.abc import Collection, Iterator
+import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.llm.batches import raw_bytes
-from doorgrid.llm.documents import use_small_batches, whole_text
-from doorgrid.storage.scratch import materialize
+from doorgrid.llm.context_trees import MAX_ORDER, HeldTrees, StoredTrees, count_grams
+from doorgrid.llm.documents import apply_verdicts, text_hash, use_small_batches, whole_text
+from doorgrid.operators.joins import lookup_groups
+from doorgrid.storage.scratch import materialize, materialize_alone, release
 
 UNDETERMINED = "und"
-MAX_ORDER = 6
 MAX_LANGUAGES = 2_000
-BYTES_PER_PASS = 1024 * 1024
-
 
-class ContextTree:
-    """One language's frozen statistics, as the bits that each prediction and each escape costs.
-
-    A byte seen after a context was also seen after every suffix of it. So an escape excludes
-    exactly the bytes of the context that it leaves, and what that saves in the next shorter
-    context can be taken off the escape's price once and for all.
-    """
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        ascending = np.argsort(grams)
-        self._grams, counts = grams[ascending], counts[ascending]
-        self._contexts, first, kinds = np.unique(
-            self._grams >> 8, return_index=True, return_counts=True
-        )
-        weight = np.add.reduceat(counts, first) + kinds
-        gram_weight = np.repeat(weight, kinds)
-        self._gram_bits = np.log2(gram_weight / counts)
-
-        length = np.searchsorted(1 << 8 * np.arange(1, MAX_ORDER + 2), self._grams, "right")
-        shorter = np.searchsorted(self._grams, _suffix(self._grams, length - 1))
-        excluded = np.add.reduceat(np.where(length > 1, counts[shorter], 1), first)
-        next_weight = np.where(length > 1, gram_weight[shorter], 256)[first]
-        self._escape_bits = np.log2(weight / kinds * (next_weight - excluded) / next_weight)
-
-    def bits(self, grams: np.ndarray, order: int) -> np.ndarray:
-        """The code length of each gram's last byte, escaping to ever shorter contexts."""
-        bits, is_open = np.zeros(len(grams)), np.ones(len(grams), bool)
-        for length in range(order + 1, 0, -1):
-            rows = np.flatnonzero(is_open & (grams >= 1 << 8 * length))
-            tried = _suffix(grams[rows], length)
-            is_seen, price = _look_up(self._grams, self._gram_bits, tried)
-            price[~is_seen] = _look_up(self._contexts, self._escape_bits, tried[~is_seen] >> 8)[1]
-            bits[rows] += price
-            is_open[rows[is_seen]] = False
-        return bits + 8 * is_open
+_PREDICTION_SCHEMA = "lang_pred string, score double, code_bits double"
 
 
 @dataclass(frozen=True)
@@ -73,78 +33,63 @@ class LanguageModel:
 
     order: int
     languages: tuple[str, ...]
-    trees: tuple[ContextTree, ...]
+    trees: HeldTrees | StoredTrees
     prior_bits: tuple[float, ...]
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """Bits for each text (rows) under each language (columns)."""
-        data, offsets = raw_bytes(texts)
-        lengths = np.zeros((len(texts), len(self.trees)))
-        for grams, borders in _grams(data, offsets, self.order):
-            coded = pa.array(grams).dictionary_encode()
-            distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-            which, is_filled = ranks[coded.indices.to_numpy()], np.diff(borders) > 0
-            for column, tree in enumerate(self.trees):
-                per_byte = tree.bits(distinct, self.order)[which]
-                lengths[is_filled, column] += np.add.reduceat(per_byte, borders[:-1][is_filled])
-        return lengths
-
-    def predict(self, texts: pa.Array) -> pa.Array:
-        bits = self.code_lengths(texts)
-        total = bits + self.prior_bits
-        best = total.argmin(axis=1)
-        score = 1 / np.exp2(total.min(axis=1, keepdims=True) - total).sum(axis=1)
-        columns = [pa.array(self.languages).take(best), score, bits[np.arange(len(best)), best]]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "code_bits"])
-
 
 def fit_languages(
     docs: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
     order: int = 4,
-    max_grams: int = 2_000_000,
+    held_grams: int = 2_000_000,
 ) -> LanguageModel:
     """Count contexts of up to ``order`` bytes in every whole text that has a language.
 
-    Null and empty texts teach nothing, and a repeated row counts again. The model holds at most
-    ``max_grams``, in equal shares. A language with more loses its rarest branches, whose bytes are
-    then coded by an escape like any unseen ones.
+    Null and empty texts teach nothing, and a repeated row counts again. The model keeps every
+    context. If it has more than ``held_grams`` grams, it stays a table in scratch space, and only
+    that many prices are held in memory. This changes the cost of using it, and not its answers.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
     use_small_batches(docs.sparkSession)
     labelled = docs.select(
         F.col(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text")
-    ).where(F.col("lang").isNotNull())
-    marker = F.explode(F.lit([1 << 8 * length for length in range(1, order + 2)]))
-    suffix = F.col("gram") % F.col("marker") + F.col("marker")
-    counts = materialize(
-        labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, n long")
-        .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("marker", marker)
-        .where(F.col("marker") <= F.col("gram"))
-        .groupBy("lang", suffix.alias("gram"))
-        .agg(F.sum("n").alias("n"))
     )
-    kept = _most_frequent(counts, max_grams).toArrow()
-    languages = tuple(sorted(kept["lang"].unique().to_pylist()))
-    tables = [kept.filter(pc.field("lang") == language) for language in languages]
-    trees = [ContextTree(table["gram"].to_numpy(), table["n"].to_numpy()) for table in tables]
-    sizes = [pc.sum(table.filter(pc.field("gram") < 1 << 16)["n"]).as_py() for table in tables]
-    prior_bits = [math.log2(sum(sizes) / size) for size in sizes]
-    return LanguageModel(order, languages, tuple(trees), tuple(prior_bits))
+    counts = materialize(count_grams(labelled.where(F.isnotnull("lang")), order))
+    n_bytes = F.sum(F.when(F.col("gram") < 1 << 16, F.col("n"))).alias("n_bytes")
+    per_language = counts.groupBy("lang").agg(F.count("*").alias("n_grams"), n_bytes)
+    sizes = sorted(per_language.take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"over {MAX_LANGUAGES} distinct labels can't all be languages")
+    languages = tuple(size.lang for size in sizes)
+    if sum(size.n_grams for size in sizes) <= held_grams:
+        trees = HeldTrees(counts, languages, order)
+    else:
+        trees = StoredTrees(counts, languages, order, held_grams)
+    release(counts)
+    all_bytes = sum(size.n_bytes for size in sizes)
+    prior_bits = tuple(math.log2(all_bytes / size.n_bytes) for size in sizes)
+    return LanguageModel(order, languages, trees, prior_bits)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred``, its posterior probability ``score`` and the text's ``code_bits``.
+    """Add ``lang_pred``, its posterior probability ``score`` and the whole text's ``code_bits``.
 
-    Nothing is shuffled, every row stays, and columns with these names are replaced. Ties go to the
+    Every row stays, repeated or not, and columns with these names are replaced. Ties go to the
     first language in alphabetical order. A text that is null or has no letter is 'und', with
     score 0 and no code length; so is every text if the model knows no language.
+
+    With trees held in memory nothing is shuffled. The answers of stored trees are joined to the
+    rows, so select only the columns that you need from the result.
     """
-    return docs.withColumns(_prediction(docs, text_col, model))
+    if isinstance(model.trees, HeldTrees):
+        return docs.withColumns(_answer(_predict_in_place(docs, text_col, model)))
+    digest, found, copies = (f"{name}_{uuid.uuid4().hex}" for name in ("digest", "found", "copies"))
+    texts = _predict_by_join(docs, text_col, model).select("digest", "found", "copies")
+    keyed = docs.withColumn(digest, _digest(text_col))
+    joined = lookup_groups(keyed, texts.toDF(digest, found, copies), [digest], copies)
+    return joined.withColumns(_answer(F.col(found))).drop(digest, found, copies)
 
 
 def keep_languages(
@@ -160,81 +105,82 @@ def keep_languages(
     The score only compares the known languages. A text in none of them shows itself by a code of
     over ``max_bits_per_byte``, not counting the first bytes, which have little context.
     """
-    predicted = _prediction(docs, text_col, model)
-    is_wanted = predicted["lang_pred"].isin(*(model.languages if languages is None else languages))
-    allowed_bits = max_bits_per_byte * (F.octet_length(text_col) + model.order)
-    is_sure = (predicted["score"] >= min_score) & (predicted["code_bits"] <= allowed_bits)
-    return docs.where(is_wanted & is_sure)
+    wanted = model.languages if languages is None else languages
 
+    def stays(found: Column, n_bytes: Column) -> Column:
+        language, score, code_bits = _answer(found).values()
+        is_sure = (score >= min_score) & (code_bits <= max_bits_per_byte * (n_bytes + model.order))
+        return language.isin(*wanted) & is_sure.eqNullSafe(True)
 
-def _prediction(docs: DataFrame, text_col: str, model: LanguageModel) -> dict[str, Column]:
+    if isinstance(model.trees, HeldTrees):
+        return docs.where(stays(_predict_in_place(docs, text_col, model), F.octet_length(text_col)))
+    kept = stays(F.col("found"), F.col("n_bytes")).alias("kept")
+    texts = _predict_by_join(docs, text_col, model)
+    rejected = texts.select(F.col("digest").alias("doc_id"), "text_hash", kept).where("not kept")
+    digest = f"digest_{uuid.uuid4().hex}"
+    keyed = docs.withColumn(digest, _digest(text_col))
+    return apply_verdicts(keyed, rejected, digest, text_col).drop(digest)
+
+
+def _predict_in_place(docs: DataFrame, text_col: str, model: LanguageModel) -> Column:
+    """Each row's prediction from trees held in memory, or null if it has none."""
     use_small_batches(docs.sparkSession)
-    unknown = {
-        "lang_pred": F.lit(UNDETERMINED),
-        "score": F.lit(0.0),
-        "code_bits": F.lit(None).cast("double"),
-    }
     if not model.languages:
-        return unknown
+        return F.lit(None).cast(f"struct<{_PREDICTION_SCHEMA}>")
+    trees, choose = model.trees, partial(_choose, model.languages, model.prior_bits)
 
-    @F.arrow_udf("lang_pred string, score double, code_bits double")
+    @F.arrow_udf(_PREDICTION_SCHEMA)
     def identify(texts: pa.Array) -> pa.Array:
-        has_letter = pc.match_substring_regex(texts, r"\p{L}")
-        return pc.if_else(has_letter, model.predict(texts), None)
+        return choose(trees.code_lengths(texts))
 
-    found = identify(whole_text(text_col))
-    return {name: F.coalesce(found[name], default) for name, default in unknown.items()}
+    return F.when(_has_letter(text_col), identify(whole_text(text_col)))
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's grams from the lowest count, in steps of a fifth, that its share allows.
+def _predict_by_join(docs: DataFrame, text_col: str, model: LanguageModel) -> DataFrame:
+    """Per distinct text: digest, text_hash, n_bytes, copies, and the prediction ``found``."""
+    use_small_batches(docs.sparkSession)
+    choose = partial(_choose, model.languages, model.prior_bits)
 
-    No gram is more frequent than its suffixes, so what remains is still a tree.
-    """
-    if (n_languages := counts.select("lang").distinct().count()) > MAX_LANGUAGES:
-        raise ValueError(f"{n_languages} distinct labels can't all be languages")
-    level = F.floor(4 * F.log2("n"))
-    histogram = counts.groupBy("lang", level.alias("level")).count().collect()
-    floors = []
-    for language, rows in groupby(sorted(histogram, reverse=True), lambda row: row["lang"]):
-        _, levels, sizes = zip(*rows)
-        fitting = [at for at, n in zip(levels, accumulate(sizes)) if n * n_languages <= max_grams]
-        floors += [F.lit(language), F.lit(min(fitting, default=levels[0] + 1))]
-    return counts.where(level >= F.create_map(*floors)[F.col("lang")]) if floors else counts
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for language in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for every_gram, _ in _grams(*raw_bytes(texts), order):
-                grams, n = pc.value_counts(every_gram).flatten()
-                yield pa.record_batch({"lang": pa.repeat(language, len(n)), "gram": grams, "n": n})
-
-
-def _grams(data: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[tuple]:
-    """For each stretch of the bytes: the gram that ends at each, and the texts' borders within it.
-
-    A text may span several stretches. Only at its start is the context shorter.
-    """
-    padded = np.concatenate([np.zeros(7, np.uint8), data])
-    last_eight = np.ndarray(len(data), ">i8", padded, strides=(1,))
-    for start in range(0, len(data), BYTES_PER_PASS):
-        grams = _suffix(last_eight[start : start + BYTES_PER_PASS], order + 1)
-        for place in range(order):
-            at = offsets[:-1][np.diff(offsets) > place] + place - start
-            at = at[(at >= 0) & (at < len(grams))]
-            grams[at] = _suffix(grams[at], place + 1)
-        yield grams, np.clip(offsets - start, 0, len(grams))
-
-
-def _suffix(grams: np.ndarray, length: int | np.ndarray) -> np.ndarray:
-    marker = 1 << 8 * length
-    return grams & (marker - 1) | marker
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, sought: np.ndarray) -> tuple:
-    """Whether the sorted ``keys`` hold each sought key, and its value or else 0."""
-    at = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
-    is_found = keys[at] == sought
-    return is_found, values[at] * is_found
+    @F.arrow_udf(_PREDICTION_SCHEMA)
+    def identify(bits: pa.Array) -> pa.Array:
+        return choose(bits.flatten().to_numpy().reshape(len(bits), -1))
+
+    key = F.struct(
+        _digest(text_col).alias("digest"),
+        text_hash(text_col),
+        F.octet_length(text_col).alias("n_bytes"),
+        _has_letter(text_col).alias("has_letter"),
+    )
+    texts = docs.select(key.alias("key"), whole_text(text_col).alias("text"))
+    found = F.when(F.col("key.has_letter"), identify("bits")).alias("found")
+    return materialize_alone(
+        lambda: model.trees.code_lengths(texts)
+        .groupBy("key")
+        .agg(F.min("bits").alias("bits"), F.count("*").alias("copies"))
+        .select("key.*", "copies", found)
+    )
+
+
+def _choose(languages: Sequence[str], prior_bits: Sequence[float], bits: np.ndarray) -> pa.Array:
+    """The prediction for each row of code lengths."""
+    total = bits + prior_bits
+    best = total.argmin(axis=1)
+    score = 1 / np.exp2(total.min(axis=1, keepdims=True) - total).sum(axis=1)
+    columns = [pa.array(languages).take(best), score, bits[np.arange(len(best)), best]]
+    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "code_bits"])
+
+
+def _answer(found: Column) -> dict[str, Column]:
+    return {
+        "lang_pred": F.coalesce(found["lang_pred"], F.lit(UNDETERMINED)),
+        "score": F.coalesce(found["score"], F.lit(0.0)),
+        "code_bits": found["code_bits"],
+    }
+
+
+def _has_letter(text_col: str) -> Column:
+    return F.col(text_col).rlike(r"\p{L}")
+
+
+def _digest(text_col: str) -> Column:
+    return F.unhex(F.sha2(text_col, 256))

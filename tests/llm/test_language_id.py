@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 
 from doorgrid.llm import jobs
+from doorgrid.llm.context_trees import StoredTrees
 from doorgrid.llm.language_id import fit_languages, keep_languages, with_language
+from doorgrid.operators import joins
 from tests.llm.corpus import ODD_DOCUMENTS
-from tests.support import executed_plan, frame, rows_of
+from tests.support import data_set, executed_plan, frame, rows_of
 
 TRAINING = [
     ("en", "the cat and the dog sat on the mat"),
@@ -21,6 +23,7 @@ TRAINING = [
     ("fr", None),
     (None, "ceci n'a pas de langue"),
 ]
+TEXTS = ["", "t", "the hund saß on the other cat", "", "漢字 😀\x00", "the the the", ""]
 
 
 @pytest.fixture(scope="module")
@@ -55,24 +58,52 @@ def plain_code_length(texts: list[str], text: str, order: int) -> float:
     return bits
 
 
+def assert_exact(model, lengths_by_language) -> None:
+    assert model.languages == ("de", "en")
+    for language, lengths in zip(model.languages, lengths_by_language, strict=True):
+        seen = [text for lang, text in TRAINING if lang == language and text]
+        assert lengths == pytest.approx([plain_code_length(seen, t, model.order) for t in TEXTS])
+
+
 @pytest.mark.parametrize(("order", "bytes_per_pass"), [(0, 999), (2, 999), (4, 3), (6, 999)])
 def test_code_lengths_are_exact(training, monkeypatch, order, bytes_per_pass):
-    monkeypatch.setattr("doorgrid.llm.language_id.BYTES_PER_PASS", bytes_per_pass)
+    monkeypatch.setattr("doorgrid.llm.context_trees.BYTES_PER_PASS", bytes_per_pass)
     model = fit_languages(training, order=order)
-    texts = ["", "t", "the hund saß on the other cat", "", "漢字 😀\x00", "the the the", ""]
-    assert model.languages == ("de", "en")
-    for language, lengths in zip(model.languages, model.code_lengths(pa.array(texts)).T):
-        seen = [text for lang, text in TRAINING if lang == language and text]
-        assert lengths == pytest.approx([plain_code_length(seen, text, order) for text in texts])
+    assert_exact(model, model.trees.code_lengths(pa.array(TEXTS)).T)
 
 
-def test_a_pruned_tree_is_still_a_code_for_every_byte(training):
-    model = fit_languages(training, max_grams=60)
-    start = model.code_lengths(pa.array([b"the "]))
-    continued = model.code_lengths(pa.array([b"the " + bytes([byte]) for byte in range(256)]))
+@pytest.mark.parametrize(("order", "held_grams"), [(0, 20), (4, 0), (6, 150)])
+def test_stored_trees_give_exact_code_lengths_too(spark, training, monkeypatch, order, held_grams):
+    monkeypatch.setattr("doorgrid.llm.context_trees.BYTES_PER_PASS", 7)
+    model = fit_languages(training, order=order, held_grams=held_grams)
+    coded = model.trees.code_lengths(frame(spark, "key int, text string", enumerate(TEXTS)))
+    assert_exact(model, zip(*(row.bits for row in sorted(coded.collect()))))
+
+
+def test_a_tree_is_a_complete_code_for_the_next_byte(model):
+    start = model.trees.code_lengths(pa.array([b"the "]))
+    continued = model.trees.code_lengths(pa.array([b"the " + bytes([byte]) for byte in range(256)]))
     assert (2 ** (start - continued)).sum(axis=0) == pytest.approx([1, 1])
 
 
+def test_a_model_too_large_to_hold_answers_alike(spark, odd_docs, request, monkeypatch):
+    docs = jobs.read_table(spark, data_set("sf0.001"), "documents")
+    copies = spark.range(100).selectExpr("-id as doc_id", "'The very same words.' as text")
+    asked = joins.union_all([docs, odd_docs, copies])
+    held = fit_languages(docs)
+    expected, staying = with_language(asked, held), rows_of(keep_languages(asked, held))
+
+    request.getfixturevalue("nothing_broadcast")
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 40)
+    stored = fit_languages(docs, held_grams=20_000)
+    found = with_language(asked, stored)
+    assert isinstance(stored.trees, StoredTrees) and found.dtypes == expected.dtypes
+    both = (rows.orderBy("doc_id", "text").collect() for rows in (found, expected))
+    for row, other in zip(*both, strict=True):
+        assert row.asDict() == pytest.approx(other.asDict())
+    assert Counter(rows_of(keep_languages(asked, stored))) == Counter(staying)
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir, sample):
     rows = jobs.identify_languages(spark, sample_dir).collect()
     held_out = [row.lang_pred == sample[row.doc_id]["lang"] for row in rows if row.held_out]
@@ -109,11 +140,12 @@ def test_the_filter_keeps_only_sure_and_wanted_rows_unchanged(spark, model):
     assert executed_plan(keep_languages(docs, model)).count("ArrowEvalPython") == 1
 
 
-def test_ties_go_to_the_first_language_and_are_too_unsure_to_keep(spark):
+@pytest.mark.parametrize("held_grams", [100, 2])
+def test_ties_go_to_the_first_language_and_are_too_unsure_to_keep(spark, no_docs, held_grams):
     docs = frame(spark, "lang string, text string", [("b", "same"), ("a", "same")])
-    model = fit_languages(docs)
+    model = fit_languages(docs, held_grams=held_grams)
     assert rows_of(with_language(docs, model).select("lang_pred", "score")) == [("a", 0.5)] * 2
-    assert keep_languages(docs, model).isEmpty()
+    assert keep_languages(docs, model).isEmpty() and with_language(no_docs, model).isEmpty()
 
 
 def test_empty_tables(training, no_docs, model):
