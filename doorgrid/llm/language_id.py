@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from doorgrid.llm.context_trees import MAX_ORDER, HeldTrees, StoredTrees, count_grams
 from doorgrid.llm.documents import apply_verdicts, text_hash, use_small_batches, whole_text
-from doorgrid.operators.joins import lookup_groups
+from doorgrid.operators.joins import lookup_groups, union_all
 from doorgrid.storage.scratch import materialize, materialize_alone, release
 
 UNDETERMINED = "und"
+ORDER = 4
+HELD_GRAMS = 2_000_000
 MAX_LANGUAGES = 2_000
 
 _PREDICTION_SCHEMA = "lang_pred string, score double, code_bits double"
@@ -41,14 +43,20 @@ def fit_languages(
     docs: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
-    order: int = 4,
-    held_grams: int = 2_000_000,
+    order: int = ORDER,
+    held_grams: int = HELD_GRAMS,
 ) -> LanguageModel:
+    """The ``language_model`` of what ``count_contexts`` finds in the documents."""
+    return language_model(count_contexts(docs, text_col, lang_col, order), order, held_grams)
+
+
+def count_contexts(
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", order: int = ORDER
+) -> DataFrame:
     """Count contexts of up to ``order`` bytes in every whole text that has a language.
 
-    Null and empty texts teach nothing, and a repeated row counts again. The model keeps every
-    context. If it has more than ``held_grams`` grams, it stays a table in scratch space, and only
-    that many prices are held in memory. This changes the cost of using it, and not its answers.
+    Null and empty texts teach nothing, and a repeated row counts again. The result is a plain
+    table, and storing it keeps a model for later runs.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
@@ -56,7 +64,24 @@ def fit_languages(
     labelled = docs.select(
         F.col(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text")
     )
-    counts = materialize(count_grams(labelled.where(F.isnotnull("lang")), order))
+    return count_grams(labelled.where(F.isnotnull("lang")), order)
+
+
+def merge_counts(*counts: DataFrame) -> DataFrame:
+    """The counts of several corpora together, if all were counted with the same order."""
+    sums = (F.sum(name).alias(name) for name in ("n", "uses"))
+    return union_all(counts).groupBy("lang", "gram").agg(*sums)
+
+
+def language_model(
+    counts: DataFrame, order: int = ORDER, held_grams: int = HELD_GRAMS
+) -> LanguageModel:
+    """Freeze counts of that ``order`` into a model, which keeps every context.
+
+    If it has more than ``held_grams`` grams, it stays a table in scratch space, and only that many
+    prices are held in memory. This changes the cost of using it, and not its answers.
+    """
+    counts = materialize(counts)
     n_bytes = F.sum(F.when(F.col("gram") < 1 << 16, F.col("n"))).alias("n_bytes")
     per_language = counts.groupBy("lang").agg(F.count("*").alias("n_grams"), n_bytes)
     sizes = sorted(per_language.take(MAX_LANGUAGES + 1))

@@ -8,7 +8,14 @@ import pytest
 
 from doorgrid.llm import jobs
 from doorgrid.llm.context_trees import StoredTrees
-from doorgrid.llm.language_id import fit_languages, keep_languages, with_language
+from doorgrid.llm.language_id import (
+    count_contexts,
+    fit_languages,
+    keep_languages,
+    language_model,
+    merge_counts,
+    with_language,
+)
 from doorgrid.operators import joins
 from tests.llm.corpus import ODD_DOCUMENTS
 from tests.support import data_set, executed_plan, frame, rows_of
@@ -80,6 +87,15 @@ def test_stored_trees_give_exact_code_lengths_too(spark, training, monkeypatch,
     assert_exact(model, zip(*(row.bits for row in sorted(coded.collect()))))
 
 
+def test_saved_counts_can_be_extended_by_more_texts(spark, training, model, tmp_path):
+    earlier = training.where("text like '%mat%'")
+    count_contexts(earlier).write.parquet(str(tmp_path / "counts"))
+    saved = spark.read.parquet(str(tmp_path / "counts"))
+    merged = language_model(merge_counts(saved, count_contexts(training.exceptAll(earlier))))
+    assert merged.prior_bits == model.prior_bits
+    assert_exact(merged, merged.trees.code_lengths(pa.array(TEXTS)).T)
+
+
 def test_a_tree_is_a_complete_code_for_the_next_byte(model):
     start = model.trees.code_lengths(pa.array([b"the "]))
     continued = model.trees.code_lengths(pa.array([b"the " + bytes([byte]) for byte in range(256)]))
