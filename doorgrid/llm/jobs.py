@@ -110,9 +110,12 @@ def packed_sequences(
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Cut and pack documents, keeping a checksum of each piece's ids in their stead."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
-    pieces = packing.cut_documents(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
-    return packing.pack(_with_checksum(pieces), SEQUENCE_TOKENS).pieces
+    return packing.pack(_with_checksum(_pieces(docs, tokenizer_dir)), SEQUENCE_TOKENS).pieces
+
+
+def token_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that ``sequence_layout`` describes, each as one row with all its ids."""
+    return packing.assemble(packing.pack(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS).pieces)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +138,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("held_out", is_held_out()).drop("text_hash")
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    return packing.cut_documents(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
