@@ -61,6 +61,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return jobs.sequence_layout(docs)
 
 
+def pack_token_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Like ``pack_sequences``, but each sequence is one row with the token ids to train on."""
+    return jobs.token_sequences(docs)
+
+
 STAGES = [
     ("quality_classifier", keep_good_documents),
     ("language_id", keep_known_languages),
@@ -68,10 +73,13 @@ STAGES = [
     ("simhash_near_dedup", drop_near_duplicates),
     ("best_fit_packing", pack_sequences),
 ]
+TOKEN_STAGES = [*STAGES[:-1], ("token_sequences", pack_token_sequences)]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the result of the last.
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, steps: stages.Stages = STAGES
+) -> DataFrame:
+    """Apply the ``steps`` to the folder's documents, and return the result of the last.
 
     Each result is written as Parquet, and the next stage reads it from there. With ``out_dir``
     all of them are kept, and another run goes on after the last finished stage, unless the
@@ -79,11 +87,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """
     docs = jobs.read_table(spark, sf_dir, "documents")
     if out_dir is None:
-        return stages.apply_stages(STAGES, docs, sf_dir)
+        return stages.apply_stages(steps, docs, sf_dir)
     tables = [Folder(spark, sf_dir).version(f"{name}.parquet") for name in ("documents", "labels")]
     tokenizer = sha256(Path(tokenizer_path(jobs.WORD_TOKENIZER)).read_bytes()).hexdigest()
     inputs = [sf_dir, tables, tokenizer, __version__]
-    return stages.store_stages(STAGES, docs, sf_dir, out_dir, inputs)
+    return stages.store_stages(steps, docs, sf_dir, out_dir, inputs)
 
 
 def main(arguments: list[str] | None = None) -> None:
@@ -91,9 +99,11 @@ def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("--input", required=True, help="folder with documents and labels")
     parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    parser.add_argument("--tokens", action="store_true", help="store token ids, not their layout")
     options, spark = parser.parse_args(arguments), build_session()
-    run(spark, options.input, options.output)
-    for name, _ in STAGES:
+    steps = TOKEN_STAGES if options.tokens else STAGES
+    run(spark, options.input, options.output, steps)
+    for name, _ in steps:
         table = stages.stage_table(spark, options.output, name)
         print(name, table.read().count(), *table.live_paths(), sep="\t")
 
