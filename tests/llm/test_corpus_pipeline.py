@@ -1,10 +1,14 @@
 """The five stages in a row, on the sample with a case planted for each."""
 
+from collections import defaultdict
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from doorgrid.llm.jobs import END_ID, WORD_TOKENIZER
+from tests.llm.corpus import packed, token_ids
 from tests.support import data_files
 
 
@@ -51,6 +55,23 @@ def test_a_corpus_without_text_gives_no_sequences(spark, sample_dir, tmp_path, d
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_token_ids_follow_the_layout_of_an_earlier_run(spark, sample_dir, sample, tmp_path):
+    longest = max(sample.values(), key=lambda row: len(row["text"] or ""))
+    write_tables(tmp_path, sample_dir, [longest, *list(sample.values())[:100]])
+    out = tmp_path / "out"
+    expected = defaultdict(bytes)
+    for piece in corpus_pipeline.run(spark, str(tmp_path), str(out)).orderBy("offset").collect():
+        ids = [*token_ids(WORD_TOKENIZER, sample[piece.doc_id]["text"]), END_ID]
+        expected[piece.sequence_id] += packed(ids[piece.start : piece.start + piece.length])
+    cleaned = data_files(out / "simhash_near_dedup")
+
+    corpus_pipeline.main(["--input", str(tmp_path), "--output", str(out), "--tokens"])
+
+    sequences = pq.read_table(out / "token_sequences").to_pylist()
+    assert len(expected) > 1 and {row["sequence_id"]: row["ids"] for row in sequences} == expected
+    assert data_files(out / "simhash_near_dedup") == cleaned
+
+
 def test_the_command_writes_again_only_if_the_documents_change(
     spark, sample_dir, sample, tmp_path, capsys
 ):
