@@ -4,20 +4,26 @@ A left text is cut into segments, of which k edits can spoil only k. It is filed
 every choice of intact segments, and a right text looks up what those segments would be for each
 possible length, so no pair is missed. Texts with a long common part crowd into one block. They
 are not compared with each other: the method is applied again, to their spoiled segments alone.
+
+Texts are shuffled before they are cut, so the many blocks that one block divides into are formed
+and searched within a task. Only a block too large for that has its parts shuffled.
 """
 
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorgrid.functions.text import digits_of
-from doorgrid.operators.joins import dealt_out, union_all
+from doorgrid.operators.joins import broadcast_if_small, dealt_out, union_all
 from doorgrid.storage.scratch import materialize, materialize_if_any
 
 MAX_BLOCK_TEXTS = 128
+# A cut is one text in one layout. A block with more of them is divided by many tasks.
+MAX_CUTS_IN_PLACE = 4_000_000
 
+_CUTS_PER_TASK = 1_000_000
 _SEGMENTS_BY_EDITS = {1: 5, 2: 4}
 
 # The first and last spoiled segment, and by how many characters each has grown.
@@ -61,21 +67,50 @@ def _sharing_a_block(
     filed: DataFrame, probes: DataFrame, keys: Sequence[str], max_edits: int
 ) -> DataFrame:
     """The candidate pairs, from blocks that are divided until none is crowded."""
-    n_segments, layouts = _SEGMENTS_BY_EDITS[max_edits], _layouts(max_edits)
-    ungrown = [layout for layout in layouts if layout[2:] == (0, 0)]
-    pairs = []
+    texts, pairs = union_all([filed, probes]), []
+    for key in keys:
+        texts = texts.where(F.col(key).isNotNull())
+    # Where segments are single characters, all texts of a block really are that close.
+    is_divisible = F.col("left").isNotNull() & (F.col("_size") > _SEGMENTS_BY_EDITS[max_edits])
     while True:
-        filed, probes = _divided(filed, n_segments, ungrown), _divided(probes, n_segments, layouts)
-        # Where segments are single characters, all texts of a block really are that close.
-        divisible = filed.where(F.col("_size") > n_segments).groupBy("_block").count()
-        crowded = materialize_if_any(divisible.where(F.col("count") > MAX_BLOCK_TEXTS))
-        settled = filed if crowded is None else filed.join(crowded, "_block", "left_anti")
-        # The optimizer doesn't count exploded rows, and would broadcast a side that isn't small.
-        pairs.append(probes.join(settled.hint("merge"), ["_block", *keys]).select("left", "right"))
+        parts = [_divided(part, max_edits) for part in _shared_out(texts, max_edits)]
+        sizes = (part.where(is_divisible).groupBy("_block", "_parent").count() for part in parts)
+        crowded = materialize_if_any(union_all(sizes).where(F.col("count") > MAX_BLOCK_TEXTS))
         if crowded is None:
-            return union_all(pairs)
-        filed = materialize(filed.join(crowded, "_block", "left_semi"))
-        probes = materialize(probes.join(crowded, "_block", "left_semi"))
+            return union_all([*pairs, *(_paired(part, keys) for part in parts)])
+        crowded = broadcast_if_small(crowded)
+        pairs += [_paired(part.join(crowded, "_block", "left_anti"), keys) for part in parts]
+        texts = materialize(union_all(parts).join(crowded, "_block", "left_semi"))
+
+
+def _shared_out(texts: DataFrame, max_edits: int) -> list[DataFrame]:
+    """The texts partitioned by their block as ``_parent``; those of huge blocks apart, evenly."""
+    texts = texts.withColumn("_parent", F.col("_block"))
+    blocks = texts.groupBy("_parent").agg(F.sum(F.size(_own_layouts(max_edits))).alias("cuts"))
+    total, largest = (n or 0 for n in blocks.agg(F.sum("cuts"), F.max("cuts")).first())
+    n_tasks = total // _CUTS_PER_TASK
+    if largest <= MAX_CUTS_IN_PLACE:
+        return [dealt_out(texts, "_parent", at_least=n_tasks)]
+    huge = broadcast_if_small(materialize(blocks.where(F.col("cuts") > MAX_CUTS_IN_PLACE)))
+    return [
+        dealt_out(texts.join(huge, "_parent", "left_anti"), "_parent", at_least=n_tasks),
+        dealt_out(texts.join(huge, "_parent", "left_semi"), "_parent", "_text"),
+    ]
+
+
+def _paired(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each right text with all left texts of its block."""
+    filed = F.collect_list("left").over(Window.partitionBy("_block", "_parent", *keys))
+    probes = texts.withColumn("_filed", filed).where(F.col("right").isNotNull())
+    return probes.select(F.explode("_filed").alias("left"), "right")
+
+
+def _own_layouts(max_edits: int) -> Column:
+    """A left text is filed as it is; a right text may have grown or shrunk."""
+    layouts = _layouts(max_edits)
+    ungrown = [layout for layout in layouts if layout[2:] == (0, 0)]
+    filed, probed = (F.expr(f"array({', '.join(map(str, own))})") for own in (ungrown, layouts))
+    return F.when(F.col("left").isNotNull(), filed).otherwise(probed)
 
 
 def _layouts(max_edits: int) -> list[Layout]:
@@ -90,22 +125,21 @@ def _layouts(max_edits: int) -> list[Layout]:
     return [(first, last, *grown) for (first, last, _), grown in layouts.items()]
 
 
-def _divided(texts: DataFrame, n_segments: int, layouts: Sequence[Layout]) -> DataFrame:
+def _divided(texts: DataFrame, max_edits: int) -> DataFrame:
     """One row per text and layout: the intact part names its block, the rest is its new text."""
+    n_segments = _SEGMENTS_BY_EDITS[max_edits]
     first, after_first, last, after_last = (
         f"int(({segment}) * _size div {n_segments})"
         for segment in ("_first", "_first + 1", "_last", "_last + 1")
     )
     gap_start, gap = f"{after_first} + _grew + 1", f"{last} - {after_first}"
-    intact = f"""xxhash64(_block, _size, _first, _last, left(_text, {first}),
+    intact = f"""xxhash64(_parent, _size, _first, _last, left(_text, {first}),
         substring(_text, {gap_start}, {gap}), right(_text, _size - {after_last}))"""
     span = f"substring(_text, {first} + 1, {after_last} - {first} + _grew + _grew2)"
     spoiled = f"if({gap} > 0, overlay({span}, '', {gap_start} - {first}, {gap}), {span})"
-    layout = F.expr(f"inline(array({', '.join(map(str, layouts))}))")
     names = ("_first", "_last", "_grew", "_grew2")
     return (
-        dealt_out(texts, "_block", "_text")
-        .select("*", layout.alias(*names))
+        texts.select("*", F.inline(_own_layouts(max_edits)).alias(*names))
         .withColumn("_size", F.expr("length(_text) - _grew - _grew2"))
         .withColumns({"_block": F.expr(intact), "_text": F.expr(spoiled)})
         .drop(*names)

@@ -42,6 +42,7 @@ TIERS = (
 DOOR_IN_BAIRRO, ANY_DOOR, STREET_IN_BAIRRO, ANY_STREET, CEP, BAIRRO, MUNICIPIO = range(len(TIERS))
 # The tiers that the geocoder joins with. The first two also answer for the tier before them.
 LOOKUP_TIERS = (ANY_DOOR, ANY_STREET, CEP, BAIRRO, MUNICIPIO)
+AREA_TIERS = LOOKUP_TIERS[2:]
 
 
 def with_census_fields(census: DataFrame) -> DataFrame:

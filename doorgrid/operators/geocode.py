@@ -1,6 +1,6 @@
 """Geocoding by joins with the gazetteer, from the door down to the municipality."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from typing import Protocol
 
@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 from doorgrid.functions.reuse import computed_once
 from doorgrid.functions.street import clean_line, number_of, split_line, street_of
 from doorgrid.functions.text import column, null_text, standardize_cep, standardize_text
-from doorgrid.operators.gazetteer import LOOKUP_TIERS, TIERS, nivel_of, tier_rows
+from doorgrid.operators.gazetteer import (
+    AREA_TIERS,
+    LOOKUP_TIERS,
+    MATCH_FIELDS,
+    TIERS,
+    nivel_of,
+    tier_rows,
+)
 from doorgrid.operators.joins import fits_broadcast, lookup, union_all
 from doorgrid.operators.places import Places
+from doorgrid.operators.street_pages import StreetPages
 from doorgrid.registers import ADDRESS, AddressColumns
 from doorgrid.storage.files import Folder
 from doorgrid.storage.partitioned import stored_bytes
@@ -25,6 +33,7 @@ LOCATION = ("nivel", "lon", "lat")
 _SHUFFLES_TO_DEDUPLICATE = 2
 # A shuffled join sorts faster the more often its first key decides.
 _MOST_VARIED_FIRST = ("numero", "rua", "cep", "bairro", "code_muni")
+_OFFERED = "coalesce(try_element_at(offer.by_bairro, bairro), offer.anywhere)"
 
 
 class Matcher(Protocol):
@@ -33,17 +42,26 @@ class Matcher(Protocol):
     places: Places
     answer: tuple[str, ...]
 
-    def match(self, fields: DataFrame) -> DataFrame: ...
+    def match(self, fields: DataFrame, keep: Sequence[str] | None = None) -> DataFrame: ...
 
 
 def with_answers(
-    rows: DataFrame, matcher: Matcher, address: AddressColumns = ADDRESS, is_standard: bool = False
+    rows: DataFrame,
+    matcher: Matcher,
+    address: AddressColumns = ADDRESS,
+    is_standard: bool = False,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows with the matcher's answer. They may have columns named like the match fields."""
-    aliases = {f"_row{number}": name for number, name in enumerate(rows.columns)}
+    """The rows, or their columns ``keep``, with the matcher's answer.
+
+    They may have columns named like the match fields.
+    """
+    keep = rows.columns if keep is None else keep
+    aliases = {f"_row{number}": name for number, name in enumerate(keep)}
     kept = [F.col(name).alias(alias) for alias, name in aliases.items()]
-    matched = matcher.match(match_fields(rows, matcher.places, address, kept, is_standard))
-    return matched.select(*aliases, *matcher.answer).toDF(*rows.columns, *matcher.answer)
+    fields = match_fields(rows, matcher.places, address, kept, is_standard)
+    matched = matcher.match(fields, list(aliases))
+    return matched.select(*aliases, *matcher.answer).toDF(*keep, *matcher.answer)
 
 
 def match_fields(
@@ -89,33 +107,73 @@ def first_match(fields: DataFrame, tiers: Mapping[int, DataFrame], choice: Colum
     return fields.withColumn("match", computed_once(F.col("match")))
 
 
+def split_by_match(rows: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Store ``keep`` and ``match``, and return the rows with a match and those without.
+
+    Only the latter take all their match fields along.
+    """
+    is_lost = F.col("match").isNull()
+    fields = [name for name in MATCH_FIELDS if name not in keep]
+    if_lost = (F.when(is_lost, F.col(name)).alias(name) for name in fields)
+    stored = materialize(rows.select(*keep, "match", *if_lost), compact=True)
+    return stored.where(~is_lost).drop(*fields), stored.where(is_lost)
+
+
+def with_match_unpacked(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep``, the ``nivel`` of the ``match`` and its parts."""
+    return rows.select(*keep, nivel_of("match.tier").alias("nivel"), "match.*")
+
+
 class Geocoder:
     """Matches addresses against a stored gazetteer that is partitioned by ``tier``.
 
     Every tier has one row per key, so no join multiplies rows. A tier is broadcast if its stored
     size, from ``tier_bytes`` or else that of the whole gazetteer, is small enough.
+    ``stored_pages`` returns the gazetteer's ``StreetPages``, where those are kept.
     """
 
     answer = (*LOCATION, "matched_address")
 
-    def __init__(self, gazetteer: DataFrame, places: Places, tier_bytes: Sequence[int] = ()):
+    def __init__(
+        self,
+        gazetteer: DataFrame,
+        places: Places,
+        tier_bytes: Sequence[int] = (),
+        stored_pages: Callable[[], StreetPages] | None = None,
+    ):
         self.gazetteer = gazetteer
         self.places = places
+        self._stored_pages = stored_pages
         sizes = tier_bytes or [stored_bytes(gazetteer)] * len(TIERS)
         self._shuffled = {tier for tier in LOOKUP_TIERS if not fits_broadcast(sizes[tier])}
 
     @classmethod
-    def from_table(cls, table: VersionedTable, places: Places) -> "Geocoder":
+    def from_table(
+        cls,
+        table: VersionedTable,
+        places: Places,
+        stored_pages: Callable[[], StreetPages] | None = None,
+    ) -> "Geocoder":
         """A geocoder for the current version of a stored gazetteer, with each tier's own size."""
         gazetteer = table.read()
         stored = Folder(gazetteer.sparkSession, *table.live_paths())
-        return cls(gazetteer, places, [stored.size_bytes(f"tier={n}") for n in range(len(TIERS))])
+        tier_bytes = [stored.size_bytes(f"tier={n}") for n in range(len(TIERS))]
+        return cls(gazetteer, places, tier_bytes, stored_pages)
 
     @property
     def shuffles(self) -> bool:
         """False if all tiers are broadcast, so that rows stay in their partitions."""
         return bool(self._shuffled)
 
+    @property
+    def shuffles_areas(self) -> bool:
+        """True if even the postal codes, neighbourhoods or towns are too many to broadcast."""
+        return not self._shuffled.isdisjoint(AREA_TIERS)
+
+    def street_pages(self) -> StreetPages:
+        """The doors by street: the stored ones, or else listed afresh."""
+        return self._stored_pages() if self._stored_pages else StreetPages.of(self.gazetteer)
+
     def geocode(
         self, rows: DataFrame, address: AddressColumns = ADDRESS, is_standard: bool = False
     ) -> DataFrame:
@@ -153,11 +211,18 @@ class Geocoder:
         """Like ``geocode``, for rows whose addresses are already distinct."""
         return with_answers(rows, self, address, is_standard)
 
-    def match(self, fields: DataFrame) -> DataFrame:
-        """Add the first ``tier`` that knows a row's match fields, its ``nivel`` and its point."""
-        nivel = nivel_of("match.tier").alias("nivel")
-        choice = F.expr("coalesce(try_element_at(offer.by_bairro, bairro), offer.anywhere)")
-        return first_match(fields, self._tiers, choice).select(*fields.columns, nivel, "match.*")
+    def match(self, fields: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+        """Add the first ``tier`` that knows a row's match fields, its ``nivel`` and its point.
+
+        Of the rows' own columns, those in ``keep`` stay, by default all.
+        """
+        keep = fields.columns if keep is None else keep
+        return with_match_unpacked(first_match(fields, self._tiers, F.expr(_OFFERED)), keep)
+
+    def match_areas(self, fields: DataFrame) -> DataFrame:
+        """Fill a null ``match`` from the postal code, the neighbourhood or the town."""
+        areas = {tier: self._tiers[tier] for tier in AREA_TIERS}
+        return first_match(fields, areas, F.coalesce("match", F.expr(_OFFERED)))
 
     def match_few(self, fields: DataFrame) -> DataFrame:
         """Like ``match``, but without shuffling a large gazetteer if the rows prove to be few."""

@@ -82,12 +82,13 @@ def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(rows, known, keys, "left_anti")
 
 
-def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+def dealt_out(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     """Spread rows over all shuffle partitions, ahead of a step that makes much work of each.
 
     Adaptive execution sizes tasks by their bytes, and would leave such a step to very few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(n_partitions, at_least), *keys)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

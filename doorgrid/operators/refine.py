@@ -4,18 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.street import expand_abbreviations, first_word
+from doorgrid.functions.text import null_text
 from doorgrid.operators.edits import within_edits
-from doorgrid.operators.gazetteer import (
-    ANY_DOOR,
-    ANY_STREET,
-    DOOR,
-    DOOR_IN_BAIRRO,
-    STREET,
-    STREET_IN_BAIRRO,
-    tier_rows,
-)
-from doorgrid.operators.joins import lookup, union_all
-from doorgrid.operators.ordering import top_per_group, with_adjacent
+from doorgrid.operators.gazetteer import ANY_STREET, DOOR, STREET, STREET_IN_BAIRRO, tier_rows
+from doorgrid.operators.joins import lookup
+from doorgrid.operators.ordering import top_per_group
+from doorgrid.operators.street_pages import StreetPages
 from doorgrid.storage.scratch import materialize
 
 MAX_NUMBER_DIGITS = 9
@@ -72,7 +66,7 @@ def with_corrected_streets(fields: DataFrame, gazetteer: DataFrame) -> DataFrame
     )
     known = tier_rows(gazetteer, ANY_STREET)
     now_known = spelled_out.join(known, list(STREET), "left_semi")
-    lacking = unknown_streets(spelled_out.select(*STREET).distinct(), gazetteer)
+    lacking = materialize(unknown_streets(spelled_out.select(*STREET).distinct(), gazetteer))
     by_distance = (
         within_edits(lacking, known, ["code_muni"], "rua", MAX_EDITS)
         .groupBy("left.code_muni", "left.rua", "edits")
@@ -97,49 +91,32 @@ def interpolate_numbers(fields: DataFrame, gazetteer: DataFrame) -> DataFrame:
     anchors. The ``method`` is 'between' two of them, the 'nearest' one, or the 'street' itself.
     """
     doors = fields.select(*DOOR, "bairro").distinct().where(F.length("numero") <= MAX_NUMBER_DIGITS)
-    missing = doors.join(tier_rows(gazetteer, ANY_DOOR), list(DOOR), "left_anti")
-    number = F.col("numero").try_cast("long")
-    anchors = tier_rows(gazetteer, DOOR_IN_BAIRRO, "lon", "lat").select(
-        *DOOR,
-        F.col("bairro").alias("stretch"),
-        F.struct(number.alias("number"), "lon", "lat").alias("anchor"),
-    )
-    along_street = union_all([anchors, _with_stretch(missing, gazetteer)]).withColumns(
-        {"numero": number, "side": number % 2}
+    matched = StreetPages.of(gazetteer).match_with_anchors(doors.withColumn("cep", null_text()))
+    return with_interpolation(matched.where(F.col("match.tier") >= STREET_IN_BAIRRO)).select(
+        *STREET,
+        "bairro",
+        F.col("numero").try_cast("long").alias("numero"),
+        F.col("low.number").alias("low_number"),
+        F.col("high.number").alias("high_number"),
+        "method",
+        "lon",
+        "lat",
     )
-    placed = with_adjacent(along_street, [*STREET, "stretch", "side"], ["numero"], "anchor")
 
-    low, high = F.col("previous"), F.col("next")
-    fraction = (F.col("numero") - low["number"]) / (high["number"] - low["number"])
+
+def with_interpolation(matched: DataFrame) -> DataFrame:
+    """Add ``method``, ``lon`` and ``lat`` to the rows of ``StreetPages.match_with_anchors``."""
+    low, high = F.col("low"), F.col("high")
+    number = F.when(F.length("numero") <= MAX_NUMBER_DIGITS, F.col("numero").try_cast("long"))
+    fraction = (number - low["number"]) / (high["number"] - low["number"])
 
     def coordinate(axis: str) -> Column:
         between = low[axis] + fraction * (high[axis] - low[axis])
-        return F.coalesce(between, low[axis], high[axis], axis).alias(axis)
+        return F.coalesce(between, low[axis], high[axis], f"match.{axis}").alias(axis)
 
     method = (
         F.when(fraction.isNotNull(), "between")
         .when(F.coalesce(low, high).isNotNull(), "nearest")
         .otherwise("street")
     )
-    return placed.where(F.col("anchor").isNull()).select(
-        *STREET,
-        "bairro",
-        "numero",
-        low["number"].alias("low_number"),
-        high["number"].alias("high_number"),
-        method.alias("method"),
-        coordinate("lon"),
-        coordinate("lat"),
-    )
-
-
-def _with_stretch(doors: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """The doors on known streets, with the matched neighbourhood as ``stretch`` and its point."""
-    entry = F.struct("code_address", F.col("bairro").alias("stretch"), "lon", "lat")
-    stretches = tier_rows(gazetteer, STREET_IN_BAIRRO, entry.alias("own"))
-    first_stretches = stretches.groupBy(*STREET).agg(F.min("own").alias("first"))
-    return (
-        lookup(doors.join(stretches, [*STREET, "bairro"], "left"), first_stretches, STREET, "inner")
-        .withColumn("own", F.coalesce("own", "first"))
-        .select(*doors.columns, "own.stretch", "own.lon", "own.lat")
-    )
+    return matched.select("*", method.alias("method"), coordinate("lon"), coordinate("lat"))

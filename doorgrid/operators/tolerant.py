@@ -1,14 +1,15 @@
 """Geocoding that forgives abbreviations, misspellings, missing towns and unknown house numbers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.operators.gazetteer import DOOR, STREET_OR_FINER
-from doorgrid.operators.geocode import Geocoder
+from doorgrid.operators.gazetteer import nivel_of
+from doorgrid.operators.geocode import Geocoder, split_by_match, with_match_unpacked
 from doorgrid.operators.joins import broadcast_if_small, lookup
-from doorgrid.operators.refine import interpolate_numbers, with_corrected_streets
+from doorgrid.operators.refine import with_corrected_streets, with_interpolation
+from doorgrid.operators.street_pages import StreetPages
 from doorgrid.storage.scratch import materialize
 
 
@@ -34,13 +35,21 @@ class TolerantMatcher:
         self._homes = broadcast_if_small(cep_homes.select("cep", F.col("code_muni").alias("_home")))
         self._respell = respell
 
-    def match(self, fields: DataFrame) -> DataFrame:
-        """The rows with their mended match fields and the columns ``answer``."""
-        exact = materialize(self._geocoder.match(fields).withColumn("exact_nivel", F.col("nivel")))
-        is_on_street = F.col("nivel").isin(*STREET_OR_FINER).eqNullSafe(True)
-        lost = exact.where(~is_on_street).select(*fields.columns, "exact_nivel")
-        retried = materialize(self._geocoder.match(self._mended(lost)))
-        return self._interpolated(exact.where(is_on_street).unionByName(retried))
+    def match(self, fields: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+        """The columns ``keep``, by default all with the match fields mended, and ``answer``.
+
+        Rows whose street is known are shuffled once. The result is read from scratch tables.
+        """
+        geocoder, pages = self._geocoder, self._geocoder.street_pages()
+        keep = [*(fields.columns if keep is None else keep), "interpolated"]
+        exact_nivel = {"exact_nivel": nivel_of("match.tier")}
+        found, lost = split_by_match(_along_streets(fields, pages), keep)
+        lost = geocoder.match_areas(lost).withColumns(exact_nivel).drop("match", "interpolated")
+        mended = self._mended(materialize(lost) if geocoder.shuffles_areas else lost)
+        retried = geocoder.match_areas(_along_streets(mended, pages))
+        retried = materialize(retried.select(*keep, "exact_nivel", "match"), compact=True)
+        matched = found.withColumns(exact_nivel).unionByName(retried)
+        return with_match_unpacked(matched, [*keep, "exact_nivel"])
 
     def _mended(self, fields: DataFrame) -> DataFrame:
         placed = lookup(fields, self._homes, ["cep"])
@@ -49,20 +58,14 @@ class TolerantMatcher:
             placed = materialize(self._respell(placed))
         return with_corrected_streets(placed, self._geocoder.gazetteer).select(*fields.columns)
 
-    def _interpolated(self, matched: DataFrame) -> DataFrame:
-        """Only the rows matched to a street, but to no door on it, are shuffled for this."""
-        key, lacks_door = (*DOOR, "bairro"), F.col("nivel").eqNullSafe("logradouro")
-        between = (
-            interpolate_numbers(matched.where(lacks_door), self._geocoder.gazetteer)
-            .where(F.col("method") == "between")
-            .withColumn("numero", F.col("numero").cast("string"))
-            .select(*key, F.struct("lon", "lat").alias("_between"))
-        )
-        moved = lookup(matched.where(lacks_door), between, key).withColumns(
-            {
-                "interpolated": F.col("_between").isNotNull(),
-                **{axis: F.coalesce(f"_between.{axis}", axis) for axis in ("lon", "lat")},
-            }
-        )
-        others = matched.where(~lacks_door).withColumn("interpolated", F.lit(False))
-        return others.unionByName(moved.drop("_between"))
+
+def _along_streets(fields: DataFrame, pages: StreetPages) -> DataFrame:
+    """Add the ``match`` on a known street, whose point is ``interpolated`` if it can be."""
+    is_between, moved = F.col("method") == "between", F.col("match")
+    for axis in ("lon", "lat"):
+        moved = moved.withField(axis, F.col(axis))
+    return with_interpolation(pages.match_with_anchors(fields)).select(
+        *fields.columns,
+        is_between.alias("interpolated"),
+        F.when(is_between, moved).otherwise(F.col("match")).alias("match"),
+    )

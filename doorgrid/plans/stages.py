@@ -28,7 +28,7 @@ from doorgrid.lineage import (
 )
 from doorgrid.operators.cells import with_cells
 from doorgrid.operators.geocode import LOCATION, with_answers
-from doorgrid.operators.joins import lookup, union_all
+from doorgrid.operators.joins import union_all
 from doorgrid.operators.tolerant import TolerantMatcher
 from doorgrid.plans.models import SPELLING_RULES
 from doorgrid.registers import CENSUS_ADDRESS, GRIDS, REGISTERS, Register, Scope
@@ -36,7 +36,7 @@ from doorgrid.sources.catalog import Source, files_by_source
 from doorgrid.sources.delivery import is_checked_csv, read_checked_lines
 from doorgrid.storage.branches import BranchTable
 from doorgrid.storage.files import Folder, Version, version_of_files
-from doorgrid.storage.partitioned import gathered_by
+from doorgrid.storage.partitioned import gathered_by, gathered_if_small
 from doorgrid.storage.scratch import materialize, scratch_scope
 from doorgrid.workspace import Workspace
 
@@ -121,7 +121,7 @@ def prepare_matching(work: Workspace, registers: Sequence[Register], matching: s
     if matching == EXACT:
         work.prepare_geocoding(*registers)
     else:
-        side_by_side(work.spark, lambda: work.geocoder, lambda: work.cep_homes)
+        side_by_side(work.spark, lambda: work.street_pages, lambda: work.cep_homes)
 
 
 def tolerant_matcher(work: Workspace, register: Register, matching: str) -> TolerantMatcher:
@@ -144,17 +144,16 @@ def geolocated_rows(
     stored by branch first. No step then shuffles the gazetteer again.
     """
     treated = work.stage(register, TREATED).read(branches)
+    keep = [register.id, *register.partition_by]
     if options.matching == EXACT:
-        located, answer = work.locate(register, treated), LOCATION
+        points = work.locate(register, treated).select(*keep, *LOCATION)
+        if register.cache or work.geocoder.shuffles:
+            in_steps = len(branches) > (options.per_step or len(branches))
+            points = (materialize if in_steps else gathered_by)(points, register.partition_by)
     else:
         matcher = tolerant_matcher(work, register, options.matching)
-        addresses = treated.select(*register.address).distinct()
-        answers = with_answers(addresses, matcher, register.address, register.is_standard)
-        located, answer = lookup(treated, answers, register.address), matcher.answer
-    points = located.select(register.id, *register.partition_by, *answer)
-    if options.matching != EXACT or register.cache or work.geocoder.shuffles:
-        in_steps = len(branches) > (options.per_step or len(branches))
-        points = (materialize if in_steps else gathered_by)(points, register.partition_by)
+        points = with_answers(treated, matcher, register.address, register.is_standard, keep)
+        points = gathered_if_small(points, register.partition_by)
     return with_cells(points, options.grid or register.grid)
 
 

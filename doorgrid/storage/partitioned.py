@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from doorgrid.storage.files import Folder
 
 _SMALL_TABLE_BYTES = 8 * 1024 * 1024
+# For tables as long as a register. Others keep the session's codec, because their stored size
+# decides whether they are broadcast.
+_COMPACT_CODEC = "zstd"
 
 
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -17,7 +20,7 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) ->
     """
     Folder(rows.sparkSession, path).create()
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path, compression=_COMPACT_CODEC)
 
 
 def write_empty_partition(rows: DataFrame, partition: str, partition_by: Sequence[str]) -> None:
@@ -25,10 +28,18 @@ def write_empty_partition(rows: DataFrame, partition: str, partition_by: Sequenc
     rows.drop(*partition_by).limit(0).write.mode("overwrite").parquet(partition)
 
 
-def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a table to a folder that must not exist yet."""
-    arranged = gathered_by(rows, partition_by) if partition_by else rows
-    arranged.write.partitionBy(*partition_by).parquet(path)
+def write_new(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), compact: bool = False
+) -> None:
+    """Write a table to a folder that must not exist yet; if ``compact``, in smaller files."""
+    arranged = gathered_if_small(rows, partition_by) if partition_by else rows
+    codec = _COMPACT_CODEC if compact else None
+    arranged.write.partitionBy(*partition_by).parquet(path, compression=codec)
+
+
+def gathered_if_small(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Spare a small table many tiny files. The tasks of a large one have rows enough for theirs."""
+    return gathered_by(rows, columns) if stored_bytes(rows) <= _SMALL_TABLE_BYTES else rows
 
 
 def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

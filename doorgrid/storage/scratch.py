@@ -34,15 +34,18 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(
-    rows: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None
+    rows: DataFrame,
+    partition_by: Sequence[str] = (),
+    session: SparkSession | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and read it back in their session or another.
 
     This cuts the lineage, fixes values that a recomputation might change, and tells the
-    optimizer the true size of the data.
+    optimizer the true size of the data. ``compact`` compresses a long table harder.
     """
     folder = _new_folder(rows.sparkSession)
-    write_new(rows, folder.path("rows"), partition_by)
+    write_new(rows, folder.path("rows"), partition_by, compact)
     stored = read_partitions(session or rows.sparkSession, folder.path("rows"), rows.schema)
     _folders[stored] = folder
     _made_in_scope.get([]).append(stored)

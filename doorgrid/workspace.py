@@ -1,6 +1,6 @@
 """The inputs and the output folder of a job, and the tables that many jobs share."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,7 @@ from doorgrid.operators.geocode import LOCATION, Geocoder, match_fields
 from doorgrid.operators.joins import union_all
 from doorgrid.operators.merge import PersonLocations
 from doorgrid.operators.places import Places
+from doorgrid.operators.street_pages import StreetPages
 from doorgrid.registers import (
     ADDRESS,
     CENSUS_ADDRESS,
@@ -132,7 +133,19 @@ class Workspace:
         if table.built_from != version:
             built = build_gazetteer(self.usable_addresses())
             table.replace(built, partition_by=["tier"], built_from=version)
-        return Geocoder.from_table(table, self.places)
+        return Geocoder.from_table(table, self.places, lambda: self.street_pages)
+
+    @computed_by_one_thread
+    def street_pages(self) -> StreetPages:
+        """The gazetteer's doors by street, stored beside it when they are first needed."""
+
+        def store(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+            table, version = self.versioned(name), self.gazetteer_version
+            if table.built_from == version:
+                return table.read()
+            return table.replace(compute(), built_from=version)
+
+        return StreetPages.of(self.gazetteer, store)
 
     @property
     def gazetteer(self) -> DataFrame:
