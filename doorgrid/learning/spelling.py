@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.text import empty_to_null
-from doorgrid.operators.joins import lookup
+from doorgrid.operators.joins import broadcast_if_small, lookup, union_all
 from doorgrid.storage.scratch import materialize
 
 # A meaning needs this many municipalities behind it, and this share of the word's evidence.
@@ -42,7 +42,7 @@ def learn_rules(typed: DataFrame, known: DataFrame) -> DataFrame:
     """
     usage = F.sum("n_rows").alias("n_rows"), F.count_distinct("code_muni").alias("n_munis")
     known_words = _each_word(known)
-    typed_words = materialize(_each_word(typed.join(known, _NAME, "left_anti")))
+    typed_words = _each_word(materialize(typed.join(known, _NAME, "left_anti")))
     in_census = known_words.groupBy("field", "word").agg(F.sum("n_rows").alias("census_rows"))
     in_register = typed.groupBy("register", "field").agg(F.struct(*usage).alias("total"))
     census_sizes = known.groupBy("field").agg(F.sum("n_rows").alias("census_size"))
@@ -71,19 +71,28 @@ def learn_rules(typed: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def apply_rules(rows: DataFrame, field: str, rules: DataFrame) -> DataFrame:
-    """Respell the standardized column ``field`` by the rules of each row's ``register``."""
+    """Respell the standardized column ``field`` by the rules of each row's ``register``.
+
+    The rows are read twice, and stay in their partitions unless very many names change.
+    """
     key = ["register", field]
-    names = rows.select(*key).distinct()
-    words = names.select(*key, F.posexplode(F.split(field, " ")).alias("at", "word"))
-    meanings = rules.where(F.col("field") == field).select("register", "word", "meaning", "kind")
-    new_word = F.when(F.col("kind").isNull(), F.col("word")).otherwise(F.col("meaning"))
-    in_order = F.sort_array(F.collect_list(F.struct("at", new_word.alias("word"))))["word"]
-    respelled = (
-        lookup(words, meanings, ["register", "word"])
+    words = rows.select(*key, F.explode(F.split(field, " ")).alias("word"))
+    meanings = rules.where((F.col("field") == field) & F.col("kind").isNotNull())
+    meanings = broadcast_if_small(meanings.select("register", "word", "meaning"))
+    changes = F.map_from_entries(F.collect_set(F.struct("word", "meaning"))).alias("changes")
+
+    def new_word(word: Column) -> Column:
+        has_rule = F.array_contains(F.map_keys("changes"), word)
+        return F.when(has_rule, F.col("changes")[word]).otherwise(word)
+
+    respelled = materialize(
+        lookup(words, meanings, ["register", "word"], "inner")
         .groupBy(*key)
-        .agg(F.array_join(in_order, " ").alias("_new"))
+        .agg(changes)
+        .select(*key, F.array_join(F.transform(F.split(field, " "), new_word), " ").alias("_new"))
     )
-    return lookup(rows, respelled, key).withColumn(field, empty_to_null("_new")).drop("_new")
+    changed = lookup(rows, broadcast_if_small(respelled), key)
+    return changed.withColumn(field, empty_to_null(F.coalesce("_new", field))).drop("_new")
 
 
 def _each_word(names: DataFrame) -> DataFrame:
@@ -113,9 +122,18 @@ def _steady_meanings(typed_words: DataFrame, known_words: DataFrame, known: Data
         .where(F.col("n") == 1)
     )
     wholes = known.select("field", "code_muni", F.xxhash64("name").alias("rest"), "name")
-    meaning = F.coalesce("fill", F.when(F.col("name").isNotNull(), F.col("next_word")))
+    fill = F.when(F.col("fill").isNotNull(), F.struct("at", "fill"))
+    evidence = (
+        union_all([fills, wholes])
+        .groupBy(*place)
+        .agg(
+            F.map_from_entries(F.collect_list(fill)).alias("fills"),
+            F.bool_or(F.col("name").isNotNull()).alias("is_whole"),
+        )
+    )
+    meaning = F.expr("coalesce(try_element_at(fills, at), if(is_whole, next_word, null))")
     return (
-        lookup(lookup(typed_words, wholes, place), fills, [*place, "at"])
+        lookup(typed_words.where(F.col("rest").isNotNull()), evidence, place, "inner")
         .where(meaning.isNotNull())
         .groupBy(*_RULE, meaning.alias("meaning"))
         .agg(F.count_distinct("code_muni").alias("n"))
