@@ -175,20 +175,26 @@ class Geocoder:
         return self._stored_pages() if self._stored_pages else StreetPages.of(self.gazetteer)
 
     def geocode(
-        self, rows: DataFrame, address: AddressColumns = ADDRESS, is_standard: bool = False
+        self,
+        rows: DataFrame,
+        address: AddressColumns = ADDRESS,
+        is_standard: bool = False,
+        keep: Sequence[str] | None = None,
     ) -> DataFrame:
         """Add ``nivel``, ``lon``, ``lat`` and the census id ``matched_address``, or nulls.
 
-        With a large gazetteer only the distinct addresses pass through the tiers' shuffles, and
-        the rows themselves are shuffled once.
+        With a large gazetteer the rows are shuffled once: to its stored pages, or else to the
+        answers for their distinct addresses. Their columns ``keep`` stay, by default all.
         """
-        if len(self._shuffled) <= _SHUFFLES_TO_DEDUPLICATE or rows.isStreaming:
-            return self.geocode_each(rows, address, is_standard)
+        keep = rows.columns if keep is None else keep
+        is_direct = len(self._shuffled) <= _SHUFFLES_TO_DEDUPLICATE or self._uses_pages
+        if is_direct or rows.isStreaming:
+            return with_answers(rows, self, address, is_standard, keep)
         key = address.values(prefix="_")
         keyed = rows.withColumns(key)
         distinct = keyed.select(*key).distinct()
         answers = self.geocode_each(distinct, AddressColumns(*key), is_standard)
-        return lookup(keyed, answers, list(key)).drop(*key)
+        return lookup(keyed, answers, list(key)).select(*keep, *self.answer)
 
     def geocode_few(
         self, rows: DataFrame, address: AddressColumns = ADDRESS, is_standard: bool = False
@@ -217,7 +223,13 @@ class Geocoder:
         Of the rows' own columns, those in ``keep`` stay, by default all.
         """
         keep = fields.columns if keep is None else keep
-        return with_match_unpacked(first_match(fields, self._tiers, F.expr(_OFFERED)), keep)
+        if fields.isStreaming or not self._uses_pages:
+            return with_match_unpacked(first_match(fields, self._tiers, F.expr(_OFFERED)), keep)
+        on_streets = self.street_pages().match(fields)
+        if not self.shuffles_areas:
+            return with_match_unpacked(self.match_areas(on_streets), keep)
+        found, lost = split_by_match(on_streets, keep)
+        return with_match_unpacked(union_all([found, self.match_areas(lost)]), keep)
 
     def match_areas(self, fields: DataFrame) -> DataFrame:
         """Fill a null ``match`` from the postal code, the neighbourhood or the town."""
@@ -238,6 +250,10 @@ class Geocoder:
         )
         return Geocoder(materialize(entries, partition_by=["tier"]), self.places)
 
+    @property
+    def _uses_pages(self) -> bool:
+        return self._stored_pages is not None and self.shuffles
+
     @cached_property
     def _tiers(self) -> dict[int, DataFrame]:
         entry = "struct(tier, code_address as matched_address, lon, lat)"

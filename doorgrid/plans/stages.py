@@ -27,7 +27,7 @@ from doorgrid.lineage import (
     geolocated_stage,
 )
 from doorgrid.operators.cells import with_cells
-from doorgrid.operators.geocode import LOCATION, with_answers
+from doorgrid.operators.geocode import with_answers
 from doorgrid.operators.joins import union_all
 from doorgrid.operators.tolerant import TolerantMatcher
 from doorgrid.plans.models import SPELLING_RULES
@@ -146,10 +146,13 @@ def geolocated_rows(
     treated = work.stage(register, TREATED).read(branches)
     keep = [register.id, *register.partition_by]
     if options.matching == EXACT:
-        points = work.locate(register, treated).select(*keep, *LOCATION)
+        points = work.locate(register, treated, keep)
         if register.cache or work.geocoder.shuffles:
             in_steps = len(branches) > (options.per_step or len(branches))
-            points = (materialize if in_steps else gathered_by)(points, register.partition_by)
+            if in_steps:
+                points = materialize(points, register.partition_by, compact=True)
+            elif not work.geocoder.shuffles:
+                points = gathered_by(points, register.partition_by)
     else:
         matcher = tolerant_matcher(work, register, options.matching)
         points = with_answers(treated, matcher, register.address, register.is_standard, keep)

@@ -243,28 +243,35 @@ class Workspace:
         addresses = self.addresses(register)
         return match_fields(addresses, self.places, register.address, keep, register.is_standard)
 
-    def locate(self, register: Register, treated: DataFrame) -> DataFrame:
-        """Add ``nivel``, ``lon`` and ``lat``, through the register's cache if it has one."""
+    def locate(
+        self, register: Register, treated: DataFrame, keep: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Add ``nivel``, ``lon`` and ``lat``, through the register's cache if it has one.
+
+        Of the treated columns, those in ``keep`` stay, by default all.
+        """
+        keep = treated.columns if keep is None else keep
         if register.cache:
             found = self.cache.geocode(treated, register.cache, register.address)
         else:
-            found = self.geocoder.geocode(treated, register.address, register.is_standard)
-        return found.select(*treated.columns, *LOCATION)
+            found = self.geocoder.geocode(treated, register.address, register.is_standard, keep)
+        return found.select(*keep, *LOCATION)
 
-    def located(self, register: Register) -> DataFrame:
-        """The register's ``addresses`` with their location."""
+    def located(self, register: Register, keep: Sequence[str] | None = None) -> DataFrame:
+        """The register's ``addresses``, or their columns ``keep``, with their location."""
 
         def prepare_rows() -> DataFrame:
             addresses = self.addresses(register)
             return materialize(addresses) if register.cache else addresses
 
         rows, _ = side_by_side(self.spark, prepare_rows, lambda: self.prepare_geocoding(register))
-        return self.locate(register, rows)
+        return self.locate(register, rows, keep)
 
     def points(self, register: Register) -> DataFrame:
         """Each row's id, ``ano`` and location: as stored if that is up to date, else computed."""
         stored = self.stored_points(register)
-        return _as_points(register, self.located(register)) if stored is None else stored
+        keep = [register.id, "ano"] if register.years else [register.id]
+        return _as_points(register, self.located(register, keep)) if stored is None else stored
 
     def stored_points(self, register: Register) -> DataFrame | None:
         """The ``points`` in the geolocated table of any grid, or None if none is up to date."""

@@ -85,6 +85,19 @@ def test_four_large_tiers_take_two_shuffled_joins(work, set_conf):
     assert_same_rows(located, work.geocoder.geocode(work.addresses(FAMILY)))
 
 
+def test_stored_rows_are_shuffled_once_if_doors_and_streets_are_many(
+    spark, village_dir, set_conf, monkeypatch
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    work, years = Workspace(spark, village_dir), ["2011", "2012"]
+    store_treated(work, FAMILY)
+    expected = geolocated_rows(work, FAMILY, years).collect()
+    monkeypatch.setattr(work.geocoder, "_shuffled", set(LOOKUP_TIERS[:2]))
+    located = geolocated_rows(work, FAMILY, years)
+    assert executed_plan(located).count("Exchange hashpartitioning") == 2
+    assert_same_rows(located, expected)
+
+
 def test_scans_get_the_filter_and_only_the_needed_columns(work):
     plan = executed_plan(work.treated(FAMILY).where("ano = 2012").select("id_familia"))
     assert "EqualTo(ano,2012)" in plan
