@@ -5,6 +5,9 @@ bounding boxes of its sub-cubes instead. Each query point is shuffled to the lis
 and opens only the boxes that can still change its answer, one level per pass. A crowd of targets
 therefore costs a few more passes, and a crowd of query points is shared out among tasks. Equal
 points are searched once.
+
+A search without a distance limit starts in a small cube around each point. Only the points that
+are closer to its walls than to a target in it go on to search the world.
 """
 
 import math
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import cartesian, chord_m, distance_m, is_valid_point
 from doorgrid.operators.cube_search import SLACK_M, Rule, nearest_and_counts, one_per_label, search
-from doorgrid.operators.joins import dealt_out, lookup, union_all
+from doorgrid.operators.joins import broadcast_if_small, dealt_out, lookup, union_all
 from doorgrid.operators.ordering import top_per_group
 from doorgrid.storage.scratch import materialize
 
@@ -26,6 +29,8 @@ QUERIES_PER_SHARE = 20_000
 
 _CUTS_PER_AXIS = 16
 _WORLD_M = 2.0**24
+_HOME_SIDES_M = [_WORLD_M / 4**level for level in range(8)]
+_MAX_CROWDED_SHARE = 0.05
 _AXES = ("x", "y", "z")
 _CUBE = ("cube_x", "cube_y", "cube_z")
 
@@ -43,7 +48,10 @@ def with_nearest(
     target with a valid point lies within ``within_m`` metres.
     """
     point = [*keys, *POINT]
-    pairs = _descend(rows, targets, F.col(target_id), keys, within_m, nearest_and_counts)
+    if math.isinf(within_m):
+        pairs = _from_home(_points(rows, keys), _merged(targets, F.col(target_id), keys), keys)
+    else:
+        pairs = _descend(rows, targets, F.col(target_id), keys, within_m, nearest_and_counts)
     contenders = pairs.select(*point, F.col("target.id").alias(target_id), "distance_m")
     in_reach = contenders.where(F.col("distance_m") <= within_m)
     nearest = top_per_group(in_reach, point, ["distance_m", target_id], 1)
@@ -91,26 +99,89 @@ def _descend(
     rule: Rule,
     radii_m: Collection[float] = (),
 ) -> DataFrame:
-    """Walk down the cubes, and return the pairs of point and ``target`` that ``rule`` kept."""
-    point, side = [*keys, *POINT], _top_side(reach_m)
-    targets = materialize(
+    """Search all cubes within reach, and return the pairs that ``_walk_down`` finds."""
+    side, reach = _top_side(reach_m), chord_m(reach_m) + SLACK_M
+    queries = _first_cubes(_points(rows, keys), side, reach)
+    return _walk_down(queries, _merged(targets, target_id, keys), keys, side, rule, radii_m)
+
+
+def _from_home(points: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pairs of point and ``target`` that include each point's nearest, however far away."""
+    side = _home_side(targets, keys)
+    queries = points.withColumns(_position()).withColumns(
+        {**_cube_at(side), "bound": F.lit(chord_m(math.inf) + SLACK_M)}
+    )
+    at_home = _walk_down(queries, targets, keys, side, nearest_and_counts)
+    if side == _WORLD_M:
+        return at_home
+    occupied = materialize(targets.withColumns(_cube_at(side)).select(*keys, *_CUBE).distinct())
+    alone = lookup(queries, broadcast_if_small(occupied), [*keys, *_CUBE], "left_anti")
+    to_wall = F.least(*(side / 2 - F.abs(at % side - side / 2) for at in _position().values()))
+    unsure = at_home.where(~F.col("opens") & (to_wall <= F.col("bound") + 2 * SLACK_M))
+    further = (
+        union_all([alone, unsure])
+        .groupBy(*keys, *POINT)
+        .agg(F.min("bound").alias("bound"))
+        .withColumns(dict.fromkeys(_CUBE, F.lit(0).cast("long")))
+    )
+    abroad = _walk_down(materialize(further), targets, keys, _WORLD_M, nearest_and_counts)
+    return at_home.unionByName(abroad)
+
+
+def _home_side(targets: DataFrame, keys: Sequence[str]) -> float:
+    """The largest side at which few targets lie in crowded cubes, or else the smallest."""
+    in_crowd = F.when(F.col("count") > MAX_LISTED_POINTS, F.col("count")).otherwise(0)
+    (side,) = (
+        targets.withColumn("side", F.explode(F.lit(_HOME_SIDES_M)))
+        .withColumns(_cube_at(F.col("side")))
+        .groupBy("side", *keys, *_CUBE)
+        .count()
+        .groupBy("side")
+        .agg((F.sum(in_crowd) / F.sum("count")).alias("crowded_share"))
+        .where(F.col("crowded_share") <= _MAX_CROWDED_SHARE)
+        .agg(F.max("side"))
+        .first()
+    )
+    return side or _HOME_SIDES_M[-1]
+
+
+def _points(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return materialize(rows.where(is_valid_point()).select(*keys, *POINT).distinct())
+
+
+def _merged(targets: DataFrame, target_id: Column, keys: Sequence[str]) -> DataFrame:
+    """One target per point, with the smallest ``id`` there and its rows as ``weight``."""
+    return materialize(
         targets.where(is_valid_point())
-        .groupBy(*point)
+        .groupBy(*keys, *POINT)
         .agg(F.count("*").alias("weight"), F.min(target_id).alias("id"))
         .withColumns(_position())
     )
+
+
+def _walk_down(
+    queries: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    side: float,
+    rule: Rule,
+    radii_m: Collection[float] = (),
+) -> DataFrame:
+    """Walk down the cubes, and return the pairs of point and ``target`` that ``rule`` kept."""
+    point = [*keys, *POINT]
     types = dict(targets.dtypes)
     schema = f"""{", ".join(f"{name} {types[name]}" for name in point)},
         target struct<id: {types["id"]}, lon: double, lat: double, x: double, y: double, z: double>,
         bound double, opens boolean, counts array<bigint>"""
     examine = partial(search, point=point, rule=rule, radii=[*map(chord_m, radii_m)])
-    points = rows.where(is_valid_point()).select(*point).distinct()
-    queries, passes = _first_cubes(points, side, chord_m(reach_m) + SLACK_M), []
+    passes = []
     while True:
         grouped = _by_cube(queries.select(*point, *_CUBE, "bound"), targets, keys, side)
-        passes.append(materialize(grouped.mapInArrow(examine, schema)))
         side /= _CUTS_PER_AXIS
-        queries = passes[-1].where("opens").withColumns(_cube_at(side, "target."))
+        below = {name: F.when(F.col("opens"), at) for name, at in _cube_at(side, "target.").items()}
+        found = grouped.mapInArrow(examine, schema).withColumns(below)
+        passes.append(materialize(found.withColumn("target", F.col("target").dropFields(*_AXES))))
+        queries = passes[-1].where("opens")
         if queries.isEmpty():
             distance = distance_m(*POINT, "target.lon", "target.lat")
             return union_all(passes).withColumn("distance_m", distance)
@@ -119,9 +190,9 @@ def _descend(
 def _by_cube(queries: DataFrame, targets: DataFrame, keys: Sequence[str], side: float) -> DataFrame:
     """Rows sorted into groups: a cube's boxes, followed by one share of its query points."""
     cube, is_query = [*keys, *_CUBE], F.col("is_query")
-    queries = queries.withColumns({**_position(), "is_query": F.lit(True)})
+    queries = queries.withColumn("is_query", F.lit(True))
     targets = targets.withColumns({**_cube_at(side), "is_query": F.lit(False)})
-    sizes = (
+    sizes = materialize(
         union_all([queries, targets])
         .groupBy(*cube)
         .agg(
@@ -130,6 +201,7 @@ def _by_cube(queries: DataFrame, targets: DataFrame, keys: Sequence[str], side:
         )
         .where("n_shares > 0 and n_targets > 0")
     )
+    sizes = broadcast_if_small(sizes)
     queries, targets = (lookup(rows, sizes, cube, "inner") for rows in (queries, targets))
     every_share = F.expr("explode(sequence(0, n_shares - 1))")
     shared_out = [
@@ -138,6 +210,7 @@ def _by_cube(queries: DataFrame, targets: DataFrame, keys: Sequence[str], side:
     ]
     return (
         dealt_out(union_all(shared_out).drop("n_shares", "n_targets"), *cube, "share")
+        .withColumns({axis: F.coalesce(axis, at) for axis, at in _position().items()})
         .withColumn("group", F.xxhash64(*cube, "share"))
         .sortWithinPartitions("group", *cube, "share", is_query, _along_z_curve(side))
     )

@@ -94,3 +94,21 @@ def test_density_clusters(spark, cube_limits):
     ]
     assert {kind for _, kind, _ in expected} == {"core", "border", "noise"}
     assert_same_rows(dense_districts(numbered(spark, "code_address", points)), expected)
+
+
+def test_many_targets_do_not_multiply_the_shuffled_points(spark, monkeypatch):
+    by_cube, shuffled = nearby._by_cube, []
+
+    def counting(queries, *others):
+        shuffled.append(queries.count())
+        return by_cube(queries, *others)
+
+    monkeypatch.setattr(nearby, "MAX_LISTED_POINTS", 1_000)
+    monkeypatch.setattr(nearby, "_by_cube", counting)
+    rng = np.random.default_rng(5)
+    homes, targets = (rng.uniform((-60, -25), (-40, -5), (n, 2)) for n in (500, 3_000))
+    sides = numbered(spark, "home", homes), numbered(spark, "target", targets)
+    found = nearby.with_nearest(*sides, "target")
+    nearest = all_distances(homes, targets).argmin(axis=1).tolist()
+    assert_same_rows(found.select("home", "target"), [*enumerate(nearest), (-1, None)])
+    assert sum(shuffled) < 1.75 * len(homes)
